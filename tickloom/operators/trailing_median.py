@@ -1,0 +1,110 @@
+"""The exact median price over a trailing span.
+
+A median cannot be merged from partial medians, but it can be read from counts per price. So each slice of a symbol's
+session is handed the counts that it inherits from earlier slices and the moments at which they expire, and a NumPy
+kernel selects the middle prices for all of the slice's trades at once.
+"""
+
+from datetime import timedelta
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions.clock import MICROSECOND, interval, micros
+from tickloom.functions.prices import midpoint, price_from_units, price_units
+from tickloom.operators.joins import join_null_safe
+from tickloom.operators.sliced_window import SLICE, SlicedWindow
+from tickloom.schema import LONG, schema_of
+
+_FROM_THE_START = -(2**63) + 1
+
+
+def with_trailing_median(trades: DataFrame, window: SlicedWindow, span: timedelta) -> DataFrame:
+    """Add ``window_trades`` and ``median_pr`` over the group's trades in the trailing ``span``, ends included."""
+    if not window.has_crowds:
+        return _medians(trades, window, span)
+    instant = (*window.keys, window.time)
+    per_instant = _medians(trades.select(*instant, "trade_pr"), window, span).drop("trade_pr").distinct()
+    return join_null_safe(trades, per_instant, instant)
+
+
+def _medians(trades: DataFrame, window: SlicedWindow, span: timedelta) -> DataFrame:
+    lifetime = span + MICROSECOND
+    window = window.with_echoes(lifetime)
+    own = window.count_copies(trades).withColumns(
+        {SLICE: window.slice_number(), "_at": micros(window.time), "_units": price_units(F.col("trade_pr"))}
+    )
+    events = own.withColumn("_own", F.lit(True))
+    if window.cuts:
+        inherited = _inherited(own.where(window.is_cut()), window, lifetime).withColumn("_own", F.lit(False))
+        events = events.unionByName(inherited, allowMissingColumns=True)
+
+    columns, lifetime_us = trades.columns, lifetime // MICROSECOND
+    selected = events.groupBy(*window.keys, SLICE).applyInArrow(
+        lambda table: _select_middles(table, columns, lifetime_us),
+        schema_of(trades.schema.toNullable(), window_trades=LONG, _lower=LONG, _upper=LONG),
+    )
+    median = midpoint(price_from_units(F.col("_lower")), price_from_units(F.col("_upper")))
+    return selected.select(*columns, "window_trades", median.alias("median_pr"))
+
+
+def _inherited(own: DataFrame, window: SlicedWindow, lifetime: timedelta) -> DataFrame:
+    """For trades that outlive their slice: counts per price at the start of later slices, and their expiry."""
+    expiring = (
+        own.select(*window.keys, window.time, "_units", "copies", F.col(SLICE).alias("_home"))
+        .withColumn(window.time, F.col(window.time) + interval(lifetime))
+        .withColumn(SLICE, window.slice_number())
+        .where(F.col(SLICE) > F.col("_home"))
+    )
+    opening = (
+        expiring.groupBy(*window.keys, "_units", "_home", SLICE)
+        .agg(F.sum("copies").alias("copies"))
+        .withColumn(SLICE, F.explode(F.sequence(F.col("_home") + 1, SLICE)))
+        .withColumn("_at", F.lit(_FROM_THE_START))
+    )
+    leaving = expiring.withColumns({"_at": micros(window.time), "copies": -F.col("copies")}).drop(window.time)
+    changes = opening.unionByName(leaving).groupBy(*window.keys, SLICE, "_at", "_units")
+    return changes.agg(F.sum("copies").alias("copies"))
+
+
+def _select_middles(table: pa.Table, columns: list[str], lifetime_us: int) -> pa.Table:
+    """One slice's own trades with the size and the two middle prices of their windows."""
+    at, units, weight, is_own = (table[name].to_numpy() for name in ("_at", "_units", "copies", "_own"))
+    times = np.concatenate([at, at[is_own] + lifetime_us])
+    in_time = np.argsort(times, kind="stable")
+    prices, levels = np.unique(units, return_inverse=True)
+    levels = np.concatenate([levels, levels[is_own]])[in_time]
+    weights = np.concatenate([weight, -weight[is_own]])[in_time]
+
+    seen = np.searchsorted(times[in_time], at[is_own], side="right")
+    sizes = np.cumsum(weights)[seen - 1]
+    middles = prices[select_by_weight(levels, weights, np.tile(seen, 2), np.r_[(sizes - 1) // 2, sizes // 2])]
+    result = table.select(columns).filter(is_own)
+    for name, values in zip(("window_trades", "_lower", "_upper"), (sizes, *np.split(middles, 2))):
+        result = result.append_column(name, pa.array(values, pa.int64()))
+    return result
+
+
+def select_by_weight(levels: np.ndarray, weights: np.ndarray, ends: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """For each query, the level at 0-based ``rank`` among the first ``end`` events, each counted by its weight.
+
+    Negative weights cancel earlier events of the same level. All queries descend a wavelet matrix together, one bit
+    of the level at a time, so the work is the number of events times the logarithm of the number of levels.
+    """
+    starts, found = np.zeros_like(ends), np.zeros_like(ends)
+    for bit in reversed(range(int(levels.max()).bit_length())):
+        is_low = (levels >> bit) & 1 == 0
+        low_events = np.concatenate([[0], np.cumsum(is_low)])
+        low_weight = np.concatenate([[0], np.cumsum(weights * is_low)])
+        weight_below = low_weight[ends] - low_weight[starts]
+        goes_high = ranks >= weight_below
+        found |= goes_high.astype(found.dtype) << bit
+        ranks = ranks - goes_high * weight_below
+        starts, ends = (
+            np.where(goes_high, low_events[-1] + edge - low_events[edge], low_events[edge]) for edge in (starts, ends)
+        )
+        low_first = np.concatenate([np.flatnonzero(is_low), np.flatnonzero(~is_low)])
+        levels, weights = levels[low_first], weights[low_first]
+    return found
