@@ -11,6 +11,8 @@ from enum import Enum, auto
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.operators.slices import SLICE, is_on_cut
+
 
 class Frame(Enum):
     """The rows of its group that a row sees. Rows that tie in the order always see the same rows."""
@@ -50,21 +52,25 @@ class Aggregate:
     value: Column
     frame: Frame
 
+    @property
+    def steps_back(self) -> bool:
+        return self.frame.skips_ties
+
     def within(self, groups: WindowSpec, order: Sequence[Column]) -> Column:
         return self.function(self.value).over(self.frame.of(groups, order))
 
     def summary(self, order: Sequence[Column]) -> Column:
         return self.function(self.value)
 
-    def carry(self, summary: Column, groups: WindowSpec, slice_number: Column, on_cut: Column) -> Column:
-        everything = self.function(summary).over(self.frame.of(groups, [slice_number]))
-        other_slices = self.function(summary).over(self.frame.without_ties.of(groups, [slice_number]))
-        return F.when(on_cut, everything).otherwise(other_slices)
+    def carry(self, summary: Column, groups: WindowSpec) -> Column:
+        everything = self.function(summary).over(self.frame.of(groups, [F.col(SLICE)]))
+        other_slices = self.function(summary).over(self.frame.without_ties.of(groups, [F.col(SLICE)]))
+        return F.when(is_on_cut(), everything).otherwise(other_slices)
 
-    def combine(self, within: Column, carried: Column, on_cut: Column) -> Column:
+    def combine(self, within: Column, carried: Column) -> Column:
         if self.frame is Frame.WHOLE:
             return F.coalesce(carried, within)
-        return F.when(on_cut, carried).otherwise(self.merge(within, carried))
+        return F.when(is_on_cut(), carried).otherwise(self.merge(within, carried))
 
 
 @dataclass(frozen=True)
@@ -73,6 +79,7 @@ class Neighbour:
 
     value: Column
     step: int
+    steps_back = False
 
     def within(self, groups: WindowSpec, order: Sequence[Column]) -> Column:
         return F.lead(self.value, self.step).over(groups.orderBy(*order))
@@ -81,23 +88,25 @@ class Neighbour:
         edge = F.min_by if self.step > 0 else F.max_by
         return edge(self.value, F.struct(*order))
 
-    def carry(self, summary: Column, groups: WindowSpec, slice_number: Column, on_cut: Column) -> Column:
-        return F.lead(summary, self.step).over(groups.orderBy(slice_number))
+    def carry(self, summary: Column, groups: WindowSpec) -> Column:
+        frame = Frame.AFTER if self.step > 0 else Frame.BEFORE
+        return F.last(summary, ignorenulls=True).over(frame.of(groups, [F.col(SLICE)]))
 
-    def combine(self, within: Column, carried: Column, on_cut: Column) -> Column:
+    def combine(self, within: Column, carried: Column) -> Column:
         return F.coalesce(within, carried)
 
 
 Measure = Aggregate | Neighbour
 
 
-def _add(left: Column, right: Column) -> Column:
+def add(left: Column, right: Column) -> Column:
+    """The sum of whichever of the two is not null."""
     return F.coalesce(left + right, left, right)
 
 
 def total(value: Column, frame: Frame = Frame.THROUGH) -> Aggregate:
     """The sum of ``value`` over ``frame``."""
-    return Aggregate(F.sum, _add, value, frame)
+    return Aggregate(F.sum, add, value, frame)
 
 
 def greatest(value: Column, frame: Frame = Frame.THROUGH) -> Aggregate:

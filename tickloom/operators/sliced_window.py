@@ -1,147 +1,41 @@
 """Ordered windows that split their oversized groups.
 
-Spark gives each window partition to one task, and adaptive execution does not split it, so the busiest symbol
-decides how long a job takes. A :class:`SlicedWindow` looks for such groups first and picks cut points in their
-order, much as a range partitioner does. Each slice between two cuts is then evaluated by a task of its own, and a
-second, pre-aggregated pass hands every slice what it needs from the others: one row per slice.
+Each slice of a group is evaluated as a window partition of its own, and a second, pre-aggregated pass hands every
+slice what it needs from the others: one row per slice. Without cuts the plan is a plain window.
 
 Rows that tie with a cut form a slice of their own and take their result from that second pass alone. They need not
 meet in one task, so even a single instant that holds much of the data is spread out.
-
-The cuts only balance the work. Results are the same for any cuts, and without cuts the plan is a plain window.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from datetime import timedelta
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
-from tickloom.functions.clock import EPOCH, micros
+from tickloom.functions.clock import micros
 from tickloom.operators.joins import join_null_safe
 from tickloom.operators.measures import Aggregate, Measure
+from tickloom.operators.slices import SLICE, Slices, is_on_cut
 from tickloom.schema import LONG, TIME
+from tickloom.sources.scratch import materialize
 
-SLICE_ROWS_SETTING = "spark.tickloom.sliceRows"
-SLICE = "_slice"
-
-# Slices grow rather than multiply beyond this number, which bounds all that is collected or broadcast here.
-MAX_SLICES = 65_536
-_MIN_SLICE_ROWS = 100_000
-_MAX_SLICE_ROWS = 2_000_000
-_PROBES_PER_SLICE = 32
-
-
-def _slice_rows(spark: SparkSession, row_count: int) -> int:
-    """Rows per slice: a fraction of one core's share, yet worth a task and small enough to sort in memory."""
-    configured = spark.conf.get(SLICE_ROWS_SETTING, None)
-    share = row_count // (4 * spark.sparkContext.defaultParallelism)
-    wanted = int(configured) if configured else min(max(share, _MIN_SLICE_ROWS), _MAX_SLICE_ROWS)
-    return max(wanted, row_count // MAX_SLICES)
-
-
-def _find_cuts(points: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[tuple]:
-    """(group hash, order values) of evenly spaced rows in each group that is more than two slices long."""
-    row_count = points.count()
-    slice_rows = _slice_rows(points.sparkSession, row_count)
-    if row_count <= 2 * slice_rows:
-        return []
-    step = min(_PROBES_PER_SLICE, slice_rows)
-    groups = Window.partitionBy("_group")
-    probes = points.sample(step / slice_rows, seed=0).select(F.xxhash64(*keys).alias("_group"), *order)
-    numbered = probes.withColumns(
-        {"_number": F.row_number().over(groups.orderBy(*order)), "_probes": F.count("*").over(groups)}
-    )
-    cuts = numbered.where(f"_probes > {2 * step} AND _number % {step} = 0").select("_group", *order)
-    return [tuple(cut) for cut in cuts.collect()]
-
-
-def _literal_array(values: Sequence, kind: DataType) -> Column:
-    """An array constant, passed as one string because building it element by element is slow."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind.simpleString()}>")
-
-
-@dataclass(frozen=True)
-class SlicedWindow:
-    """Groups by ``keys`` (null is a value), ordered by the non-null numbers or timestamps in ``order``."""
-
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    order_types: tuple[DataType, ...]
-    group_hash: Column
-    cuts: tuple[tuple, ...] = ()
-    has_crowds: bool = False
-    """Whether more than a slice's worth of one group's rows tie in the order."""
-
-    @classmethod
-    def fit(cls, *inputs: DataFrame, keys: Sequence[str], order: Sequence[str] = ("event_tm",)) -> "SlicedWindow":
-        """Choose cuts for the rows of ``inputs`` together, reading only their key and order columns.
-
-        Fit on stored tables rather than on costly intermediate results: the window also suits any subset or
-        aggregate of the rows that it was fitted on.
-        """
-        points = reduce(DataFrame.union, [rows.select(*keys, *order) for rows in inputs])
-        found = _find_cuts(points, keys, order)
-        cuts = tuple(sorted(set(found)))
-        types = tuple(points.schema[name].dataType for name in order)
-        return cls(tuple(keys), tuple(order), types, F.xxhash64(*keys), cuts, len(cuts) < len(found))
-
-    @property
-    def time(self) -> str:
-        """The leading order column."""
-        return self.order[0]
-
-    def by_time(self) -> "SlicedWindow":
-        """This window ordered by its leading order column alone."""
-        cuts = tuple(sorted({cut[:2] for cut in self.cuts}))
-        has_crowds = self.has_crowds or len(cuts) < len(self.cuts)
-        return replace(self, order=self.order[:1], order_types=self.order_types[:1], cuts=cuts, has_crowds=has_crowds)
-
-    def with_echoes(self, *delays: timedelta) -> "SlicedWindow":
-        """This window for its rows together with copies of them that are ``delays`` later."""
-        echoes = {(group, time + delay) for group, time in self.cuts for delay in delays}
-        return replace(self, cuts=tuple(sorted(echoes.union(self.cuts))))
-
-    def per_block(self, block: str, width: timedelta) -> "SlicedWindow":
-        """This window restarted in each clock block of ``width``, whose number the column ``block`` holds."""
-        cuts = tuple(sorted((group ^ ((time - EPOCH) // width), time) for group, time in self.cuts))
-        return replace(self, keys=(*self.keys, block), group_hash=self.group_hash.bitwiseXOR(F.col(block)), cuts=cuts)
-
-    def is_cut(self) -> Column:
-        """Whether a row belongs to a group with several slices."""
-        hashes = sorted({cut[0] for cut in self.cuts})
-        return self.group_hash.isin(hashes) if hashes else F.lit(False)
-
-    def slice_number(self) -> Column:
-        """A row's slice, rising with the order within its group: even between cuts, odd on a cut."""
-        if not self.cuts:
-            return F.lit(0)
-        fields = [_literal_array(values, kind) for values, kind in zip(zip(*self.cuts), (LONG, *self.order_types))]
-
-        def as_point(values: Sequence[Column]) -> Column:
-            return F.struct(*(value.alias(f"_{place}") for place, value in enumerate(values)))
-
-        def cut(index: Column) -> Column:
-            return F.when(index < len(self.cuts), as_point([F.get(field, index) for field in fields]))
-
-        point = as_point([self.group_hash, *map(F.col, self.order)])
-        strides = F.lit([1 << power for power in reversed(range(len(self.cuts).bit_length()))])
-        binary_search = F.aggregate(
-            strides,
-            F.lit(0),
-            lambda below, stride: F.when(cut(below + stride - 1) < point, below + stride).otherwise(below),
-            lambda below: below * 2 + F.when(cut(below) == point, 1).otherwise(0),
-        )
-        return F.when(self.is_cut(), binary_search).otherwise(0)
+
+class SlicedWindow(Slices):
+    """A window over :class:`~tickloom.operators.slices.Slices`. Make one with ``SlicedWindow.fit``."""
 
     def count_copies(self, rows: DataFrame) -> DataFrame:
         """``rows`` with a column ``copies``. Equal rows are folded into one only where they would swamp a slice."""
-        if self.has_crowds:
-            return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-        return rows.withColumn("copies", F.lit(1).cast(LONG))
+        single = rows.withColumn("copies", F.lit(1).cast(LONG))
+        if not self.has_crowds:
+            return single
+        folded = rows.where(self.is_cut()).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        return single.where(~self.is_cut()).unionByName(folded)
+
+    def settled(self, rows: DataFrame) -> DataFrame:
+        """Store costly ``rows`` if :meth:`evaluate` would otherwise compute them twice."""
+        return materialize(rows, "window-input") if self.cuts else rows
 
     def evaluate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """``rows`` with one column per measure, replacing any column of the same name.
@@ -149,46 +43,49 @@ class SlicedWindow:
         Frames that skip ties need a single whole-number or timestamp order. Neighbours keep tied rows together,
         so give them a total order and pass ``rows`` through :meth:`count_copies`.
         """
-        order = self._order_columns(measures)
+        # A frame can end some way before its row when the order is a number, but not when it is a timestamp.
+        if self.order[0].dataType == TIME and any(measure.steps_back for measure in measures.values()):
+            timed = rows.withColumn("_micros", micros(self.time))
+            return self._evaluate(timed, measures, [F.col("_micros")]).drop("_micros")
+        return self._evaluate(rows, measures, [F.col(name) for name in self.order.names])
+
+    def _evaluate(self, rows: DataFrame, measures: dict[str, Measure], order: Sequence[Column]) -> DataFrame:
         if not self.cuts:
             groups = Window.partitionBy(*self.keys)
             return rows.withColumns({name: measure.within(groups, order) for name, measure in measures.items()})
 
-        on_cut = F.col(SLICE).bitwiseAND(1) == 1
-        sliced = rows.withColumn(SLICE, self.slice_number())
+        sliced = self.numbered(rows)
         # A crowd stays as divided as it arrives. Unlike a random salt, that is the same when a task is retried.
         can_spread = self.has_crowds and all(isinstance(measure, Aggregate) for measure in measures.values())
-        spread = sliced.withColumn("_spread", F.when(on_cut, F.spark_partition_id()) if can_spread else F.lit(0))
-        slices = Window.partitionBy(*self.keys, SLICE, "_spread")
-        within = spread.withColumns({name: measure.within(slices, order) for name, measure in measures.items()})
+        salt = F.when(is_on_cut(), F.spark_partition_id()) if can_spread else F.lit(0)
+        # The hash leads because Spark sorts fastest when the first column tells the partitions apart.
+        parts = sliced.withColumn("_part", F.xxhash64(self.group_hash, SLICE, salt))
+        slices = Window.partitionBy("_part", *self.keys, SLICE)
+        within = parts.withColumns({name: measure.within(slices, order) for name, measure in measures.items()})
 
-        carried = self._carried(sliced, measures, order, on_cut)
+        carried = self._carried(sliced, measures, order)
         joined = join_null_safe(within, F.broadcast(carried), (*self.keys, SLICE), "left")
-        results = {
-            name: measure.combine(F.col(name), F.col(f"_carried_{name}"), on_cut) for name, measure in measures.items()
-        }
-        return joined.withColumns(results).drop(SLICE, "_spread", *(f"_carried_{name}" for name in measures))
-
-    def _carried(
-        self, sliced: DataFrame, measures: dict[str, Measure], order: Sequence[Column], on_cut: Column
-    ) -> DataFrame:
+        results = {name: measure.combine(F.col(name), F.col(f"_carried_{name}")) for name, measure in measures.items()}
+        return joined.withColumns(results).drop(SLICE, "_part", *(f"_carried_{name}" for name in measures))
+
+    def _carried(self, sliced: DataFrame, measures: dict[str, Measure], order: Sequence[Column]) -> DataFrame:
         """What each slice of a cut group needs from the others: at most three rows per cut."""
+        # Rows that only receive values are left out, so the asking side of an as-of join is not read again.
+        has_value = reduce(or_, (measure.value.isNotNull() for measure in measures.values()))
         summaries = (
-            sliced.where(self.is_cut())
+            sliced.where(self.is_cut() & has_value)
             .groupBy(SLICE, *self.keys)
             .agg(*(measure.summary(order).alias(name) for name, measure in measures.items()))
         )
         groups = Window.partitionBy(*self.keys)
-        carries = [
-            measure.carry(F.col(name), groups, F.col(SLICE), on_cut).alias(f"_carried_{name}")
-            for name, measure in measures.items()
-        ]
-        return summaries.select(*self.keys, SLICE, *carries)
-
-    def _order_columns(self, measures: dict[str, Measure]) -> list[Column]:
-        """Skipping ties steps back by one, which Spark can do on a number but not on a timestamp."""
-        steps_back = any(isinstance(measure, Aggregate) and measure.frame.skips_ties for measure in measures.values())
-        return [
-            micros(name) if steps_back and kind == TIME else F.col(name)
-            for name, kind in zip(self.order, self.order_types)
-        ]
+        carries = [measure.carry(F.col(name), groups).alias(f"_carried_{name}") for name, measure in measures.items()]
+        return self._with_blank_slices(summaries, list(measures)).select(*self.keys, SLICE, *carries)
+
+    def _with_blank_slices(self, summaries: DataFrame, values: list[str]) -> DataFrame:
+        """``summaries``, and a row of nulls for each slice of their groups that has none."""
+        in_order, numbers = Window.partitionBy(*self.keys).orderBy(SLICE), self.number_range()
+        placed = summaries.withColumns({"_last": F.lag(SLICE).over(in_order), "_next": F.lead(SLICE).over(in_order)})
+        first, last = F.nvl2("_last", SLICE, numbers[0]), F.coalesce(F.col("_next") - 1, numbers[1])
+        own_values = [F.when(F.col("_number") == F.col(SLICE), F.col(name)).alias(name) for name in values]
+        covered = placed.withColumn("_number", F.explode(F.sequence(first, last)))
+        return covered.select(*self.keys, F.col("_number").alias(SLICE), *own_values)

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MICROSECOND, interval, micros
 from tickloom.functions.prices import midpoint, price_from_units, price_units
+from tickloom.operators.barrier import evaluate_once
 from tickloom.operators.joins import join_null_safe
-from tickloom.operators.sliced_window import SLICE, SlicedWindow
+from tickloom.operators.sliced_window import SlicedWindow
+from tickloom.operators.slices import SLICE
 from tickloom.schema import LONG, schema_of
 
 _FROM_THE_START = -(2**63) + 1
@@ -33,8 +35,8 @@ def with_trailing_median(trades: DataFrame, window: SlicedWindow, span: timedelt
 def _medians(trades: DataFrame, window: SlicedWindow, span: timedelta) -> DataFrame:
     lifetime = span + MICROSECOND
     window = window.with_echoes(lifetime)
-    own = window.count_copies(trades).withColumns(
-        {SLICE: window.slice_number(), "_at": micros(window.time), "_units": price_units(F.col("trade_pr"))}
+    own = window.numbered(window.count_copies(trades)).withColumns(
+        {"_at": micros(window.time), "_units": price_units(F.col("trade_pr"))}
     )
     events = own.withColumn("_own", F.lit(True))
     if window.cuts:
@@ -55,8 +57,10 @@ def _inherited(own: DataFrame, window: SlicedWindow, lifetime: timedelta) -> Dat
     expiring = (
         own.select(*window.keys, window.time, "_units", "copies", F.col(SLICE).alias("_home"))
         .withColumn(window.time, F.col(window.time) + interval(lifetime))
-        .withColumn(SLICE, window.slice_number())
-        .where(F.col(SLICE) > F.col("_home"))
+        .transform(window.numbered)
+        .transform(evaluate_once, (F.col(SLICE) > F.col("_home")).alias("_outlives"))
+        .where("_outlives")
+        .drop("_outlives")
     )
     opening = (
         expiring.groupBy(*window.keys, "_units", "_home", SLICE)

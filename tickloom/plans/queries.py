@@ -5,10 +5,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.concurrency import together
 from tickloom.operators.closes import prior_closes, session_closes, with_moving_average
 from tickloom.operators.joins import join_null_safe
 from tickloom.operators.parsing import parse_feeds
-from tickloom.operators.versions import latest_versions
 from tickloom.plans import analytics, corrections, enrichment, ingestion, tape
 from tickloom.plans.incremental import LEDGER_SCHEMA, IncrementalLoader
 from tickloom.plans.warehouse import QUARANTINE_SCHEMA, Warehouse
@@ -34,9 +34,12 @@ def _staged_warehouse(data: Dataset) -> Warehouse:
 def _loaded_warehouse(data: Dataset) -> Warehouse:
     """A warehouse that holds the folder's trades, quotes and job status."""
     warehouse = _new_warehouse(data.spark)
-    warehouse.trades.overwrite(data.trades)
-    warehouse.quotes.overwrite(data.quotes)
-    warehouse.job_status.table.overwrite(data.job_status)
+    together(
+        data.spark,
+        lambda: warehouse.trades.overwrite(data.trades),
+        lambda: warehouse.quotes.overwrite(data.quotes),
+        lambda: warehouse.job_status.table.overwrite(data.job_status),
+    )
     return warehouse
 
 
@@ -130,8 +133,7 @@ def ingest_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged ticks into the stored sessions and return the store, with what happened to each row."""
     data, warehouse = Dataset(spark, data_dir), _new_warehouse(spark)
-    warehouse.trades.overwrite(latest_versions(data.trades))
-    warehouse.quotes.overwrite(latest_versions(data.quotes))
+    ingestion.load_sessions(data.trades.unionByName(data.quotes, allowMissingColumns=True), warehouse)
     changes = corrections.merge_ticks(data.ticks, warehouse)
     return join_null_safe(ingestion.stored_ticks(warehouse), changes, TICK_KEY, "left").fillna("kept", "action")
 
@@ -210,7 +212,8 @@ def quote_trade_analytical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quote analytics of every session and return them."""
     data, table = Dataset(spark, data_dir), _new_warehouse(spark).analytics
     with scratch_scope(spark):
-        table.replace_partitions(enrichment.enrich_quotes(data.quotes, data.trades, session_closes(data.trades)))
+        enriched = enrichment.enrich_quotes(data.quotes, data.trades, session_closes(data.trades))
+        table.replace_partitions(enriched, like=data.quotes)
     return table.read()
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import price_from_units, price_units
-from tickloom.operators.sliced_window import SLICE, SlicedWindow
+from tickloom.operators.sliced_window import SlicedWindow
+from tickloom.operators.slices import SLICE
 from tickloom.schema import DATE, INT, LONG, SYMBOL_SESSION, TEXT, TIME, TRADE_ORDER, schema_of
 
 
@@ -38,11 +39,8 @@ def move_events(trades: DataFrame, threshold: Fraction = Fraction(5, 1000)) -> D
     """The first priced trade of each symbol and session, and each next one ``threshold`` or more from the last."""
     ordered = trades.select(*SYMBOL_SESSION, *TRADE_ORDER)
     window = SlicedWindow.fit(ordered, keys=SYMBOL_SESSION, order=TRADE_ORDER)
-    sliced = (
-        window.count_copies(ordered)
-        .withColumns({SLICE: window.slice_number(), "units": price_units(F.col("trade_pr"))})
-        .drop("trade_pr")
-    )
+    in_units = window.numbered(window.count_copies(ordered)).withColumn("units", price_units(F.col("trade_pr")))
+    sliced = in_units.drop("trade_pr")
     if window.cuts:
         busy_slices = sliced.where(window.is_cut()).groupBy(*_SLICE_KEY)
         outcomes = busy_slices.applyInArrow(lambda table: _outcomes(_in_order(table), threshold), _OUTCOME_SCHEMA)

@@ -8,6 +8,7 @@ from tickloom.operators.parsing import JSON_KEYS
 from tickloom.operators.versions import accepted, tick_key, version_of
 from tickloom.schema import TICK_KEY, TICK_VALUES
 from tickloom.sources.feeds import SOURCES, delivery_of
+from tickloom.sources.sizing import on_all_cores
 
 
 def reconcile(parsed: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def reconcile(parsed: DataFrame) -> DataFrame:
 def profile_json_keys(lines: DataFrame) -> DataFrame:
     """Per delivery folder, top-level key and value type: the number of JSON objects that have it."""
     # Nearly all lines share a few layouts, so they are counted by layout before being taken apart.
-    layouts = lines.groupBy(
+    layouts = on_all_cores(lines).groupBy(
         delivery_of(F.col("file_path")).alias("delivery"), key_types(F.col("raw_line")).alias("layout")
     ).count()
     is_last_of_its_key = "NOT array_contains(slice(layout.json_key, place + 2, size(layout)), member.json_key)"

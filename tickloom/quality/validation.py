@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.concurrency import together
 from tickloom.functions.clock import HALF_HOUR
 from tickloom.functions.prices import is_priced_trade
 from tickloom.operators.sliced_window import SlicedWindow
@@ -32,8 +33,11 @@ def with_faults(quotes: DataFrame) -> DataFrame:
 def separate_quotes(quotes: DataFrame, clean: ParquetTable, suspect: ParquetTable) -> None:
     """Replace the two tables by the quotes without and with faults."""
     checked = with_faults(quotes)
-    clean.overwrite(checked.where("faults = ''"))
-    suspect.overwrite(checked.where("faults != ''"))
+    together(
+        quotes.sparkSession,
+        lambda: clean.overwrite(checked.where("faults = ''")),
+        lambda: suspect.overwrite(checked.where("faults != ''")),
+    )
 
 
 def find_spikes(trades: DataFrame, tolerance: Decimal = Decimal("0.1"), min_trades: int = 5) -> DataFrame:

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.operators.layout import by_folder
 from tickloom.sources import files
 
 CSV, JSON = "csv", "json"
@@ -71,7 +72,7 @@ def restore_files(archives: Mapping[str, DataFrame], folder: str) -> FeedFolders
         F.url_encode("file_path").alias("file_path"),
         "raw_line",
     )
-    lines.hint("rebalance", *layout).write.mode("append").partitionBy(*layout).text(folder)
+    by_folder(lines, layout).write.mode("append").partitionBy(*layout).text(folder)
     folders = {source: f"{folder}/source={source}" for source in archives}
     for feed_folder in folders.values():
         files.make_folder(lines.sparkSession, feed_folder)

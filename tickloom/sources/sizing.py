@@ -1,0 +1,34 @@
+"""Decisions that depend on how much a DataFrame reads. They change how work is divided, never its result."""
+
+from pyspark.sql import DataFrame
+
+MEGABYTE = 2**20
+
+# Spark's default size of one task's share of the input files.
+_SPLIT_BYTES = 128 * MEGABYTE
+
+
+def reads_less_than(rows: DataFrame, limit_bytes: int) -> bool:
+    """Whether all that ``rows`` are computed from is known to be smaller than ``limit_bytes``. Runs no job."""
+    if rows.isStreaming:
+        return False
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = [sources.apply(place) for place in range(sources.size())]
+    if any(source.nodeName() not in ("LogicalRelation", "LocalRelation", "LogicalRDD", "Range") for source in sources):
+        return False
+    return sum(source.stats().sizeInBytes() for source in sources) < limit_bytes
+
+
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether the input of ``rows`` is too small to give every core a full share of files."""
+    return reads_less_than(rows, core_count(rows) * _SPLIT_BYTES)
+
+
+def core_count(rows: DataFrame) -> int:
+    """How many tasks the cluster of ``rows`` runs at once."""
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a small input before costly work per row. A large one is already spread and is not shuffled."""
+    return rows.repartition(core_count(rows)) if leaves_cores_idle(rows) else rows

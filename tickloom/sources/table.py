@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.concurrency import together
+from tickloom.operators.layout import by_folder, in_sorted_ranges
 from tickloom.schema import LONG, schema_of
 from tickloom.sources import files
 
@@ -30,6 +32,10 @@ def in_sessions(sessions: Sessions) -> Column:
     return listed | F.col("trade_dt").isNull() if None in sessions else listed
 
 
+def _folder_value(session: date | None) -> str:
+    return session.isoformat() if session else _NULL_PARTITION
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """Plain Parquet under ``path``, one folder per value of ``partition_by``, for one writer at a time.
@@ -74,10 +80,13 @@ class ParquetTable:
         self.recover()
         self._write(rows, "static")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in and leave the others alone."""
+    def replace_partitions(self, rows: DataFrame, like: DataFrame | None = None) -> None:
+        """Replace the partitions that ``rows`` fall in and leave the others alone.
+
+        An ordered table samples the rows first. If they are costly, name stored rows ``like`` them to sample instead.
+        """
         self.recover()
-        self._write(rows, "dynamic")
+        self._write(rows, "dynamic", like)
 
     def update(self, revise: Callable[[DataFrame], DataFrame], sessions: Sessions | None = None) -> None:
         """Replace the stored rows of ``sessions`` by what ``revise`` makes of them.
@@ -86,12 +95,13 @@ class ParquetTable:
         go to a journal beside the table first, from which :meth:`recover` can finish the job.
         """
         self.recover()
+        if sessions is not None and set(map(_folder_value, sessions)).isdisjoint(self.partition_values()):
+            self._write(revise(self._no_rows()), "dynamic")
+            return
         entry = f"{self._journal}/{uuid.uuid4().hex}"
         revise(self.read(sessions)).select(*self.schema.names).write.parquet(entry)
         files.touch(self.spark, f"{entry}/{_COMPLETE}")
-        self._publish(entry)
-        if sessions:
-            self._clear(set(sessions) - sessions_of(self._entry_rows(entry)))
+        together(self.spark, lambda: self._publish(entry), lambda: self._clear_emptied(sessions or (), entry))
         # The marker goes first, so that a half-removed entry is never taken for a complete one.
         for own_path in (f"{entry}/{_COMPLETE}", entry):
             store, location = files.locate(self.spark, own_path)
@@ -120,20 +130,19 @@ class ParquetTable:
     def _publish(self, entry: str) -> None:
         self._write(self._entry_rows(entry), "dynamic")
 
-    def _clear(self, sessions: Sessions) -> None:
-        """Store ``sessions`` as empty, which a dynamic overwrite cannot do."""
-        for session in sessions:
-            folder = f"{self.path}/trade_dt={session or _NULL_PARTITION}"
+    def _clear_emptied(self, sessions: Sessions, entry: str) -> None:
+        """Store the ``sessions`` that have no row in ``entry`` as empty, which a dynamic overwrite cannot do."""
+        emptied = set(sessions) - sessions_of(self._entry_rows(entry)) if sessions else ()
+        for session in emptied:
+            folder = f"{self.path}/trade_dt={_folder_value(session)}"
             self._no_rows().drop("trade_dt").write.mode("overwrite").parquet(folder)
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _write(self, rows: DataFrame, overwrite_mode: str, like: DataFrame | None = None) -> None:
         rows = rows.select(*self.schema.names)
-        # Either layout spreads a large partition over many tasks and gathers a small one into one file.
         if self.order_by:
-            layout = (*self.partition_by, *self.order_by)
-            rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
+            rows = in_sorted_ranges(rows, self.partition_by, self.order_by, rows if like is None else like)
         elif self.rebalance:
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = by_folder(rows, self.partition_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(*self.partition_by).parquet(self.path)
 

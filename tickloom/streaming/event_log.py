@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.concurrency import together
 from tickloom.functions.clock import MINUTE, block_number, interval
 from tickloom.operators.joins import join_null_safe
 from tickloom.schema import DATE, LONG, SYMBOL_SESSION, TEXT, TICK_COLUMNS, TICK_SCHEMA, TIME, schema_of
@@ -84,8 +85,11 @@ class EventLog:
         """Store a batch, whose missing tick columns count as null, and return its part of the index."""
         absent = {field.name: F.lit(None).cast(field.dataType) for field in TICK_SCHEMA if field.name not in ticks.columns}
         labels = {"minute": block_number("event_tm", MINUTE), "batch_id": F.lit(batch_id)}
-        self.events.replace_partitions(ticks.withColumns(absent | labels))
-        self.index.replace_partitions(summarize(ticks).withColumn("batch_id", F.lit(batch_id)))
+        together(
+            self.events.spark,
+            lambda: self.events.replace_partitions(ticks.withColumns(absent | labels)),
+            lambda: self.index.replace_partitions(summarize(ticks).withColumn("batch_id", F.lit(batch_id))),
+        )
         return self.index.read().where(F.col("batch_id") == batch_id)
 
     def within(self, stretches: Stretches) -> DataFrame:
