@@ -9,6 +9,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs generate more classes than Spark keeps by default, and each one evicted has to warm up again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression takes longer than many of the smaller queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

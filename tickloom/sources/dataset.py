@@ -1,43 +1,47 @@
 """A data folder: one Parquet file or folder per input table, read with its declared schema."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickloom.schema import JOB_STATUS_SCHEMA, LINE_SCHEMA, QUOTE_SCHEMA, TICK_SCHEMA, TRADE_SCHEMA
+from tickloom.sources import files
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """The tables ``<folder>/<name>.parquet`` that the ready-made queries run on."""
+    """The tables that the ready-made queries run on: ``<folder>/<name>.parquet``, or a warehouse's ``<name>``."""
 
     spark: SparkSession
     folder: str
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        exported = f"{self.folder}/{name}.parquet"
+        path = exported if files.exists(self.spark, exported) else f"{self.folder}/{name}"
+        return self.spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
     def lines(self, source: str) -> DataFrame:
         """The archived lines of the ``csv`` or ``json`` feed, each with the path of the file it came in."""
         return self._read(f"{source}_lines", LINE_SCHEMA)
 
-    @property
+    @cached_property
     def ticks(self) -> DataFrame:
         """Every delivered version of the staged trades and quotes."""
         return self._read("ticks", TICK_SCHEMA)
 
-    @property
+    @cached_property
     def trades(self) -> DataFrame:
         """The trades of the sessions loaded so far."""
         return self._read("trades", TRADE_SCHEMA)
 
-    @property
+    @cached_property
     def quotes(self) -> DataFrame:
         """The quotes of the sessions loaded so far."""
         return self._read("quotes", QUOTE_SCHEMA)
 
-    @property
+    @cached_property
     def job_status(self) -> DataFrame:
         """The outcome of each job that has reported."""
         return self._read("job_status", JOB_STATUS_SCHEMA)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tickloom.schema import JOB_STATUS_SCHEMA
 from tickloom.sources.table import ParquetTable
 
-SUCCESS, FAILED = "success", "failed"
+# A job is stale when its input has changed since it last ran.
+SUCCESS, FAILED, STALE = "success", "failed", "stale"
 
 
 class JobStatus:
@@ -34,6 +35,8 @@ class JobStatus:
 
     def record(self, status: str, *job_ids: str) -> None:
         """Insert or replace the rows of ``job_ids``."""
+        if not job_ids:
+            return
         reported = self.table.spark.range(0, 1, numPartitions=1).select(
             F.explode(F.lit(list(job_ids))).alias("job_id"),
             F.lit(status).alias("status"),
