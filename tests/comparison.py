@@ -26,12 +26,12 @@ def assert_matches_statement(actual: DataFrame, name: str, data_dir: str) -> Non
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both hold the same columns, types and rows."""
     actual, expected = (_sorted(rows.toArrow() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:
         if not actual[name].equals(expected[name]):
-            wrong = np.flatnonzero(~_agree(actual[name], expected[name]))
-            assert len(wrong) == 0, f"{name}: {actual.take(wrong[:1]).to_pylist()} != {expected.take(wrong[:1]).to_pylist()}"
+            wrong = np.flatnonzero(~_agree(actual[name], expected[name]))[:1]
+            assert len(wrong) == 0, f"{name}: {actual.take(wrong).to_pylist()} != {expected.take(wrong).to_pylist()}"
 
 
 def _sorted(table: pa.Table) -> pa.Table:

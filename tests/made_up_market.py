@@ -108,14 +108,15 @@ def write_market(folder: Path, size: int = 500, seed: int = 7) -> str:
     staged = [tick for kind in (TRADE, QUOTE) for tick in made_up_ticks(random, kind, size // 2, STAGED_SESSIONS)]
     nullable = [name for name in TICK_COLUMNS if name != "rec_type"]
     incomplete = [tick | {random.choice(nullable): None} for tick in random.sample(staged, size // 5)]
-    statuses = zip(STORED_SESSIONS, ["success", "failed", None])
+    outcomes = zip(STORED_SESSIONS, ["success", "failed", None])
+    statuses = [{"job_id": f"analytical_etl_{session}", "status": status} for session, status in outcomes]
     tables = {
         "trades": (made_up_ticks(random, TRADE, size), TRADE_SCHEMA),
         "quotes": (made_up_ticks(random, QUOTE, size * 3 // 2), QUOTE_SCHEMA),
         "ticks": (staged + incomplete * 2 + [{"rec_type": BAD}] * (size // 100), TICK_SCHEMA),
         "csv_lines": (_lines(random, "csv", random.sample(staged, size * 3 // 4)), LINE_SCHEMA),
         "json_lines": (_lines(random, "json", random.sample(staged, size * 3 // 4)), LINE_SCHEMA),
-        "job_status": ([{"job_id": f"analytical_etl_{day}", "status": end} for day, end in statuses], JOB_STATUS_SCHEMA),
+        "job_status": (statuses, JOB_STATUS_SCHEMA),
     }
     for name, (rows, schema) in tables.items():
         pq.write_table(arrow_table(rows, schema), folder / f"{name}.parquet")

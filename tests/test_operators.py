@@ -21,7 +21,7 @@ from tickloom.operators.quantiles import median_price, percentile, ranked_histog
 from tickloom.operators.sliced_window import SlicedWindow
 from tickloom.operators.slices import SLICE, Slices
 from tickloom.operators.trailing import trailing_aggregates, trailing_totals
-from tickloom.operators.trailing_median import with_trailing_median
+from tickloom.operators.trailing_histogram import with_trailing_cover, with_trailing_median
 from tickloom.operators.versions import latest_versions, newest_deliveries
 
 KEYS = ("first_key", "second_key")
@@ -44,7 +44,8 @@ def _made_up_rows() -> list[dict]:
         {
             "id": number,
             **dict(zip(KEYS, ("alone", "") if number == 0 else random.choice(groups))),
-            "event_tm": at("10:00") + random.choice([20 * MINUTE, random.randrange(45) * MINUTE + number % 2 * MICROSECOND]),
+            "event_tm": at("10:00")
+            + random.choice([20 * MINUTE, random.randrange(45) * MINUTE + number % 2 * MICROSECOND]),
             "trade_pr": Decimal(random.randrange(-5, 30)) / 4,
             "rare": random.choice([None] * 7 + [number]),
         }
@@ -123,6 +124,14 @@ def test_trailing_median(rows, window):
         assert (found.window_trades, found.median_pr) == (len(trailing(row)), statistics.median(trailing(row)))
 
 
+def test_trailing_cover_with_locked_and_crossed_ranges(rows, window):
+    quotes = rows.withColumns({"bid_pr": F.col("trade_pr"), "ask_pr": F.expr("trade_pr + id % 5 - 1")})
+    for row, found in by_id(with_trailing_cover(rows, quotes, window, SPAN)):
+        recent = [other for other in group_of(row) if timedelta() <= row["event_tm"] - other["event_tm"] <= SPAN]
+        covering = [other for other in recent if 0 <= row["trade_pr"] - other["trade_pr"] <= other["id"] % 5 - 1]
+        assert (found.quote_count, found.covering_count) == (len(recent), len(covering))
+
+
 @pytest.mark.usefixtures("either_way")
 def test_exact_percentiles(rows):
     ranked = ranked_histogram(rows.select(*KEYS, "trade_pr"), KEYS, "trade_pr")
@@ -135,9 +144,10 @@ def test_slices_of_a_dominant_group_are_even(spark):
     numbers = spark.range(600_000).selectExpr("IF(id % 3 = 0, -1, id % 1000) AS key", "id * id AS place")
     spark.conf.set(slices.SLICE_ROWS_SETTING, "10000")
     try:
-        sizes = values(Slices.fit(numbers, keys=["key"], order=["place"]).numbered(numbers).groupBy("key", SLICE).count(), "count")
+        numbered = Slices.fit(numbers, keys=["key"], order=["place"]).numbered(numbers)
     finally:
         spark.conf.unset(slices.SLICE_ROWS_SETTING)
+    sizes = values(numbered.groupBy("key", SLICE).count(), "count")
     assert sum(sizes) == 600_000
     assert max(sizes) < 20_000
 
@@ -178,4 +188,4 @@ def test_components_follow_chains_of_any_length(spark):
     chains = [random.sample(range(start, start + 70), 70) for start in (0, 100)]
     edges = [{"node": node, "other": other} for chain in chains for node, other in zip(chain, chain[1:])]
     roots = connected_components(frame([*edges, {"node": 500, "other": 500}], "node long, other long"))
-    assert values(roots, "node", "root") == sorted((n, min(chain)) for chain in chains for n in chain if n != min(chain))
+    assert values(roots, "node", "root") == [(node, min(chain)) for chain in chains for node in sorted(chain)[1:]]

@@ -72,7 +72,10 @@ def test_both_feeds_give_the_same_tick(spark):
         (
             "event_tm",
             {"2024-3-10 2:30:0.1": datetime(2024, 3, 10, 2, 30, 0, 100_000)},
-            [f"2024-03-04{end}" for end in (" 10:00:00", " 10:00:00.1234567", "T10:00:00.0", " 24:00:00.0", " 1:1:60.0")],
+            [
+                f"2024-03-04{end}"
+                for end in (" 10:00:00", " 10:00:00.1234567", "T10:00:00.0", " 24:00:00.0", " 1:1:60.0")
+            ],
             "bad_timestamp",
         ),
     ],
@@ -180,7 +183,9 @@ def json_plainly(line: str) -> dict | str:
     return judged_plainly({column: members[key] for column, key in JSON_KEYS.items() if key in members})
 
 
-@pytest.mark.parametrize(("source", "render", "plainly"), [("csv", csv_line, csv_plainly), ("json", json_line, json_plainly)])
+@pytest.mark.parametrize(
+    ("source", "render", "plainly"), [("csv", csv_line, csv_plainly), ("json", json_line, json_plainly)]
+)
 def test_randomly_corrupted_lines_agree_with_a_plain_parser(spark, source, render, plainly):
     random, lines = Random(3), []
     for tick in made_up_ticks(random, "T", 1500) + made_up_ticks(random, "Q", 1500):

@@ -15,6 +15,7 @@ SLICING = [
     "arrival_latency",
     "asof_trade",
     "best_bid_offer",
+    "crossed_market_episodes",
     "effective_spread",
     "exchange_time_at_best",
     "exponential_moving_avg",

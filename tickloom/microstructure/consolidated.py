@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import SECOND, interval, micros_between
 from tickloom.functions.prices import is_priced_trade
 from tickloom.operators.book import best_prices, books_by_instant, is_attributed, with_best_quotes, with_book_before
+from tickloom.operators.measures import following, previous
+from tickloom.operators.sliced_window import SlicedWindow
 from tickloom.schema import EVENT_KEY, SYMBOL_SESSION
 
 BEST_QUOTE = ("best_bid_pr", "best_bid_size", "best_ask_pr", "best_ask_size")
@@ -25,6 +27,20 @@ def best_quotes(quotes: DataFrame) -> DataFrame:
     return best.select("trade_dt", "symbol", "event_tm", *BEST_QUOTE, state.alias("market_state"))
 
 
+def crossed_episodes(quotes: DataFrame) -> DataFrame:
+    """Each unbroken period in which a symbol's market was locked, or crossed. One that outlasts the session is open."""
+    window = SlicedWindow.fit(quotes, keys=SYMBOL_SESSION)
+    states = window.settled(best_quotes(quotes).drop(*BEST_QUOTE))
+    steps = window.evaluate(states, before=previous(F.col("market_state")))
+    changes = window.settled(steps.where("market_state IS DISTINCT FROM before"))
+    return (
+        window.evaluate(changes, to_tm=following(F.col("event_tm")))
+        .where(F.col("market_state").isin("locked", "crossed"))
+        .selectExpr("trade_dt", "symbol", "market_state", "event_tm AS from_tm", "to_tm")
+        .withColumn("lasted_us", micros_between("from_tm", "to_tm"))
+    )
+
+
 def time_at_best(quotes: DataFrame) -> DataFrame:
     """How long each exchange offered a symbol's best bid and best ask in a session; ties all get the time."""
     stood_us = F.coalesce(micros_between("event_tm", "until_tm"), F.lit(0))

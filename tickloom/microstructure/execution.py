@@ -6,14 +6,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HALF_HOUR, SECOND, block_number, interval, micros_between
+from tickloom.functions.clock import HALF_HOUR, MINUTE, SECOND, interval, micros_between
 from tickloom.functions.prices import is_priced_trade, is_two_sided, midpoint, price_units, relative_spread
 from tickloom.microstructure.quoting import BASIS_POINTS
 from tickloom.operators.asof import asof_join
 from tickloom.operators.book import is_attributed
 from tickloom.operators.measures import Frame, greatest, least, previous, total
 from tickloom.operators.sliced_window import SlicedWindow
+from tickloom.operators.slices import Slices
 from tickloom.operators.trailing import trailing_aggregates, trailing_totals
+from tickloom.operators.trailing_histogram import with_trailing_cover
 from tickloom.schema import EVENT_KEY, MIDPOINT, SYMBOL_SESSION, TRADE_ORDER, VENUE_SESSION
 from tickloom.sources.scratch import materialize
 
@@ -83,14 +85,38 @@ def effective_spreads(trades: DataFrame, quotes: DataFrame) -> DataFrame:
 def markouts(trades: DataFrame, quotes: DataFrame, horizon_seconds: Sequence[int] = (1, 60, 300, 1800)) -> DataFrame:
     """For each trade and horizon: the midpoint that long afterwards, and its distance from the trade's price."""
     own = _priced(trades).withColumn("horizon_seconds", F.explode(F.lit(list(horizon_seconds))))
-    horizon = F.col("event_tm") + interval(SECOND) * F.col("horizon_seconds")
-    later = own.withColumns({"trade_tm": F.col("event_tm"), "event_tm": horizon})
+    marked = _with_later_mid(own, quotes, interval(SECOND) * F.col("horizon_seconds"), "mid_pr")
+    return marked.withColumn("markout_pr", F.expr("mid_pr - trade_pr").cast(MIDPOINT))
+
+
+def realized_spreads(trades: DataFrame, quotes: DataFrame, horizon: timedelta = 5 * MINUTE) -> DataFrame:
+    """Per session and exchange: how much of the spread that trades paid was still earned after ``horizon``.
+
+    The rest is the price impact, lost to traders who knew where the price was going (Huang and Stoll, 1996).
+    Means are in basis points of the prevailing midpoint, over the trades that have one and a side.
+    """
+    sided = materialize(classify_sides(trades, quotes).where("side != 0 AND mid_pr IS NOT NULL"), "sided-trades")
+    distances = {
+        "effective_bps": "trade_pr - mid_pr",
+        "realized_bps": "trade_pr - later_mid_pr",
+        "impact_bps": "later_mid_pr - mid_pr",
+    }
+    means = [
+        F.expr(f"avg(2 * side * double({distance}) / double(mid_pr)) * {BASIS_POINTS} AS {name}")
+        for name, distance in distances.items()
+    ]
+    marked = _with_later_mid(sided, quotes, interval(horizon), "later_mid_pr")
+    return marked.groupBy("trade_dt", "exchange").agg(F.count("*").alias("trade_count"), *means)
+
+
+def _with_later_mid(trades: DataFrame, quotes: DataFrame, horizon: Column, name: str) -> DataFrame:
+    """Add the column ``name``: the midpoint that stands ``horizon`` after each trade."""
+    later = trades.withColumns({"_trade_tm": F.col("event_tm"), "event_tm": F.col("event_tm") + horizon})
     quoted = quotes.where(is_two_sided()).select(*SYMBOL_SESSION, *_QUOTED_PRICES)
     return (
         asof_join(later, SlicedWindow.fit(later, quoted, keys=SYMBOL_SESSION), quote=quoted)
-        .withColumn("event_tm", F.col("trade_tm"))
-        .select(*own.columns, _quoted_mid().alias("mid_pr"))
-        .withColumn("markout_pr", F.expr("mid_pr - trade_pr").cast(MIDPOINT))
+        .withColumn("event_tm", F.col("_trade_tm"))
+        .select(*trades.columns, _quoted_mid().alias(name))
     )
 
 
@@ -135,28 +161,7 @@ def nearby_quotes(trades: DataFrame, quotes: DataFrame, reach: timedelta = 5 * S
 
 
 def count_recent_quotes(trades: DataFrame, quotes: DataFrame, reach: timedelta = SECOND) -> DataFrame:
-    """Each distinct trade with its exchange's ``quote_count`` in the trailing ``reach``, and how many cover its price.
-
-    Pairing trades with quotes is quadratic in a busy second. Instead a quote is copied once for each distinct price
-    that it covers among the trades in reach, and once for any price; both counts are then running totals.
-    """
-    keys, place = (*VENUE_SESSION, "level"), [*VENUE_SESSION, "block"]
-    block = block_number("event_tm", reach)
-    questions = trades.select(*EVENT_KEY, "trade_pr", F.expr("explode(array(NULL, trade_pr)) AS level"))
-    levels = questions.select(*keys, F.explode(F.array(block - 1, block)).alias("block")).distinct()
-    answers = (
-        quotes.withColumn("block", block)
-        .join(levels, place)
-        .where("level IS NULL OR level BETWEEN bid_pr AND ask_pr")
-        .select(*keys, "event_tm", F.lit(1).alias("quotes"))
-    )
-    tape = materialize(questions.unionByName(answers, allowMissingColumns=True), "quotes-by-level")
-    return (
-        trailing_totals(tape, SlicedWindow.fit(tape, keys=keys), found=(F.col("quotes"), reach))
-        .where(F.isnull("quotes"))
-        .groupBy(*EVENT_KEY, "trade_pr")
-        .agg(
-            F.expr("max(found) FILTER (WHERE level IS NULL) AS quote_count"),
-            F.expr("max(found) FILTER (WHERE level IS NOT NULL) AS covering_count"),
-        )
-    )
+    """Each distinct trade with its exchange's ``quote_count`` in the trailing ``reach``, and how many cover it."""
+    own = trades.select(*EVENT_KEY, "trade_pr")
+    quoted = quotes.where(is_attributed())
+    return with_trailing_cover(own.distinct(), quoted, Slices.fit(own, quoted, keys=VENUE_SESSION), reach)

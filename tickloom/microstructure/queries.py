@@ -11,6 +11,11 @@ def best_bid_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     return consolidated.best_quotes(Dataset(spark, data_dir).quotes)
 
 
+def crossed_market_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a symbol's best bid was at or above its best ask."""
+    return consolidated.crossed_episodes(Dataset(spark, data_dir).quotes)
+
+
 def exchange_time_at_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each exchange offered each symbol's best prices."""
     return consolidated.time_at_best(Dataset(spark, data_dir).quotes)
@@ -54,6 +59,12 @@ def effective_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return execution.effective_spreads(data.trades, data.quotes)
 
 
+def realized_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spread paid on each exchange, split into what was earned after five minutes and the price impact."""
+    data = Dataset(spark, data_dir)
+    return execution.realized_spreads(data.trades, data.quotes)
+
+
 def trade_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The midpoint one second, one minute, five and thirty minutes after each trade."""
     data = Dataset(spark, data_dir)

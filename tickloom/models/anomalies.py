@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import MINUTE, block_number, block_start
 from tickloom.functions.prices import depth, has_depth, relative_spread
 from tickloom.microstructure.quoting import BASIS_POINTS
-from tickloom.schema import QUOTE_VALUES, SYMBOL_SESSION, VENUE_SESSION
+from tickloom.schema import QUOTE_VALUES, VENUE_SESSION
 from tickloom.sources.scratch import materialize
 
 # What is measured for each kind of anomaly, and whether unusually low values count too.
@@ -75,7 +75,7 @@ def minute_features(quotes: DataFrame) -> DataFrame:
     by_minute = Window.partitionBy(*VENUE_SESSION).orderBy("minute")
     continues = F.col("only_content") == F.lag("only_content").over(by_minute)
     counted = per_exchange.withColumns({"so_far": F.sum("quotes").over(by_minute), "continues": continues})
-    last_change = F.expr("CASE WHEN continues THEN NULL WHEN only_content IS NULL THEN so_far ELSE so_far - quotes + 1 END")
+    last_change = F.expr("IF(continues, NULL, IF(only_content IS NULL, so_far, so_far - quotes + 1))")
     return (
         counted.withColumn("repeats", F.col("so_far") - F.max(last_change).over(by_minute))
         .groupBy("trade_dt", "symbol", block_start("minute", MINUTE).alias("minute_start"))

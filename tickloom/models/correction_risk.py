@@ -29,7 +29,8 @@ def score_correction_risk(ticks: DataFrame) -> DataFrame:
         "delay_class": F.floor(F.log(4.0, F.greatest(delay_ms, F.lit(1.0)))).cast("string"),
         "is_batched": micros("first_arrival_tm") % 1_000_000 == 0,
     }
-    firsts = arrival_spans(arrived).withColumns({"superseded": F.expr("last_arrival_tm > first_arrival_tm"), **features})
+    superseded = F.expr("last_arrival_tm > first_arrival_tm")
+    firsts = arrival_spans(arrived).withColumns({"superseded": superseded, **features})
     counts = firsts.where(~is_latest).groupBy("superseded", *features).agg(F.count("*").alias("weight"))
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
     scored = fit_and_score(hasher, materialize(counts, "risk-counts"), firsts.where(is_latest), "superseded", "risk")

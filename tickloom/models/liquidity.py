@@ -41,7 +41,9 @@ def _standardised(symbols: DataFrame) -> DataFrame:
     logs = {f"log_{name}": F.ln(name) for name in MEASURES}
     logged = symbols.withColumns(logs)
     moments = logged.agg(*(F.struct(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in logs)).first()
-    scores = {name: (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(logs, moments)}
+    scores = {
+        name: (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(logs, moments)
+    }
     return VectorAssembler(inputCols=list(logs), outputCol="features").transform(logged.withColumns(scores))
 
 

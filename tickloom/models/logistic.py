@@ -17,4 +17,5 @@ def fit_and_score(featurize: Transformer, training: DataFrame, rows: DataFrame,
         return rows.withColumn(output, F.lit((outcomes.get(True, 0) + 1) / (sum(outcomes.values()) + 2)))
     examples = featurize.transform(training).withColumn("label", F.col(label).cast("double"))
     model = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4, maxIter=50).fit(examples)
-    return model.transform(featurize.transform(rows)).select(*rows.columns, vector_to_array("probability")[1].alias(output))
+    probability = vector_to_array("probability")[1]
+    return model.transform(featurize.transform(rows)).select(*rows.columns, probability.alias(output))

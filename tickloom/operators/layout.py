@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.slices import SLICE, Slices
+from tickloom.operators.slices import SLICE, WHOLE_GROUP, Slices
 from tickloom.sources.sizing import MEGABYTE, core_count, reads_less_than
 
 _FEW_BYTES = 16 * MEGABYTE
@@ -29,6 +29,7 @@ def in_sorted_ranges(rows: DataFrame, folders: Sequence[str], order: Sequence[st
     ranges = Slices.fit(like.withColumn("_origin", origin), keys=folders, order=[*order, "_origin"])
     cut_tasks, spare_tasks = len(ranges.cuts) + 1, 4 * core_count(rows)
     spare_task = cut_tasks + F.pmod(ranges.group_hash, F.lit(spare_tasks)).cast("int")
-    task = F.when(ranges.is_cut(), F.shiftright(SLICE, 1)).otherwise(spare_task)
+    task = F.when(F.col(SLICE) == WHOLE_GROUP, spare_task).otherwise(F.shiftright(SLICE, 1))
     assigned = ranges.numbered(rows.withColumn("_origin", origin)).select(*rows.columns, task.alias("_task"))
-    return assigned.repartitionById(cut_tasks + spare_tasks, "_task").drop("_task").sortWithinPartitions(*folders, *order)
+    placed = assigned.repartitionById(cut_tasks + spare_tasks, "_task").drop("_task")
+    return placed.sortWithinPartitions(*folders, *order)

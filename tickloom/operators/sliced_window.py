@@ -30,8 +30,8 @@ class SlicedWindow(Slices):
         single = rows.withColumn("copies", F.lit(1).cast(LONG))
         if not self.has_crowds:
             return single
-        folded = rows.where(self.is_cut()).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-        return single.where(~self.is_cut()).unionByName(folded)
+        folded = self.cut_groups(rows).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        return self.whole_groups(single).unionByName(folded)
 
     def settled(self, rows: DataFrame) -> DataFrame:
         """Store costly ``rows`` if :meth:`evaluate` would otherwise compute them twice."""
@@ -54,26 +54,25 @@ class SlicedWindow(Slices):
             groups = Window.partitionBy(*self.keys)
             return rows.withColumns({name: measure.within(groups, order) for name, measure in measures.items()})
 
-        sliced = self.numbered(rows)
         # A crowd stays as divided as it arrives. Unlike a random salt, that is the same when a task is retried.
         can_spread = self.has_crowds and all(isinstance(measure, Aggregate) for measure in measures.values())
         salt = F.when(is_on_cut(), F.spark_partition_id()) if can_spread else F.lit(0)
         # The hash leads because Spark sorts fastest when the first column tells the partitions apart.
-        parts = sliced.withColumn("_part", F.xxhash64(self.group_hash, SLICE, salt))
+        parts = self.numbered(rows).withColumn("_part", F.xxhash64(self.group_hash, SLICE, salt))
         slices = Window.partitionBy("_part", *self.keys, SLICE)
         within = parts.withColumns({name: measure.within(slices, order) for name, measure in measures.items()})
 
-        carried = self._carried(sliced, measures, order)
+        carried = self._carried(rows, measures, order)
         joined = join_null_safe(within, F.broadcast(carried), (*self.keys, SLICE), "left")
         results = {name: measure.combine(F.col(name), F.col(f"_carried_{name}")) for name, measure in measures.items()}
         return joined.withColumns(results).drop(SLICE, "_part", *(f"_carried_{name}" for name in measures))
 
-    def _carried(self, sliced: DataFrame, measures: dict[str, Measure], order: Sequence[Column]) -> DataFrame:
+    def _carried(self, rows: DataFrame, measures: dict[str, Measure], order: Sequence[Column]) -> DataFrame:
         """What each slice of a cut group needs from the others: at most three rows per cut."""
         # Rows that only receive values are left out, so the asking side of an as-of join is not read again.
         has_value = reduce(or_, (measure.value.isNotNull() for measure in measures.values()))
         summaries = (
-            sliced.where(self.is_cut() & has_value)
+            self.numbered(self.cut_groups(rows.where(has_value)))
             .groupBy(SLICE, *self.keys)
             .agg(*(measure.summary(order).alias(name) for name, measure in measures.items()))
         )
@@ -83,9 +82,10 @@ class SlicedWindow(Slices):
 
     def _with_blank_slices(self, summaries: DataFrame, values: list[str]) -> DataFrame:
         """``summaries``, and a row of nulls for each slice of their groups that has none."""
-        in_order, numbers = Window.partitionBy(*self.keys).orderBy(SLICE), self.number_range()
-        placed = summaries.withColumns({"_last": F.lag(SLICE).over(in_order), "_next": F.lead(SLICE).over(in_order)})
-        first, last = F.nvl2("_last", SLICE, numbers[0]), F.coalesce(F.col("_next") - 1, numbers[1])
+        in_order = Window.partitionBy(*self.keys).orderBy(SLICE)
+        neighbours = {"_before": F.lag(SLICE).over(in_order), "_after": F.lead(SLICE).over(in_order)}
+        placed = self.with_number_range(summaries).withColumns(neighbours)
+        first, last = F.nvl2("_before", SLICE, "_first_slice"), F.coalesce(F.col("_after") - 1, "_last_slice")
         own_values = [F.when(F.col("_number") == F.col(SLICE), F.col(name)).alias(name) for name in values]
         covered = placed.withColumn("_number", F.explode(F.sequence(first, last)))
         return covered.select(*self.keys, F.col("_number").alias(SLICE), *own_values)

@@ -5,24 +5,28 @@ decide how long a job takes. A small sample shows which groups are too long and
 balances the work: every row belongs to a slice, and results are the same for any cuts.
 """
 
-import json
-from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
-from functools import reduce
+from functools import cached_property, reduce
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tickloom.functions.clock import EPOCH
-from tickloom.schema import LONG, schema_of
+from tickloom.operators.barrier import evaluate_once
+from tickloom.schema import INT, LONG, schema_of
 from tickloom.sources.sizing import MEGABYTE, core_count, reads_less_than
 
 SLICE_ROWS_SETTING = "spark.tickloom.sliceRows"
 SLICE = "_slice"
+IS_CUT = "_is_cut"
+
+# The slice number of all rows whose group is not cut.
+WHOLE_GROUP = -2
 
 # Slices grow rather than multiply beyond this number, which bounds all that is collected or broadcast for them.
 MAX_SLICES = 65_536
@@ -38,6 +42,7 @@ _NOT_WORTH_CUTTING = 8 * MEGABYTE
 class Slices:
     """Groups by ``keys`` (null is a value), ordered by the non-null numbers or timestamps in ``order``."""
 
+    spark: SparkSession
     keys: tuple[str, ...]
     order: StructType
     group_hash: Column
@@ -55,8 +60,8 @@ class Slices:
         """
         points = reduce(DataFrame.union, [rows.select(*keys, *order) for rows in inputs])
         found = _find_cuts(points, keys, order)
-        cuts = tuple(sorted(set(found)))
-        return cls(tuple(keys), points.schema[len(keys) :], F.xxhash64(*keys), cuts, len(cuts) < len(found))
+        cuts, order_schema = tuple(sorted(set(found))), points.schema[len(keys) :].toNullable()
+        return cls(points.sparkSession, tuple(keys), order_schema, F.xxhash64(*keys), cuts, len(cuts) < len(found))
 
     @property
     def time(self) -> str:
@@ -73,44 +78,50 @@ class Slices:
         cuts = tuple(sorted((group ^ ((time - EPOCH) // width), time) for group, time in self.cuts))
         return replace(self, keys=(*self.keys, block), group_hash=self.group_hash.bitwiseXOR(F.col(block)), cuts=cuts)
 
-    def is_cut(self) -> Column:
-        """Whether a row belongs to a group with several slices."""
-        hashes = sorted({cut[0] for cut in self.cuts})
-        return self.group_hash.isin(hashes) if hashes else F.lit(False)
+    def cut_groups(self, rows: DataFrame) -> DataFrame:
+        """The rows of the groups that have several slices."""
+        return self._join_cuts(rows, "left_semi") if self.cuts else rows.where(F.lit(False))
 
-    def numbered(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the column ``SLICE``, which rises with the order in a group: even between cuts, odd on one.
+    def whole_groups(self, rows: DataFrame) -> DataFrame:
+        """The rows of all other groups."""
+        return self._join_cuts(rows, "left_anti") if self.cuts else rows
 
-        To filter on it, pass it through :func:`~tickloom.operators.barrier.evaluate_once` first.
-        """
+    def marked(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the column ``IS_CUT``: whether their group has several slices."""
         if not self.cuts:
-            return rows.withColumn(SLICE, F.lit(0))
-        point, below = F.col("_point"), F.col(SLICE)
-        own_point = F.struct(self.group_hash, *self.order.names).cast(self._point_type)
-        searched = rows.withColumns({"_point": own_point, SLICE: F.lit(0)})
+            return rows.withColumn(IS_CUT, F.lit(False))
+        return self._join_cuts(rows, "left").select(*rows.columns, F.isnotnull("_cut_group").alias(IS_CUT))
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the column ``SLICE``, which rises with the order in a group: even between cuts, odd on one."""
+        if not self.cuts:
+            return rows.withColumn(SLICE, F.lit(WHOLE_GROUP))
+        point = F.struct(*self.order.names).cast(self.order)
+        searched = self._join_cuts(rows, "left").withColumns({"_point": point, "_below": F.lit(0)})
         # A binary search that finds one bit per projection, which keeps it inside generated code.
         for bit in reversed(range(len(self.cuts).bit_length())):
-            pivots = self._constant(self.cuts[(1 << bit) - 1 :: 2 << bit])
-            searched = searched.withColumn(SLICE, below * 2 + F.when(F.get(pivots, below) < point, 1).otherwise(0))
-        number = below * 2 + F.when(F.get(self._constant(self.cuts), below) == point, 1).otherwise(0)
-        return searched.withColumn(SLICE, number).drop("_point")
-
-    def number_range(self) -> Column:
-        """The least and the greatest slice number of a row's group, if that is cut."""
-        hashes = [cut[0] for cut in self.cuts]
-        ranges = {group: [2 * bisect_left(hashes, group), 2 * bisect_right(hashes, group)] for group in hashes}
-        return F.from_json(F.lit(json.dumps(ranges)), "map<string, array<int>>")[self.group_hash.cast("string")]
-
-    @property
-    def _point_type(self) -> StructType:
-        return StructType([*schema_of(_group=LONG), *self.order.toNullable()])
-
-    def _constant(self, cuts: Sequence[tuple]) -> Column:
-        """``cuts`` as an array of structs, passed as one string because building it piece by piece is slow."""
-        names = self._point_type.names
-        text = json.dumps([dict(zip(names, map(str, cut))) for cut in cuts])
-        as_text = ", ".join(f"{name}: string" for name in names)
-        return F.from_json(F.lit(text), f"array<struct<{as_text}>>").cast(ArrayType(self._point_type))
+            step = f"IF(get(_cuts, _below + {2**bit - 1}) < _point, {2**bit}, 0)"
+            searched = searched.withColumn("_below", F.expr(f"_below + {step}"))
+        number = F.expr(f"coalesce(_first_slice + 2 * _below + IF(get(_cuts, _below) = _point, 1, 0), {WHOLE_GROUP})")
+        return evaluate_once(searched, number.alias(SLICE)).select(*rows.columns, SLICE)
+
+    def with_number_range(self, rows: DataFrame) -> DataFrame:
+        """The rows of cut groups with their group's ``_first_slice`` and ``_last_slice``."""
+        return self._join_cuts(rows, "inner").select(*rows.columns, "_first_slice", "_last_slice")
+
+    def _join_cuts(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(F.broadcast(self._cut_table), self.group_hash == F.col("_cut_group"), how)
+
+    @cached_property
+    def _cut_table(self) -> DataFrame:
+        """One row per cut group. As literals in the plan, many cuts would take minutes to optimize."""
+        groups = {}
+        for place, (group, *point) in enumerate(self.cuts):
+            row = groups.setdefault(group, {"_cut_group": group, "_cuts": [], "_first_slice": 2 * place})
+            row["_cuts"].append(dict(zip(self.order.names, point)))
+            row["_last_slice"] = 2 * place + 2
+        schema = schema_of(_cut_group=LONG, _cuts=ArrayType(self.order), _first_slice=INT, _last_slice=INT)
+        return self.spark.createDataFrame(pa.Table.from_pylist(list(groups.values())), schema)
 
 
 def is_on_cut() -> Column:

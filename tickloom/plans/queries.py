@@ -9,6 +9,7 @@ from tickloom.concurrency import together
 from tickloom.operators.closes import prior_closes, session_closes, with_moving_average
 from tickloom.operators.joins import join_null_safe
 from tickloom.operators.parsing import parse_feeds
+from tickloom.operators.versions import tick_key
 from tickloom.plans import analytics, corrections, enrichment, ingestion, tape
 from tickloom.plans.incremental import LEDGER_SCHEMA, IncrementalLoader
 from tickloom.plans.warehouse import QUARANTINE_SCHEMA, Warehouse
@@ -135,7 +136,8 @@ def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, data_dir), _new_warehouse(spark)
     ingestion.load_sessions(data.trades.unionByName(data.quotes, allowMissingColumns=True), warehouse)
     changes = corrections.merge_ticks(data.ticks, warehouse)
-    return join_null_safe(ingestion.stored_ticks(warehouse), changes, TICK_KEY, "left").fillna("kept", "action")
+    stored = ingestion.stored_ticks(warehouse)
+    return join_null_safe(stored, changes, tick_key(stored), "left").fillna("kept", "action")
 
 
 def moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,3 +246,9 @@ def restate_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     data, table = Dataset(spark, data_dir), _new_warehouse(spark).analytics
     corrected = corrections.trade_corrections(data.ticks)
     return corrections.restate(data.quotes, data.trades, session_closes(data.trades), corrected, table)
+
+
+def close_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored sessions' closes that the staged trade corrections would change."""
+    data = Dataset(spark, data_dir)
+    return corrections.revised_closes(data.trades, corrections.trade_corrections(data.ticks))

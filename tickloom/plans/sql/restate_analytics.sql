@@ -1,17 +1,5 @@
-WITH versions AS (
-    SELECT *, false AS is_correction FROM trades
-    UNION ALL BY NAME
-    SELECT * EXCLUDE (bid_pr, bid_size, ask_pr, ask_size), true AS is_correction
-    FROM ticks
-    WHERE rec_type = 'T' AND trade_dt IS NOT NULL AND event_tm IS NOT NULL AND event_seq_nb IS NOT NULL
-      AND arrival_tm IS NOT NULL AND trade_pr IS NOT NULL
-), restated AS (
-    WITH used AS (
-        FROM versions
-        WINDOW tick AS (PARTITION BY trade_dt, symbol, exchange, event_tm, event_seq_nb)
-        QUALIFY NOT bool_or(is_correction) OVER tick
-             OR row_number() OVER (tick ORDER BY arrival_tm DESC, trade_pr DESC) = 1
-    )
+WITH restated AS (
+    WITH used AS ${corrected_trades}
     SELECT DISTINCT trade_dt, symbol, event_tm, bid_pr, last_trade_pr, last_mov_avg_pr, bid_pr_mv
     FROM ${analytics_of_used}
 ), published AS (WITH used AS (FROM trades) FROM ${analytics_of_used})

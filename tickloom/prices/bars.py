@@ -29,7 +29,7 @@ def bar_aggregates() -> list[Column]:
 
 
 def ohlc(trades: DataFrame, bar_minutes: Sequence[int] = (1, 5, 30)) -> DataFrame:
-    """Open, high, low and last price per symbol, session and clock-aligned bar. Wide bars are built from narrow ones."""
+    """Open, high, low and last price per symbol, session and clock-aligned bar. Narrow bars make up the wide."""
     finest = math.gcd(*bar_minutes)
     minute = (block_number("event_tm", finest * MINUTE) * finest).alias("minute")
     return (
@@ -87,7 +87,7 @@ def price_grid(trades: DataFrame, step: timedelta = MINUTE) -> DataFrame:
             "opening": opening,
         }
     )
-    marks = covered.where("first_mark <= last_mark").withColumn("mark", F.expr("explode(sequence(first_mark, last_mark))"))
+    marks = covered.where("first_mark <= last_mark").selectExpr("*", "explode(sequence(first_mark, last_mark)) AS mark")
     return marks.select(
         "trade_dt",
         "symbol",

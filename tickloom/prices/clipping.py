@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import UNITS_PER_PRICE, price_from_units, price_units
-from tickloom.operators.sliced_window import SlicedWindow
+from tickloom.operators.slices import Slices
 from tickloom.schema import SYMBOL_SESSION
 from tickloom.sources.scratch import materialize
 
@@ -28,11 +28,11 @@ def clipped_prices(trades: DataFrame, deviations: int = 3) -> DataFrame:
     """Per symbol and session, the prices that are left once none lies over ``deviations`` from their mean."""
     counts = trades.groupBy(*SYMBOL_SESSION, "trade_pr").agg(F.count("*").alias("trades"))
     levels = materialize(counts.withColumn("units", price_units(F.col("trade_pr"))).drop("trade_pr"), "price-levels")
-    window = SlicedWindow.fit(levels, keys=SYMBOL_SESSION, order=["units"])
-    narrow = levels.where(~window.is_cut()).groupBy(*SYMBOL_SESSION)
+    slices = Slices.fit(levels, keys=SYMBOL_SESSION, order=["units"])
+    narrow = slices.whole_groups(levels).groupBy(*SYMBOL_SESSION)
     clipped = narrow.applyInArrow(lambda table: _clip_in_task(table, deviations), _RESULT_SCHEMA)
-    if window.cuts:
-        clipped = clipped.unionByName(_clip_in_passes(levels.where(window.is_cut()), deviations))
+    if slices.cuts:
+        clipped = clipped.unionByName(_clip_in_passes(slices.cut_groups(levels), deviations))
     return clipped.select(
         "trade_dt",
         "symbol",

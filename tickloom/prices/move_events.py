@@ -1,9 +1,9 @@
 """Trades resampled by price: an event whenever the price has moved far enough from the previous event.
 
 Each event depends on the one before, so the walk through a session is sequential. It can still be split. Whatever
-price a slice is entered with, its first event is one of its new highs or lows. So the slices of a busy session first
-work out, in parallel, how they would end for each of those few trades. Chaining these outcomes gives each slice its
-true starting state, from which all slices are walked in parallel.
+price a slice is entered with, its first event is one of the new highs or lows that it makes before it has ranged
+over twice the threshold. So the slices of a busy session first work out, in parallel, how they would end for each of
+those few trades. Chaining these outcomes gives each slice its true starting state, from which all are walked at once.
 """
 
 from bisect import insort
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.prices import price_from_units, price_units
 from tickloom.operators.sliced_window import SlicedWindow
-from tickloom.operators.slices import SLICE
+from tickloom.operators.slices import SLICE, WHOLE_GROUP
 from tickloom.schema import DATE, INT, LONG, SYMBOL_SESSION, TEXT, TIME, TRADE_ORDER, schema_of
 
 
@@ -42,15 +42,15 @@ def move_events(trades: DataFrame, threshold: Fraction = Fraction(5, 1000)) -> D
     in_units = window.numbered(window.count_copies(ordered)).withColumn("units", price_units(F.col("trade_pr")))
     sliced = in_units.drop("trade_pr")
     if window.cuts:
-        busy_slices = sliced.where(window.is_cut()).groupBy(*_SLICE_KEY)
+        busy_slices = sliced.where(F.col(SLICE) != WHOLE_GROUP).groupBy(*_SLICE_KEY)
         outcomes = busy_slices.applyInArrow(lambda table: _outcomes(_in_order(table), threshold), _OUTCOME_SCHEMA)
         starts = outcomes.groupBy(*SYMBOL_SESSION).applyInArrow(lambda table: _chain(table, threshold), _STATE_SCHEMA)
         started = sliced.join(F.broadcast(starts), _SLICE_KEY, "left").fillna(0, list(_State._fields))
     else:
         started = sliced.withColumns(dict.fromkeys(_State._fields, F.lit(0)))
     events = started.groupBy(*_SLICE_KEY).applyInArrow(lambda table: _walk(_in_order(table), threshold), _EVENT_SCHEMA)
-    price = price_from_units(F.col("units")).alias("trade_pr")
-    return events.select("trade_dt", "symbol", "event_nb", "event_tm", price, F.col("direction").cast(INT), "trade_count")
+    price, direction = price_from_units(F.col("units")).alias("trade_pr"), F.col("direction").cast(INT)
+    return events.select("trade_dt", "symbol", "event_nb", "event_tm", price, direction, "trade_count")
 
 
 def _in_order(table: pa.Table) -> pa.Table:
@@ -85,16 +85,17 @@ def _walk(table: pa.Table, threshold: Fraction) -> pa.Table:
 
 
 def _outcomes(table: pa.Table, threshold: Fraction) -> pa.Table:
-    """For each new high or low of one slice, the state at the slice's end if that trade is its first event."""
+    """For each trade that can be one slice's first event, the state at the slice's end if it is."""
     prices, trades_through = table["units"].to_numpy().tolist(), table["copies"].to_numpy().cumsum().tolist()
     candidates, successors, waiting = [], {}, []
-    low, high = prices[0] + 1, prices[0]
+    low, high, (part, whole) = prices[0] + 1, prices[0], threshold.as_integer_ratio()
     for place, price in enumerate(prices):
         ended = []
         for side in (0, -1):
             while waiting and abs(price - waiting[side][0]) >= waiting[side][1]:
                 ended.append(waiting.pop(side)[2])
-        if not low <= price <= high:
+        may_be_first = high * (whole - part) < low * (whole + part)
+        if may_be_first and not low <= price <= high:
             low, high = min(low, price), max(high, price)
             candidates.append(place)
         elif not ended:

@@ -12,6 +12,7 @@ from tickloom.functions.prices import price_ratio
 from tickloom.functions.regression import line_fit
 from tickloom.operators.quantiles import middle_values, ranked_histogram
 from tickloom.schema import SYMBOL_SESSION
+from tickloom.sources.scratch import materialize
 
 MIN_PERIODS = 10
 
@@ -60,12 +61,14 @@ def return_matrix(series: pd.DataFrame, periods: np.ndarray, missing: float) ->
 
 def betas(returns: DataFrame) -> DataFrame:
     """Per symbol, the regression of its returns on the mean return of all other symbols."""
-    same_period = Window.partitionBy("period")
+    returns = materialize(returns, "period-returns")
     # A decimal sum gives back exactly the others' total when a symbol's own return is taken out.
     own = F.col("log_return").cast("decimal(25,22)")
-    others = (F.sum(own).over(same_period) - own).cast("double")
+    market = returns.groupBy("period").agg(F.sum(own).alias("all_returns"), F.count("*").alias("symbols"))
+    others = (F.col("all_returns") - own).cast("double")
     return (
-        returns.withColumn("market_return", F.try_divide(others, F.count("*").over(same_period) - 1))
+        returns.join(market, "period")
+        .withColumn("market_return", F.try_divide(others, F.col("symbols") - 1))
         .where(F.isnotnull("market_return"))
         .groupBy("symbol")
         .agg(F.count("*").alias("period_count"), *line_fit("log_return", "market_return"))

@@ -1,16 +1,25 @@
-"""Checks on the raw feeds: whether they agree with each other, and whether the JSON layout drifts."""
+"""Checks on the raw feeds: how much of them is rejected, whether they agree, and whether the JSON layout drifts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.strict_json import key_types
-from tickloom.operators.parsing import JSON_KEYS
+from tickloom.operators.parsing import JSON_KEYS, REJECT_REASONS
 from tickloom.operators.versions import accepted, tick_key, version_of
 from tickloom.schema import TICK_KEY, TICK_VALUES
 from tickloom.sources.feeds import SOURCES, delivery_of
 from tickloom.sources.sizing import on_all_cores
 
 
+def count_rejects(parsed: DataFrame) -> DataFrame:
+    """Per source and delivery folder of the ``parsed`` feeds: its lines, and how many fell to each reason."""
+    return parsed.groupBy("source", delivery_of(F.col("file_path")).alias("delivery")).agg(
+        F.count("*").alias("line_count"),
+        *(F.count_if(F.col("reject_reason") == reason).alias(reason) for reason in REJECT_REASONS),
+        (F.count("reject_reason") / F.count("*")).alias("reject_share"),
+    )
+
+
 def reconcile(parsed: DataFrame) -> DataFrame:
     """Per tick of the ``parsed`` feeds: whether only one delivered it, or their latest versions agree."""
     latest = [F.max(F.when(F.col("source") == source, version_of(parsed))).alias(source) for source in SOURCES]

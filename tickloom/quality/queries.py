@@ -19,6 +19,11 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted(Dataset(spark, data_dir).ticks)
 
 
+def _parsed_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = Dataset(spark, data_dir)
+    return parse_feeds({source: data.lines(source) for source in SOURCES})
+
+
 def _tape(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     return merge_tape(data.trades, data.quotes)
@@ -71,8 +76,12 @@ def arrival_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV and JSON feeds compared tick by tick."""
-    data = Dataset(spark, data_dir)
-    return feeds.reconcile(parse_feeds({source: data.lines(source) for source in SOURCES}))
+    return feeds.reconcile(_parsed_feeds(spark, data_dir))
+
+
+def reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each feed's deliveries are rejected, and why."""
+    return feeds.count_rejects(_parsed_feeds(spark, data_dir))
 
 
 def json_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:

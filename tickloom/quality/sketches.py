@@ -1,9 +1,10 @@
 """Volume reports whose memory does not grow with the ticks."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from tickloom.operators.joins import join_null_safe
 from tickloom.schema import DATE, LONG, TEXT, TICK_KEY, schema_of
 
 SUMMARY_SCHEMA = schema_of(exchange=TEXT, arrival_dt=DATE, row_count=LONG, ticks=BinaryType(), symbols=BinaryType())
@@ -43,5 +44,5 @@ def busiest_symbols(quotes: DataFrame, min_percent: int = 2) -> DataFrame:
     frequent-items sketch would, runs in generated code, and leaves ``approx_count`` with no error at all.
     """
     counts = quotes.where(F.isnotnull("symbol")).groupBy("trade_dt", "symbol").agg(F.count("*").alias("approx_count"))
-    shares = counts.withColumn("session_quotes", F.sum("approx_count").over(Window.partitionBy("trade_dt")))
-    return shares.where(f"approx_count * 100 >= session_quotes * {min_percent}")
+    sessions = counts.groupBy("trade_dt").agg(F.sum("approx_count").alias("session_quotes"))
+    return join_null_safe(counts, sessions, ["trade_dt"]).where(f"approx_count * 100 >= session_quotes * {min_percent}")

@@ -39,27 +39,37 @@ def outages(tape: DataFrame, longer_than: timedelta = 10 * MINUTE) -> DataFrame:
     """The silences of an exchange within a session, and how many ticks the other exchanges sent meanwhile.
 
     No such silence fits inside a clock block of that length, so the first and last tick of each block show them all.
+    The ticks in between are the session's running count at one end less that at the other. That count is known per
+    block, and single ticks are looked at only in the two blocks that hold the ends.
     """
     sent = tape.where(F.isnotnull("exchange")).withColumn("block", block_number("event_tm", longer_than))
-    edges = [F.min("event_tm").alias("silent_to"), F.max("event_tm").alias("last_tm")]
-    blocks = materialize(sent.groupBy("trade_dt", "exchange", "block").agg(*edges), "active-blocks")
-    silences = blocks.select(
-        "trade_dt",
-        "exchange",
-        F.lag("last_tm").over(Window.partitionBy("trade_dt", "exchange").orderBy("block")).alias("silent_from"),
-        "silent_to",
-    ).where(F.col("silent_to") > F.col("silent_from") + interval(longer_than))
-
-    is_spanned = F.col("block").between(*(block_number(edge, longer_than) for edge in ("silent_from", "silent_to")))
-    spanned = silences.join(blocks.select("trade_dt", "block").distinct(), "trade_dt").where(is_spanned)
-    # The silent exchange's own two ticks always match, so a silence of the whole market keeps its row.
+    blocks = sent.groupBy("trade_dt", "exchange", "block").agg(
+        F.min("event_tm").alias("first_tm"), F.max("event_tm").alias("last_tm"), F.count("*").alias("ticks")
+    )
+    through_block = F.sum("ticks").over(Window.partitionBy("trade_dt").orderBy("block"))
+    own_blocks = Window.partitionBy("trade_dt", "exchange").orderBy("block")
+    ends = (
+        blocks.withColumn("through_block", through_block)
+        .withColumn("before", F.lag(F.struct("block", "last_tm", "through_block")).over(own_blocks))
+        .where(F.col("first_tm") > F.col("before.last_tm") + interval(longer_than))
+        .selectExpr(
+            "trade_dt",
+            "exchange",
+            "before.last_tm AS silent_from",
+            "first_tm AS silent_to",
+            "stack(2, -1, before.block, before.last_tm, before.through_block,"
+            " 1, block, first_tm - INTERVAL 1 MICROSECOND, through_block) AS (sign, block, end_tm, through_block)",
+        )
+    )
     return (
         sent.select("trade_dt", "block", "event_tm")
-        .join(materialize(spanned, "silent-blocks"), ["trade_dt", "block"])
-        .groupBy(*silences.columns)
+        .join(materialize(ends, "silence-ends"), ["trade_dt", "block"])
+        .groupBy(*ends.columns)
+        .agg(F.expr("through_block - count_if(event_tm > end_tm) AS through_end"))
+        .groupBy("trade_dt", "exchange", "silent_from", "silent_to")
         .agg(
             micros_between("silent_from", "silent_to").alias("silent_us"),
-            F.expr("count_if(event_tm > silent_from AND event_tm < silent_to)").alias("others_count"),
+            F.expr("sum(sign * through_end) AS others_count"),
         )
     )
 
@@ -89,12 +99,12 @@ def peak_rates(tape: DataFrame, span_seconds: Sequence[int] = (1, 60)) -> DataFr
     sent = tape.select("trade_dt", "exchange", "event_tm")
     window = SlicedWindow.fit(sent, keys=("exchange", "trade_dt"))
     spans = {f"in_{seconds}": (F.lit(1), seconds * SECOND - MICROSECOND) for seconds in span_seconds}
-    peaks = [F.expr(f"min(struct({n} AS seconds, -in_{n} AS negated, event_tm))") for n in span_seconds]
+    peaks = [F.expr(f"min(struct({n} AS span_seconds, -in_{n} AS negated, event_tm))") for n in span_seconds]
     return (
         trailing_totals(sent, window, **spans)
         .groupBy(*window.keys)
         .agg(F.inline(F.array(*peaks)))
-        .selectExpr("trade_dt", "exchange", "seconds AS span_seconds", "-negated AS peak_count", "event_tm AS peak_end_tm")
+        .selectExpr("trade_dt", "exchange", "span_seconds", "-negated AS peak_count", "event_tm AS peak_end_tm")
     )
 
 

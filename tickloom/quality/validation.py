@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tickloom.concurrency import together
 from tickloom.functions.clock import HALF_HOUR
 from tickloom.functions.prices import is_priced_trade
-from tickloom.operators.sliced_window import SlicedWindow
-from tickloom.operators.trailing_median import with_trailing_median
+from tickloom.operators.slices import Slices
+from tickloom.operators.trailing_histogram import with_trailing_median
 from tickloom.schema import EVENT_KEY, QUOTE_SCHEMA, SYMBOL_SESSION, TEXT, schema_of
 from tickloom.sources.table import ParquetTable
 
@@ -43,6 +43,6 @@ def separate_quotes(quotes: DataFrame, clean: ParquetTable, suspect: ParquetTabl
 def find_spikes(trades: DataFrame, tolerance: Decimal = Decimal("0.1"), min_trades: int = 5) -> DataFrame:
     """The trades further than ``tolerance`` from the median of at least ``min_trades`` in the trailing half hour."""
     priced = trades.where(is_priced_trade()).select(*EVENT_KEY, "trade_pr")
-    compared = with_trailing_median(priced, SlicedWindow.fit(priced, keys=SYMBOL_SESSION), HALF_HOUR)
+    compared = with_trailing_median(priced, Slices.fit(priced, keys=SYMBOL_SESSION), HALF_HOUR)
     is_far = F.expr("abs(trade_pr - median_pr)") > F.col("median_pr") * tolerance
     return compared.where((F.col("window_trades") >= min_trades) & is_far)
