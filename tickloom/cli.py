@@ -5,20 +5,37 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tickloom.catalog import QUERIES
 from tickloom.plans import analytics, ingestion
 from tickloom.plans.incremental import IncrementalLoader
 from tickloom.plans.warehouse import Warehouse
+from tickloom.schema import QUOTE, TICK_COLUMNS, TRADE
 from tickloom.session import build_session
 from tickloom.sources.feeds import SOURCES, FeedFolders
 from tickloom.sources.job_status import SUCCESS
-from tickloom.sources.scratch import scratch_scope
-from tickloom.streaming.loading import LiveIngestion, watch_feeds
+from tickloom.sources.scratch import materialize, scratch_scope
+from tickloom.streaming.job import LiveJob
+from tickloom.streaming.joined import LiveQuoteAnalytics, LiveQuoteMatches
+from tickloom.streaming.loading import LatestTicks, LiveIngestion, TickRouter, watch_feeds
+from tickloom.streaming.quotes import LiveBestQuotes, MovementAlerts
+from tickloom.streaming.trades import LiveAverages, LiveBars, LiveBursts
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
+# The streaming jobs that need nothing but the feeds, and the record types that each takes.
+LIVE_JOBS: dict[str, tuple[type[LiveJob], tuple[str, ...]]] = {
+    "latest-ticks": (LatestTicks, (TRADE, QUOTE)),
+    "routing": (TickRouter, (TRADE, QUOTE)),
+    "analytics": (LiveQuoteAnalytics, (TRADE, QUOTE)),
+    "quote-matches": (LiveQuoteMatches, (TRADE, QUOTE)),
+    "bars": (LiveBars, (TRADE,)),
+    "averages": (LiveAverages, (TRADE,)),
+    "bursts": (LiveBursts, (TRADE,)),
+    "best-quotes": (LiveBestQuotes, (QUOTE,)),
+}
+
 
 def stage(spark: SparkSession, options: Namespace) -> None:
     """Parse the feeds' files into the tick table and the quarantine."""
@@ -68,16 +85,46 @@ def load_new_files(spark: SparkSession, options: Namespace) -> None:
 
 def watch(spark: SparkSession, options: Namespace) -> None:
     """Append the feeds' files to a log as they land."""
-    job, stream = LiveIngestion(spark, options.log), watch_feeds(spark, _feeds(options))
+    _run_live(LiveIngestion(spark, options.log), watch_feeds(spark, _feeds(options)), options)
+
+
+def follow(spark: SparkSession, options: Namespace) -> None:
+    """Keep a streaming job's result up to date as the feeds' files land."""
+    job, kinds = LIVE_JOBS[options.job]
+    _run_live(job(spark, options.state), _live_ticks(spark, options, *kinds), options)
+
+
+def alert(spark: SparkSession, options: Namespace) -> None:
+    """Record the symbols whose live quotes move over five percent from their last close in the warehouse."""
+    closes = analytics.refresh_closes(Warehouse.at(spark, options.warehouse))
+    job = MovementAlerts(spark, options.state, materialize(closes, "closes"))
+    _run_live(job, _live_ticks(spark, options, QUOTE), options)
+
+
+def query(spark: SparkSession, options: Namespace) -> None:
+    """Run a ready-made query on a warehouse or data folder."""
+    _deliver(QUERIES[options.name](spark, options.data), options)
+
+
+def sql(spark: SparkSession, options: Namespace) -> None:
+    """Run a Spark SQL statement on the warehouse's tables."""
+    Warehouse.at(spark, options.warehouse).create_views()
+    _deliver(spark.sql(options.statement), options)
+
+
+def _live_ticks(spark: SparkSession, options: Namespace, *kinds: str) -> DataFrame:
+    staged = watch_feeds(spark, _feeds(options))
+    return staged.where(staged.rec_type.isin(*kinds)).select(*TICK_COLUMNS)
+
+
+def _run_live(job: LiveJob, stream: DataFrame, options: Namespace) -> None:
     if options.every:
         job.start(stream, processingTime=options.every).awaitTermination()
     else:
         job.drain(stream)
 
 
-def query(spark: SparkSession, options: Namespace) -> None:
-    """Run a ready-made query on a warehouse or data folder."""
-    result = QUERIES[options.name](spark, options.data)
+def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -106,12 +153,15 @@ def _setting(text: str) -> tuple[str, str]:
 
 def build_parser() -> ArgumentParser:
     """The parser of all subcommands. It leaves the function to call in ``command``."""
-    common, feeds, warehouse, log = (ArgumentParser(add_help=False) for _ in range(4))
+    common, feeds, warehouse, log, state, trigger, output = (ArgumentParser(add_help=False) for _ in range(7))
     common.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
     for source in SOURCES:
         feeds.add_argument(f"--{source}", metavar="URI", help=f"the folder or glob of the {source.upper()} feed")
     warehouse.add_argument("--warehouse", metavar="URI", required=True, help="the folder of the stored tables")
     log.add_argument("--log", metavar="URI", required=True, help="the folder of the growing tick log")
+    state.add_argument("--state", metavar="URI", required=True, help="the folder of the job's result and checkpoint")
+    trigger.add_argument("--every", help="such as '1 minute'; without it, stop once caught up")
+    output.add_argument("--output", metavar="URI", help="a new Parquet folder; without it, show the first rows")
 
     parser = ArgumentParser(prog="tickloom", description="Load and analyse trades and quotes on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -131,11 +181,13 @@ def build_parser() -> ArgumentParser:
     add(run, feeds, warehouse).add_argument("run_id", help="a name for this run; give it again to resume")
     add(status, warehouse).add_argument("job_id", help=f"such as {analytics.JOB_PREFIX}2024-03-18")
     add(load_new_files, feeds, log)
-    add(watch, feeds, log).add_argument("--every", help="such as '1 minute'; without it, stop once caught up")
-    ready_made = add(query)
+    add(watch, feeds, log, trigger)
+    add(follow, feeds, state, trigger).add_argument("job", choices=LIVE_JOBS)
+    add(alert, feeds, warehouse, state, trigger)
+    add(sql, warehouse, output).add_argument("statement", help="such as 'SELECT count(*) FROM analytics'")
+    ready_made = add(query, output)
     ready_made.add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
     ready_made.add_argument("--data", metavar="URI", required=True, help="the folder of the input tables")
-    ready_made.add_argument("--output", metavar="URI", help="a new Parquet folder; without it, show the first rows")
     return parser
 
 

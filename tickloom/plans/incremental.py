@@ -30,7 +30,7 @@ class TickLog:
     def append(self, staged: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch of staged ticks and return it as read back."""
         self.ticks.replace_partitions(staged.withColumn("batch_id", F.lit(batch_id)))
-        stored = self.ticks.read().where(F.col("batch_id") == batch_id)
+        stored = self.ticks.read_folders(f"rec_type={kind}/batch_id={batch_id}" for kind in (TRADE, QUOTE, BAD))
         self.quarantine.replace_partitions(rejected_lines(stored))
         return stored
 
@@ -77,13 +77,12 @@ class IncrementalLoader:
         batch_id = self._last_batch_id()
         if batch_id is None:
             return 0
-        in_batch = F.col("batch_id") == batch_id
-        manifest = self.manifests.read().where(in_batch).collect()
-        if self.ledger.read().where(in_batch).count() == len(manifest):
+        listed, entered = (table.read_folders([f"batch_id={batch_id}"]) for table in (self.manifests, self.ledger))
+        manifest = listed.collect()
+        if entered.count() == len(manifest):
             return 0
         stored = self.log.append(staged_ticks(self._read(manifest)), batch_id)
-        entries = self.manifests.read().where(in_batch).join(_count_lines(stored), FILE_KEY, "left")
-        self.ledger.replace_partitions(entries.fillna(0))
+        self.ledger.replace_partitions(listed.join(_count_lines(stored), FILE_KEY, "left").fillna(0))
         return len(manifest)
 
     def _read(self, manifest: Sequence[Row]) -> Mapping[str, DataFrame]:

@@ -1,6 +1,6 @@
 """The tables that the batch jobs hand to one another."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import SparkSession
 
@@ -60,3 +60,14 @@ class Warehouse:
             analytics=ParquetTable(spark, f"{root}/analytics", ANALYTICS_SCHEMA, order_by=("event_tm",)),
             job_status=JobStatus(spark, f"{root}/job_status"),
         )
+
+    def recover(self) -> None:
+        """Finish a merge that was stopped, so that nothing is derived from half-written trades or quotes."""
+        self.trades.recover()
+        self.quotes.recover()
+
+    def create_views(self) -> None:
+        """Let the session's SQL read each table, as it is now, under the name that it has here."""
+        for field in fields(self):
+            if field.name != "spark":
+                getattr(self, field.name).read().createOrReplaceTempView(field.name)

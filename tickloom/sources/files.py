@@ -1,11 +1,18 @@
 """The few file system calls that Spark's readers and writers do not offer, for any Hadoop-compatible store."""
 
+from collections.abc import Iterable
+
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
-def locate(spark: SparkSession, path: str):
+def _path_class(spark: SparkSession) -> JavaClass:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves ``path`` with the session's credentials, and the path within it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -15,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """Those of the relative paths ``names`` that are there below ``folder``, sorted. The folder is not listed."""
+    (store, _), path_of = locate(spark, folder), _path_class(spark)
+    return sorted(name for name in set(names) if store.exists(path_of(f"{folder}/{name}")))
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is missing."""
     store, location = locate(spark, folder)

@@ -1,7 +1,7 @@
 """Partitioned Parquet tables whose loads can be rerun and whose updates survive a stop."""
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -32,8 +32,8 @@ def in_sessions(sessions: Sessions) -> Column:
     return listed | F.col("trade_dt").isNull() if None in sessions else listed
 
 
-def _folder_value(session: date | None) -> str:
-    return session.isoformat() if session else _NULL_PARTITION
+def _session_folder(session: date | None) -> str:
+    return f"trade_dt={session or _NULL_PARTITION}"
 
 
 @dataclass(frozen=True)
@@ -53,10 +53,15 @@ class ParquetTable:
 
     def read(self, sessions: Sessions | None = None) -> DataFrame:
         """The stored rows, of ``sessions`` only if given. A table that was never written is empty."""
-        if not files.exists(self.spark, self.path):
+        return self.read_folders([""] if sessions is None else map(_session_folder, sessions))
+
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        """The rows in some partition folders. A filter would prune the others too, but only after listing them all."""
+        paths = [f"{self.path}/{folder}" for folder in files.existing(self.spark, self.path, folders)]
+        if not paths:
             return self._no_rows()
-        rows = self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
-        return rows if sessions is None else rows.where(in_sessions(sessions))
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*paths).selectExpr(*self.schema.names)
 
     def partition_values(self) -> list[str]:
         """The stored values of the leading partition column, as spelt in the folder names."""
@@ -95,11 +100,11 @@ class ParquetTable:
         go to a journal beside the table first, from which :meth:`recover` can finish the job.
         """
         self.recover()
-        if sessions is not None and set(map(_folder_value, sessions)).isdisjoint(self.partition_values()):
+        if sessions is not None and not files.existing(self.spark, self.path, map(_session_folder, sessions)):
             self._write(revise(self._no_rows()), "dynamic")
             return
         entry = f"{self._journal}/{uuid.uuid4().hex}"
-        revise(self.read(sessions)).select(*self.schema.names).write.parquet(entry)
+        revise(self.read(sessions)).selectExpr(*self.schema.names).write.parquet(entry)
         files.touch(self.spark, f"{entry}/{_COMPLETE}")
         together(self.spark, lambda: self._publish(entry), lambda: self._clear_emptied(sessions or (), entry))
         # The marker goes first, so that a half-removed entry is never taken for a complete one.
@@ -111,8 +116,7 @@ class ParquetTable:
         """Finish an update that an earlier run journaled but did not see through."""
         for name in files.names_in(self.spark, self._journal):
             entry = f"{self._journal}/{name}"
-            complete, published = (files.exists(self.spark, f"{entry}/{mark}") for mark in (_COMPLETE, _PUBLISHED))
-            if complete and not published:
+            if files.existing(self.spark, entry, (_COMPLETE, _PUBLISHED)) == [_COMPLETE]:
                 self._publish(entry)
                 files.touch(self.spark, f"{entry}/{_PUBLISHED}")
 
@@ -134,11 +138,10 @@ class ParquetTable:
         """Store the ``sessions`` that have no row in ``entry`` as empty, which a dynamic overwrite cannot do."""
         emptied = set(sessions) - sessions_of(self._entry_rows(entry)) if sessions else ()
         for session in emptied:
-            folder = f"{self.path}/trade_dt={_folder_value(session)}"
-            self._no_rows().drop("trade_dt").write.mode("overwrite").parquet(folder)
+            self._no_rows().drop("trade_dt").write.mode("overwrite").parquet(f"{self.path}/{_session_folder(session)}")
 
     def _write(self, rows: DataFrame, overwrite_mode: str, like: DataFrame | None = None) -> None:
-        rows = rows.select(*self.schema.names)
+        rows = rows.selectExpr(*self.schema.names)
         if self.order_by:
             rows = in_sorted_ranges(rows, self.partition_by, self.order_by, rows if like is None else like)
         elif self.rebalance:

@@ -1,5 +1,6 @@
 """Structured Streaming jobs whose results do not depend on the order, batching or lateness of the ticks.
 
-Corrections arrive days late and none may be dropped, so no watermark could ever evict Spark's own state. These jobs
-keep their state in Parquet tables by session instead, and each batch reads and rewrites only what it touches.
+Corrections arrive days late and none may be dropped, so no watermark could ever evict Spark's own state. Stateful
+operators also turn off adaptive execution, which is what splits a busy symbol in a join. These jobs keep their state
+in Parquet tables by session instead, and each batch reads and rewrites only the sessions that it touches.
 """

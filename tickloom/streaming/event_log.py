@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 from tickloom.concurrency import together
 from tickloom.functions.clock import MINUTE, block_number, interval
 from tickloom.operators.joins import join_null_safe
-from tickloom.schema import DATE, LONG, SYMBOL_SESSION, TEXT, TICK_COLUMNS, TICK_SCHEMA, TIME, schema_of
+from tickloom.schema import LONG, SYMBOL_SESSION, TICK_COLUMNS, TICK_SCHEMA, TIME, schema_of
+from tickloom.sources.scratch import materialize
 from tickloom.sources.table import ParquetTable, batch_table
 
-_INDEX_SCHEMA = schema_of(trade_dt=DATE, symbol=TEXT, rec_type=TEXT, from_tm=TIME, to_tm=TIME, row_count=LONG)
-
 
 def summarize(ticks: DataFrame) -> DataFrame:
-    """The first time, last time and number of ``ticks`` per symbol, session and record type."""
-    return ticks.groupBy(*SYMBOL_SESSION, "rec_type").agg(
+    """The first time, last time and number of ``ticks`` per symbol, session and record type, as a scratch table."""
+    summary = ticks.groupBy(*SYMBOL_SESSION, "rec_type").agg(
         F.min("event_tm").alias("from_tm"), F.max("event_tm").alias("to_tm"), F.count("*").alias("row_count")
     )
+    return materialize(summary, "batch-summary")
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,8 @@ class Stretches:
     def reaching_back(self, span: timedelta) -> "Stretches":
         """These stretches beginning ``span`` earlier."""
         first_minute = None if self.first_minute is None else self.first_minute + -span // MINUTE
-        return Stretches(self.ranges.withColumn("from_tm", F.col("from_tm") - interval(span)), self.sessions, first_minute)
+        ranges = self.ranges.withColumn("from_tm", F.col("from_tm") - interval(span))
+        return Stretches(ranges, self.sessions, first_minute)
 
     def whole_sessions(self) -> "Stretches":
         """These stretches with both ends open."""
@@ -74,23 +75,23 @@ def open_end() -> Column:
 
 
 class EventLog:
-    """Ticks with a session and a time, appended batch by batch, with an index that summarizes each batch."""
+    """Ticks with a session and a time, appended batch by batch."""
 
     def __init__(self, spark: SparkSession, path: str):
         # Parquet statistics can skip old batches by a number, though not by a timestamp without a zone.
         self.events = batch_table(spark, path, schema_of(TICK_SCHEMA, minute=LONG), "trade_dt", "rec_type")
-        self.index = batch_table(spark, f"{path}_index", _INDEX_SCHEMA)
 
-    def append(self, ticks: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch, whose missing tick columns count as null, and return its part of the index."""
-        absent = {field.name: F.lit(None).cast(field.dataType) for field in TICK_SCHEMA if field.name not in ticks.columns}
+    def store(self, ticks: DataFrame, batch_id: int) -> None:
+        """Store a batch, whose missing tick columns count as null."""
+        absent = [field for field in TICK_SCHEMA if field.name not in ticks.columns]
+        nulls = {field.name: F.lit(None).cast(field.dataType) for field in absent}
         labels = {"minute": block_number("event_tm", MINUTE), "batch_id": F.lit(batch_id)}
-        together(
-            self.events.spark,
-            lambda: self.events.replace_partitions(ticks.withColumns(absent | labels)),
-            lambda: self.index.replace_partitions(summarize(ticks).withColumn("batch_id", F.lit(batch_id))),
-        )
-        return self.index.read().where(F.col("batch_id") == batch_id)
+        self.events.replace_partitions(ticks.withColumns(nulls | labels))
+
+    def append(self, ticks: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch and return its summary."""
+        _, summary = together(self.events.spark, lambda: self.store(ticks, batch_id), lambda: summarize(ticks))
+        return summary
 
     def within(self, stretches: Stretches) -> DataFrame:
         """The stored ticks in ``stretches``, each with its ``batch_id``."""

@@ -1,6 +1,6 @@
 """Streaming jobs on trades and quotes together. Either may come first, by any margin."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,9 @@ from tickloom.sources.table import ParquetTable, sessions_of
 from tickloom.streaming.event_log import EventLog, Stretches, open_end
 from tickloom.streaming.job import LiveJob
 
-MATCH_SCHEMA = schema_of((TICK_SCHEMA[name] for name in (*EVENT_KEY, "trade_pr")), quote_count=LONG, covering_count=LONG)
+MATCH_SCHEMA = schema_of(
+    (TICK_SCHEMA[name] for name in (*EVENT_KEY, "trade_pr")), quote_count=LONG, covering_count=LONG
+)
 
 
 def _only(kind: str, ticks: DataFrame) -> DataFrame:
@@ -35,12 +37,15 @@ class LiveQuoteAnalytics(LiveJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.log.append(batch, batch_id)
         traded = _only(TRADE, arrived)
-        self.closes.replace_partitions(session_closes(_only(TRADE, self.log.events.read(sessions_of(traded)))))
+        traded_sessions = sessions_of(traded)
+        self.closes.replace_partitions(session_closes(_only(TRADE, self.log.events.read(traded_sessions))))
         closes = self.closes.read()
 
         # A tick affects its session from its own time on, and a trade all sessions measured against that close.
+        later = [session for session in self.log.events.sessions() if session > min(traded_sessions, default=date.max)]
+        measured = prior_closes(_only(QUOTE, self.log.events.read(later)), closes)
         moved = traded.select("symbol", F.col("trade_dt").alias("prior_trade_dt"))
-        dependent = prior_closes(_only(QUOTE, self.log.index.read()), closes).join(moved, moved.columns, "left_semi")
+        dependent = measured.join(moved, moved.columns, "left_semi")
         ranges = arrived.select(*SYMBOL_SESSION, "from_tm").unionByName(
             dependent.select(*SYMBOL_SESSION), allowMissingColumns=True
         )

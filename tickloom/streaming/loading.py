@@ -14,7 +14,7 @@ from tickloom.plans.ingestion import staged_ticks
 from tickloom.schema import TEXT, TICK_COLUMNS, TICK_SCHEMA, TICK_VALUES, schema_of
 from tickloom.sources.feeds import FeedFolders, stream_lines
 from tickloom.sources.scratch import materialize
-from tickloom.sources.table import ParquetTable, batch_table
+from tickloom.sources.table import ParquetTable, Sessions, batch_table
 from tickloom.streaming.event_log import EventLog, Stretches, summarize
 from tickloom.streaming.job import LiveJob
 
@@ -71,7 +71,7 @@ class TickRouter(LiveJob):
         ticks, key = accepted(batch), tick_key(batch)
         in_time = F.isnotnull("trade_dt") & (F.col("arrival_tm") <= F.col("event_tm") + interval(self.lateness))
         timely, late = ticks.where(in_time), ticks.where(~in_time.eqNullSafe(True))
-        routed = self._routed_before(Stretches.of(materialize(summarize(timely), "timely")), batch_id)
+        routed = self._routed_before(Stretches.of(summarize(timely)), batch_id)
 
         deliveries = routed.withColumn("is_new", F.lit(False)).unionByName(timely.withColumn("is_new", F.lit(True)))
         verdicts = deliveries.groupBy(*key).agg(
@@ -85,13 +85,18 @@ class TickRouter(LiveJob):
 
         diverted = disputed.subtract(routed).withColumn("route", F.lit("correction"))
         diverted = diverted.unionByName(late.withColumn("route", F.lit("late")))
-        self.diverted.replace_partitions(materialize(diverted, "diverted").withColumn("batch_id", F.lit(batch_id)))
-        self.live.append(firsts, batch_id)
+        self.diverted.replace_partitions(diverted.withColumn("batch_id", F.lit(batch_id)))
+        self.live.store(firsts, batch_id)
 
     def result(self) -> DataFrame:
         live = self.live.events.read().select(*TICK_COLUMNS, F.lit("live").alias("route"))
         return live.unionByName(self.diverted.read().drop("batch_id"))
 
+    def for_end_of_day(self, sessions: Sessions) -> DataFrame:
+        """The live and the diverted ticks of ``sessions``, as the end-of-day load takes them."""
+        live, diverted = (table.read(sessions).select(*TICK_COLUMNS) for table in (self.live.events, self.diverted))
+        return live.union(diverted)
+
     def _routed_before(self, stretches: Stretches, batch_id: int) -> DataFrame:
         corrections = self.diverted.read(stretches.sessions).where("route = 'correction'").drop("route")
         routed = self.live.within(stretches).unionByName(stretches.inside(corrections))

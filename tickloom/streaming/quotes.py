@@ -39,19 +39,24 @@ _STANDING_SCHEMA = schema_of(TICK_SCHEMA[name] for name in (*VENUE_SESSION, *QUO
 
 
 class LiveBestQuotes(LiveJob):
-    """Each symbol's current best bid and offer from a stream of quotes. The state is one quote per exchange."""
+    """Each symbol's current best bid and offer from a stream of quotes. The state is one quote per exchange.
+
+    A published row carries the ``batch_id`` that last changed its book, by which readers find the changed symbols.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.standing = ParquetTable(spark, f"{root}/standing", _STANDING_SCHEMA)
-        self.best = ParquetTable(spark, f"{root}/best", BEST_SCHEMA)
+        self.standing = ParquetTable(spark, f"{root}/standing", schema_of(_STANDING_SCHEMA, batch_id=LONG))
+        self.best = ParquetTable(spark, f"{root}/best", schema_of(BEST_SCHEMA, batch_id=LONG))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        quotes = batch.where(is_attributed()).select(*_STANDING_SCHEMA.names)
+        quotes = batch.where(is_attributed()).selectExpr(*_STANDING_SCHEMA.names, f"{batch_id}L AS batch_id")
         sessions = sessions_of(quotes)
 
         def with_batch(stored: DataFrame) -> DataFrame:
-            latest = stored.union(quotes).groupBy(*VENUE_SESSION).agg(F.max(F.struct(*QUOTE_ORDER)).alias("quote"))
+            # Of equal quotes the stored one stays, so that a repeat is no change.
+            winner = F.max_by(F.struct(*QUOTE_ORDER, "batch_id"), F.struct(*QUOTE_ORDER, -F.col("batch_id")))
+            latest = stored.union(quotes).groupBy(*VENUE_SESSION).agg(winner.alias("quote"))
             return latest.select(*VENUE_SESSION, "quote.*")
 
         self.standing.update(with_batch, sessions)
@@ -62,12 +67,13 @@ class LiveBestQuotes(LiveJob):
                 F.max("event_tm").alias("as_of_tm"),
                 F.count("*").alias("exchange_count"),
                 F.collect_list(book_entry()).alias("book"),
+                F.max("batch_id").alias("batch_id"),
             )
         )
         self.best.replace_partitions(with_best_quotes(books))
 
     def result(self) -> DataFrame:
-        return self.best.read()
+        return self.best.read().drop("batch_id")
 
 
 class MovementAlerts(LiveJob):

@@ -67,24 +67,33 @@ class LiveBars(LiveJob):
 
 
 class LiveAverages(LiveJob):
-    """Each symbol's current price and moving average from a stream of trades; after the session, its close."""
+    """Each symbol's current price and moving average from a stream of trades; after the session, its close.
+
+    A stored row carries the ``batch_id`` that last changed it, so readers find the changes and a retry counts once.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.log = EventLog(spark, f"{root}/trades")
-        self.averages = ParquetTable(spark, f"{root}/averages", AVERAGE_SCHEMA)
+        self.averages = ParquetTable(spark, f"{root}/averages", schema_of(AVERAGE_SCHEMA, batch_id=LONG))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        onwards = Stretches.of(self.log.append(batch, batch_id).withColumn("to_tm", open_end()))
+        self.averages.recover()
+        arrived = self.log.append(batch, batch_id)
+        onwards = Stretches.of(arrived.withColumn("to_tm", open_end()))
         recent = self.log.within(onwards.reaching_back(AVERAGE_SPAN))
         current = session_closes(recent, F.max(F.struct(*TRADE_ORDER))["trade_pr"].alias("last_trade_pr"))
-        counts = self.log.index.read(onwards.sessions).groupBy(*SYMBOL_SESSION)
-        changed = join_null_safe(current, counts.agg(F.sum("row_count").alias("trade_count")), SYMBOL_SESSION)
+        counts = join_null_safe(arrived, self.averages.read(onwards.sessions), SYMBOL_SESSION, "left").selectExpr(
+            *SYMBOL_SESSION,
+            f"coalesce(trade_count, 0) + IF(batch_id = {batch_id}, 0, row_count) AS trade_count",
+            f"{batch_id}L AS batch_id",
+        )
+        changed = join_null_safe(current, counts, SYMBOL_SESSION)
         changed = changed.withColumnsRenamed({"close_tm": "last_trade_tm", "close_pr": "mov_avg_pr"})
         onwards.whole_sessions().revise(self.averages, changed, time="last_trade_tm")
 
     def result(self) -> DataFrame:
-        return self.averages.read()
+        return self.averages.read().drop("batch_id")
 
 
 class LiveBursts(LiveJob):
