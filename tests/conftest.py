@@ -67,3 +67,15 @@ def data_root() -> Path:
 def tangled(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A small made-up data folder that is dense with ties, repeats, nulls and boundary cases."""
     return write_market(tmp_path_factory.mktemp("tangled"))
+
+
+@pytest.fixture(scope="session")
+def extreme(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Like ``tangled``, with many values at the very ends of their column's range."""
+    return write_market(tmp_path_factory.mktemp("extreme"), size=700, seed=11, extreme_share=0.15)
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder without a single line or tick."""
+    return write_market(tmp_path_factory.mktemp("empty"), size=0)

@@ -4,6 +4,7 @@ import json
 from collections.abc import Mapping
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -32,6 +33,21 @@ _EXCHANGES = ["X"] * 5 + ["Y"] * 3 + ["Z", "", None]
 _NUDGES = [timedelta(seconds=seconds) for seconds in (0, 0, 0, 1, 5, 10, 60, 300, 600)]
 _SIZES = [100] * 6 + [200, 300, 700, 2**31 - 1, 0, -5]
 
+# The ends of each column's range, and text that tends to be mistaken for something else.
+_EXTREME_PRICES = [Decimal(price) for price in ("999999999999.999999", "-999999999999.999999", "0.000001")]
+_EXTREME_TIMES = [datetime.min, datetime(1582, 10, 10, 12), datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime.max]
+_EXTREME_TEXTS = ["null", "NaN", "\t", "it's", "a\\b", "\uffee", "\U0001f4c8", "W" * 300]
+_EXTREMES = {
+    "trade_dt": [moment.date() for moment in _EXTREME_TIMES],
+    "symbol": _EXTREME_TEXTS,
+    "exchange": _EXTREME_TEXTS,
+    "event_tm": _EXTREME_TIMES,
+    "event_seq_nb": [-(2**63), -1, 2**63 - 1],
+    "arrival_tm": [*_EXTREME_TIMES[:-1], datetime(9999, 12, 31)],
+    **dict.fromkeys(("trade_pr", "bid_pr", "ask_pr"), _EXTREME_PRICES),
+    **dict.fromkeys(("bid_size", "ask_size"), [-(2**31), 2**31 - 1]),
+}
+
 
 def csv_line(tick: Mapping) -> str:
     """``tick`` as the CSV feed would deliver it."""
@@ -56,15 +72,14 @@ def _price(random: Random) -> Decimal:
     return random.choice([Decimal(0), Decimal(-1), Decimal(100), *[10 + Decimal(random.randrange(23)) / 50] * 40])
 
 
-def _tick(random: Random, kind: str, sessions: list[date]) -> dict:
+def _tick(random: Random, kind: str, sessions: list[date], extreme_share: float) -> dict:
     session = random.choice(sessions)
     event_tm = at("09:00", session) + timedelta(minutes=30) * random.choice([-25, 1, 1, 1, 2, 2, *range(16)])
     event_tm += random.choice(_NUDGES) + timedelta(microseconds=random.choice([0, 0, 0, 1]))
     bid = _price(random)
     sides = {"bid_pr": bid, "ask_pr": bid + Decimal(random.choice([-1, 0, 2, 2, 4, 4, 9])) / 100}
     sizes = {"bid_size": random.choice(_SIZES), "ask_size": random.choice(_SIZES)}
-    return {
-        **dict.fromkeys(TICK_COLUMNS),
+    tick = {
         "trade_dt": session,
         "rec_type": kind,
         "symbol": random.choice(_SYMBOLS),
@@ -74,11 +89,17 @@ def _tick(random: Random, kind: str, sessions: list[date]) -> dict:
         "arrival_tm": event_tm + timedelta(minutes=random.choice([-1, 0, 1, 1, 2, 20, 3000])),
         **({"trade_pr": bid} if kind == TRADE else sides | sizes),
     }
+    for name in _EXTREMES if extreme_share else ():
+        if name in tick and random.random() < extreme_share:
+            tick[name] = random.choice(_EXTREMES[name])
+    return dict.fromkeys(TICK_COLUMNS) | tick
 
 
-def made_up_ticks(random: Random, kind: str, count: int, sessions: list[date] = STORED_SESSIONS) -> list[dict]:
+def made_up_ticks(
+    random: Random, kind: str, count: int, sessions: list[date] = STORED_SESSIONS, extreme_share: float = 0.0
+) -> list[dict]:
     """``count`` ticks with repeats and corrections of some, and a crowd of copies of one."""
-    ticks = [_tick(random, kind, sessions) for _ in range(count)]
+    ticks = [_tick(random, kind, sessions, extreme_share) for _ in range(count)]
     for tick in ticks[: count // 4]:
         other = random.choice([tick, *random.choices(ticks, k=2)])
         arrival_tm = tick["arrival_tm"] + timedelta(minutes=random.choice([0, 1, 5]))
@@ -102,17 +123,18 @@ def _lines(random: Random, source: str, ticks: list[dict]) -> list[dict]:
     return lines
 
 
-def write_market(folder: Path, size: int = 500, seed: int = 7) -> str:
+def write_market(folder: Path, size: int = 500, seed: int = 7, extreme_share: float = 0.0) -> str:
     """Fill ``folder`` with all input tables, each of roughly ``size`` rows, and return its path."""
     random = Random(seed)
-    staged = [tick for kind in (TRADE, QUOTE) for tick in made_up_ticks(random, kind, size // 2, STAGED_SESSIONS)]
+    ticks = partial(made_up_ticks, random, extreme_share=extreme_share)
+    staged = [tick for kind in (TRADE, QUOTE) for tick in ticks(kind, size // 2, STAGED_SESSIONS)]
     nullable = [name for name in TICK_COLUMNS if name != "rec_type"]
     incomplete = [tick | {random.choice(nullable): None} for tick in random.sample(staged, size // 5)]
     outcomes = zip(STORED_SESSIONS, ["success", "failed", None])
     statuses = [{"job_id": f"analytical_etl_{session}", "status": status} for session, status in outcomes]
     tables = {
-        "trades": (made_up_ticks(random, TRADE, size), TRADE_SCHEMA),
-        "quotes": (made_up_ticks(random, QUOTE, size * 3 // 2), QUOTE_SCHEMA),
+        "trades": (ticks(TRADE, size), TRADE_SCHEMA),
+        "quotes": (ticks(QUOTE, size * 3 // 2), QUOTE_SCHEMA),
         "ticks": (staged + incomplete * 2 + [{"rec_type": BAD}] * (size // 100), TICK_SCHEMA),
         "csv_lines": (_lines(random, "csv", random.sample(staged, size * 3 // 4)), LINE_SCHEMA),
         "json_lines": (_lines(random, "json", random.sample(staged, size * 3 // 4)), LINE_SCHEMA),

@@ -44,6 +44,33 @@ SLICING = [
     "trade_throughs",
 ]
 
+# Those that do whole-number arithmetic on prices, sizes or times, or pass dates through Python and folder names.
+RANGE_SENSITIVE = [
+    "exponential_moving_avg",
+    "feed_outages",
+    "max_drawdown",
+    "moving_avg_crossovers",
+    "order_flow_imbalance",
+    "price_spikes",
+    "raw_to_analytics",
+    "restate_analytics",
+    "rolling_price_bands",
+    "sequence_gaps",
+]
+
+# Those that look at their input before they build their plan.
+INPUT_DRIVEN = [
+    "analytical_etl_session",
+    "best_bid_offer",
+    "comovement_groups",
+    "correction_risk_model",
+    "liquidity_clusters",
+    "market_factor",
+    "mid_direction_model",
+    "quote_load_forecast",
+    "restate_analytics",
+]
+
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_the_smallest_data_set(spark, data_root, name):
@@ -60,3 +87,13 @@ def test_on_tangled_data(spark, tangled, name):
 @pytest.mark.parametrize("name", SLICING)
 def test_with_groups_cut_into_slices(spark, tangled, name):
     assert_matches_statement(QUERIES[name](spark, tangled), name, tangled)
+
+
+@pytest.mark.parametrize("name", RANGE_SENSITIVE)
+def test_on_extreme_values(spark, extreme, name):
+    assert_matches_statement(QUERIES[name](spark, extreme), name, extreme)
+
+
+@pytest.mark.parametrize("name", INPUT_DRIVEN)
+def test_no_input_gives_no_rows(spark, empty, name):
+    assert QUERIES[name](spark, empty).collect() == []

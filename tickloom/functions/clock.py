@@ -1,6 +1,6 @@
 """Arithmetic on wall-clock timestamps that does not depend on the session's time zone."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,11 @@ def wall_clock(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ'{moment.isoformat(sep=' ')}'")
 
 
+def calendar_day(day: date) -> Column:
+    """A date literal. ``lit`` cannot pass years before 1000, which a feed may well deliver."""
+    return F.expr(f"DATE'{day}'")
+
+
 def interval(span: timedelta) -> Column:
     """An interval literal."""
     return F.expr(f"INTERVAL {span // MICROSECOND} MICROSECONDS")

@@ -1,14 +1,14 @@
 """A forecast of each symbol's quote traffic through the day."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY, HALF_HOUR, MINUTE, slot_minute
+from tickloom.functions.clock import DAY, HALF_HOUR, MINUTE, calendar_day, slot_minute
 from tickloom.schema import SYMBOL_SESSION
 from tickloom.sources.scratch import materialize
-from tickloom.sources.table import sessions_of
+from tickloom.sources.table import in_sessions, sessions_of
 
 # A session counts for this share of the one after it.
 _SESSION_DECAY = 0.85
@@ -25,13 +25,15 @@ def forecast_quote_load(quotes: DataFrame, slot: timedelta = HALF_HOUR) -> DataF
     """
     named = quotes.where(F.isnotnull("symbol")).withColumn("slot_minute", slot_minute("event_tm", slot))
     counts = materialize(named.groupBy(*SYMBOL_SESSION, "slot_minute").count(), "slot-counts")
-    target, *earlier = sorted(sessions_of(counts), reverse=True) or [date.min]
-    age = F.array_position(F.lit([target, *earlier]), F.col("trade_dt")) - 2
-    weighted = counts.where(F.col("trade_dt") < target).withColumn("weight", F.pow(_SESSION_DECAY, age))
+    calendar = sorted(sessions_of(counts), reverse=True)
+    is_target = in_sessions(calendar[:1])
+    age = F.array_position(F.array(*map(calendar_day, calendar)), F.col("trade_dt")) - 2
+    weighted = counts.where(~is_target).withColumn("weight", F.pow(_SESSION_DECAY, age))
     history = weighted.groupBy("symbol", "slot_minute").agg(
         F.expr("sum(weight * count) AS slot_quotes"), F.min("weight").alias("oldest_weight")
     )
 
+    # One row per slot of the day, which is why it can be totalled in one window and broadcast.
     market = history.groupBy("slot_minute").agg(
         (F.sum("slot_quotes") / F.sum(F.sum("slot_quotes")).over(Window.partitionBy())).alias("market_share")
     )
@@ -44,7 +46,7 @@ def forecast_quote_load(quotes: DataFrame, slot: timedelta = HALF_HOUR) -> DataF
         levels.withColumn("slot_minute", F.expr(f"explode(sequence(0, {DAY // MINUTE - 1}, {slot // MINUTE}))"))
         .join(F.broadcast(market), "slot_minute", "left")
         .join(history, ["symbol", "slot_minute"], "left")
-        .join(counts.where(F.col("trade_dt") == target), ["symbol", "slot_minute"], "left")
+        .join(counts.where(is_target), ["symbol", "slot_minute"], "left")
         .fillna(0)
         .selectExpr("symbol", "slot_minute", "count AS actual_count", f"level * {shape} AS forecast_count")
     )

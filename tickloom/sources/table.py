@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.concurrency import together
+from tickloom.functions.clock import calendar_day
 from tickloom.operators.layout import by_folder, in_sorted_ranges
 from tickloom.schema import LONG, schema_of
 from tickloom.sources import files
@@ -28,7 +29,7 @@ def sessions_of(rows: DataFrame) -> set[date | None]:
 
 def in_sessions(sessions: Sessions) -> Column:
     """A filter on ``trade_dt`` that prunes folders. ``None`` stands for rows without a date."""
-    listed = F.col("trade_dt").isin(sorted(session for session in sessions if session is not None))
+    listed = F.col("trade_dt").isin([calendar_day(session) for session in sorted(filter(None, sessions))])
     return listed | F.col("trade_dt").isNull() if None in sessions else listed
 
 
