@@ -12,7 +12,7 @@ from functools import cached_property, reduce
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -46,6 +46,8 @@ class Slices:
     keys: tuple[str, ...]
     order: StructType
     group_hash: Column
+    bundle_count: int
+    """Into how many bundles the whole groups can be hashed so that each is a fraction of a slice."""
     cuts: tuple[tuple, ...] = ()
     """The group hash and order values of each cut, sorted."""
     has_crowds: bool = False
@@ -59,9 +61,24 @@ class Slices:
         aggregate of the rows that they were fitted on.
         """
         points = reduce(DataFrame.union, [rows.select(*keys, *order) for rows in inputs])
-        found = _find_cuts(points, keys, order)
-        cuts, order_schema = tuple(sorted(set(found))), points.schema[len(keys) :].toNullable()
-        return cls(points.sparkSession, tuple(keys), order_schema, F.xxhash64(*keys), cuts, len(cuts) < len(found))
+        uncut = cls(
+            points.sparkSession,
+            tuple(keys),
+            order=points.schema[len(keys) :].toNullable(),
+            group_hash=F.xxhash64(*keys),
+            bundle_count=core_count(points),
+        )
+        configured = points.sparkSession.conf.get(SLICE_ROWS_SETTING, None)
+        if not configured and reads_less_than(points, _NOT_WORTH_CUTTING):
+            return uncut
+
+        row_count = points.count()
+        # A fraction of one core's share, yet worth a task and small enough to sort in memory.
+        suitable = min(max(row_count // (8 * core_count(points)), _MIN_SLICE_ROWS), _MAX_SLICE_ROWS)
+        slice_rows = max(int(configured or suitable), row_count // MAX_SLICES)
+        found = _find_cuts(points, keys, order, slice_rows) if row_count > 2 * slice_rows else []
+        cuts, bundle_count = tuple(sorted(set(found))), uncut.bundle_count + 8 * row_count // slice_rows
+        return replace(uncut, bundle_count=bundle_count, cuts=cuts, has_crowds=len(cuts) < len(found))
 
     @property
     def time(self) -> str:
@@ -105,6 +122,11 @@ class Slices:
         number = F.expr(f"coalesce(_first_slice + 2 * _below + IF(get(_cuts, _below) = _point, 1, 0), {WHOLE_GROUP})")
         return evaluate_once(searched, number.alias(SLICE)).select(*rows.columns, SLICE)
 
+    def in_bundles(self, numbered: DataFrame) -> GroupedData:
+        """Each slice alone, and whole groups many at a time: a call into Python costs more than a small group does."""
+        bundle = F.pmod(self.group_hash, F.lit(self.bundle_count))
+        return numbered.withColumn("_bundle", bundle).groupBy("_bundle", SLICE)
+
     def with_number_range(self, rows: DataFrame) -> DataFrame:
         """The rows of cut groups with their group's ``_first_slice`` and ``_last_slice``."""
         return self._join_cuts(rows, "inner").select(*rows.columns, "_first_slice", "_last_slice")
@@ -129,17 +151,8 @@ def is_on_cut() -> Column:
     return F.col(SLICE).bitwiseAND(1) == 1
 
 
-def _find_cuts(points: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[tuple]:
+def _find_cuts(points: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> list[tuple]:
     """The group hash and order values of evenly spaced rows in each group that is more than two slices long."""
-    configured = points.sparkSession.conf.get(SLICE_ROWS_SETTING, None)
-    if not configured and reads_less_than(points, _NOT_WORTH_CUTTING):
-        return []
-    row_count = points.count()
-    # A fraction of one core's share, yet worth a task and small enough to sort in memory.
-    suitable = min(max(row_count // (8 * core_count(points)), _MIN_SLICE_ROWS), _MAX_SLICE_ROWS)
-    slice_rows = max(int(configured or suitable), row_count // MAX_SLICES)
-    if row_count <= 2 * slice_rows:
-        return []
     step = min(_PROBES_PER_SLICE, slice_rows)
     groups = Window.partitionBy("_group")
     probes = points.sample(step / slice_rows, seed=0).select(F.xxhash64(*keys).alias("_group"), *order)

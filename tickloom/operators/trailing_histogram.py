@@ -26,19 +26,21 @@ _ABOVE_ALL_PRICES = 2**62
 
 @dataclass(frozen=True)
 class Histograms:
-    """The counts per level that each asking row of a slice sees: the sum of the first ``seen`` changes."""
+    """The counts per level that each asking row sees: the sum of the changes from its start up to its end."""
 
     levels: np.ndarray
     """The distinct levels, sorted."""
     places: np.ndarray
-    """For each change in the order of time, the place of its level in ``levels``."""
+    """For each change in the order of group and time, the place of its level in ``levels``."""
     weights: np.ndarray
-    seen: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
     def size(self, counts: np.ndarray | bool = True) -> np.ndarray:
         """The total weight, or that of the levels for which ``counts`` holds."""
         is_counted = np.broadcast_to(counts, self.levels.shape)[self.places]
-        return np.cumsum(self.weights * is_counted)[self.seen - 1]
+        running = _running_total(self.weights * is_counted)
+        return running[self.ends] - running[self.starts]
 
     def level_at(self, ranks: np.ndarray) -> np.ndarray:
         """The level at each 0-based rank."""
@@ -55,12 +57,11 @@ class Histograms:
         All rows descend a wavelet matrix together. For each bit of the place, ``choose`` is told the weight that
         lies below if the bit is set. The work is the number of changes times the logarithm of the number of levels.
         """
-        places, weights, ends = self.places, self.weights, self.seen
-        starts = found = passed = np.zeros_like(ends)
+        places, weights, starts, ends = self.places, self.weights, self.starts, self.ends
+        found = passed = np.zeros_like(ends)
         for bit in reversed(range(len(self.levels).bit_length())):
             is_low = (places >> bit) & 1 == 0
-            lows = np.concatenate([[0], np.cumsum(is_low)])
-            low_weight = np.concatenate([[0], np.cumsum(weights * is_low)])
+            lows, low_weight = _running_total(is_low), _running_total(weights * is_low)
             weight_below = passed + low_weight[ends] - low_weight[starts]
             goes_high = choose(bit, weight_below)
             found, passed = found + goes_high * (1 << bit), np.where(goes_high, weight_below, passed)
@@ -70,7 +71,7 @@ class Histograms:
         return found, passed
 
 
-# Given a slice's histograms and the asking rows' own levels: one array for each column of the answer.
+# Given the histograms and the asking rows' own levels: one array for each column of the answer.
 Question = Callable[[Histograms, np.ndarray], Sequence[np.ndarray]]
 
 
@@ -128,15 +129,16 @@ def _ask_in_slices(
         inherited = _inherited(slices.cut_groups(events.where("_weight != 0")), slices, lifetime)
         passive = inherited.withColumns({"_asks": F.lit(False), "_expires": F.lit(False)})
         changes = changes.unionByName(passive, allowMissingColumns=True)
-    kept, lifetime_us = events.drop("_weight", "_asks").schema.toNullable(), lifetime // MICROSECOND
+    kept = events.drop("_weight", "_asks").schema.toNullable()
+    keys, lifetime_us = list(slices.keys), lifetime // MICROSECOND
 
     def answer(table: pa.Table) -> pa.Table:
         result = table.select(kept.names).filter(table["_asks"])
-        for name, values in zip(names, question(_histograms(table, lifetime_us), result["_level"].to_numpy())):
+        for name, values in zip(names, question(_histograms(table, keys, lifetime_us), result["_level"].to_numpy())):
             result = result.append_column(name, pa.array(values, pa.int64()))
         return result
 
-    return changes.groupBy(*slices.keys, SLICE).applyInArrow(answer, schema_of(kept, **dict.fromkeys(names, LONG)))
+    return slices.in_bundles(changes).applyInArrow(answer, schema_of(kept, **dict.fromkeys(names, LONG)))
 
 
 def _inherited(events: DataFrame, slices: Slices, lifetime: timedelta) -> DataFrame:
@@ -159,15 +161,26 @@ def _inherited(events: DataFrame, slices: Slices, lifetime: timedelta) -> DataFr
     return changes.agg(F.sum("_weight").alias("_weight"))
 
 
-def _histograms(changes: pa.Table, lifetime_us: int) -> Histograms:
+def _histograms(changes: pa.Table, keys: list[str], lifetime_us: int) -> Histograms:
     columns = ("_at", "_level", "_weight", "_asks", "_expires")
     at, level, weight, asks, expires = (changes[name].to_numpy() for name in columns)
-    levels, places = np.unique(level, return_inverse=True)
-    times = np.concatenate([at, at[expires] + lifetime_us])
-    in_time = np.argsort(times, kind="stable")
+    group = changes.select(keys).to_pandas().groupby(keys, dropna=False, sort=False).ngroup().to_numpy()
+    levels, place = np.unique(level, return_inverse=True)
+
+    # Every row is a change, and those that expire are a second, opposite one later on.
+    sources = np.concatenate([np.arange(len(at)), np.flatnonzero(expires)])
+    instants, instant = np.unique(np.concatenate([at, at[expires] + lifetime_us]), return_inverse=True)
+    position = group[sources] * len(instants) + instant
+    in_order = np.argsort(position)
     return Histograms(
         levels,
-        places=np.concatenate([places, places[expires]])[in_time],
-        weights=np.concatenate([weight, -weight[expires]])[in_time],
-        seen=np.searchsorted(times[in_time], at[asks], side="right"),
+        places=place[sources[in_order]],
+        weights=np.concatenate([weight, -weight[expires]])[in_order],
+        starts=np.searchsorted(position[in_order], group[asks] * len(instants)),
+        ends=np.searchsorted(position[in_order], position[: len(at)][asks], side="right"),
     )
+
+
+def _running_total(values: np.ndarray) -> np.ndarray:
+    """The sums of the first 0, 1, 2 and so on up to all of ``values``."""
+    return np.concatenate([[0], np.cumsum(values)])

@@ -12,7 +12,7 @@ from tickloom.operators.parsing import parse_feeds
 from tickloom.operators.versions import tick_key
 from tickloom.plans import analytics, corrections, enrichment, ingestion, tape
 from tickloom.plans.incremental import LEDGER_SCHEMA, IncrementalLoader
-from tickloom.plans.warehouse import QUARANTINE_SCHEMA, Warehouse
+from tickloom.plans.warehouse import Warehouse
 from tickloom.schema import EVENT_KEY, QUOTE, SYMBOL_SESSION, TICK_COLUMNS, TICK_KEY, TICK_SCHEMA, TRADE
 from tickloom.sources.dataset import Dataset
 from tickloom.sources.feeds import CSV, JSON, SOURCES, FeedFolders, read_lines, restore_files
@@ -71,8 +71,7 @@ def ingest_union(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every rejected line with its origin and reason, and return that table."""
     data, table = Dataset(spark, data_dir), _new_warehouse(spark).quarantine
-    parsed = parse_feeds({source: data.lines(source) for source in SOURCES})
-    table.overwrite(parsed.where(F.isnotnull("reject_reason")).select(*QUARANTINE_SCHEMA.names))
+    table.overwrite(ingestion.parse_archives(data).where(F.isnotnull("reject_reason")))
     return table.read()
 
 
@@ -214,8 +213,7 @@ def quote_trade_analytical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quote analytics of every session and return them."""
     data, table = Dataset(spark, data_dir), _new_warehouse(spark).analytics
     with scratch_scope(spark):
-        enriched = enrichment.enrich_quotes(data.quotes, data.trades, session_closes(data.trades))
-        table.replace_partitions(enriched, like=data.quotes)
+        table.replace_partitions(enrichment.enrich_quotes(data.quotes, data.trades), like=data.quotes)
     return table.read()
 
 

@@ -4,13 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators.parsing import parse_feeds
 from tickloom.operators.versions import accepted, arrival_spans, newest_deliveries
+from tickloom.plans.ingestion import parse_archives
 from tickloom.plans.tape import merge_tape
 from tickloom.quality import deliveries, feeds, sketches, traffic, validation
 from tickloom.schema import EVENT_KEY, QUOTE_SCHEMA, QUOTE_VALUES
 from tickloom.sources.dataset import Dataset
-from tickloom.sources.feeds import JSON, SOURCES
+from tickloom.sources.feeds import JSON
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.table import ParquetTable
 
@@ -19,11 +19,6 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted(Dataset(spark, data_dir).ticks)
 
 
-def _parsed_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = Dataset(spark, data_dir)
-    return parse_feeds({source: data.lines(source) for source in SOURCES})
-
-
 def _tape(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     return merge_tape(data.trades, data.quotes)
@@ -76,12 +71,12 @@ def arrival_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV and JSON feeds compared tick by tick."""
-    return feeds.reconcile(_parsed_feeds(spark, data_dir))
+    return feeds.reconcile(parse_archives(Dataset(spark, data_dir)))
 
 
 def reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each feed's deliveries are rejected, and why."""
-    return feeds.count_rejects(_parsed_feeds(spark, data_dir))
+    return feeds.count_rejects(parse_archives(Dataset(spark, data_dir)))
 
 
 def json_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:

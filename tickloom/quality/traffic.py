@@ -7,12 +7,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MICROSECOND, MINUTE, SECOND, block_number, interval, micros_between
+from tickloom.operators.joins import join_null_safe
 from tickloom.operators.measures import previous
 from tickloom.operators.sliced_window import SlicedWindow
 from tickloom.operators.trailing import trailing_totals
 from tickloom.schema import QUOTE, SYMBOL_SESSION, TRADE, VENUE_SESSION
 from tickloom.sources.scratch import materialize
 
+_EXCHANGE_SESSION = ("exchange", "trade_dt")
+
 
 def _counts_by_type() -> list[Column]:
     kinds = {"trade_count": TRADE, "quote_count": QUOTE}
@@ -20,11 +23,27 @@ def _counts_by_type() -> list[Column]:
 
 
 def missing_sequence_ranges(tape: DataFrame) -> DataFrame:
-    """The ranges of sequence numbers that each record type, session, symbol and exchange skips."""
-    numbered = tape.select("rec_type", *VENUE_SESSION, "event_seq_nb")
-    window = SlicedWindow.fit(numbered, keys=(*VENUE_SESSION, "rec_type"), order=["event_seq_nb"])
-    steps = window.evaluate(window.count_copies(numbered), before=previous(F.col("event_seq_nb")))
-    return steps.where("try_add(before, 1) < event_seq_nb").selectExpr(
+    """The ranges of sequence numbers that each record type, session, symbol and exchange skips.
+
+    Numbers are shuffled as bits, 64 to a word, and only those at either end of a run within their word are sorted.
+    """
+    feed = (*VENUE_SESSION, "rec_type")
+    words = tape.groupBy(*feed, F.expr("event_seq_nb & -64 AS first_nb")).agg(
+        F.expr("bit_or(shiftleft(1L, int(event_seq_nb & 63))) AS seen")
+    )
+    bits = words.selectExpr(
+        "*",
+        "seen & ~shiftleft(seen, 1) AS openings",
+        "seen & ~shiftrightunsigned(seen, 1) AS endings",
+        "explode(sequence(0, 63)) AS bit",
+    )
+    run_ends = bits.where("getbit(openings | endings, bit) = 1").selectExpr(
+        *feed, "first_nb + bit AS event_seq_nb", "getbit(openings, bit) = 1 AS opens_run"
+    )
+    run_ends = materialize(run_ends, "run-ends")
+    window = SlicedWindow.fit(run_ends, keys=feed, order=["event_seq_nb"])
+    steps = window.evaluate(run_ends, before=previous(F.col("event_seq_nb")))
+    return steps.where("opens_run AND try_add(before, 1) < event_seq_nb").selectExpr(
         "rec_type",
         "trade_dt",
         "symbol",
@@ -96,18 +115,46 @@ def coverage(tape: DataFrame) -> DataFrame:
 
 def peak_rates(tape: DataFrame, span_seconds: Sequence[int] = (1, 60)) -> DataFrame:
     """Per session, exchange and span: the most ticks in any sliding span, and when that was first reached."""
-    sent = tape.select("trade_dt", "exchange", "event_tm")
-    window = SlicedWindow.fit(sent, keys=("exchange", "trade_dt"))
-    spans = {f"in_{seconds}": (F.lit(1), seconds * SECOND - MICROSECOND) for seconds in span_seconds}
+    near = _near_peaks(tape.select(*_EXCHANGE_SESSION, "event_tm"), span_seconds)
+    instants = materialize(near.groupBy(*near.columns).count(), "near-peaks")
+    window = SlicedWindow.fit(instants, keys=_EXCHANGE_SESSION)
+    spans = {f"in_{seconds}": (F.col("count"), seconds * SECOND - MICROSECOND) for seconds in span_seconds}
     peaks = [F.expr(f"min(struct({n} AS span_seconds, -in_{n} AS negated, event_tm))") for n in span_seconds]
     return (
-        trailing_totals(sent, window, **spans)
+        trailing_totals(instants, window, **spans)
         .groupBy(*window.keys)
         .agg(F.inline(F.array(*peaks)))
         .selectExpr("trade_dt", "exchange", "span_seconds", "-negated AS peak_count", "event_tm AS peak_end_tm")
     )
 
 
+def _near_peaks(sent: DataFrame, span_seconds: Sequence[int]) -> DataFrame:
+    """The ticks that can belong to a peak. They are usually few, and only they need sorting.
+
+    Counts per clock second bound the spans that end in a second: the last of them holds at least the whole seconds
+    inside it, and none holds more than the seconds that it touches. A peak cannot end where even the upper bound is
+    below the group's best lower bound.
+    """
+    clocked = sent.withColumn("second", block_number("event_tm", SECOND))
+    group = Window.partitionBy(*_EXCHANGE_SESSION)
+
+    def until(seconds_back: int) -> Column:
+        earlier = group.orderBy("second").rangeBetween(Window.unboundedPreceding, -seconds_back)
+        return F.coalesce(F.sum("count").over(earlier), F.lit(0))
+
+    counts = clocked.groupBy(*_EXCHANGE_SESSION, "second").count()
+    bounded = counts.withColumns(
+        {f"least_{span}": until(0) - until(span) for span in span_seconds}
+        | {f"most_{span}": until(0) - until(span + 1) for span in span_seconds}
+    )
+    open_spans = [F.when(F.col(f"most_{span}") >= F.max(f"least_{span}").over(group), span) for span in span_seconds]
+    needed = bounded.withColumn("reach", F.array_max(F.array(*open_spans))).selectExpr(
+        *_EXCHANGE_SESSION, "explode(sequence(second - reach, second)) AS second"
+    )
+    needed = materialize(needed.distinct(), "busy-seconds")
+    return join_null_safe(clocked, needed, ["second", *_EXCHANGE_SESSION], "left_semi").drop("second")
+
+
 def activity(tape: DataFrame) -> DataFrame:
     """Trade, quote and symbol counts by session, exchange and symbol, with subtotals and a grand total."""
     levels = ("trade_dt", "exchange", "symbol")

@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.concurrency import together
 from tickloom.functions.clock import micros
 from tickloom.sources.feeds import restore_files
 from tickloom.streaming.job import LiveJob
@@ -22,8 +23,8 @@ def replay_tables(job: LiveJob, *tables: DataFrame, deliveries: int = DELIVERIES
     inboxes = {f"{job.root}/inbox-{place}": table for place, table in enumerate(tables)}
     delivery_of_row = _delivery_by_arrival(tables, deliveries)
     for delivery in range(deliveries):
-        for inbox, table in inboxes.items():
-            table.where(delivery_of_row == delivery).write.mode("append").parquet(inbox)
+        writers = {inbox: table.where(delivery_of_row == delivery).write for inbox, table in inboxes.items()}
+        together(job.spark, *(partial(writer.parquet, inbox, mode="append") for inbox, writer in writers.items()))
         streams = [job.spark.readStream.schema(table.schema).parquet(inbox) for inbox, table in inboxes.items()]
         job.drain(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams))
     return job.result()
