@@ -18,7 +18,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_statement(actual: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_statement(actual: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     """``actual`` equals the plain SQL statement ``name``."""
     assert_same_rows(actual, run_sql(statement(name), data_dir))
 

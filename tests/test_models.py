@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, quote, quotes_of, trade, trades_of, values
 from tests.comparison import assert_same_rows, run_sql
-from tickloom.functions.clock import MINUTE, SECOND, wall_clock
+from tickloom.functions.clock import MINUTE, SECOND
 from tickloom.functions.prices import is_priced_trade
 from tickloom.models import anomalies, direction, liquidity, queries, volatility
 from tickloom.prices.returns import period_returns
@@ -53,10 +53,6 @@ OBSERVED = {
                median(CAST(bid_size AS DOUBLE) + ask_size) AS median_depth
         {DEEP_QUOTES} AND bid_pr < ask_pr GROUP BY ALL
     """,
-    "quote_anomaly_scores": """
-        SELECT trade_dt, symbol, time_bucket(INTERVAL 1 MINUTE, event_tm) AS minute_start, count(*) AS quote_count
-        FROM quotes WHERE symbol IS NOT NULL GROUP BY ALL
-    """,
 }
 
 
@@ -69,7 +65,7 @@ def fitted(spark, name: str, folder: str) -> pd.DataFrame:
     """The result of a model, once its observed columns are found right and its last column complete."""
     result, observed = getattr(queries, name)(spark, folder).toArrow(), run_sql(OBSERVED[name], folder)
     assert_same_rows(result.select(observed.column_names), observed)
-    assert name == "quote_anomaly_scores" or np.isfinite(result.columns[-1].to_numpy()).all()
+    assert np.isfinite(result.columns[-1].to_numpy()).all()
     return result.to_pandas()
 
 
@@ -175,7 +171,27 @@ def test_planted_anomalies_are_found_and_named(spark):
         return [quote("10:00", round(b, 4), round(b + spread, 4), event_tm=t, **sizes) for t, b in zip(times, bids)]
 
     planted = {10: {"count": 300}, 20: {"spread": 3.0}, 30: {"size": 90_000}, 40: {"count": 12, "frozen": True}}
-    quotes = [row for number in range(60) for row in minute(number, **planted.get(number, {}))]
-    flagged = anomalies.score_minutes(quotes_of(*quotes)).where(F.isnotnull("anomaly"))
-    numbered = flagged.withColumn("number", F.timestamp_diff("minute", wall_clock(at("10:00")), "minute_start"))
-    assert values(numbered, "number", "anomaly") == [(10, "storm"), (20, "spread"), (30, "size"), (40, "frozen")]
+    planted |= dict.fromkeys(range(50, 58), {"count": 0})
+    quotes = [row for number in range(360) for row in minute(number, **planted.get(number, {}))]
+    scored = anomalies.score_minutes(quotes_of(*quotes))
+    found = {(start - at("10:00")) // MINUTE: kind for start, kind in values(scored, "minute_start", "anomaly")}
+    flagged = {10: "storm", 20: "spread", 30: "size", 40: "frozen", 56: "silence", 57: "silence"}
+    assert found == dict.fromkeys(range(360)) | flagged
+
+
+def test_every_minute_from_the_first_quote_to_the_close_is_scored(spark, tangled):
+    sql = """
+        WITH quoted AS (
+            SELECT trade_dt, symbol, time_bucket(INTERVAL 1 MINUTE, event_tm) AS minute_start, count(*) AS quotes
+            FROM quotes WHERE symbol IS NOT NULL GROUP BY ALL
+        ), regular AS (
+            SELECT trade_dt, symbol, trade_dt + to_minutes(minute) AS minute_start
+            FROM (SELECT trade_dt, symbol, min(minute_start) AS first_start FROM quoted GROUP BY ALL)
+            JOIN range(570, 960) minutes(minute) ON trade_dt + to_minutes(minute) > first_start
+        )
+        SELECT trade_dt, symbol, minute_start, coalesce(quotes, 0) AS quote_count
+        FROM quoted FULL JOIN regular USING (trade_dt, symbol, minute_start)
+    """
+    scored, expected = queries.quote_anomaly_scores(spark, tangled).toArrow(), run_sql(sql, tangled)
+    assert_same_rows(scored.select(expected.column_names), expected)
+    assert (scored["anomaly_score"].to_numpy() >= 0).all()

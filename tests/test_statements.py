@@ -1,5 +1,8 @@
 """Every query that has a plain SQL statement returns exactly that statement's rows."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from tests.comparison import assert_matches_statement
@@ -72,28 +75,51 @@ INPUT_DRIVEN = [
 ]
 
 
+@pytest.fixture(scope="module")
+def outcomes() -> dict[str, dict[str, Future]]:
+    return {}
+
+
+@pytest.fixture
+def result_of(request, spark, outcomes):
+    """Gives a query's rows. A test's first case runs the queries of all its cases side by side, to use idle cores."""
+
+    def compute(name: str, folder: str) -> pa.Table:
+        return QUERIES[name](spark, folder).toArrow()
+
+    def result(name: str, folder: str) -> pa.Table:
+        test = request.node.originalname
+        if test not in outcomes:
+            names = [case.callspec.params["name"] for case in request.session.items if case.originalname == test]
+            with ThreadPoolExecutor(4) as pool:
+                outcomes[test] = {other: pool.submit(compute, other, folder) for other in names}
+        return outcomes[test][name].result()
+
+    return result
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_smallest_data_set(spark, data_root, name):
+def test_on_the_smallest_data_set(result_of, data_root, name):
     folder = str(data_root / "sf0.001")
-    assert_matches_statement(QUERIES[name](spark, folder), name, folder)
+    assert_matches_statement(result_of(name, folder), name, folder)
 
 
 @pytest.mark.parametrize("name", BATCH)
-def test_on_tangled_data(spark, tangled, name):
-    assert_matches_statement(QUERIES[name](spark, tangled), name, tangled)
+def test_on_tangled_data(result_of, tangled, name):
+    assert_matches_statement(result_of(name, tangled), name, tangled)
 
 
 @pytest.mark.usefixtures("tiny_slices")
 @pytest.mark.parametrize("name", SLICING)
-def test_with_groups_cut_into_slices(spark, tangled, name):
-    assert_matches_statement(QUERIES[name](spark, tangled), name, tangled)
+def test_with_groups_cut_into_slices(result_of, tangled, name):
+    assert_matches_statement(result_of(name, tangled), name, tangled)
 
 
 @pytest.mark.parametrize("name", RANGE_SENSITIVE)
-def test_on_extreme_values(spark, extreme, name):
-    assert_matches_statement(QUERIES[name](spark, extreme), name, extreme)
+def test_on_extreme_values(result_of, extreme, name):
+    assert_matches_statement(result_of(name, extreme), name, extreme)
 
 
 @pytest.mark.parametrize("name", INPUT_DRIVEN)
-def test_no_input_gives_no_rows(spark, empty, name):
-    assert QUERIES[name](spark, empty).collect() == []
+def test_no_input_gives_no_rows(result_of, empty, name):
+    assert result_of(name, empty).num_rows == 0

@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import MINUTE, block_number, block_start
 from tickloom.functions.prices import depth, has_depth, relative_spread
 from tickloom.microstructure.quoting import BASIS_POINTS
-from tickloom.schema import QUOTE_VALUES, VENUE_SESSION
+from tickloom.prices.bars import SESSION_CLOSE, SESSION_OPEN
+from tickloom.schema import QUOTE_VALUES, SYMBOL_SESSION, TIME, VENUE_SESSION
 from tickloom.sources.scratch import materialize
 
 # What is measured for each kind of anomaly, and whether unusually low values count too.
 _SIGNALS = {
-    "storm": ("quote_count", False),
+    "storm": ("nullif(quote_count, 0)", False),
     "frozen": ("repeated_quotes", False),
+    "silence": ("silent_minutes", False),
     "spread": ("spread_bps", True),
     "size": ("depth", True),
 }
@@ -21,16 +23,20 @@ _SIGNALS = {
 _QUARTILE_RANGE = 1.349
 _MIN_DEVIATION = 0.5
 
+# The quartiles err by at most one rank in this many.
+_ACCURACY = 1_000
+
 
 def score_minutes(quotes: DataFrame, threshold: float = 4.0) -> DataFrame:
-    """Every quoted minute of every symbol with a score per kind of anomaly, and the kind that passes ``threshold``.
+    """Every minute of every symbol with a score per kind of anomaly, and the kind that passes ``threshold``.
 
     A score counts robust standard deviations from the symbol's median minute, on a logarithmic scale. Quartiles
-    describe what is normal, so the anomalies themselves hardly shift it.
+    describe what is normal, so the anomalies themselves hardly shift it. A quote can be stuck in two ways: it is
+    ``frozen`` if an exchange keeps repeating it, and a ``silence`` if nothing follows it.
     """
-    minutes = materialize(minute_features(quotes), "quote-minutes")
+    minutes = materialize(_with_silent_minutes(_quoted_minutes(quotes)), "quote-minutes")
     quartiles = [
-        F.percentile_approx(F.log1p(measure), [0.25, 0.5, 0.75]).alias(f"{kind}_quartiles")
+        F.percentile_approx(F.expr(f"log1p({measure})"), [0.25, 0.5, 0.75], _ACCURACY).alias(f"{kind}_quartiles")
         for kind, (measure, _) in _SIGNALS.items()
     ]
     scores = {f"{kind}_score": _score(kind) for kind in _SIGNALS}
@@ -50,11 +56,12 @@ def score_minutes(quotes: DataFrame, threshold: float = 4.0) -> DataFrame:
 def _score(kind: str) -> Column:
     measure, is_two_sided = _SIGNALS[kind]
     lower, middle, upper = (F.col(f"{kind}_quartiles")[place] for place in range(3))
-    deviations = (F.log1p(measure) - middle) / F.greatest((upper - lower) / _QUARTILE_RANGE, F.lit(_MIN_DEVIATION))
+    deviation = F.greatest((upper - lower) / _QUARTILE_RANGE, F.lit(_MIN_DEVIATION))
+    deviations = (F.expr(f"log1p({measure})") - middle) / deviation
     return F.greatest(F.abs(deviations) if is_two_sided else deviations, F.lit(0.0))
 
 
-def minute_features(quotes: DataFrame) -> DataFrame:
+def _quoted_minutes(quotes: DataFrame) -> DataFrame:
     """Per symbol and minute: its quotes, their mean spread and depth, and ``repeated_quotes``.
 
     That is the longest run so far in which one exchange only repeated a quote, counted over whole minutes.
@@ -78,7 +85,7 @@ def minute_features(quotes: DataFrame) -> DataFrame:
     last_change = F.expr("IF(continues, NULL, IF(only_content IS NULL, so_far, so_far - quotes + 1))")
     return (
         counted.withColumn("repeats", F.col("so_far") - F.max(last_change).over(by_minute))
-        .groupBy("trade_dt", "symbol", block_start("minute", MINUTE).alias("minute_start"))
+        .groupBy(*SYMBOL_SESSION, "minute")
         .agg(
             F.sum("quotes").alias("quote_count"),
             F.max("repeats").alias("repeated_quotes"),
@@ -86,3 +93,27 @@ def minute_features(quotes: DataFrame) -> DataFrame:
             F.expr("try_divide(sum(depths), sum(priced)) AS depth"),
         )
     )
+
+
+def _with_silent_minutes(minutes: DataFrame) -> DataFrame:
+    """After each quoted minute, add the minutes of regular hours until the next, counted in ``silent_minutes``."""
+    midnight = block_number(F.col("trade_dt").cast(TIME), MINUTE)
+    next_quoted = F.lead("minute").over(Window.partitionBy(*SYMBOL_SESSION).orderBy("minute"))
+    gaps = {
+        "gap_start": F.greatest(F.col("minute") + 1, midnight + SESSION_OPEN // MINUTE),
+        "gap_end": F.least(next_quoted, midnight + SESSION_CLOSE // MINUTE),
+    }
+    return (
+        minutes.withColumns(gaps)
+        .withColumn("silent_minutes", F.expr("explode(sequence(0, greatest(gap_end - gap_start, 0)))"))
+        .withColumn("minute", F.expr("IF(silent_minutes = 0, minute, gap_start + silent_minutes - 1)"))
+        .withColumn("minute_start", block_start("minute", MINUTE))
+        .selectExpr(
+            "trade_dt",
+            "symbol",
+            "minute_start",
+            *(f"IF(silent_minutes = 0, {name}, 0) AS {name}" for name in ("quote_count", "repeated_quotes")),
+            "silent_minutes",
+            *(f"IF(silent_minutes = 0, {name}, NULL) AS {name}" for name in ("spread_bps", "depth")),
+        )
+    )

@@ -39,5 +39,5 @@ def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every quoted minute scored for storms, frozen quotes and unusual spreads or sizes."""
+    """Every minute of every symbol scored for storms, frozen quotes, silences and unusual spreads or sizes."""
     return anomalies.score_minutes(Dataset(spark, data_dir).quotes)

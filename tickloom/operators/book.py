@@ -1,7 +1,8 @@
 """The book of a symbol: the array of the quotes that stand on its exchanges at one instant.
 
-With few exchanges, each gets a column of its own and one window pass carries them all forward. With more, every
-instant asks each of the symbol's exchanges for its quote through an as-of join. Books may contain nulls.
+Each of the busiest exchanges gets a column of its own, and one window pass carries them all forward. Any others, such
+as misspelt ones, share one more column: their own small book, worked out only when one of them quotes. Books may
+contain nulls.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -49,36 +50,42 @@ def books_by_instant(quotes: DataFrame) -> DataFrame:
     """One row per symbol, session and quoted instant: the ``book`` after it, and ``until_tm``, the next instant."""
     quotes = quotes.where(is_attributed()).select(*VENUE_SESSION, *QUOTE_ORDER)
     window = SlicedWindow.fit(quotes, keys=SYMBOL_SESSION, order=QUOTE_ORDER)
-    tape = window.count_copies(quotes).withColumn("_quoting", F.col("exchange"))
-    booked = _with_book(tape, quotes, window, Frame.THROUGH, until_tm=following(F.col("event_tm")))
+    booked = _with_book(window.count_copies(quotes), window, Frame.THROUGH, until_tm=following(F.col("event_tm")))
     return booked.where("until_tm IS DISTINCT FROM event_tm").select(*_INSTANT, "until_tm", "book")
 
 
-def with_book_before(rows: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Add to ``rows`` the ``book`` of their symbol and session just before their ``event_tm``."""
+def with_book_before(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Add to ``trades`` the ``book`` of their symbol and session just before their ``event_tm``."""
     quotes = quotes.where(is_attributed()).select(*VENUE_SESSION, *QUOTE_ORDER)
-    window = SlicedWindow.fit(rows, quotes, keys=SYMBOL_SESSION)
-    tape = rows.unionByName(quotes.withColumn("_quoting", F.col("exchange")), allowMissingColumns=True)
-    return _with_book(tape, quotes, window, Frame.BEFORE).where(F.isnull("_quoting")).select(*rows.columns, "book")
-
-
-def _with_book(tape: DataFrame, quotes: DataFrame, window: SlicedWindow, frame: Frame, **also: Measure) -> DataFrame:
-    """``tape`` holds ``quotes``, marked by their exchange in ``_quoting``, and any other rows that need a book."""
-    exchanges = [row.exchange for row in quotes.select("exchange").distinct().take(MAX_EXCHANGE_COLUMNS + 1)]
-    if not 0 < len(exchanges) <= MAX_EXCHANGE_COLUMNS:
-        measured = window.evaluate(tape, **also) if also else tape
-        return measured.join(_books_by_asking(tape, quotes, frame), _INSTANT, "left")
-    entry = book_entry()
-    standing = {
-        f"_standing_{place}": greatest(F.when(F.col("_quoting") == exchange, entry), frame)
-        for place, exchange in enumerate(exchanges)
-    }
-    return window.evaluate(tape, **standing, **also).withColumn("book", F.array(*standing))
+    window = SlicedWindow.fit(trades, quotes, keys=SYMBOL_SESSION)
+    tape = trades.withColumn("_asks", F.lit(True)).unionByName(quotes, allowMissingColumns=True)
+    return _with_book(tape, window, Frame.BEFORE).where("_asks").select(*trades.columns, "book")
 
 
-def _books_by_asking(tape: DataFrame, quotes: DataFrame, frame: Frame) -> DataFrame:
-    questions = tape.select(*_INSTANT).distinct().join(quotes.select(*VENUE_SESSION).distinct(), list(SYMBOL_SESSION))
-    window = SlicedWindow.fit(questions, quotes, keys=VENUE_SESSION)
+def _with_book(tape: DataFrame, window: SlicedWindow, frame: Frame, **also: Measure) -> DataFrame:
+    """``tape`` holds the quotes, and any rows without a bid that need a book."""
+    is_quote, exchange, entry = F.isnotnull("bid_pr"), F.col("exchange"), book_entry()
+    volumes = tape.where(is_quote).groupBy(exchange).count().orderBy(F.desc("count"), exchange)
+    ranked = [row.exchange for row in volumes.take(MAX_EXCHANGE_COLUMNS + 1)]
+    busiest = ranked[:MAX_EXCHANGE_COLUMNS] or [None]
+    standing = {
+        f"_standing_{place}": greatest(F.when(is_quote & (exchange == name), entry), frame)
+        for place, name in enumerate(busiest)
+    }
+    book = F.array(*standing)
+    if len(ranked) > MAX_EXCHANGE_COLUMNS:
+        others = _books_by_asking(tape.where(is_quote & ~exchange.isin(busiest)))
+        tape = tape.unionByName(window.settled(others), allowMissingColumns=True)
+        standing["_others"] = greatest(F.col("_others"), frame)
+        book = F.concat(book, F.coalesce("_others.book", F.array()))
+    return window.evaluate(tape, **standing, **also).withColumn("book", book)
+
+
+def _books_by_asking(quotes: DataFrame) -> DataFrame:
+    """The book of ``quotes`` as ``_others``: each of their instants asks each of the symbol's exchanges among them."""
+    venues = quotes.select(*VENUE_SESSION).distinct()
+    questions = quotes.select(*_INSTANT).distinct().join(venues, list(SYMBOL_SESSION))
     entries = quotes.select(*VENUE_SESSION, "event_tm", book_entry().alias("entry"))
-    answers = asof_join(questions, window, frame, standing=entries)
-    return answers.groupBy(*_INSTANT).agg(F.collect_list("standing.entry").alias("book"))
+    answers = asof_join(questions, SlicedWindow.fit(questions, quotes, keys=VENUE_SESSION), standing=entries)
+    book = F.collect_list("standing.entry").alias("book")
+    return answers.groupBy(*_INSTANT).agg(F.struct("event_tm", book).alias("_others"))
