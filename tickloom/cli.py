@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from tickloom.catalog import QUERIES
 from tickloom.plans import analytics, ingestion
 from tickloom.plans.incremental import IncrementalLoader
+from tickloom.plans.repairs import repair_lines
 from tickloom.plans.warehouse import Warehouse
 from tickloom.schema import QUOTE, TICK_COLUMNS, TRADE
 from tickloom.session import build_session
@@ -39,17 +40,20 @@ LIVE_JOBS: dict[str, tuple[type[LiveJob], tuple[str, ...]]] = {
 
 def stage(spark: SparkSession, options: Namespace) -> None:
     """Parse the feeds' files into the tick table and the quarantine."""
-    ingestion.ingest(_feeds(options), Warehouse.at(spark, options.warehouse))
+    warehouse = Warehouse.at(spark, options.warehouse)
+    ingestion.ingest(_feeds(options), warehouse)
+    print(f"Staged {warehouse.ticks.read().count()} lines and rejected {warehouse.quarantine.read().count()} of them")
 
 
 def load(spark: SparkSession, options: Namespace) -> None:
     """Replace the sessions that the staged ticks hold by their latest versions."""
-    ingestion.load_end_of_day(Warehouse.at(spark, options.warehouse))
+    analytics.load_and_mark_stale(Warehouse.at(spark, options.warehouse))
 
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Stage the feeds' files and load them."""
-    ingestion.run_ingestion(_feeds(options), Warehouse.at(spark, options.warehouse))
+    stage(spark, options)
+    load(spark, options)
 
 
 def analyse(spark: SparkSession, options: Namespace) -> int:
@@ -68,6 +72,13 @@ def correct(spark: SparkSession, options: Namespace) -> None:
     _report_sessions(analytics.merge_and_republish(warehouse.ticks.read(), warehouse))
 
 
+def repair(spark: SparkSession, options: Namespace) -> None:
+    """Merge the quarantined lines that are only misspelt and republish the analytics that they reach."""
+    warehouse = Warehouse.at(spark, options.warehouse)
+    ticks = materialize(repair_lines(warehouse.quarantine.read()).select(*TICK_COLUMNS), "repaired")
+    _report_sessions(analytics.merge_and_republish(ticks, warehouse))
+
+
 def run(spark: SparkSession, options: Namespace) -> None:
     """Stage, load and analyse the feeds' files, skipping the stages that this run has finished before."""
     analytics.run_all_stages(_feeds(options), Warehouse.at(spark, options.warehouse), options.run_id)
@@ -178,6 +189,7 @@ def build_parser() -> ArgumentParser:
     add(analyse, warehouse).add_argument("session", type=date.fromisoformat, help="the date, as YYYY-MM-DD")
     add(catch_up, warehouse)
     add(correct, warehouse)
+    add(repair, warehouse)
     add(run, feeds, warehouse).add_argument("run_id", help="a name for this run; give it again to resume")
     add(status, warehouse).add_argument("job_id", help=f"such as {analytics.JOB_PREFIX}2024-03-18")
     add(load_new_files, feeds, log)

@@ -10,7 +10,7 @@ from tickloom.operators.closes import prior_closes, session_closes, with_moving_
 from tickloom.operators.joins import join_null_safe
 from tickloom.operators.parsing import parse_feeds
 from tickloom.operators.versions import tick_key
-from tickloom.plans import analytics, corrections, enrichment, ingestion, tape
+from tickloom.plans import analytics, corrections, enrichment, ingestion, repairs, tape
 from tickloom.plans.incremental import LEDGER_SCHEMA, IncrementalLoader
 from tickloom.plans.warehouse import Warehouse
 from tickloom.schema import EVENT_KEY, QUOTE, SYMBOL_SESSION, TICK_COLUMNS, TICK_KEY, TICK_SCHEMA, TRADE
@@ -75,6 +75,11 @@ def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected lines that are valid once respelt, ready to be delivered again."""
+    return repairs.repair_lines(quarantine(spark, data_dir))
+
+
 def ingest_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage both feeds' files and return the tick table: one row per line."""
     warehouse = _new_warehouse(spark)

@@ -98,6 +98,11 @@ def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.find_spikes(Dataset(spark, data_dir).trades)
 
 
+def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings of symbols and exchanges that split off ticks from the usual one."""
+    return validation.find_name_variants(_tape(spark, data_dir))
+
+
 def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequence numbers to request again."""
     return traffic.missing_sequence_ranges(_tape(spark, data_dir))

@@ -46,3 +46,17 @@ def find_spikes(trades: DataFrame, tolerance: Decimal = Decimal("0.1"), min_trad
     compared = with_trailing_median(priced, Slices.fit(priced, keys=SYMBOL_SESSION), HALF_HOUR)
     is_far = F.expr("abs(trade_pr - median_pr)") > F.col("median_pr") * tolerance
     return compared.where((F.col("window_trades") >= min_trades) & is_far)
+
+
+def find_name_variants(tape: DataFrame) -> DataFrame:
+    """The symbols and exchanges that differ from a more usual one only in case or padding.
+
+    Every job compares names exactly, so the ticks of such a spelling are missing from the usual one's results.
+    """
+    names = tape.unpivot([], ["symbol", "exchange"], "field", "spelling").where(F.isnotnull("spelling"))
+    spellings = names.groupBy("field", "spelling").agg(F.count("*").alias("row_count"))
+    folded = spellings.withColumn("name", F.lower(F.trim("spelling")))
+    usual = folded.groupBy("field", "name").agg(
+        F.expr("min_by(spelling, (-row_count, spelling)) AS usual_spelling"), F.max("row_count").alias("usual_count")
+    )
+    return folded.join(usual, ["field", "name"]).where("spelling != usual_spelling").drop("name")

@@ -29,6 +29,11 @@ def core_count(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def in_long_tasks(rows: DataFrame) -> DataFrame:
+    """Give a scan no more tasks than a shuffle has, so that the sketches to merge do not multiply with the files."""
+    return rows.coalesce(max(core_count(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out a small input before costly work per row. A large one is already spread and is not shuffled."""
     return rows.repartition(core_count(rows)) if leaves_cores_idle(rows) else rows
