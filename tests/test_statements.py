@@ -120,6 +120,12 @@ def test_on_extreme_values(result_of, extreme, name):
     assert_matches_statement(result_of(name, extreme), name, extreme)
 
 
+@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.parametrize("name", ["price_spikes", "quote_trade_analytical", "rolling_price_bands", "trade_markouts"])
+def test_with_cuts_at_the_end_of_the_calendar(result_of, extreme, name):
+    assert_matches_statement(result_of(name, extreme), name, extreme)
+
+
 @pytest.mark.parametrize("name", INPUT_DRIVEN)
 def test_no_input_gives_no_rows(result_of, empty, name):
     assert result_of(name, empty).num_rows == 0

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tickloom.functions.clock import EPOCH
+from tickloom.functions.clock import MICROSECOND, micros
 from tickloom.operators.barrier import evaluate_once
-from tickloom.schema import INT, LONG, schema_of
+from tickloom.schema import INT, LONG, TIME, schema_of
 from tickloom.sources.sizing import MEGABYTE, core_count, reads_less_than
 
 SLICE_ROWS_SETTING = "spark.tickloom.sliceRows"
@@ -49,7 +49,7 @@ class Slices:
     bundle_count: int
     """Into how many bundles the whole groups can be hashed so that each is a fraction of a slice."""
     cuts: tuple[tuple, ...] = ()
-    """The group hash and order values of each cut, sorted."""
+    """The group hash and order values of each cut, sorted. Times are microseconds: a ``datetime`` ends in 9999."""
     has_crowds: bool = False
     """Whether more than a slice's worth of one group's rows tie in the order."""
 
@@ -87,12 +87,12 @@ class Slices:
 
     def with_echoes(self, *delays: timedelta) -> Self:
         """These slices for their rows together with copies of them that are ``delays`` later."""
-        echoes = {(group, time + delay) for group, time in self.cuts for delay in delays}
+        echoes = {(group, time + delay // MICROSECOND) for group, time in self.cuts for delay in delays}
         return replace(self, cuts=tuple(sorted(echoes.union(self.cuts))))
 
     def per_block(self, block: str, width: timedelta) -> Self:
         """These slices with a new group for each clock block of ``width``, whose number the column ``block`` holds."""
-        cuts = tuple(sorted((group ^ ((time - EPOCH) // width), time) for group, time in self.cuts))
+        cuts = tuple(sorted((group ^ (time // (width // MICROSECOND)), time) for group, time in self.cuts))
         return replace(self, keys=(*self.keys, block), group_hash=self.group_hash.bitwiseXOR(F.col(block)), cuts=cuts)
 
     def cut_groups(self, rows: DataFrame) -> DataFrame:
@@ -159,5 +159,6 @@ def _find_cuts(points: DataFrame, keys: Sequence[str], order: Sequence[str], sli
     numbered = probes.withColumns(
         {"_number": F.row_number().over(groups.orderBy(*order)), "_probes": F.count("*").over(groups)}
     )
-    cuts = numbered.where(f"_probes > {2 * step} AND _number % {step} = 0").select("_group", *order)
+    numbers = [micros(name) if points.schema[name].dataType == TIME else name for name in order]
+    cuts = numbered.where(f"_probes > {2 * step} AND _number % {step} = 0").select("_group", *numbers)
     return [tuple(cut) for cut in cuts.collect()]
