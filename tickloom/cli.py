@@ -1,9 +1,10 @@
 """The command line: one subcommand for each job that a scheduler would start."""
 
 import logging
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
+from textwrap import fill, indent
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -155,6 +156,11 @@ def _report_sessions(sessions: Sequence[date]) -> None:
     print("Wrote", ", ".join(map(str, sessions)) or "nothing")
 
 
+def _query_list() -> str:
+    descriptions = {name: fill(" ".join(function.__doc__.split()), 100) for name, function in QUERIES.items()}
+    return "\n".join(f"{name}\n{indent(description, '    ')}" for name, description in descriptions.items())
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:
@@ -198,7 +204,8 @@ def build_parser() -> ArgumentParser:
     add(alert, feeds, warehouse, state, trigger)
     add(sql, warehouse, output).add_argument("statement", help="such as 'SELECT count(*) FROM analytics'")
     ready_made = add(query, output)
-    ready_made.add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
+    ready_made.formatter_class, ready_made.epilog = RawDescriptionHelpFormatter, _query_list()
+    ready_made.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     ready_made.add_argument("--data", metavar="URI", required=True, help="the folder of the input tables")
     return parser
 

@@ -7,77 +7,119 @@ from tickloom.sources.dataset import Dataset
 
 
 def best_bid_offer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best bid and offer across exchanges after every update."""
+    """The best bid and offer across exchanges after every update.
+
+    It is the price at which an order could really be filled, which no single exchange's quote shows.
+    """
     return consolidated.best_quotes(Dataset(spark, data_dir).quotes)
 
 
 def crossed_market_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which a symbol's best bid was at or above its best ask."""
+    """The periods in which a symbol's best bid was at or above its best ask.
+
+    Arbitrage ends a real crossing at once, so a long one points to an exchange's stale quote.
+    """
     return consolidated.crossed_episodes(Dataset(spark, data_dir).quotes)
 
 
 def exchange_time_at_best(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each exchange offered each symbol's best prices."""
+    """How long each exchange offered each symbol's best prices.
+
+    Orders are best sent where the best price most often stands.
+    """
     return consolidated.time_at_best(Dataset(spark, data_dir).quotes)
 
 
 def trade_throughs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trades done at a worse price than another exchange was quoting."""
+    """The trades done at a worse price than another exchange was quoting.
+
+    Each is a possible breach of the duty to get the best price.
+    """
     data = Dataset(spark, data_dir)
     return consolidated.traded_through(data.trades, data.quotes)
 
 
 def time_weighted_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each exchange's spread, midpoint and depth, weighted by standing time."""
+    """Each exchange's spread, midpoint and depth, weighted by standing time.
+
+    A plain mean would be ruled by bursts of quotes that stood for an instant.
+    """
     return quoting.time_weighted(Dataset(spark, data_dir).quotes)
 
 
 def order_flow_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net buying pressure per symbol and five minutes."""
+    """Net buying pressure per symbol and five minutes.
+
+    Trades carry no size, so changes in the quoted queues are the best measure of demand there is.
+    """
     return quoting.order_flow(Dataset(spark, data_dir).quotes)
 
 
 def intraday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each symbol's quoting and spread vary with the time of day."""
+    """How each symbol's quoting and spread vary with the time of day.
+
+    It shows when a symbol is cheap to trade, and what is normal for a given hour.
+    """
     return quoting.time_of_day_profile(Dataset(spark, data_dir).quotes)
 
 
 def approx_spread_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated spread percentiles per symbol and for the whole market."""
+    """Estimated spread percentiles per symbol and for the whole market.
+
+    Mergeable summaries give the usual and the worst cost of trading without sorting all quotes.
+    """
     return quoting.spread_quantiles(Dataset(spark, data_dir).quotes)
 
 
 def trade_side(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each trade was initiated by the buyer or the seller."""
+    """Whether each trade was initiated by the buyer or the seller.
+
+    The feeds do not say, yet every measure of buying pressure or price impact needs it.
+    """
     data = Dataset(spark, data_dir)
     return execution.classify_sides(data.trades, data.quotes)
 
 
 def effective_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What trades paid against their own exchange's prevailing quote."""
+    """What trades paid against their own exchange's prevailing quote.
+
+    Trades inside the quote make an exchange cheaper than its quoted spread suggests.
+    """
     data = Dataset(spark, data_dir)
     return execution.effective_spreads(data.trades, data.quotes)
 
 
 def realized_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread paid on each exchange, split into what was earned after five minutes and the price impact."""
+    """The spread paid on each exchange, split into what was earned after five minutes and the price impact.
+
+    It shows where quoting pays, and where those who quote mostly meet better informed traders.
+    """
     data = Dataset(spark, data_dir)
     return execution.realized_spreads(data.trades, data.quotes)
 
 
 def trade_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The midpoint one second, one minute, five and thirty minutes after each trade."""
+    """The midpoint one second, one minute, five and thirty minutes after each trade.
+
+    Where the price went afterwards shows which side of a trade had the better of it.
+    """
     data = Dataset(spark, data_dir)
     return execution.markouts(data.trades, data.quotes)
 
 
 def next_trade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each quote with the next trade on its exchange within 30 minutes."""
+    """Each quote with the next trade on its exchange within 30 minutes.
+
+    The wait and the price show whether quotes lead to business.
+    """
     data = Dataset(spark, data_dir)
     return execution.match_next_trade(data.quotes, data.trades)
 
 
 def quotes_around_trade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quoting in the five seconds before and after each trade."""
+    """The quoting in the five seconds before and after each trade.
+
+    It shows whether quoting runs ahead of trades or reacts to them.
+    """
     data = Dataset(spark, data_dir)
     return execution.nearby_quotes(data.trades, data.quotes)

@@ -9,35 +9,56 @@ from tickloom.sources.dataset import Dataset
 
 
 def mid_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probability that the midpoint rises in the next five minutes, for the last two sessions."""
+    """The probability that the midpoint rises in the next five minutes, for the last two sessions.
+
+    Those sessions are held out of training, so the scores show what the signal is really worth.
+    """
     return direction.score_direction(Dataset(spark, data_dir).quotes)
 
 
 def imbalance_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each symbol's quoted size imbalance predicts its next change in midpoint."""
+    """How each symbol's quoted size imbalance predicts its next change in midpoint.
+
+    The fit shows for which symbols the displayed sizes carry information.
+    """
     return direction.imbalance_fits(Dataset(spark, data_dir).quotes)
 
 
 def correction_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk that each staged tick of the latest session is delivered again."""
+    """The risk that each staged tick of the latest session is delivered again.
+
+    It is known on first delivery, when a user has to decide whether to act on the value or wait.
+    """
     return correction_risk.score_correction_risk(accepted(Dataset(spark, data_dir).ticks))
 
 
 def quote_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's forecast and actual quotes per half-hour of the latest session."""
+    """Each symbol's forecast and actual quotes per half-hour of the latest session.
+
+    Capacity is assigned the evening before, so the forecast uses earlier sessions only.
+    """
     return quote_load.forecast_quote_load(Dataset(spark, data_dir).quotes)
 
 
 def liquidity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbols in four classes by quoting rate, spread and depth."""
+    """The symbols in four classes by quoting rate, spread and depth.
+
+    Limits and alert thresholds can then be set per class rather than per symbol.
+    """
     return liquidity.liquidity_classes(Dataset(spark, data_dir).quotes)
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's volatility model and its forecast for the next session."""
+    """Each symbol's volatility model and its forecast for the next session.
+
+    Turbulence lingers and then fades, so the forecast lies between the current level and the usual one.
+    """
     return volatility.forecast_volatility(Dataset(spark, data_dir).trades.where(is_priced_trade()))
 
 
 def quote_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every minute of every symbol scored for storms, frozen quotes, silences and unusual spreads or sizes."""
+    """Every minute of every symbol scored for storms, frozen quotes, silences and unusual spreads or sizes.
+
+    Each symbol is its own yardstick, since a storm in one is an ordinary minute in another.
+    """
     return anomalies.score_minutes(Dataset(spark, data_dir).quotes)

@@ -54,12 +54,18 @@ def _accepted_from_files(data: Dataset, *sources: str) -> DataFrame:
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ticks in the CSV feed's files."""
+    """The ticks in the CSV feed's files.
+
+    Trades and quotes have different layouts in the files; here they share the schema that all later jobs rely on.
+    """
     return _accepted_from_files(Dataset(spark, data_dir), CSV)
 
 
 def json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ticks in the JSON feed's files."""
+    """The ticks in the JSON feed's files.
+
+    A tick gives the same row as it would from CSV, so later jobs need not know which feed it came from.
+    """
     return _accepted_from_files(Dataset(spark, data_dir), JSON)
 
 
@@ -69,7 +75,10 @@ def ingest_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every rejected line with its origin and reason, and return that table."""
+    """Store every rejected line with its origin and reason, and return that table.
+
+    A bad line must neither stop a load nor vanish: this is what its sender is asked to deliver again.
+    """
     data, table = Dataset(spark, data_dir), _new_warehouse(spark).quarantine
     table.overwrite(ingestion.parse_archives(data).where(F.isnotnull("reject_reason")))
     return table.read()
@@ -81,14 +90,20 @@ def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage both feeds' files and return the tick table: one row per line."""
+    """Stage both feeds' files and return the tick table: one row per line.
+
+    Text is parsed once, and rejected lines stay as type B, so the table can be checked against the files' line counts.
+    """
     warehouse = _new_warehouse(spark)
     ingestion.ingest(_restored_feeds(Dataset(spark, data_dir)), warehouse)
     return warehouse.ticks.read().select(*TICK_COLUMNS)
 
 
 def incremental_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the feeds' files in two instalments, load the new ones after each, and return the ledger."""
+    """Deliver the feeds' files in two instalments, load the new ones after each, and return the ledger.
+
+    The ledger accounts for every line of every file, and spares a later run from reading the file again.
+    """
     data, inbox = Dataset(spark, data_dir), scratch_folder(spark, "feeds")
     loader = IncrementalLoader(spark, scratch_folder(spark, "incremental"))
     comes_first = F.xxhash64("file_path") < 0
@@ -122,21 +137,30 @@ def latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def end_of_day_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the staged ticks and return the trade and quote tables."""
+    """Load the staged ticks and return the trade and quote tables.
+
+    Resends and corrections would distort every average, so only each tick's winning version is stored.
+    """
     warehouse = _staged_warehouse(Dataset(spark, data_dir))
     ingestion.load_end_of_day(warehouse)
     return ingestion.stored_ticks(warehouse)
 
 
 def ingest_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage and load both feeds' files and return the trade and quote tables."""
+    """Stage and load both feeds' files and return the trade and quote tables.
+
+    This is the whole ingestion job. Versions of a tick compete whichever feed or file they came in.
+    """
     warehouse = _new_warehouse(spark)
     ingestion.run_ingestion(_restored_feeds(Dataset(spark, data_dir)), warehouse)
     return ingestion.stored_ticks(warehouse)
 
 
 def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the staged ticks into the stored sessions and return the store, with what happened to each row."""
+    """Merge the staged ticks into the stored sessions and return the store, with what happened to each row.
+
+    Corrections come days late and are no complete record of their session, so they are upserted rather than loaded.
+    """
     data, warehouse = Dataset(spark, data_dir), _new_warehouse(spark)
     ingestion.load_sessions(data.trades.unionByName(data.quotes, allowMissingColumns=True), warehouse)
     changes = corrections.merge_ticks(data.ticks, warehouse)
@@ -145,23 +169,35 @@ def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trade with the trailing 30-minute average price of its symbol and session."""
+    """Each trade with the trailing 30-minute average price of its symbol and session.
+
+    The average evens out single prints. Closes and the quote analytics are built on it.
+    """
     return with_moving_average(Dataset(spark, data_dir).trades.select(*EVENT_KEY, "trade_pr"))
 
 
 def trade_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trade with its rank counted back from the end of its symbol's session."""
+    """Each trade with its rank counted back from the end of its symbol's session.
+
+    Trades at one instant share a rank, so rank 1 picks out all the closing trades.
+    """
     return tape.rank_from_close(Dataset(spark, data_dir).trades.select(*EVENT_KEY, "trade_pr"))
 
 
 def session_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save each symbol's close of each session as the catalog table ``session_close`` and return it."""
+    """Save each symbol's close of each session as the catalog table ``session_close`` and return it.
+
+    The close is the last moving average rather than the last price, which one stray trade could set.
+    """
     analytics.publish_closes(Dataset(spark, data_dir).trades, CLOSE_TABLE, scratch_folder(spark, "closes"))
     return spark.table(CLOSE_TABLE)
 
 
 def prior_session_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each quoted symbol and session, the previous session with trades, its distance in days and its close."""
+    """For each quoted symbol and session, the previous session with trades, its distance in days and its close.
+
+    The distance shows when a movement is measured against a stale close, as after a suspension.
+    """
     data = Dataset(spark, data_dir)
     gap_days = F.datediff("trade_dt", "prior_trade_dt").alias("gap_days")
     lookup = prior_closes(data.quotes, session_closes(data.trades))
@@ -189,7 +225,10 @@ def quote_trade_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_trade_tape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trades and quotes as one tape, with a running trade count and the last price carried forward."""
+    """Trades and quotes as one tape, with a running trade count and the last price carried forward.
+
+    It replays what a reader of both feeds knew about a symbol at each instant of the session.
+    """
     return tape.with_trade_state(quote_trade_union(spark, data_dir))
 
 
@@ -209,13 +248,19 @@ def island_first_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def asof_trade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each quote with the latest trade at or before it."""
+    """Each quote with the latest trade at or before it.
+
+    The trade's exchange and age show how much its price still says about the quote.
+    """
     data = Dataset(spark, data_dir)
     return tape.match_last_trade(data.quotes, data.trades)
 
 
 def quote_trade_analytical(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the quote analytics of every session and return them."""
+    """Write the quote analytics of every session and return them.
+
+    This is the main product: each quote set against the last trade, the recent average and the previous close.
+    """
     data, table = Dataset(spark, data_dir), _new_warehouse(spark).analytics
     with scratch_scope(spark):
         table.replace_partitions(enrichment.enrich_quotes(data.quotes, data.trades), like=data.quotes)
@@ -223,7 +268,10 @@ def quote_trade_analytical(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analytical_etl_session(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily job for the latest quoted session and return what it wrote."""
+    """Run the daily job for the latest quoted session and return what it wrote.
+
+    The job leaves the other sessions alone and records its outcome, so a scheduler can start it every evening.
+    """
     warehouse = _loaded_warehouse(Dataset(spark, data_dir))
     latest = warehouse.quotes.sessions()[-1:]
     for session in latest:
@@ -232,20 +280,29 @@ def analytical_etl_session(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analytical_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the sessions whose job has not succeeded, and return the status table with their row counts."""
+    """Write the sessions whose job has not succeeded, and return the status table with their row counts.
+
+    After an outage, this one run makes up for all daily runs that failed or never started.
+    """
     warehouse = _loaded_warehouse(Dataset(spark, data_dir))
     return analytics.status_report(warehouse, analytics.catch_up(warehouse))
 
 
 def raw_to_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all stages on both feeds' files and return the quote analytics."""
+    """Run all stages on both feeds' files and return the quote analytics.
+
+    Each stage records its outcome, so a long backfill that is stopped goes on where it was.
+    """
     warehouse = _new_warehouse(spark)
     analytics.run_all_stages(_restored_feeds(Dataset(spark, data_dir)), warehouse, run_id="backfill")
     return warehouse.analytics.read()
 
 
 def restate_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Republish the sessions that the staged trade corrections change, and return the changed quotes."""
+    """Republish the sessions that the staged trade corrections change, and return the changed quotes.
+
+    Old and new values stand side by side, so that users of the published figures can be told what moved.
+    """
     data, table = Dataset(spark, data_dir), _new_warehouse(spark).analytics
     corrected = corrections.trade_corrections(data.ticks)
     return corrections.restate(data.quotes, data.trades, session_closes(data.trades), corrected, table)

@@ -12,42 +12,66 @@ def _priced_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ohlc_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open, high, low and last price per symbol at 1, 5 and 30 minutes."""
+    """Open, high, low and last price per symbol at 1, 5 and 30 minutes.
+
+    Bars are what charts and most studies read in place of the single trades.
+    """
     return bars.ohlc(_priced_trades(spark, data_dir))
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's daily history with its overnight gap, change and five-session average close."""
+    """Each symbol's daily history with its overnight gap, change and five-session average close.
+
+    At one row per session, years of a symbol can be screened without touching its trades.
+    """
     return bars.daily_history(_priced_trades(spark, data_dir))
 
 
 def filled_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's last price at every minute of its sessions."""
+    """Each symbol's last price at every minute of its sessions.
+
+    Symbols trade at different moments; on a common clock they can be compared and added up.
+    """
     return bars.price_grid(_priced_trades(spark, data_dir))
 
 
 def moving_avg_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moments when a symbol's 5-minute average price crosses its 30-minute average."""
+    """The moments when a symbol's 5-minute average price crosses its 30-minute average.
+
+    A crossing is the usual sign that a trend has turned.
+    """
     return trends.crossovers(_priced_trades(spark, data_dir))
 
 
 def rolling_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trade with the trailing 30-minute low, high and standard deviation."""
+    """Each trade with the trailing 30-minute low, high and standard deviation.
+
+    The bands show whether a price breaks out of its recent range.
+    """
     return trends.price_bands(_priced_trades(spark, data_dir))
 
 
 def exponential_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's price smoothed over its whole history with a half-life of 30 minutes."""
+    """Each symbol's price smoothed over its whole history with a half-life of 30 minutes.
+
+    Unlike the 30-minute average, it neither jumps when a trade expires nor starts afresh each morning.
+    """
     return trends.exponential_average(_priced_trades(spark, data_dir))
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's volatility per session, from five-minute returns."""
+    """Each symbol's volatility per session, from five-minute returns.
+
+    Five minutes is long enough for the bounce between bid and ask not to pass for risk.
+    """
     return risk.session_volatility(_priced_trades(spark, data_dir))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's deepest fall from an earlier peak."""
+    """Each symbol's deepest fall from an earlier peak.
+
+    It is the worst loss that a holder could have suffered by bad timing.
+    """
     return risk.deepest_drawdown(_priced_trades(spark, data_dir))
 
 
@@ -57,17 +81,26 @@ def prior_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session's ten biggest gainers and losers."""
+    """Each session's ten biggest gainers and losers.
+
+    These lead the daily market report, and are the first to check for news or a bad close.
+    """
     return market.biggest_movers(_priced_trades(spark, data_dir))
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Advancing and declining symbols and an equal-weight market level, every five minutes."""
+    """Advancing and declining symbols and an equal-weight market level, every five minutes.
+
+    It shows whether a move is shared by the market or carried by a few symbols.
+    """
     return market.breadth(_priced_trades(spark, data_dir))
 
 
 def price_move_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An event whenever a symbol's price has moved half a percent since the last."""
+    """An event whenever a symbol's price has moved half a percent since the last.
+
+    Sampling by movement keeps the detail of fast markets and spends no rows on still ones.
+    """
     return move_events.move_events(_priced_trades(spark, data_dir))
 
 
@@ -77,20 +110,32 @@ def clipped_session_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each symbol moves with the rest of the market."""
+    """How strongly each symbol moves with the rest of the market.
+
+    The symbol is left out of its own benchmark, which would otherwise inflate the fit.
+    """
     return returns.betas(returns.period_returns(_priced_trades(spark, data_dir)))
 
 
 def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five symbols whose half-hour returns follow each symbol most closely."""
+    """The five symbols whose half-hour returns follow each symbol most closely.
+
+    They are the candidates for hedging a symbol, or for pricing it while it does not trade.
+    """
     return correlation.closest_partners(_priced_trades(spark, data_dir))
 
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of symbols that chains of strong correlations connect."""
+    """The groups of symbols that chains of strong correlations connect.
+
+    Holdings within one group do little to diversify each other, whatever sectors they are listed in.
+    """
     return correlation.linked_groups(_priced_trades(spark, data_dir))
 
 
 def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's loading on the dominant common factor of all returns."""
+    """Each symbol's loading on the dominant common factor of all returns.
+
+    The explained share says how much of all movement is just the market as a whole.
+    """
     return factor.factor_loadings(_priced_trades(spark, data_dir))

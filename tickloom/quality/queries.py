@@ -25,7 +25,10 @@ def _tape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_ties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every staged version that shares its tick's newest arrival time."""
+    """Every staged version that shares its tick's newest arrival time.
+
+    A load settles such ties silently by value. Here conflicting deliveries can still be seen.
+    """
     return newest_deliveries(_staged(spark, data_dir))
 
 
@@ -35,42 +38,66 @@ def latest_semi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def max_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each staged tick's first and newest arrival time, and how often it was delivered."""
+    """Each staged tick's first and newest arrival time, and how often it was delivered.
+
+    The two times show how long a tick stays provisional.
+    """
     return arrival_spans(_staged(spark, data_dir))
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An account of the staged rows per session and record type."""
+    """An account of the staged rows per session and record type.
+
+    Ticks and superseded versions add up to the rows, which shows whether a load has lost anything.
+    """
     return deliveries.audit_load(Dataset(spark, data_dir).ticks)
 
 
 def ticks_known_at(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 3, 20, 12)) -> DataFrame:
-    """The staged ticks as they were known at ``cutoff``."""
+    """The staged ticks as they were known at ``cutoff``.
+
+    A backtest or an audit must not use corrections that had not yet arrived.
+    """
     return deliveries.known_at(_staged(spark, data_dir), cutoff)
 
 
 def tick_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each version of each staged tick was in force."""
+    """When each version of each staged tick was in force.
+
+    The periods follow on without gaps, so the value at any past moment is one range lookup.
+    """
     return deliveries.version_history(_staged(spark, data_dir))
 
 
 def trade_correction_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged trades whose price was corrected."""
+    """The staged trades whose price was corrected.
+
+    The size and delay of the changes show how far a first print can be trusted.
+    """
     return deliveries.price_corrections(_staged(spark, data_dir))
 
 
 def out_of_order_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged deliveries that a later event of their feed overtook."""
+    """The staged deliveries that a later event of their feed overtook.
+
+    How far they lag is how long a live consumer would have to buffer to restore the order.
+    """
     return deliveries.overtaken_deliveries(_staged(spark, data_dir))
 
 
 def arrival_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of the delay until first delivery, per session and exchange."""
+    """Percentiles of the delay until first delivery, per session and exchange.
+
+    They are exact, so they can be held against a service level. Negative delays betray a wrong clock.
+    """
     return deliveries.latency_percentiles(_staged(spark, data_dir))
 
 
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV and JSON feeds compared tick by tick."""
+    """The CSV and JSON feeds compared tick by tick.
+
+    Where the feeds overlap, a missing or differing tick points to a faulty relay.
+    """
     return feeds.reconcile(parse_archives(Dataset(spark, data_dir)))
 
 
@@ -80,12 +107,18 @@ def reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and value types in each delivery folder of the JSON feed."""
+    """The keys and value types in each delivery folder of the JSON feed.
+
+    Parsing ignores unknown keys, so this is where a sender's change of layout shows first.
+    """
     return feeds.profile_json_keys(Dataset(spark, data_dir).lines(JSON))
 
 
 def quote_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store clean and suspect quotes apart, and return the suspect ones with their faults."""
+    """Store clean and suspect quotes apart, and return the suspect ones with their faults.
+
+    A quote can parse and still be impossible, and would then spoil spreads and best prices.
+    """
     root = scratch_folder(spark, "validated")
     suspect = ParquetTable(spark, f"{root}/suspect", validation.SUSPECT_SCHEMA)
     clean = ParquetTable(spark, f"{root}/clean", QUOTE_SCHEMA)
@@ -94,7 +127,10 @@ def quote_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trades that lie far from the trailing median price."""
+    """The trades that lie far from the trailing median price.
+
+    These are likely misprints. Unlike a mean, the median is not dragged along by them.
+    """
     return validation.find_spikes(Dataset(spark, data_dir).trades)
 
 
@@ -104,37 +140,58 @@ def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sequence numbers to request again."""
+    """The sequence numbers to request again.
+
+    Each feed numbers its ticks, so a skipped range is the only trace of those that never came.
+    """
     return traffic.missing_sequence_ranges(_tape(spark, data_dir))
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods of over ten minutes in which an exchange sent nothing."""
+    """The periods of over ten minutes in which an exchange sent nothing.
+
+    The other exchanges' traffic meanwhile tells a broken feed from a quiet market.
+    """
     return traffic.outages(_tape(spark, data_dir))
 
 
 def session_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which sessions lack trades or quotes for each symbol."""
+    """Which sessions lack trades or quotes for each symbol.
+
+    An absence of one symbol suggests a suspension, and one of many a missed load.
+    """
     return traffic.coverage(_tape(spark, data_dir))
 
 
 def peak_message_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each exchange's busiest second and minute of every session."""
+    """Each exchange's busiest second and minute of every session.
+
+    Feed handlers are sized for bursts, which counts per clock interval would cut in two.
+    """
     return traffic.peak_rates(_tape(spark, data_dir))
 
 
 def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trade and quote counts at every level from the symbol to the grand total."""
+    """Trade and quote counts at every level from the symbol to the grand total.
+
+    One table serves an overview and its drill-down, and many quotes per trade mark idle quoting.
+    """
     return traffic.activity(_tape(spark, data_dir))
 
 
 def approx_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a summary per exchange and arrival day, and estimate the distinct ticks and symbols from those alone."""
+    """Store a summary per exchange and arrival day, and estimate the distinct ticks and symbols from those alone.
+
+    Distinct counts cannot be added up, but their sketches can, so no range of days needs the ticks again.
+    """
     summaries = ParquetTable(spark, scratch_folder(spark, "load-summaries"), sketches.SUMMARY_SCHEMA, ("arrival_dt",))
     summaries.replace_partitions(sketches.daily_summaries(_staged(spark, data_dir)))
     return sketches.estimate_volumes(summaries.read())
 
 
 def approx_busiest_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbols with at least two percent of a session's quotes."""
+    """The symbols with at least two percent of a session's quotes.
+
+    They decide the load on any system that divides its work by symbol.
+    """
     return sketches.busiest_symbols(Dataset(spark, data_dir).quotes)

@@ -14,55 +14,85 @@ from tickloom.streaming.trades import LiveAverages, LiveBars, LiveBursts
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both feeds' files ingested as they land: one row per line."""
+    """Both feeds' files ingested as they land: one row per line.
+
+    Ticks can be used within a batch of their delivery, and a restart stores none twice.
+    """
     archives = {source: Dataset(spark, data_dir).lines(source) for source in SOURCES}
     return replay_files(LiveIngestion(spark, scratch_folder(spark, "live-ingestion")), archives)
 
 
 def stream_latest_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest version of each tick, kept up to date as corrections and repeats come in."""
+    """The latest version of each tick, kept up to date as corrections and repeats come in.
+
+    Readers see corrected values during the day instead of waiting for the evening's load.
+    """
     return replay_tables(LatestTicks(spark, scratch_folder(spark, "latest-ticks")), Dataset(spark, data_dir).ticks)
 
 
 def stream_late_tick_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ticks without their redeliveries, each with its ``route``: live, or to the end-of-day load and why."""
+    """The ticks without their redeliveries, each with its ``route``: live, or to the end-of-day load and why.
+
+    Live consumers get each tick once and only while it is fresh, and no value is lost to the stored tables.
+    """
     return replay_tables(TickRouter(spark, scratch_folder(spark, "tick-router")), Dataset(spark, data_dir).ticks)
 
 
 def stream_ohlc_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-minute bars that are revised when one of their trades is corrected."""
+    """One-minute bars that are revised when one of their trades is corrected.
+
+    A live chart would otherwise keep a misprint as its high or low for good.
+    """
     return replay_tables(LiveBars(spark, scratch_folder(spark, "live-bars")), Dataset(spark, data_dir).ticks)
 
 
 def stream_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's last price and 30-minute moving average per session."""
+    """Each symbol's last price and 30-minute moving average per session.
+
+    After the last trade the same row is the close, so the live and the batch figures agree.
+    """
     return replay_tables(LiveAverages(spark, scratch_folder(spark, "live-averages")), Dataset(spark, data_dir).trades)
 
 
 def stream_trading_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's stretches of trading without a pause of over five minutes."""
+    """Each symbol's stretches of trading without a pause of over five minutes.
+
+    For a thinly traded symbol they show when there was a market at all.
+    """
     return replay_tables(LiveBursts(spark, scratch_folder(spark, "live-bursts")), Dataset(spark, data_dir).trades)
 
 
 def stream_best_bid_offer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's final best bid and offer per session."""
+    """Each symbol's final best bid and offer per session.
+
+    While the stream runs, the same table holds the current best prices.
+    """
     return replay_tables(LiveBestQuotes(spark, scratch_folder(spark, "live-best")), Dataset(spark, data_dir).quotes)
 
 
 def stream_movement_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbols whose quotes moved over five percent from the previous close."""
+    """The symbols whose quotes moved over five percent from the previous close.
+
+    There is one alert per session and direction, so a lasting move does not flood its readers.
+    """
     data = Dataset(spark, data_dir)
     closes = materialize(session_closes(data.trades), "closes")
     return replay_tables(MovementAlerts(spark, scratch_folder(spark, "live-alerts"), closes), data.quotes)
 
 
 def stream_quote_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quote analytics from a trade stream and a quote stream, revised when trades come late."""
+    """The quote analytics from a trade stream and a quote stream, revised when trades come late.
+
+    They are available during the session and end up equal to what the batch job writes.
+    """
     data = Dataset(spark, data_dir)
     return replay_tables(LiveQuoteAnalytics(spark, scratch_folder(spark, "live-analytics")), data.trades, data.quotes)
 
 
 def stream_trade_quote_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each streamed trade with counts of its exchange's quotes of the preceding second."""
+    """Each streamed trade with counts of its exchange's quotes of the preceding second.
+
+    A trade that no recent quote covers was reported late or done away from the market.
+    """
     data = Dataset(spark, data_dir)
     return replay_tables(LiveQuoteMatches(spark, scratch_folder(spark, "live-matches")), data.trades, data.quotes)
