@@ -1,6 +1,6 @@
 """A quality classifier that learns from graded ratings: ordinal regression on hashed words."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from string import punctuation
 from typing import Self
@@ -12,11 +12,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.columns import whole_text, with_computed
-from tickloom.llm.ordinal import FeatureSets, fit_cumulative_link
-from tickloom.llm.spans import as_lists, bounds_of, bytes_of, differs_from_previous, is_space, runs_of
+from tickloom.llm.ordinal import FeatureSets, evidence, fit_cumulative_link
+from tickloom.llm.spans import (
+    as_lists,
+    bounds_of,
+    bytes_of,
+    differs_from_previous,
+    is_space,
+    places_within,
+    runs_of,
+    scramble,
+    sums_between,
+)
 from tickloom.llm.staging import staged
 
 _IS_PUNCTUATION = np.isin(np.arange(256), list(punctuation.encode()))
+_STEM_BYTES = 5
+_MONOTONY_STEPS = 10
 
 
 @dataclass(frozen=True)
@@ -25,10 +37,12 @@ class Training:
 
     max_documents: int = 20_000
     """The most documents in the sample."""
-    max_features: int = 6_000_000
+    max_features: int = 5_000_000
     """The most features that they have together, which bounds the memory of the fit however long the texts are."""
     hash_bits: int = 20
-    penalty: float = 0.001
+    min_evidence: float = 10.0
+    """A feature gets a weight only if its G statistic, per threshold, reaches this. The rest would only fit noise."""
+    penalty: float = 0.1
     max_steps: int = 200
     seed: int = 0
 
@@ -52,13 +66,16 @@ class GradeModel:
             raise ValueError("There are at least two grades.")
         sample = _training_sample(docs, ratings.where(F.col("grade").between(0, n_grades - 1)), training)
         lists = sample["features"].combine_chunks()
-        seen = lists.flatten().dictionary_encode()
-        examples = FeatureSets(seen.indices.to_numpy().astype(np.intp), bounds_of(lists.value_lengths().to_numpy()))
-        fitted, thresholds = fit_cumulative_link(
-            examples, sample["grade"].to_numpy(), n_grades, len(seen.dictionary), training.penalty, training.max_steps
-        )
+        grades, features = sample["grade"].to_numpy(), lists.flatten().to_numpy()
+        examples = FeatureSets(features, bounds_of(lists.value_lengths().to_numpy()))
         weights = np.zeros(2**training.hash_bits, np.float32)
-        weights[seen.dictionary.to_numpy()] = fitted
+
+        telling = (evidence(examples, grades, len(weights)) >= training.min_evidence * (n_grades - 1))[features]
+        chosen, renumbered = np.unique(features[telling], return_inverse=True)
+        screened = FeatureSets(renumbered, bounds_of(sums_between(telling, examples.bounds)))
+        weights[chosen], thresholds = fit_cumulative_link(
+            screened, grades, n_grades, len(chosen), training.penalty, training.max_steps
+        )
         return cls(weights, tuple(thresholds.tolist()))
 
     def grade(self, docs: DataFrame, min_grade: int | None = None, min_probability: float = 0.5) -> DataFrame:
@@ -74,26 +91,44 @@ class GradeModel:
         min_grade = len(self.thresholds) if min_grade is None else min_grade
         if not 0 < min_grade <= len(self.thresholds):
             raise ValueError(f"The grade to select lies between 1 and {len(self.thresholds)}.")
-        scored = with_computed(docs, self._score, "score double, kept boolean", whole_text())
+        scored = with_computed(docs, partial(_score, self.weights), "score double, kept boolean", whole_text())
         tails = [1 / (1 + F.exp(threshold - F.col("score"))) for threshold in self.thresholds]
         tail = tails[min_grade - 1]
         return scored.withColumns(
             {"expected_grade": sum(tails), "tail_probability": tail, "kept": F.col("kept") & (tail >= min_probability)}
         )
 
-    def _score(self, texts: pa.Array) -> list[np.ndarray]:
-        examples = hashed_features(texts, len(self.weights).bit_length() - 1)
-        return [examples.scores(self.weights), np.diff(examples.bounds) > 0]
-
 
 def hashed_features(texts: pa.Array, bits: int) -> FeatureSets:
-    """Which words, in lower case, and which runs of punctuation each text has, as hashes of ``bits`` bits."""
+    """The features of each text as hashes of ``bits`` bits.
+
+    They are its words in lower case, their stems, its runs of punctuation, and one more for each tenth of its words
+    that repeat an earlier word, which is the only trace that monotony leaves in a set.
+    """
     data, bounds = bytes_of(pc.utf8_lower(texts))
     is_punctuation = _IS_PUNCTUATION[data]
-    tokens = [runs_of(data, bounds, inside) for inside in (is_punctuation, ~(is_punctuation | is_space(data)))]
-    keys = np.sort(np.concatenate([runs.owners << bits | (runs.hashes() >> 64 - bits).view(np.int64) for runs in tokens]))
-    keys = keys[differs_from_previous(keys)]
-    return FeatureSets(keys & 2**bits - 1, np.searchsorted(keys, np.arange(len(texts) + 1) << bits))
+    marks, words = (runs_of(data, bounds, inside) for inside in (is_punctuation, ~(is_punctuation | is_space(data))))
+    stems = replace(words, ends=np.minimum(words.ends, words.starts + _STEM_BYTES))
+    text_keys = np.arange(len(texts) + 1) << bits
+
+    def keys_of(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        return text_keys[owners] | (hashes >> 64 - bits).view(np.int64)
+
+    def distinct(*keys: np.ndarray) -> np.ndarray:
+        ordered = np.sort(np.concatenate(keys))
+        return ordered[differs_from_previous(ordered)]
+
+    vocabulary = distinct(keys_of(words.owners, words.hashes()))
+    repeated = words.counts - np.diff(np.searchsorted(vocabulary, text_keys))
+    steps = _MONOTONY_STEPS * repeated // np.maximum(words.counts, 1)
+    monotony = keys_of(np.repeat(np.arange(len(texts)), steps), scramble(places_within(steps).view(np.uint64)))
+    keys = distinct(vocabulary, monotony, *(keys_of(spans.owners, spans.hashes()) for spans in (stems, marks)))
+    return FeatureSets(keys & 2**bits - 1, np.searchsorted(keys, text_keys))
+
+
+def _score(weights: np.ndarray, texts: pa.Array) -> list[np.ndarray]:
+    examples = hashed_features(texts, len(weights).bit_length() - 1)
+    return [examples.scores(weights), examples.sizes > 0]
 
 
 def _feature_lists(bits: int, texts: pa.Array) -> list[pa.Array]:

@@ -22,15 +22,15 @@ class FeatureSets:
     bounds: np.ndarray
 
     @property
-    def values(self) -> np.ndarray:
-        """What each feature of an example is worth. Long examples get no more weight than short ones."""
-        return 1 / np.sqrt(np.maximum(np.diff(self.bounds), 1))
+    def sizes(self) -> np.ndarray:
+        """How many features each example has."""
+        return np.diff(self.bounds)
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
-        """The score of each example; zero for one without features."""
-        sums, has_features = np.zeros(len(self.bounds) - 1), np.diff(self.bounds) > 0
+        """The sum of the ``weights`` of each example's features."""
+        sums, has_features = np.zeros(len(self.sizes)), self.sizes > 0
         sums[has_features] = np.add.reduceat(weights[self.features], self.bounds[:-1][has_features], dtype=float)
-        return sums * self.values
+        return sums
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -38,11 +38,22 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+def evidence(examples: FeatureSets, grades: np.ndarray, n_features: int) -> np.ndarray:
+    """For each feature, the G statistic of how far the grades of its examples depart from those of all features."""
+    of_occurrence, overall = np.repeat(grades, examples.sizes), np.bincount(examples.features, minlength=n_features)
+    statistic = np.zeros(n_features)
+    for grade in np.unique(grades):
+        observed = np.bincount(examples.features[of_occurrence == grade], minlength=n_features)
+        seen = observed > 0
+        expected = overall[seen] * observed.sum() / len(examples.features)
+        statistic[seen] += 2 * observed[seen] * np.log(observed[seen] / expected)
+    return statistic
+
+
 def fit_cumulative_link(
     examples: FeatureSets, grades: np.ndarray, n_grades: int, n_features: int, penalty: float, max_steps: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds that make ``grades`` most likely, less ``penalty`` times half their squares."""
-    sizes, values = np.diff(examples.bounds), examples.values
 
     def unpack(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # After the first threshold come the logarithms of the gaps, so any parameters give rising thresholds.
@@ -57,7 +68,7 @@ def fit_cumulative_link(
         width = -np.expm1(below - above)
         loss = np.sum(np.logaddexp(0, -above) + np.logaddexp(0, below) - np.log(width))
         by_below, by_above = sigmoid(below) + (1 / width - 1), -sigmoid(-above) - (1 / width - 1)
-        by_weight = np.bincount(examples.features, np.repeat(-(by_below + by_above) * values, sizes), n_features)
+        by_weight = np.bincount(examples.features, np.repeat(-by_below - by_above, examples.sizes), n_features)
         by_edge = np.bincount(grades, by_below, n_grades + 1) + np.bincount(grades + 1, by_above, n_grades + 1)
         by_gap = np.cumsum(by_edge[-2:0:-1])[::-1] * np.append(1, np.diff(thresholds))
         return loss + penalty * parameters @ parameters / 2, np.append(by_weight, by_gap) + penalty * parameters
