@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.columns import unused_name
 from tickloom.llm.ranking import with_offsets
+from tickloom.operators.joins import join_null_safe
 from tickloom.sources.scratch import materialize
 
 # The most slots in a period, and so the precision of the weights and the most rows in the table of lanes.
@@ -71,8 +72,8 @@ def mix_sources(
       no gaps, and their documents in the order of ``slot`` and ``place`` are the mix. The others are the surplus.
 
     No row is dropped or repeated. A null source is a source, which ``None`` names. Documents of a source without a
-    positive weight are not in the mix and have nulls in the other columns. Repeated rows each take a place. Ids and
-    texts, null or not, only seed the shuffle.
+    positive weight are not in the mix and have nulls in the other columns, and the weight of a source without documents
+    is ignored. Repeated rows each take a place. Ids and texts, null or not, only seed the shuffle.
     """
     if block_docs < 1:
         raise ValueError("A block holds at least one document.")
@@ -80,12 +81,12 @@ def mix_sources(
         weights = _weight_table(docs.sparkSession, weights)
     lane, rank, known, plan, turn = (unused_name(docs, name) for name in ("lane", "rank", "known", "plan", "turn"))
 
-    sources = _assign_lanes(weights)
+    sources = _assign_lanes(weights, docs.groupBy("source").count())
     named = sources.select(F.col("source").alias(known), F.col("lane").alias(lane))
     laned = docs.join(named, F.col("source").eqNullSafe(F.col(known)), "left")
     laned = laned.withColumn(lane, F.coalesce(lane, F.lit(_NO_LANE))).drop(known)
     turns = _one_period(sources)
-    horizon = _first_unfilled_slot(laned.groupBy(F.col(lane).alias("lane")).count(), turns, block_docs)
+    horizon = _first_unfilled_slot(sources, turns, block_docs)
 
     ranked = with_offsets(laned, rank, lane, F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1))
     block, share, period = F.expr(f"{rank} DIV {block_docs}"), F.col(plan)["share"], F.col(plan)["period"]
@@ -113,15 +114,16 @@ def _weight_table(spark: SparkSession, weights: Mapping[str | None, float]) -> D
     return spark.range(1).select(F.inline(F.arrays_zip(sources, amounts)))
 
 
-def _assign_lanes(weights: DataFrame) -> DataFrame:
-    """Each weighted ``source`` with its ``lane`` and the ``parts`` of a period that its weight comes to."""
+def _assign_lanes(weights: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each weighted ``source`` with its ``count`` of documents, its ``lane`` and its ``parts`` of a period."""
     usable = weights.select("source", F.col("weight").cast("double")).where("weight > 0 AND weight < double('inf')")
-    usable = materialize(usable.groupBy("source").agg(F.sum("weight").alias("weight")), "weights")
+    usable = usable.groupBy("source").agg(F.sum("weight").alias("weight"))
+    usable = materialize(join_null_safe(usable, sizes, ["source"]), "weights")
     total, are_whole = usable.agg(F.sum("weight"), F.every(F.col("weight") == F.rint("weight"))).first()
     scale = 1.0 if total is None or (are_whole and total <= MAX_PERIOD) else MAX_PERIOD / total
-    parts = usable.select("source", (F.col("weight") * scale).cast("decimal(20,10)").alias("parts"))
+    parts = usable.select("source", "count", (F.col("weight") * scale).cast("decimal(20,10)").alias("parts"))
     # No more than MAX_PERIOD sources can have a whole part.
-    heavy = parts.where("parts >= 1").agg(F.sort_array(F.collect_list(F.struct("source", "parts"))).alias("sources"))
+    heavy = parts.where("parts >= 1").agg(F.sort_array(F.collect_list(F.struct("*"))).alias("sources"))
     numbered = heavy.selectExpr("posexplode(sources)").selectExpr("col.*", f"pos + {_POOL + 1} AS lane")
     return materialize(numbered.unionByName(parts.where("parts < 1").withColumn("lane", F.lit(_POOL))), "lanes")
 
@@ -139,8 +141,8 @@ def _one_period(sources: DataFrame) -> DataFrame:
     return materialize(slots.withColumn("turn", turn), "period")
 
 
-def _first_unfilled_slot(sizes: DataFrame, turns: DataFrame, block_docs: int) -> int:
-    """The earliest slot that goes to a lane whose ``count`` of documents is used up."""
-    blocks = sizes.selectExpr("lane", f"(count + {block_docs - 1}) DIV {block_docs} AS blocks")
+def _first_unfilled_slot(sources: DataFrame, turns: DataFrame, block_docs: int) -> int:
+    """The earliest slot that goes to a lane whose documents are used up."""
+    blocks = sources.groupBy("lane").agg(F.expr(f"(sum(count) + {block_docs - 1}) DIV {block_docs} AS blocks"))
     missing = blocks.join(F.broadcast(turns), "lane").where("turn = blocks % share")
     return missing.agg(F.expr("min(blocks DIV share * period + slot)")).first()[0] or 0
