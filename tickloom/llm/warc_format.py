@@ -64,6 +64,18 @@ class Record:
             return head, body
 
 
+class _Member:
+    """The next ``size`` bytes of a file, so that inflating one gzip member stops short of the next."""
+
+    def __init__(self, file: BinaryIO, size: int):
+        self._file, self._left = file, size
+
+    def read(self, size: int) -> bytes:
+        data = self._file.read(min(size, self._left))
+        self._left -= len(data)
+        return data
+
+
 def read_records(file: BinaryIO, size: int) -> Iterator[Record]:
     """The records of a plain or gzipped file of ``size`` bytes. One that is not read before the next is skipped.
 
@@ -85,7 +97,7 @@ def read_records(file: BinaryIO, size: int) -> Iterator[Record]:
             return
         if start + packed > size:
             raise WarcError("A record is cut short.")
-        yield from _records_in(gzip.GzipFile(fileobj=file, mode="rb"), unpacked)
+        yield from _records_in(gzip.GzipFile(fileobj=_Member(file, packed), mode="rb"), unpacked)
         start += packed
 
 
@@ -99,7 +111,8 @@ def _records_in(stream: BinaryIO, size: int | None) -> Iterator[Record]:
         if size is not None and record.end > size:
             raise WarcError("A record is cut short.")
         yield record
-        if size is not None and record.end + len(_END_OF_RECORD) >= size:
+        # After a block that was read, going on to the end is what checks a gzip member's checksum.
+        if size is not None and record.end + len(_END_OF_RECORD) >= size and stream.tell() < record.end:
             return
         if stream.seek(record.end) < record.end:
             raise WarcError("A record is cut short.")
