@@ -146,6 +146,13 @@ def test_a_flat_or_short_history_gives_a_constant_volatility(spark):
     assert found == [("AAA", 0, 0), ("BBB", 0, pytest.approx(np.log(1.1)))]
 
 
+def test_the_volatility_query_gives_each_symbol_with_returns_one_stationary_model(spark, tangled):
+    priced = Dataset(spark, tangled).trades.where(is_priced_trade())
+    expected = values(period_returns(priced, 5 * MINUTE).groupBy("symbol").count(), "symbol", "count")
+    sound = queries.volatility_forecast(spark, tangled).where("persistence BETWEEN 0 AND 1 AND forecast_volatility >= 0")
+    assert values(sound, "symbol", "return_count") == expected != []
+
+
 def test_volatility_is_forecast_better_than_by_the_market_median(spark, data_root):
     trades = Dataset(spark, str(data_root / "sf0.1")).trades.where(is_priced_trade())
     is_held_out = F.col("trade_dt") == max(sessions_of(trades))

@@ -153,10 +153,16 @@ def test_slices_of_a_dominant_group_are_even(spark):
 
 
 @pytest.mark.usefixtures("tiny_slices")
-def test_slices_grow_once_there_are_too_many(rows, monkeypatch):
-    assert len(Slices.fit(rows, keys=KEYS, order=["id"]).cuts) > 40
-    monkeypatch.setattr(slices, "MAX_SLICES", 20)
-    assert 0 < len(Slices.fit(rows, keys=KEYS, order=["id"]).cuts) <= 20
+def test_too_many_cuts_to_broadcast_give_the_same_result_without_a_broadcast(spark, tangled, monkeypatch, capsys):
+    monkeypatch.setattr(slices, "MAX_BROADCAST_CUTS", 20)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        ranked = QUERIES["trade_rank"](spark, tangled)
+        assert_matches_statement(ranked, "trade_rank", tangled)
+        ranked.explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Broadcast" not in capsys.readouterr().out
 
 
 def test_the_arrival_of_another_tick_never_saves_a_stale_version(spark):

@@ -9,8 +9,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def together(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 16) -> list[Any]:
     """The results of ``actions``, which keep the caller's job group. A failure is raised once all have ended."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -12,7 +12,6 @@ from tickloom.operators.measures import following, previous
 from tickloom.operators.quantiles import median_price, ranked_histogram
 from tickloom.operators.sliced_window import SlicedWindow
 from tickloom.schema import QUOTE_ORDER, QUOTE_VALUES, VENUE_SESSION
-from tickloom.sources.sizing import in_long_tasks
 
 BASIS_POINTS = 10_000
 
@@ -89,9 +88,8 @@ def spread_quantiles(quotes: DataFrame, percentiles: Sequence[int] = (5, 25, 50,
     """Estimated percentiles of the spread in basis points, per symbol and, with a null symbol, for the market."""
     spread = relative_spread(F.col("bid_pr"), F.col("ask_pr")) * BASIS_POINTS
     estimates = F.percentile_approx("spread", [percent / 100 for percent in percentiles], _QUANTILE_ACCURACY)
-    summary = [F.count("*").alias("quote_count"), estimates.alias("estimates")]
-    spreads = in_long_tasks(quotes.where(is_two_sided()).select("symbol", spread.alias("spread")))
-    groups = spreads.groupBy("symbol").agg(*summary).unionByName(spreads.agg(*summary), allowMissingColumns=True)
+    spreads = quotes.where(is_two_sided()).select("symbol", spread.alias("spread"))
+    groups = spreads.rollup("symbol").agg(F.count("*").alias("quote_count"), estimates.alias("estimates"))
     return groups.select("*", F.posexplode("estimates").alias("place", "spread_bps")).select(
         "symbol", F.get(F.lit(list(percentiles)), "place").alias("percentile"), "quote_count", "spread_bps"
     )

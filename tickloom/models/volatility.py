@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.clock import MINUTE
 from tickloom.prices.returns import period_returns, return_series
-from tickloom.sources.sizing import core_count
+from tickloom.session import task_count
 
 # With fewer returns than this, a symbol's variance is taken as constant.
 MIN_RETURNS = 30
@@ -80,4 +80,4 @@ def forecast_volatility(trades: DataFrame, period: timedelta = 5 * MINUTE) -> Da
 
     series = return_series(period_returns(trades, period), min_periods=1).drop("periods")
     # A series is small to read and slow to fit, so adaptive execution must not merge them by size.
-    return series.repartition(core_count(trades), "symbol").mapInPandas(forecast_all, schema)
+    return series.repartition(task_count(trades.sparkSession), "symbol").mapInPandas(forecast_all, schema)

@@ -6,28 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.slices import SLICE, WHOLE_GROUP, Slices
-from tickloom.sources.sizing import MEGABYTE, core_count, reads_less_than
-
-_FEW_BYTES = 16 * MEGABYTE
+from tickloom.session import task_count
 
 
 def by_folder(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Gather the rows of a small folder in one task and spread those of a large one over many."""
-    # Small files cost more to create than to fill, so a small input is not gathered into one task by its size.
-    if folders and reads_less_than(rows, _FEW_BYTES):
-        return rows.repartition(core_count(rows), *folders)
     return rows.hint("rebalance", *folders)
 
 
-def in_sorted_ranges(rows: DataFrame, folders: Sequence[str], order: Sequence[str], like: DataFrame) -> DataFrame:
+def in_sorted_ranges(rows: DataFrame, folders: Sequence[str], order: Sequence[str], probes: DataFrame) -> DataFrame:
     """Give consecutive tasks consecutive sorted ranges of each folder's rows.
 
-    ``repartitionByRange`` would compute ``rows`` twice, once to sample them. Here the ranges come from ``like``,
-    any stored rows that are distributed in the same way. Rows that tie in ``order`` may span several ranges.
+    ``repartitionByRange`` would compute ``rows`` twice, once to sample them. Here the ranges come from ``probes``,
+    a sample of any rows that are distributed in the same way. Rows that tie in ``order`` may span several ranges.
     """
     origin = F.xxhash64(F.spark_partition_id())
-    ranges = Slices.fit(like.withColumn("_origin", origin), keys=folders, order=[*order, "_origin"])
-    cut_tasks, spare_tasks = len(ranges.cuts) + 1, 4 * core_count(rows)
+    any_origin = F.xxhash64(F.monotonically_increasing_id())
+    ranges = Slices.from_probes(probes.withColumn("_origin", any_origin), folders, [*order, "_origin"])
+    cut_tasks, spare_tasks = len(ranges.cuts) + 1, task_count(rows.sparkSession)
     spare_task = cut_tasks + F.pmod(ranges.group_hash, F.lit(spare_tasks)).cast("int")
     task = F.when(F.col(SLICE) == WHOLE_GROUP, spare_task).otherwise(F.shiftright(SLICE, 1))
     assigned = ranges.numbered(rows.withColumn("_origin", origin)).select(*rows.columns, task.alias("_task"))

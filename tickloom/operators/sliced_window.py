@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import micros
-from tickloom.operators.joins import join_null_safe
 from tickloom.operators.measures import Aggregate, Measure
 from tickloom.operators.slices import SLICE, Slices, is_on_cut
 from tickloom.schema import LONG, TIME
@@ -58,14 +57,17 @@ class SlicedWindow(Slices):
         can_spread = self.has_crowds and all(isinstance(measure, Aggregate) for measure in measures.values())
         salt = F.when(is_on_cut(), F.spark_partition_id()) if can_spread else F.lit(0)
         # The hash leads because Spark sorts fastest when the first column tells the partitions apart.
-        parts = self.numbered(rows).withColumn("_part", F.xxhash64(self.group_hash, SLICE, salt))
-        slices = Window.partitionBy("_part", *self.keys, SLICE)
+        placement = {"_part": F.xxhash64(self.group_hash, SLICE, salt), "_place": F.struct(*self.keys, SLICE)}
+        slices = Window.partitionBy(*placement)
+        parts = self.numbered(rows).withColumns(placement)
         within = parts.withColumns({name: measure.within(slices, order) for name, measure in measures.items()})
 
-        carried = self._carried(rows, measures, order)
-        joined = join_null_safe(within, F.broadcast(carried), (*self.keys, SLICE), "left")
+        # Spark broadcasts the carried rows if their measured size allows. If not, it sends them to the slices' tasks.
+        on = ["_place"] if can_spread else list(placement)
+        names = [f"_carried_{name}" for name in measures]
+        carried = self._carried(rows, measures, order).select(*(placement[key].alias(key) for key in on), *names)
         results = {name: measure.combine(F.col(name), F.col(f"_carried_{name}")) for name, measure in measures.items()}
-        return joined.withColumns(results).drop(SLICE, "_part", *(f"_carried_{name}" for name in measures))
+        return within.join(carried, on, "left").withColumns(results).drop(SLICE, *placement, *names)
 
     def _carried(self, rows: DataFrame, measures: dict[str, Measure], order: Sequence[Column]) -> DataFrame:
         """What each slice of a cut group needs from the others: at most three rows per cut."""

@@ -11,6 +11,7 @@ from datetime import timedelta
 from functools import cached_property, reduce
 from typing import Self
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql.types import ArrayType, StructType
 from tickloom.functions.clock import MICROSECOND, micros
 from tickloom.operators.barrier import evaluate_once
 from tickloom.schema import INT, LONG, TIME, schema_of
-from tickloom.sources.sizing import MEGABYTE, core_count, reads_less_than
+from tickloom.session import task_count
 
 SLICE_ROWS_SETTING = "spark.tickloom.sliceRows"
 SLICE = "_slice"
@@ -28,14 +29,27 @@ IS_CUT = "_is_cut"
 # The slice number of all rows whose group is not cut.
 WHOLE_GROUP = -2
 
-# Slices grow rather than multiply beyond this number, which bounds all that is collected or broadcast for them.
-MAX_SLICES = 65_536
-_MIN_SLICE_ROWS = 50_000
-_MAX_SLICE_ROWS = 2_000_000
+# A slice keeps this size however large the table is: worth a task, and small enough for a Python worker.
+_DEFAULT_SLICE_ROWS = 500_000
 _PROBES_PER_SLICE = 32
+_BUNDLES_PER_SLICE = 8
 
-# One task gets through less input than this sooner than a sample of it is taken.
-_NOT_WORTH_CUTTING = 8 * MEGABYTE
+# Tables with a few numbers per cut are broadcast up to this many cuts, and joined like any other table beyond it.
+MAX_BROADCAST_CUTS = 500_000
+
+
+def _slice_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(SLICE_ROWS_SETTING, None) or _DEFAULT_SLICE_ROWS)
+
+
+def probe_share(spark: SparkSession) -> float:
+    """The share of all rows that is sampled to choose the cuts."""
+    return min(_PROBES_PER_SLICE / _slice_rows(spark), 1.0)
+
+
+def probes_of(rows: DataFrame) -> DataFrame:
+    """The sample of ``rows`` from which cuts are chosen."""
+    return rows.sample(probe_share(rows.sparkSession), seed=0)
 
 
 @dataclass(frozen=True)
@@ -55,30 +69,29 @@ class Slices:
 
     @classmethod
     def fit(cls, *inputs: DataFrame, keys: Sequence[str], order: Sequence[str] = ("event_tm",)) -> Self:
-        """Choose cuts for the rows of ``inputs`` together, reading only their key and order columns.
+        """Choose cuts for the rows of ``inputs`` together, in one pass over their key and order columns.
 
         Fit on stored tables rather than on costly intermediate results: the cuts also suit any subset or
         aggregate of the rows that they were fitted on.
         """
         points = reduce(DataFrame.union, [rows.select(*keys, *order) for rows in inputs])
-        uncut = cls(
+        return cls.from_probes(probes_of(points), keys, order)
+
+    @classmethod
+    def from_probes(cls, probes: DataFrame, keys: Sequence[str], order: Sequence[str] = ("event_tm",)) -> Self:
+        """Like :meth:`fit`, given a sample of the rows at the :func:`probe_share`. One sample can serve many fits."""
+        points = probes.select(*keys, *order)
+        found, slice_count = _find_cuts(points, keys, order)
+        cuts = tuple(sorted(set(found)))
+        return cls(
             points.sparkSession,
             tuple(keys),
             order=points.schema[len(keys) :].toNullable(),
             group_hash=F.xxhash64(*keys),
-            bundle_count=core_count(points),
+            bundle_count=task_count(points.sparkSession) + _BUNDLES_PER_SLICE * slice_count,
+            cuts=cuts,
+            has_crowds=len(cuts) < len(found),
         )
-        configured = points.sparkSession.conf.get(SLICE_ROWS_SETTING, None)
-        if not configured and reads_less_than(points, _NOT_WORTH_CUTTING):
-            return uncut
-
-        row_count = points.count()
-        # A fraction of one core's share, yet worth a task and small enough to sort in memory.
-        suitable = min(max(row_count // (8 * core_count(points)), _MIN_SLICE_ROWS), _MAX_SLICE_ROWS)
-        slice_rows = max(int(configured or suitable), row_count // MAX_SLICES)
-        found = _find_cuts(points, keys, order, slice_rows) if row_count > 2 * slice_rows else []
-        cuts, bundle_count = tuple(sorted(set(found))), uncut.bundle_count + 8 * row_count // slice_rows
-        return replace(uncut, bundle_count=bundle_count, cuts=cuts, has_crowds=len(cuts) < len(found))
 
     @property
     def time(self) -> str:
@@ -129,10 +142,16 @@ class Slices:
 
     def with_number_range(self, rows: DataFrame) -> DataFrame:
         """The rows of cut groups with their group's ``_first_slice`` and ``_last_slice``."""
+        if not self.cuts:
+            return self.cut_groups(rows).withColumns(dict.fromkeys(("_first_slice", "_last_slice"), F.lit(0)))
         return self._join_cuts(rows, "inner").select(*rows.columns, "_first_slice", "_last_slice")
 
+    def as_lookup(self, per_cut: DataFrame) -> DataFrame:
+        """A table with a few numbers ``per_cut``, marked for a broadcast if there are few enough cuts."""
+        return F.broadcast(per_cut) if len(self.cuts) <= MAX_BROADCAST_CUTS else per_cut
+
     def _join_cuts(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(F.broadcast(self._cut_table), self.group_hash == F.col("_cut_group"), how)
+        return rows.join(self.as_lookup(self._cut_table), self.group_hash == F.col("_cut_group"), how)
 
     @cached_property
     def _cut_table(self) -> DataFrame:
@@ -151,14 +170,24 @@ def is_on_cut() -> Column:
     return F.col(SLICE).bitwiseAND(1) == 1
 
 
-def _find_cuts(points: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> list[tuple]:
-    """The group hash and order values of evenly spaced rows in each group that is more than two slices long."""
-    step = min(_PROBES_PER_SLICE, slice_rows)
+def group_starts(bundle: pa.Table, keys: Sequence[str]) -> np.ndarray:
+    """The first row of each group in a ``bundle`` that has been sorted by ``keys``."""
+    numbered = bundle.select(list(keys)).append_column("_row", pa.array(np.arange(len(bundle))))
+    return np.sort(numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "min")])["_row_min"].to_numpy())
+
+
+def _find_cuts(probes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[list[tuple], int]:
+    """The cuts, and roughly how many slices all rows would fill.
+
+    A cut is the group hash and order values of one of the evenly spaced rows in a group of more than two slices.
+    """
+    step = min(_PROBES_PER_SLICE, _slice_rows(probes.sparkSession))
     groups = Window.partitionBy("_group")
-    probes = points.sample(step / slice_rows, seed=0).select(F.xxhash64(*keys).alias("_group"), *order)
-    numbered = probes.withColumns(
+    numbered = probes.select(F.xxhash64(*keys).alias("_group"), *order).withColumns(
         {"_number": F.row_number().over(groups.orderBy(*order)), "_probes": F.count("*").over(groups)}
     )
-    numbers = [micros(name) if points.schema[name].dataType == TIME else name for name in order]
-    cuts = numbered.where(f"_probes > {2 * step} AND _number % {step} = 0").select("_group", *numbers)
-    return [tuple(cut) for cut in cuts.collect()]
+    numbers = [micros(name) if probes.schema[name].dataType == TIME else name for name in order]
+    is_cut = F.expr(f"_probes > {2 * step} AND _number % {step} = 0")
+    is_tallied = F.expr(f"_number % {step} = pmod(_group, {step})")
+    found = numbered.where(is_cut | is_tallied).select(is_cut, is_tallied, "_group", *numbers).collect()
+    return [row[2:] for row in found if row[0]], sum(row[1] for row in found)

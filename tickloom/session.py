@@ -19,3 +19,8 @@ DEFAULTS = {
 def build_session(name: str = "tickloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The cluster is whichever ``spark-submit`` or ``settings`` names."""
     return SparkSession.builder.appName(name).config(map=DEFAULTS | dict(settings or {})).getOrCreate()
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a shuffle has. Unlike the number of cores, this is known before executors have been allocated."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
