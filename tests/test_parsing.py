@@ -6,11 +6,13 @@ from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import frame, quote, trade
+from tests.builders import arrow_table, frame, quote, trade
 from tests.made_up_market import csv_line, json_line, made_up_ticks
 from tickloom.operators.parsing import CSV_POSITIONS, JSON_KEYS, parse_feeds
+from tickloom.plans.queries import ingest_union, quarantine
 from tickloom.quality.feeds import profile_json_keys
 from tickloom.schema import LINE_SCHEMA, QUOTE_VALUES, TICK_COLUMNS
 
@@ -127,6 +129,24 @@ def test_json_layout(spark):
     assert parse("json", list(expected)) == expected
 
 
+def test_a_price_under_an_escaped_key_keeps_its_digits(spark):
+    line = with_members(r'"pr\u0069ce": 123456789012.123456', without="price")
+    assert parse("json", [line])[line]["trade_pr"] == Decimal("123456789012.123456")
+
+
+def test_a_nested_value_gives_its_own_text(spark):
+    line = with_members('"symbol":{"price":1.5}, "exchange": "[X"', without="symbol")
+    assert parse("json", [line])[line] == A_TRADE | {"symbol": '{"price":1.5}', "exchange": "[X"}
+
+
+def test_lines_with_a_byte_order_mark_are_accepted_or_quarantined_but_not_both(spark, tmp_path):
+    for source, render in (("csv", csv_line), ("json", json_line)):
+        marked = ["\N{BYTE ORDER MARK}" + line for line in (render(A_TRADE), render(A_QUOTE), "", "not a tick")]
+        lines = [{"file_path": f"{source}/day/a.txt", "raw_line": line} for line in marked]
+        pq.write_table(arrow_table(lines, LINE_SCHEMA), tmp_path / f"{source}_lines.parquet")
+    assert (ingest_union(spark, str(tmp_path)).count(), quarantine(spark, str(tmp_path)).count()) == (4, 4)
+
+
 def test_key_profile_tells_strings_from_what_they_spell(spark):
     line = r'{"a": "1", "b": 1e3, "c": "{\"", "d": {"e": 1}, "f": [], "g": null, "h": false, "a": "null", "b": "x"}'
     profile = profile_json_keys(frame([{"file_path": "json/day/f", "raw_line": line}], LINE_SCHEMA)).collect()

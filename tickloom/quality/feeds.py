@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.strict_json import key_types
-from tickloom.operators.parsing import JSON_KEYS, REJECT_REASONS
+from tickloom.operators.parsing import JSON_KEYS, REJECT_REASONS, line_text
 from tickloom.operators.versions import accepted, tick_key, version_of
 from tickloom.schema import TICK_KEY, TICK_VALUES
 from tickloom.sources.feeds import SOURCES, delivery_of
-from tickloom.sources.sizing import on_all_cores
 
 
 def count_rejects(parsed: DataFrame) -> DataFrame:
@@ -37,9 +36,8 @@ def reconcile(parsed: DataFrame) -> DataFrame:
 def profile_json_keys(lines: DataFrame) -> DataFrame:
     """Per delivery folder, top-level key and value type: the number of JSON objects that have it."""
     # Nearly all lines share a few layouts, so they are counted by layout before being taken apart.
-    layouts = on_all_cores(lines).groupBy(
-        delivery_of(F.col("file_path")).alias("delivery"), key_types(F.col("raw_line")).alias("layout")
-    ).count()
+    delivery, layout = delivery_of(F.col("file_path")).alias("delivery"), key_types(line_text()).alias("layout")
+    layouts = lines.groupBy(delivery, layout).count()
     is_last_of_its_key = "NOT array_contains(slice(layout.json_key, place + 2, size(layout)), member.json_key)"
     return (
         layouts.select("*", F.posexplode("layout").alias("place", "member"))
