@@ -58,6 +58,16 @@ def test_no_value_is_guessed(spark):
     assert repaired([two_in_one, *(line for tick in TICKS for line in spoilt(tick, LOSSES))]).isEmpty()
 
 
+def test_a_delimiter_inside_a_field_is_not_taken_for_one(spark):
+    def with_field(tick: dict, place: int, text: str) -> list[str]:
+        fields = csv_line(tick).split(",")
+        return [*fields[:place], text, *fields[place + 1 :]]
+
+    with_commas = [with_field(TICKS[0], 7, "1,234.50"), with_field(TICKS[1], 10, "1,300"), with_field(TICKS[0], 6, "X,5")]
+    quoted = [",".join(f'"{field}"' for field in fields) for fields in with_commas]
+    assert repaired([("csv", line) for line in [*quoted, ";".join(with_field(TICKS[0], 7, "1|5"))]]).isEmpty()
+
+
 def test_repaired_lines_keep_their_origin_and_reason(spark, tangled):
     found, rejected = quarantine_repair(spark, tangled), quarantine(spark, tangled)
     assert set() < set(values(found, *rejected.columns)) < set(values(rejected, *rejected.columns))

@@ -29,11 +29,15 @@ _TIME_REPAIRS = (
     Repair(r'(:\d\d?\.\d{6})0+(?=[,"])', "$1"),
 )
 
-# For each source, in order: wrong punctuation, a padded or lower-case record type, and the times.
+# A field, quoted or not, that holds no comma and no quotation mark. Unquoting any other would change its value.
+_SIMPLE_FIELD = r'(?>"[^",]*"|[^",]*)'
+
+# For each source, in order: wrong punctuation, a padded or lower-case record type, and the times. Only the mark that
+# ends a line's first field counts as its delimiter.
 REPAIRS = {
     CSV: (
-        Repair(r"[;|\t]", ",", only_in=r"\A[^,]*\z"),
-        Repair('"', "", only_in=r'\A"'),
+        *(Repair(f"[{mark}]", ",", only_in=rf"\A[^,;|\t]*[{mark}][^,]*\z") for mark in ";|\t"),
+        Repair('"', "", only_in=rf'\A(?="){_SIMPLE_FIELD}(?:,{_SIMPLE_FIELD})*+\z'),
         *(Repair(rf"\A([^,]*,[^,]*), *(?i:{kind}) *,", f"$1,{kind},") for kind in (TRADE, QUOTE)),
         *_TIME_REPAIRS,
     ),
