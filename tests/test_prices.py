@@ -8,17 +8,18 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import MONDAY, TUESDAY, at, trade, trades_of, values
+from tests.builders import MONDAY, TUESDAY, arrow_table, at, trade, values
 from tests.comparison import assert_matches_statement, run_sql
 from tests.made_up_market import made_up_ticks
 from tickloom.functions.clock import SECOND
 from tickloom.functions.prices import is_priced_trade
 from tickloom.operators.slices import SLICE
 from tickloom.plain_sql import statement
-from tickloom.prices import clipping, correlation, factor, move_events
-from tickloom.schema import TRADE
+from tickloom.prices import correlation, factor, move_events, queries
+from tickloom.schema import TRADE, TRADE_SCHEMA
 from tickloom.sources.dataset import Dataset
 
 
@@ -44,6 +45,12 @@ def _made_up_trades() -> list[dict]:
 TRADES = _made_up_trades()
 
 
+@pytest.fixture
+def made_up_folder(tmp_path) -> str:
+    pq.write_table(arrow_table(TRADES, TRADE_SCHEMA), tmp_path / "trades.parquet")
+    return str(tmp_path)
+
+
 def sessions(trades: list[dict]) -> dict[tuple, list[dict]]:
     grouped = defaultdict(list)
     for row in sorted(trades, key=lambda row: (row["event_tm"], row["event_seq_nb"], row["trade_pr"])):
@@ -72,9 +79,9 @@ def clip(prices: list[Fraction]) -> tuple[int, list[Fraction]]:
 
 
 @pytest.mark.usefixtures("either_way")
-def test_move_events_equal_a_walk_through_each_session(spark):
+def test_move_events_equal_a_walk_through_each_session(spark, made_up_folder):
     priced = [row for row in TRADES if row["trade_pr"] > 0]
-    found = move_events.move_events(trades_of(*priced))
+    found = queries.price_move_events(spark, made_up_folder)
     expected = [(*key, *event) for key, own in sessions(priced).items() for event in walk(own)]
     assert values(found, *found.columns) == expected
 
@@ -87,8 +94,9 @@ def test_a_climbing_slice_offers_only_its_first_trades_for_chaining():
 
 
 @pytest.mark.usefixtures("either_way")
-def test_clipping_equals_removal_in_exact_fractions(spark):
-    found = {(row.trade_dt, row.symbol): row[2:] for row in clipping.clipped_prices(trades_of(*TRADES)).collect()}
+def test_clipping_equals_removal_in_exact_fractions(spark, made_up_folder):
+    clipped = queries.clipped_session_price(spark, made_up_folder)
+    found = {(row.trade_dt, row.symbol): row[2:] for row in clipped.collect()}
     expected = {}
     for key, own in sessions(TRADES).items():
         passes, kept = clip([Fraction(row["trade_pr"]) for row in own])
@@ -108,7 +116,8 @@ def priced(spark, folder):
     return Dataset(spark, folder).trades.where(is_priced_trade())
 
 
-def test_partners_and_groups_do_not_depend_on_the_tiling(priced, folder):
+def test_partners_and_groups_do_not_depend_on_the_tiling(priced, folder, monkeypatch):
+    monkeypatch.setattr(correlation, "PERIODS_AT_ONCE", 17)
     assert_matches_statement(correlation.closest_partners(priced, block_symbols=6), "return_correlation", folder)
     assert_matches_statement(correlation.linked_groups(priced, block_symbols=6), "comovement_groups", folder)
 

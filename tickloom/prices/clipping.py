@@ -1,24 +1,26 @@
 """A session price that bad prints cannot distort: outliers are removed again and again until none is left.
 
-Only the count per distinct price matters. A session with few distinct prices is finished within one task. One with
-too many for that stays distributed and takes one Spark aggregation per pass. Both use whole numbers throughout.
+Only the count per distinct price matters, and prices are only ever removed at the two ends. So a task gets a session's
+lowest and highest slice of prices in detail and all that lies between them as one summed-up row. Nearly all sessions
+fit in those two slices. One whose removals reach its middle goes into another pass with what is left of it. All
+arithmetic is in whole numbers.
 """
 
-from bisect import bisect_left, bisect_right
-from itertools import accumulate
+from functools import reduce
 from math import isqrt
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import UNITS_PER_PRICE, price_from_units, price_units
-from tickloom.operators.slices import Slices
+from tickloom.operators.slices import SLICE, WHOLE_GROUP, Slices, group_starts
 from tickloom.schema import SYMBOL_SESSION
 from tickloom.sources.scratch import materialize
 
-_KEY_SCHEMA = "symbol string, trade_dt date"
-_RESULT_SCHEMA = f"{_KEY_SCHEMA}, rounds long, kept long, total long, mean double, low long, high long"
+_PASS_SCHEMA = """symbol string, trade_dt date, rounds long, total long, kept long, mean double, low long, high long,
+    is_final boolean"""
 
 # Prices are squared in two halves of nine digits, so that no sum outgrows a decimal.
 _HALF = 10**9
@@ -27,77 +29,93 @@ _HALF = 10**9
 def clipped_prices(trades: DataFrame, deviations: int = 3) -> DataFrame:
     """Per symbol and session, the prices that are left once none lies over ``deviations`` from their mean."""
     counts = trades.groupBy(*SYMBOL_SESSION, "trade_pr").agg(F.count("*").alias("trades"))
-    levels = materialize(counts.withColumn("units", price_units(F.col("trade_pr"))).drop("trade_pr"), "price-levels")
-    slices = Slices.fit(levels, keys=SYMBOL_SESSION, order=["units"])
-    narrow = slices.whole_groups(levels).groupBy(*SYMBOL_SESSION)
-    clipped = narrow.applyInArrow(lambda table: _clip_in_task(table, deviations), _RESULT_SCHEMA)
-    if slices.cuts:
-        clipped = clipped.unionByName(_clip_in_passes(slices.cut_groups(levels), deviations))
-    return clipped.select(
+    levels, passes = counts.withColumn("units", price_units(F.col("trade_pr"))).drop("trade_pr"), []
+    while True:
+        levels = materialize(levels, "price-levels")
+        slices = Slices.fit(levels, keys=SYMBOL_SESSION, order=["units"])
+        sessions = slices.in_bundles(_with_middles_summed(levels, slices))
+        outcomes = materialize(sessions.applyInArrow(lambda table: _clip(table, deviations), _PASS_SCHEMA), "clipped")
+        passes.append(outcomes)
+        unfinished = outcomes.where("NOT is_final")
+        if unfinished.isEmpty():
+            break
+        left = levels.join(unfinished, list(SYMBOL_SESSION)).where("units BETWEEN low AND high")
+        levels = left.select(*levels.columns)
+
+    final = F.max_by(F.struct("kept", "mean", "low", "high"), "is_final").alias("final")
+    overall = reduce(DataFrame.union, passes).groupBy("trade_dt", "symbol")
+    return overall.agg(F.sum("rounds").alias("rounds"), F.max("total").alias("total"), final).select(
         "trade_dt",
         "symbol",
         F.col("rounds").cast("int"),
-        F.col("kept").alias("kept_count"),
-        F.expr("total - kept AS removed_count"),
-        (F.col("mean") / UNITS_PER_PRICE).alias("mean_pr"),
-        price_from_units(F.col("low")).alias("low_pr"),
-        price_from_units(F.col("high")).alias("high_pr"),
+        F.col("final.kept").alias("kept_count"),
+        F.expr("total - final.kept AS removed_count"),
+        (F.col("final.mean") / UNITS_PER_PRICE).alias("mean_pr"),
+        price_from_units(F.col("final.low")).alias("low_pr"),
+        price_from_units(F.col("final.high")).alias("high_pr"),
     )
 
 
-def _kept_range(count: int, total: int, squares: int, deviations: int) -> tuple[int, int]:
-    """The least and greatest price within ``deviations`` sample standard deviations of the mean."""
-    reach = isqrt(deviations**2 * count * (count * squares - total**2) // max(count - 1, 1))
-    return -((reach - total) // count), (total + reach) // count
-
-
-def _clip_in_task(table: pa.Table, deviations: int) -> pa.Table:
-    table = table.sort_by("units")
-    prices, weights = (table[name].to_numpy().tolist() for name in ("units", "trades"))
-    moments = [[0, *accumulate(weight * price**power for price, weight in zip(prices, weights))] for power in range(3)]
-    start, end, passes = 0, len(prices), 0
-    while True:
-        count, total, squares = (moment[end] - moment[start] for moment in moments)
-        low, high = _kept_range(count, total, squares, deviations)
-        if low <= prices[start] and prices[end - 1] <= high:
-            break
-        start, end = bisect_left(prices, low, start, end), bisect_right(prices, high, start, end)
-        passes += 1
-    key = {name: table[name][:1] for name in SYMBOL_SESSION}
-    counts = {"rounds": [passes], "kept": [count], "total": [moments[0][-1]]}
-    return pa.table(key | counts | {"mean": [total / count], "low": [prices[start]], "high": [prices[end - 1]]})
-
-
-def _clip_in_passes(levels: DataFrame, deviations: int) -> DataFrame:
-    """Each pass collects and broadcasts one row per unfinished session; there are no more of those than slices."""
-    spark = levels.sparkSession
-    finished, totals, kept, passes = [], {}, levels, 0
-    while True:
-        narrowed = []
-        for row in _moments(kept).collect():
-            key, total = (row.symbol, row.trade_dt), int(row.total)
-            squares = int(row.upper) * _HALF**2 + 2 * int(row.mixed) * _HALF + int(row.lower)
-            low, high = _kept_range(row.kept, total, squares, deviations)
-            totals.setdefault(key, row.kept)
-            if low <= row.low and row.high <= high:
-                finished.append((*key, passes, row.kept, totals[key], total / row.kept, row.low, row.high))
-            else:
-                narrowed.append((*key, max(low, row.low), min(high, row.high)))
-        if not narrowed:
-            return spark.createDataFrame(finished, _RESULT_SCHEMA)
-        bounds = spark.createDataFrame(narrowed, f"{_KEY_SCHEMA}, low long, high long")
-        kept = levels.join(F.broadcast(bounds), list(SYMBOL_SESSION)).where("units BETWEEN low AND high")
-        passes += 1
-
-
-def _moments(levels: DataFrame) -> DataFrame:
+def _with_middles_summed(levels: DataFrame, slices: Slices) -> DataFrame:
+    """``levels`` with one slice number per session, and one row with a ``middle`` in place of its inner slices."""
+    whole = slices.whole_groups(levels).withColumn(SLICE, F.lit(WHOLE_GROUP))
+    cut = slices.with_number_range(slices.numbered(levels))
+    placement = {"is_inner": F.expr(f"{SLICE} NOT IN (_first_slice, _first_slice + 1, _last_slice - 1, _last_slice)")}
+    cut = cut.withColumns(placement | {SLICE: F.col("_first_slice")})
     upper, lower, weight = F.expr(f"units DIV {_HALF}"), F.col("units") % _HALF, F.col("trades").cast("decimal(18)")
-    return levels.groupBy(*SYMBOL_SESSION).agg(
-        F.sum("trades").alias("kept"),
-        F.sum(weight * F.col("units")).alias("total"),
-        F.sum(weight * (upper * upper)).alias("upper"),
-        F.sum(weight * (upper * lower)).alias("mixed"),
-        F.sum(weight * (lower * lower)).alias("lower"),
-        F.min("units").alias("low"),
-        F.max("units").alias("high"),
+    sums = [F.sum(weight * term) for term in (F.col("units"), upper * upper, upper * lower, lower * lower)]
+    middles = cut.where("is_inner").groupBy(*SYMBOL_SESSION, SLICE).agg(
+        F.sum("trades").alias("trades"), F.min("units").alias("units"), F.array(F.max("units"), *sums).alias("middle")
     )
+    outer = cut.where("NOT is_inner").select(*levels.columns, SLICE)
+    return whole.union(outer).unionByName(middles, allowMissingColumns=True)
+
+
+def _clip(table: pa.Table, deviations: int) -> pa.Table:
+    """Remove outliers from all sessions of ``table`` in step, each until none is left or its middle is reached."""
+    table = table.sort_by([(name, "ascending") for name in (*SYMBOL_SESSION, "units")])
+    firsts = group_starts(table, SYMBOL_SESSION)
+    sizes = np.diff(firsts, append=len(table))
+    lows, highs, moments = _moments(table)
+    start, end = firsts.copy(), firsts + sizes
+    low, high = lows[start], highs[end - 1]
+    rounds, is_final, going = np.zeros(len(firsts), np.int64), np.zeros(len(firsts), bool), np.arange(len(firsts))
+    while len(going):
+        count, total, squares = moments[:, end[going]] - moments[:, start[going]]
+        spread = deviations**2 * count * (count * squares - total**2) // np.maximum(count - 1, 1)
+        reach = np.frompyfunc(isqrt, 1, 1)(spread)
+        lowest, highest = lows[start[going]], highs[end[going] - 1]
+        low[going] = np.maximum(-((reach - total) // count), lowest)
+        high[going] = np.minimum((total + reach) // count, highest)
+        is_final[going] = (low[going] == lowest) & (high[going] == highest)
+        going = going[~is_final[going]]
+        rounds[going] += 1
+        start[going] = _first_at_least(highs, low[going], start[going], end[going])
+        end[going] = _first_at_least(lows, high[going] + 1, start[going], end[going])
+        going = going[(lows[start[going]] >= low[going]) & (highs[end[going] - 1] <= high[going])]
+
+    kept, total, _ = moments[:, end] - moments[:, start]
+    counts = {"total": moments[0, firsts + sizes] - moments[0, firsts], "kept": kept}
+    results = {"rounds": rounds, **{name: values.astype(np.int64) for name, values in counts.items()}}
+    results |= {"mean": (total / kept).astype(float), "low": low, "high": high, "is_final": is_final}
+    return pa.table({name: table[name].take(firsts) for name in SYMBOL_SESSION} | results)
+
+
+def _moments(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's lowest and highest price, and the running count, sum and sum of squares as unbounded integers."""
+    lows = table["units"].to_numpy()
+    highs, prices, weights = lows.copy(), lows.astype(object), table["trades"].to_numpy().astype(object)
+    terms = np.stack([weights, weights * prices, weights * prices * prices])
+    for row in np.flatnonzero(table["middle"].is_valid()):
+        highs[row], terms[1, row], upper, mixed, lower = map(int, table["middle"][row].as_py())
+        terms[2, row] = upper * _HALF**2 + 2 * mixed * _HALF + lower
+    return lows, highs, np.cumsum(np.insert(terms, 0, 0, axis=1), axis=1)
+
+
+def _first_at_least(values: np.ndarray, targets: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A binary search for each of ``targets`` in a sorted range of ``values`` of its own."""
+    while (is_open := start < end).any():
+        middle = (start + end) // 2
+        is_below = is_open & (values.take(middle, mode="clip") < targets)
+        start, end = np.where(is_below, middle + 1, start), np.where(is_below, end, middle)
+    return start

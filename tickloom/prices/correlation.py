@@ -1,7 +1,8 @@
 """Which symbols move together.
 
-Every symbol is compared with every other, but no pair ever becomes a row. Symbols are hashed into blocks, a task
-multiplies the return matrices of two blocks, and it keeps only what the report can use: a few rows per symbol.
+Every symbol is compared with every other, but no pair ever becomes a row. Symbols are hashed into blocks, and each two
+blocks meet in one task. It multiplies their return matrices a range of periods at a time, and keeps only what the
+report can use: a few rows for each symbol of either block.
 """
 
 import math
@@ -14,11 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.components import connected_components
-from tickloom.prices.returns import MIN_PERIODS, period_returns, return_matrix, return_series
+from tickloom.prices.returns import MIN_PERIODS, period_returns, return_series
+from tickloom.session import task_count
 from tickloom.sources.scratch import materialize
 
 BLOCK_SYMBOLS = 512
-_BLOCK_CELLS = 4_000_000
+_BLOCK_RETURNS = 4_000_000
+PERIODS_AT_ONCE = 2048
 
 # Below this share of the raw sum of squares, a variance from matrix products has lost too many digits.
 _WELL_CONDITIONED = 1e-4
@@ -88,44 +91,57 @@ def _reduce_tiles(
 ) -> DataFrame:
     series = materialize(return_series(period_returns(trades)), "return-series")
     symbol_count, longest = series.agg(F.count("*"), F.max(F.size("periods"))).first()
-    block_symbols = max(1, min(block_symbols, _BLOCK_CELLS // (longest or 1)))
+    block_symbols = max(1, min(block_symbols, _BLOCK_RETURNS // (longest or 1)))
     block_count = max(1, math.ceil(symbol_count / block_symbols))
     copies = series.selectExpr(
         "*",
         f"pmod(xxhash64(symbol), {block_count}) AS own",
         f"explode(sequence(0L, {block_count - 1})) AS other",
-    ).selectExpr("symbol", "periods", "returns", "stack(2, own, other, true, other, own, false) AS (i, j, is_row)")
+    ).selectExpr("symbol", "periods", "returns", "own", "least(own, other) AS i", "greatest(own, other) AS j")
     # Tiles are small to read and slow to compute, so adaptive execution must not merge them by size.
-    tasks = min(block_count**2, 4 * series.sparkSession.sparkContext.defaultParallelism)
-    return copies.repartition(tasks, "i", "j").groupBy("i", "j").applyInPandas(lambda rows: reduce(_tile(rows)), schema)
+    tiles = copies.repartition(min(block_count**2, task_count(series.sparkSession)), "i", "j").groupBy("i", "j")
+    return tiles.applyInPandas(lambda rows: pd.concat(map(reduce, _tiles(rows))), schema)
 
 
-def _tile(series: pd.DataFrame) -> Tile:
-    series = series.sort_values("symbol")
-    matrix = return_matrix(series, np.unique(np.concatenate(series["periods"].tolist())), missing=np.nan)
-    names, is_row = series["symbol"].to_numpy(), series["is_row"].to_numpy()
-    correlation, counts = pairwise_pearson(matrix[is_row], matrix[~is_row])
-    correlation[names[is_row, None] == names[~is_row]] = np.nan
-    return Tile(names[is_row], names[~is_row], correlation, counts)
+def _tiles(series: pd.DataFrame) -> list[Tile]:
+    """The tile of two blocks and its mirror image, or the one tile of a block with itself."""
+    left, right = (series[series["own"] == series[block]].sort_values("symbol") for block in "ij")
+    symbols, partners = left["symbol"].to_numpy(), right["symbol"].to_numpy()
+    correlation, counts = pairwise_pearson(left, right)
+    correlation[symbols[:, None] == partners] = np.nan
+    tiles = [Tile(symbols, partners, correlation, counts), Tile(partners, symbols, correlation.T, counts.T)]
+    return tiles[:1] if series["i"].equals(series["j"]) else tiles
 
 
-def pairwise_pearson(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Correlation and size of the overlap between each row of ``left`` and of ``right``, NaN marking gaps.
+def pairwise_pearson(left: pd.DataFrame, right: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Correlation and number of common periods between each return series of ``left`` and each of ``right``.
 
-    The correlation is NaN if the overlap is too short or either row is constant on it.
+    The correlation is NaN if there are too few common periods or either series is constant on them.
     """
-    has_x, has_y = (~np.isnan(side) * 1.0 for side in (left, right))
-    x, y = np.nan_to_num(left), np.nan_to_num(right)
-    counts, sum_x, sum_y = has_x @ has_y.T, x @ has_y.T, has_x @ y.T
-    squares_x, squares_y = x**2 @ has_y.T, has_x @ (y**2).T
+    periods = np.unique(np.concatenate([*left["periods"], *right["periods"]]))
+    counts, sum_x, sum_y, squares_x, squares_y, products = sums = np.zeros((6, len(left), len(right)))
+    for start in range(0, len(periods), PERIODS_AT_ONCE):
+        (has_x, x), (has_y, y) = (_matrices(side, periods[start : start + PERIODS_AT_ONCE]) for side in (left, right))
+        sums += [has_x @ has_y.T, x @ has_y.T, has_x @ y.T, x**2 @ has_y.T, has_x @ (y**2).T, x @ y.T]
     with np.errstate(divide="ignore", invalid="ignore"):
         spread_x, spread_y = squares_x - sum_x**2 / counts, squares_y - sum_y**2 / counts
-        correlation = (x @ y.T - sum_x * sum_y / counts) / np.sqrt(spread_x * spread_y)
+        correlation = (products - sum_x * sum_y / counts) / np.sqrt(spread_x * spread_y)
 
     qualifies = (counts >= MIN_PERIODS) & (squares_x > 0) & (squares_y > 0)
     is_doubtful = (spread_x < _WELL_CONDITIONED * squares_x) | (spread_y < _WELL_CONDITIONED * squares_y)
     for row, column in zip(*np.nonzero(qualifies & is_doubtful)):
-        pair = np.stack([left[row], right[column]])
-        pair = pair[:, ~np.isnan(pair).any(axis=0)]
+        one, other = left.iloc[row], right.iloc[column]
+        _, in_one, in_other = np.intersect1d(one["periods"], other["periods"], return_indices=True)
+        pair = np.stack([one["returns"][in_one], other["returns"][in_other]])
         correlation[row, column] = np.corrcoef(pair)[0, 1] if np.ptp(pair, axis=1).all() else np.nan
     return np.where(qualifies, np.clip(correlation, -1, 1), np.nan), counts.astype(np.int64)
+
+
+def _matrices(series: pd.DataFrame, periods: np.ndarray) -> np.ndarray:
+    """For each series and each of a range of ``periods``: whether there is a return, and that return or else 0."""
+    present, returns = both = np.zeros((2, len(series), len(periods)))
+    for row, (own_periods, own_returns) in enumerate(zip(series["periods"], series["returns"])):
+        inside = slice(*np.searchsorted(own_periods, [periods[0], periods[-1] + 1]))
+        columns = np.searchsorted(periods, own_periods[inside])
+        present[row, columns], returns[row, columns] = 1, own_returns[inside]
+    return both

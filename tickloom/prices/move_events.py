@@ -10,13 +10,14 @@ from bisect import insort
 from fractions import Fraction
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import price_from_units, price_units
 from tickloom.operators.sliced_window import SlicedWindow
-from tickloom.operators.slices import SLICE, WHOLE_GROUP
+from tickloom.operators.slices import SLICE, WHOLE_GROUP, group_starts
 from tickloom.schema import DATE, INT, LONG, SYMBOL_SESSION, TEXT, TIME, TRADE_ORDER, schema_of
 
 
@@ -45,16 +46,16 @@ def move_events(trades: DataFrame, threshold: Fraction = Fraction(5, 1000)) -> D
         busy_slices = sliced.where(F.col(SLICE) != WHOLE_GROUP).groupBy(*_SLICE_KEY)
         outcomes = busy_slices.applyInArrow(lambda table: _outcomes(_in_order(table), threshold), _OUTCOME_SCHEMA)
         starts = outcomes.groupBy(*SYMBOL_SESSION).applyInArrow(lambda table: _chain(table, threshold), _STATE_SCHEMA)
-        started = sliced.join(F.broadcast(starts), _SLICE_KEY, "left").fillna(0, list(_State._fields))
+        started = sliced.join(window.as_lookup(starts), _SLICE_KEY, "left").fillna(0, list(_State._fields))
     else:
         started = sliced.withColumns(dict.fromkeys(_State._fields, F.lit(0)))
-    events = started.groupBy(*_SLICE_KEY).applyInArrow(lambda table: _walk(_in_order(table), threshold), _EVENT_SCHEMA)
+    events = window.in_bundles(started).applyInArrow(lambda table: _walk(_in_order(table), threshold), _EVENT_SCHEMA)
     price, direction = price_from_units(F.col("units")).alias("trade_pr"), F.col("direction").cast(INT)
     return events.select("trade_dt", "symbol", "event_nb", "event_tm", price, direction, "trade_count")
 
 
 def _in_order(table: pa.Table) -> pa.Table:
-    return table.sort_by([(column, "ascending") for column in ("event_tm", "event_seq_nb", "units")])
+    return table.sort_by([(column, "ascending") for column in (*SYMBOL_SESSION, "event_tm", "event_seq_nb", "units")])
 
 
 def _reach(anchor: int, threshold: Fraction) -> int:
@@ -70,40 +71,57 @@ def _annotate(table: pa.Table, notes: dict[int, tuple[int, ...]], names: tuple[s
     return result
 
 
+def _next_outside(prices: np.ndarray, start: int, low: int, high: int) -> int:
+    """The first place from ``start`` on whose price is not from ``low`` to ``high``, or else the end.
+
+    The search looks at ever longer stretches, so its cost follows the distance that it covers.
+    """
+    width = 32
+    while start < len(prices):
+        ahead = prices[start : start + width]
+        is_outside = (ahead < low) | (ahead > high)
+        if is_outside[found := int(is_outside.argmax())]:
+            return start + found
+        start, width = start + width, 4 * width
+    return len(prices)
+
+
 def _walk(table: pa.Table, threshold: Fraction) -> pa.Table:
-    """The events of one slice, whose rows all carry its starting state."""
-    anchor, event_nb, pending = (table[name][0].as_py() for name in _State._fields)
-    reach, events = _reach(anchor, threshold), {}
-    prices, copies = (table[name].to_numpy().tolist() for name in ("units", "copies"))
-    for place, price in enumerate(prices):
-        if abs(price - anchor) >= reach:
-            event_nb += 1
-            events[place] = (event_nb, 0 if anchor == 0 else 1 if price > anchor else -1, pending + 1)
-            anchor, reach, pending = price, _reach(price, threshold), -1
-        pending += copies[place]
+    """The events of a bundle of sessions, or of one slice. Each row carries the state in which its walk starts."""
+    prices, trades_before = table["units"].to_numpy(), np.append(0, table["copies"].to_numpy().cumsum())
+    firsts, events = group_starts(table, SYMBOL_SESSION).tolist(), {}
+    states = zip(*(table[name].take(firsts).to_pylist() for name in _State._fields))
+    for first, end, (anchor, event_nb, pending) in zip(firsts, [*firsts[1:], len(table)], states):
+        place, counted, slack = first, trades_before[first] - pending, _reach(anchor, threshold) - 1
+        while (place := _next_outside(prices[:end], place, anchor - slack, anchor + slack)) < end:
+            price, through, event_nb = int(prices[place]), trades_before[place] + 1, event_nb + 1
+            events[place] = (event_nb, 0 if anchor == 0 else 1 if price > anchor else -1, through - counted)
+            anchor, slack, counted, place = price, _reach(price, threshold) - 1, through, place + 1
     return _annotate(table.select([*_SLICE_KEY, "event_tm", "units"]), events, ("event_nb", "direction", "trade_count"))
 
 
 def _outcomes(table: pa.Table, threshold: Fraction) -> pa.Table:
     """For each trade that can be one slice's first event, the state at the slice's end if it is."""
-    prices, trades_through = table["units"].to_numpy().tolist(), table["copies"].to_numpy().cumsum().tolist()
+    prices, trades_through = table["units"].to_numpy(), table["copies"].to_numpy().cumsum()
     candidates, successors, waiting = [], {}, []
-    low, high, (part, whole) = prices[0] + 1, prices[0], threshold.as_integer_ratio()
-    for place, price in enumerate(prices):
-        ended = []
+    place, low, high, (part, whole) = 0, int(prices[0]) + 1, int(prices[0]), threshold.as_integer_ratio()
+    while place < len(prices):
+        price = int(prices[place])
         for side in (0, -1):
             while waiting and abs(price - waiting[side][0]) >= waiting[side][1]:
-                ended.append(waiting.pop(side)[2])
-        may_be_first = high * (whole - part) < low * (whole + part)
-        if may_be_first and not low <= price <= high:
+                successors[waiting.pop(side)[2]] = place
+        if high * (whole - part) < low * (whole + part) and not low <= price <= high:
             low, high = min(low, price), max(high, price)
             candidates.append(place)
-        elif not ended:
-            continue
-        successors.update(dict.fromkeys(ended, place))
         insort(waiting, (price, _reach(price, threshold), place))
 
-    trades_before = [0, *trades_through]
+        # Skip the trades that neither end a waiting walk nor can be the first event.
+        floor, ceiling = waiting[-1][0] - waiting[-1][1] + 1, waiting[0][0] + waiting[0][1] - 1
+        if high * (whole - part) < low * (whole + part):
+            floor, ceiling = max(floor, low), min(ceiling, high)
+        place = _next_outside(prices, place + 1, floor, ceiling)
+
+    trades_before = np.append(0, trades_through)
     endings = {place: _State(price, 1, trades_before[-1] - trades_before[place] - 1) for price, _, place in waiting}
     for place in sorted(successors, reverse=True):
         ending = endings[successors[place]]
