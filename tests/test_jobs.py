@@ -1,6 +1,7 @@
 """What the batch jobs write, leave alone and record, and how they resume after a stop."""
 
 from pathlib import Path
+from threading import Barrier
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,14 +10,16 @@ from tests.builders import MONDAY, THURSDAY, TUESDAY, WEDNESDAY, data_files, del
 from tests.faults import Stop, stopping_at
 from tests.made_up_market import csv_line, json_line
 from tickloom.operators.closes import session_closes
-from tickloom.plans import analytics, corrections, ingestion
+from tickloom.plans import analytics, corrections, ingestion, stored_closes
 from tickloom.plans.incremental import IncrementalLoader
 from tickloom.plans.queries import analytical_catch_up
 from tickloom.plans.warehouse import Warehouse
 from tickloom.sources.dataset import Dataset
+from tickloom.sources.job_status import MissingInput
 from tickloom.sources.table import ParquetTable
 
 WEEK = [MONDAY, TUESDAY, WEDNESDAY, THURSDAY]
+FRIDAY = THURSDAY.replace(day=THURSDAY.day + 1)
 
 
 @pytest.fixture
@@ -68,6 +71,68 @@ def test_ingestion_writes_each_table_and_a_rerun_adds_nothing(feeds, warehouse):
     assert "trade_pr" not in pq.read_schema(data_files(warehouse.quotes.path).pop()).names
 
 
+def test_every_location_can_be_a_uri(spark, feeds, tmp_path):
+    warehouse = Warehouse.at(spark, (tmp_path / "warehouse").as_uri())
+    analytics.run_all_stages({source: Path(folder).as_uri() for source, folder in feeds.items()}, warehouse, "first")
+    assert movements(warehouse) == {TUESDAY: 1}
+    assert values(warehouse.quarantine.read(), "file_path") == ["csv/2024-03-04/a.txt", "json/2024-03-05/b.txt"]
+
+
+def test_the_quarantine_keeps_earlier_files_and_a_redelivery_replaces_only_its_own(feeds, warehouse, tmp_path):
+    ingestion.ingest(feeds, warehouse)
+    deliver(tmp_path, "next/csv/2024-03-04/c.txt", ["also not a tick"])
+    ingestion.ingest({"csv": str(tmp_path / "next/csv")}, warehouse)
+    assert values(warehouse.quarantine.read(), "raw_line") == ["also not a tick", "not a tick", "{"]
+
+    deliver(tmp_path, "csv/2024-03-04/a.txt", ["still not a tick"])
+    deliver(tmp_path, "json/2024-03-05/b.txt", [json_line(trade("16:00", 10))])
+    ingestion.ingest({"csv": f"{feeds['csv']}/2024-03-04", "json": feeds["json"]}, warehouse)
+    assert values(warehouse.quarantine.read(), "raw_line") == ["also not a tick", "still not a tick"]
+
+
+def test_a_run_before_its_load_fails_and_is_caught_up_after_it(feeds, warehouse):
+    with pytest.raises(MissingInput, match="2024-03-05 has no quotes"):
+        analytics.run_session(warehouse, TUESDAY)
+    assert statuses(warehouse) == ["failed"]
+    ingestion.run_ingestion(feeds, warehouse)
+    assert analytics.catch_up(warehouse) == [TUESDAY] and movements(warehouse) == {TUESDAY: 1}
+    ingestion.run_ingestion(feeds, warehouse)
+    assert statuses(warehouse) == ["stale"]
+
+
+def test_scheduled_runs_overlap_and_those_without_input_fail_alone(loaded, monkeypatch):
+    analytics.run_session(loaded, TUESDAY)
+    tuesday_files, both_running, write = data_files(loaded.analytics.path), Barrier(2), analytics.write_analytics
+    with monkeypatch.context() as patched:
+        patched.setattr(analytics, "write_analytics", lambda *given: (both_running.wait(timeout=120), write(*given)))
+        errors = analytics.run_scheduled(loaded, [MONDAY, TUESDAY, WEDNESDAY, FRIDAY])
+    assert {session: error.missing for session, error in errors.items()} == {TUESDAY: "trades", FRIDAY: "both"}
+    assert [row[1:] for row in values(loaded.job_status.read(), "job_id", "status", "missing_input")] == [
+        ("success", None),
+        ("failed", "trades"),
+        ("success", None),
+        ("failed", "both"),
+    ]
+    assert tuesday_files < data_files(loaded.analytics.path) and not data_files(loaded.closes.path)
+
+    ingestion.load_sessions(frame([trade("09:00", 20, TUESDAY)]), loaded)
+    assert analytics.run_session(loaded, TUESDAY, needs_trades=True)[1::2] == ("success", None)
+
+
+def test_a_delivery_loses_nothing_and_republishes_only_what_it_reaches(loaded, tmp_path):
+    analytics.catch_up(loaded)
+    unreached = data_files(f"{loaded.analytics.path}/trade_dt={TUESDAY}") | data_files(loaded.quotes.path)
+    deliver(tmp_path, "late/2024-03-08/c.txt", [csv_line(trade("15:50", 50, WEDNESDAY)), "not a tick"])
+    with stopping_at(analytics, "write_analytics"), pytest.raises(ExceptionGroup):
+        analytics.take_deliveries({"csv": str(tmp_path / "late")}, loaded)
+    assert statuses(loaded) == ["success", "success", "failed", "failed"]
+
+    assert analytics.take_deliveries({"csv": str(tmp_path / "late")}, loaded) == [WEDNESDAY, THURSDAY]
+    assert values(loaded.trades.read(), "trade_pr") == [10, 30, 50] and loaded.quarantine.read().count() == 1
+    assert movements(loaded) == {MONDAY: None, TUESDAY: 90, WEDNESDAY: 90, THURSDAY: 60}
+    assert set(statuses(loaded)) == {"success"} and unreached < data_files(tmp_path / "warehouse")
+
+
 def test_the_load_leaves_bad_lines_unread_and_other_sessions_alone(feeds, loaded):
     ingestion.ingest(feeds, loaded)
     spoil(f"{loaded.ticks.path}/rec_type=B")
@@ -94,16 +159,16 @@ def test_a_failed_write_replaces_an_earlier_success(loaded):
 
 
 def test_closes_are_computed_again_only_for_rewritten_trades(loaded):
-    analytics.refresh_closes(loaded)
+    stored_closes.refresh_closes(loaded)
     monday_files = data_files(f"{loaded.closes.path}/trade_dt={MONDAY}")
     ingestion.load_sessions(frame([trade("16:00", 40, WEDNESDAY)]), loaded)
-    assert values(analytics.refresh_closes(loaded), "close_pr") == [10, 40]
+    assert values(stored_closes.refresh_closes(loaded), "close_pr") == [10, 40]
     assert monday_files < data_files(loaded.closes.path)
 
 
 def test_published_closes_are_replaced_by_a_rerun(spark, loaded):
-    analytics.publish_closes(loaded.trades.read(), "published_closes")
-    analytics.publish_closes(loaded.trades.read([MONDAY]), "published_closes")
+    stored_closes.publish_closes(loaded.trades.read(), "published_closes")
+    stored_closes.publish_closes(loaded.trades.read([MONDAY]), "published_closes")
     assert values(spark.sql("SELECT * FROM published_closes"), "trade_dt", "close_pr") == [(MONDAY, 10)]
 
 
@@ -197,6 +262,16 @@ def test_only_new_files_are_loaded(spark, feeds, tmp_path):
     ]
 
 
+def test_deep_paths_that_end_alike_are_different_files(spark, tmp_path):
+    names = [f"csv/{day}/X/09/part.txt" for day in (MONDAY, TUESDAY)]
+    for name in names:
+        deliver(tmp_path, name, [csv_line(trade("16:00", 9)), "not a tick"])
+        loader = IncrementalLoader(spark, str(tmp_path / "log"))
+        assert [loader.load_new_files({"csv": str(tmp_path / "csv")}) for _ in range(2)] == [1, 0]
+    assert values(loader.ledger.read(), "file_path", "line_count") == [(name, 2) for name in names]
+    assert values(loader.log.quarantine.read(), "file_path") == names
+
+
 @pytest.mark.parametrize("unwritten", ["ticks", "quarantine", "ledger"])
 def test_each_file_is_stored_once_wherever_a_load_stops(spark, feeds, tmp_path, unwritten):
     loader = IncrementalLoader(spark, str(tmp_path / "log"))

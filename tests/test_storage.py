@@ -1,5 +1,6 @@
 """Stored tables, job status, scratch space and feed files."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -100,6 +101,23 @@ def test_job_status_keeps_one_row_per_job(spark, tmp_path):
     assert status.lookup("first").updated_time > status.lookup("second").updated_time
 
 
+def test_jobs_that_report_at_the_same_time_lose_no_row(spark, tmp_path):
+    names = ["", "a/b=c", "A/B=C", *(f"job {number}" for number in range(5))]
+    together(spark, *(partial(JobStatus(spark, str(tmp_path / "status")).record, "success", name) for name in names))
+    assert values(JobStatus(spark, str(tmp_path / "status")).read(), "job_id") == sorted(names)
+
+
+def test_a_report_leaves_the_other_jobs_files_alone_and_reading_writes_nothing(spark, tmp_path):
+    status = JobStatus(spark, str(tmp_path / "status"))
+    status.record("success", "first")
+    first_files = data_files(tmp_path)
+    status.record("failed", "second")
+    stored = set(tmp_path.rglob("*"))
+    with stopping_at(ParquetTable, "recover"), stopping_at(ParquetTable, "_write"):
+        assert status.read().count() == 2 and status.succeeded(["first", "second"]) == {"first"}
+    assert first_files < stored == set(tmp_path.rglob("*"))
+
+
 def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
     def stored_file() -> Path:
         return Path(urlparse(materialize(spark.range(3), "numbers").inputFiles()[0]).path)
@@ -129,7 +147,7 @@ def test_a_failure_among_concurrent_actions_waits_for_the_others(spark):
 
 
 def lines_below(spark, folder) -> list[tuple[str, str]]:
-    lines = read_lines(spark, str(folder)).withColumn("file_path", delivered_path(F.col("file_uri")))
+    lines = read_lines(spark, str(folder)).withColumn("file_path", delivered_path())
     return values(lines, "file_path", "raw_line")
 
 

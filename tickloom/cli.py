@@ -9,11 +9,12 @@ from textwrap import fill, indent
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tickloom.catalog import QUERIES
-from tickloom.plans import analytics, ingestion
+from tickloom.plans import analytics, compaction, ingestion
 from tickloom.plans.incremental import IncrementalLoader
 from tickloom.plans.repairs import repair_lines
-from tickloom.plans.warehouse import Warehouse
-from tickloom.schema import QUOTE, TICK_COLUMNS, TRADE
+from tickloom.plans.stored_closes import closes_before, refresh_closes
+from tickloom.plans.warehouse import JOB_PREFIX, Warehouse
+from tickloom.schema import BAD, QUOTE, TICK_COLUMNS, TRADE
 from tickloom.session import build_session
 from tickloom.sources.feeds import SOURCES, FeedFolders
 from tickloom.sources.job_status import SUCCESS
@@ -43,12 +44,14 @@ def stage(spark: SparkSession, options: Namespace) -> None:
     """Parse the feeds' files into the tick table and the quarantine."""
     warehouse = Warehouse.at(spark, options.warehouse)
     ingestion.ingest(_feeds(options), warehouse)
-    print(f"Staged {warehouse.ticks.read().count()} lines and rejected {warehouse.quarantine.read().count()} of them")
+    print(f"Staged {warehouse.ticks.read().count()} lines and rejected {warehouse.ticks.read([BAD]).count()} of them")
 
 
 def load(spark: SparkSession, options: Namespace) -> None:
-    """Replace the sessions that the staged ticks hold by their latest versions."""
-    analytics.load_and_mark_stale(Warehouse.at(spark, options.warehouse))
+    """Merge the staged ticks into the trade and quote tables."""
+    warehouse = Warehouse.at(spark, options.warehouse)
+    ingestion.load_end_of_day(warehouse, merge=not options.replace)
+    refresh_closes(warehouse)
 
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
@@ -62,6 +65,26 @@ def analyse(spark: SparkSession, options: Namespace) -> int:
     return _report_status(analytics.run_session(Warehouse.at(spark, options.warehouse), options.session))
 
 
+def schedule(spark: SparkSession, options: Namespace) -> int:
+    """Run the analytics of several sessions side by side. A session without trades or quotes fails."""
+    errors = analytics.run_scheduled(Warehouse.at(spark, options.warehouse), options.sessions)
+    _report_sessions(sorted(set(options.sessions) - errors.keys()))
+    for session, error in errors.items():
+        print(f"Failed {session}: {error}")
+    return 1 if errors else 0
+
+
+def deliver(spark: SparkSession, options: Namespace) -> None:
+    """Stage the feeds' files, merge them into the stored sessions and republish the analytics that they reach."""
+    _report_sessions(analytics.take_deliveries(_feeds(options), Warehouse.at(spark, options.warehouse)))
+
+
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite the small files of a tick table into large, ordered ones."""
+    for kind, before, after in compaction.compact_ticks(spark, options.table, options.max_file_rows):
+        print(f"{kind}: {before.rows} rows in {before.files} files, now {after.rows} rows in {after.files} files")
+
+
 def catch_up(spark: SparkSession, options: Namespace) -> None:
     """Write the analytics of every session that is not recorded as successful."""
     _report_sessions(analytics.catch_up(Warehouse.at(spark, options.warehouse)))
@@ -82,7 +105,8 @@ def repair(spark: SparkSession, options: Namespace) -> None:
 
 def run(spark: SparkSession, options: Namespace) -> None:
     """Stage, load and analyse the feeds' files, skipping the stages that this run has finished before."""
-    analytics.run_all_stages(_feeds(options), Warehouse.at(spark, options.warehouse), options.run_id)
+    warehouse = Warehouse.at(spark, options.warehouse)
+    analytics.run_all_stages(_feeds(options), warehouse, options.run_id, merge=not options.replace)
 
 
 def status(spark: SparkSession, options: Namespace) -> int:
@@ -108,20 +132,20 @@ def follow(spark: SparkSession, options: Namespace) -> None:
 
 def alert(spark: SparkSession, options: Namespace) -> None:
     """Record the symbols whose live quotes move over five percent from their last close in the warehouse."""
-    closes = analytics.refresh_closes(Warehouse.at(spark, options.warehouse))
+    closes = closes_before(Warehouse.at(spark, options.warehouse), date.max)
     job = MovementAlerts(spark, options.state, materialize(closes, "closes"))
     _run_live(job, _live_ticks(spark, options, QUOTE), options)
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a warehouse or data folder."""
-    _deliver(QUERIES[options.name](spark, options.data), options)
+    _hand_over(QUERIES[options.name](spark, options.data), options)
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:
     """Run a Spark SQL statement on the warehouse's tables."""
     Warehouse.at(spark, options.warehouse).create_views()
-    _deliver(spark.sql(options.statement), options)
+    _hand_over(spark.sql(options.statement), options)
 
 
 def _live_ticks(spark: SparkSession, options: Namespace, *kinds: str) -> DataFrame:
@@ -136,7 +160,7 @@ def _run_live(job: LiveJob, stream: DataFrame, options: Namespace) -> None:
         job.drain(stream)
 
 
-def _deliver(result: DataFrame, options: Namespace) -> None:
+def _hand_over(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -148,7 +172,7 @@ def _feeds(options: Namespace) -> FeedFolders:
 
 
 def _report_status(row: Row | None) -> int:
-    print(*(row or ["The job has not reported"]))
+    print(*(value for value in row or ["The job has not reported"] if value is not None))
     return 0 if row and row.status == SUCCESS else 1
 
 
@@ -170,7 +194,7 @@ def _setting(text: str) -> tuple[str, str]:
 
 def build_parser() -> ArgumentParser:
     """The parser of all subcommands. It leaves the function to call in ``command``."""
-    common, feeds, warehouse, log, state, trigger, output = (ArgumentParser(add_help=False) for _ in range(7))
+    common, feeds, warehouse, log, state, trigger, output, loading = (ArgumentParser(add_help=False) for _ in range(8))
     common.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
     for source in SOURCES:
         feeds.add_argument(f"--{source}", metavar="URI", help=f"the folder or glob of the {source.upper()} feed")
@@ -179,6 +203,7 @@ def build_parser() -> ArgumentParser:
     state.add_argument("--state", metavar="URI", required=True, help="the folder of the job's result and checkpoint")
     trigger.add_argument("--every", help="such as '1 minute'; without it, stop once caught up")
     output.add_argument("--output", metavar="URI", help="a new Parquet folder; without it, show the first rows")
+    loading.add_argument("--replace", action="store_true", help="drop what is stored for the sessions of these ticks")
 
     parser = ArgumentParser(prog="tickloom", description="Load and analyse trades and quotes on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -190,14 +215,19 @@ def build_parser() -> ArgumentParser:
         return own
 
     add(stage, feeds, warehouse)
-    add(load, warehouse)
-    add(ingest, feeds, warehouse)
+    add(load, warehouse, loading)
+    add(ingest, feeds, warehouse, loading)
+    add(deliver, feeds, warehouse)
     add(analyse, warehouse).add_argument("session", type=date.fromisoformat, help="the date, as YYYY-MM-DD")
+    add(schedule, warehouse).add_argument("sessions", type=date.fromisoformat, nargs="+", help="dates, as YYYY-MM-DD")
     add(catch_up, warehouse)
     add(correct, warehouse)
     add(repair, warehouse)
-    add(run, feeds, warehouse).add_argument("run_id", help="a name for this run; give it again to resume")
-    add(status, warehouse).add_argument("job_id", help=f"such as {analytics.JOB_PREFIX}2024-03-18")
+    add(run, feeds, warehouse, loading).add_argument("run_id", help="a name for this run; give it again to resume")
+    add(status, warehouse).add_argument("job_id", help=f"such as {JOB_PREFIX}2024-03-18")
+    compacting = add(compact)
+    compacting.add_argument("table", metavar="URI", help="the folder of a tick table stored by record type")
+    compacting.add_argument("--max-file-rows", type=int, default=compaction.MAX_FILE_ROWS, help="%(default)s if unset")
     add(load_new_files, feeds, log)
     add(watch, feeds, log, trigger)
     add(follow, feeds, state, trigger).add_argument("job", choices=LIVE_JOBS)

@@ -1,7 +1,6 @@
 """Loading feed files a batch at a time, each file exactly once."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +9,13 @@ from pyspark.sql.types import ArrayType
 from tickloom.plans.ingestion import rejected_lines, staged_ticks
 from tickloom.plans.warehouse import QUARANTINE_SCHEMA, STAGED_SCHEMA
 from tickloom.schema import BAD, LONG, QUOTE, TEXT, TRADE, schema_of
-from tickloom.sources.feeds import FeedFolders, delivered_path, list_files, read_lines_of
+from tickloom.sources.feeds import FILE_KEY, FeedFolders, delivered_path, list_files, read_lines_of
 from tickloom.sources.table import batch_table
 
-FILE_KEY = ["source", "file_path"]
 LEDGER_SCHEMA = schema_of(
     source=TEXT, file_path=TEXT, line_count=LONG, trade_count=LONG, quote_count=LONG, reject_count=LONG
 )
-_MANIFEST_SCHEMA = schema_of(source=TEXT, file_path=TEXT, paths=ArrayType(TEXT))
+_MANIFEST_SCHEMA = schema_of(source=TEXT, file_path=TEXT, folder=TEXT, paths=ArrayType(TEXT))
 
 
 class TickLog:
@@ -63,12 +61,13 @@ class IncrementalLoader:
         return max(map(int, self.manifests.partition_values()), default=None)
 
     def _open_batch(self, feeds: FeedFolders) -> None:
-        listings = [list_files(self.spark, path).withColumn("source", F.lit(name)) for name, path in feeds.items()]
+        folders = F.map_from_arrays(F.lit(list(feeds)), F.lit(list(feeds.values())))
         new_files = (
-            reduce(DataFrame.unionByName, listings)
+            list_files(self.spark, feeds)
             .join(self.ledger.read(), FILE_KEY, "left_anti")
             .groupBy(*FILE_KEY)
             .agg(F.collect_list("path").alias("paths"))
+            .withColumn("folder", folders[F.col("source")])
         )
         batch = new_files.orderBy(*FILE_KEY).limit(self.files_per_batch)
         self.manifests.replace_partitions(batch.withColumn("batch_id", F.lit((self._last_batch_id() or 0) + 1)))
@@ -89,15 +88,16 @@ class IncrementalLoader:
         paths: dict[str, list[str]] = {}
         for entry in manifest:
             paths.setdefault(entry.source, []).extend(entry.paths)
-        return {source: read_lines_of(self.spark, own_paths) for source, own_paths in paths.items()}
+        folders = {entry.source: entry.folder for entry in manifest}
+        return {source: read_lines_of(self.spark, folders[source], own_paths) for source, own_paths in paths.items()}
 
 
 def _count_lines(staged: DataFrame) -> DataFrame:
     """The ledger's counts for each file that ``staged`` came from."""
     kinds = {"trade_count": TRADE, "quote_count": QUOTE, "reject_count": BAD}
-    per_part = staged.groupBy("source", "file_uri").agg(
+    per_part = staged.groupBy("source", "file_uri", "root_depth").agg(
         F.count("*").alias("line_count"),
         *(F.count_if(F.col("rec_type") == kind).alias(name) for name, kind in kinds.items()),
     )
-    per_file = per_part.groupBy("source", delivered_path(F.col("file_uri")).alias("file_path"))
+    per_file = per_part.groupBy("source", delivered_path().alias("file_path"))
     return per_file.agg(*(F.sum(name).alias(name) for name in ("line_count", *kinds)))

@@ -1,21 +1,25 @@
 """The batch jobs and their steps, ready to run on a data folder. Whatever they write goes to scratch space."""
 
+from calendar import SATURDAY
 from dataclasses import replace
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.concurrency import together
+from tickloom.functions.clock import DAY, HOUR, block_number
 from tickloom.operators.closes import prior_closes, session_closes, with_moving_average
 from tickloom.operators.joins import join_null_safe
 from tickloom.operators.parsing import parse_feeds
 from tickloom.operators.versions import tick_key
-from tickloom.plans import analytics, corrections, enrichment, ingestion, repairs, tape
+from tickloom.plans import analytics, compaction, corrections, enrichment, ingestion, repairs, stored_closes, tape
 from tickloom.plans.incremental import LEDGER_SCHEMA, IncrementalLoader
-from tickloom.plans.warehouse import Warehouse
+from tickloom.plans.warehouse import ANALYTICS_SCHEMA, QUARANTINE_SCHEMA, Warehouse
 from tickloom.schema import EVENT_KEY, QUOTE, SYMBOL_SESSION, TICK_COLUMNS, TICK_KEY, TICK_SCHEMA, TRADE
 from tickloom.sources.dataset import Dataset
-from tickloom.sources.feeds import CSV, JSON, SOURCES, FeedFolders, read_lines, restore_files
+from tickloom.sources.feeds import CSV, JSON, SOURCES, FeedFolders, delivery_of, read_lines, restore_files
+from tickloom.sources.job_status import MissingInput
 from tickloom.sources.scratch import scratch_folder, scratch_scope
 
 CLOSE_TABLE = "session_close"
@@ -39,7 +43,7 @@ def _loaded_warehouse(data: Dataset) -> Warehouse:
         data.spark,
         lambda: warehouse.trades.overwrite(data.trades),
         lambda: warehouse.quotes.overwrite(data.quotes),
-        lambda: warehouse.job_status.table.overwrite(data.job_status),
+        lambda: warehouse.job_status.take_over(data.job_status),
     )
     return warehouse
 
@@ -80,8 +84,8 @@ def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     A bad line must neither stop a load nor vanish: this is what its sender is asked to deliver again.
     """
     data, table = Dataset(spark, data_dir), _new_warehouse(spark).quarantine
-    table.overwrite(ingestion.parse_archives(data).where(F.isnotnull("reject_reason")))
-    return table.read()
+    table.overwrite(ingestion.with_delivery(ingestion.parse_archives(data).where(F.isnotnull("reject_reason"))))
+    return table.read().select(*QUARANTINE_SCHEMA.names)
 
 
 def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +123,20 @@ def read_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged.where(F.col("rec_type") == TRADE).select(*TICK_COLUMNS)
 
 
+def compact_tick_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ticks as hourly appends would, compact them, and return each with the number of its file.
+
+    Every later scan pays for each file that it opens, and skips more of a file the better that is ordered.
+    """
+    ticks, table = Dataset(spark, data_dir).ticks, replace(_new_warehouse(spark).ticks, schema=TICK_SCHEMA)
+    hour = block_number("arrival_tm", HOUR)
+    hours = ticks.agg(F.collect_set(hour)).first()[0]
+    task = F.coalesce(F.array_position(F.lit(hours).cast("array<long>"), hour), F.lit(0)).cast("int")
+    table.overwrite(ticks.repartitionById(len(hours) + 1, task))
+    compaction.compact_ticks(spark, table.path)
+    return compaction.with_file_numbers(table.read())
+
+
 def read_trade_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the trades by session and read the latest session back, leaving the other folders unread."""
     table = _new_warehouse(spark).trades
@@ -189,7 +207,7 @@ def session_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The close is the last moving average rather than the last price, which one stray trade could set.
     """
-    analytics.publish_closes(Dataset(spark, data_dir).trades, CLOSE_TABLE, scratch_folder(spark, "closes"))
+    stored_closes.publish_closes(Dataset(spark, data_dir).trades, CLOSE_TABLE, scratch_folder(spark, "closes"))
     return spark.table(CLOSE_TABLE)
 
 
@@ -263,8 +281,8 @@ def quote_trade_analytical(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data, table = Dataset(spark, data_dir), _new_warehouse(spark).analytics
     with scratch_scope(spark):
-        table.replace_partitions(enrichment.enrich_quotes(data.quotes, data.trades), like=data.quotes)
-    return table.read()
+        enrichment.publish_quotes(table, data.quotes, data.trades)
+    return table.read().select(*ANALYTICS_SCHEMA.names)
 
 
 def analytical_etl_session(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,7 +294,7 @@ def analytical_etl_session(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = warehouse.quotes.sessions()[-1:]
     for session in latest:
         analytics.run_session(warehouse, session)
-    return warehouse.analytics.read(latest)
+    return warehouse.analytics.read(latest).select(*ANALYTICS_SCHEMA.names)
 
 
 def analytical_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,7 +303,42 @@ def analytical_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     After an outage, this one run makes up for all daily runs that failed or never started.
     """
     warehouse = _loaded_warehouse(Dataset(spark, data_dir))
-    return analytics.status_report(warehouse, analytics.catch_up(warehouse))
+    return analytics.status_report(warehouse, analytics.catch_up(warehouse)).drop("missing_input")
+
+
+def scheduled_analytics_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start overlapping daily runs for all stored sessions and the weekdays between them; return the status table.
+
+    A scheduler knows no holidays and does not wait for loads, so a run without input has to fail where it can be seen.
+    """
+    warehouse = _loaded_warehouse(Dataset(spark, data_dir))
+    stored_closes.refresh_closes(warehouse)
+    stored = sorted({*warehouse.trades.sessions(), *warehouse.quotes.sessions()})
+    between = (earlier + step * DAY for earlier, later in pairwise(stored) for step in range((later - earlier).days))
+    scheduled = {*stored, *(day for day in between if day.weekday() < SATURDAY)}
+    errors = analytics.run_scheduled(warehouse, scheduled)
+    if unexpected := [error for error in errors.values() if not isinstance(error, MissingInput)]:
+        raise ExceptionGroup("Some runs failed although their input was there", unexpected)
+    report = analytics.status_report(warehouse, scheduled - errors.keys())
+    return report.select("job_id", "status", "missing_input", "rows_written", "rows_with_close")
+
+
+def daily_delivery_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored and staged ticks, take in the feeds' deliveries in two instalments, and return the analytics.
+
+    This is the routine of a running warehouse: each delivery brings a new session and corrections to earlier ones.
+    """
+    data, warehouse = Dataset(spark, data_dir), _new_warehouse(spark)
+    stored = data.trades.unionByName(data.quotes, allowMissingColumns=True)
+    ingestion.load_sessions(stored.unionByName(corrections.complete_ticks(data.ticks)), warehouse)
+    analytics.catch_up(warehouse)
+
+    archives, delivery = {source: data.lines(source) for source in SOURCES}, delivery_of(F.col("file_path"))
+    is_latest = delivery.eqNullSafe(DataFrame.union(*archives.values()).agg(F.max(delivery)).first()[0])
+    for instalment in (~is_latest, is_latest):
+        landing = {source: lines.where(instalment) for source, lines in archives.items()}
+        analytics.take_deliveries(restore_files(landing, scratch_folder(spark, "feeds")), warehouse)
+    return warehouse.analytics.read()
 
 
 def raw_to_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,7 +348,7 @@ def raw_to_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = _new_warehouse(spark)
     analytics.run_all_stages(_restored_feeds(Dataset(spark, data_dir)), warehouse, run_id="backfill")
-    return warehouse.analytics.read()
+    return warehouse.analytics.read().select(*ANALYTICS_SCHEMA.names)
 
 
 def restate_analytics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """The tables that the batch jobs hand to one another."""
 
 from dataclasses import dataclass, fields
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from tickloom.schema import (
     AVERAGE,
     DATE,
+    EVENT_KEY,
+    INT,
     LONG,
     MOVEMENT,
     PRICE,
@@ -22,16 +25,29 @@ from tickloom.sources.job_status import JobStatus
 from tickloom.sources.table import ParquetTable
 
 # Staged ticks say where they came from. Only those of type B keep their line and the reason for rejecting it.
-STAGED_SCHEMA = schema_of(TICK_SCHEMA, source=TEXT, file_uri=TEXT, raw_line=TEXT, reject_reason=TEXT)
+STAGED_SCHEMA = schema_of(TICK_SCHEMA, source=TEXT, file_uri=TEXT, root_depth=INT, raw_line=TEXT, reject_reason=TEXT)
 QUARANTINE_SCHEMA = schema_of(source=TEXT, file_path=TEXT, raw_line=TEXT, reject_reason=TEXT)
 CLOSE_SCHEMA = schema_of(trade_dt=DATE, symbol=TEXT, close_tm=TIME, window_trades=LONG, close_pr=AVERAGE)
-ANALYTICS_SCHEMA = schema_of(
-    (TICK_SCHEMA[name] for name in ("trade_dt", "event_tm", "symbol", "event_seq_nb", *QUOTE_VALUES)),
+
+# The stored analytics, and the columns of them that reports show.
+PUBLISHED_SCHEMA = schema_of(
+    (TICK_SCHEMA[name] for name in (*EVENT_KEY, *QUOTE_VALUES)),
     last_trade_pr=PRICE,
     last_mov_avg_pr=AVERAGE,
     bid_pr_mv=MOVEMENT,
     ask_pr_mv=MOVEMENT,
 )
+ANALYTICS_SCHEMA = schema_of(
+    PUBLISHED_SCHEMA[name]
+    for name in ("trade_dt", "event_tm", "symbol", "event_seq_nb", *PUBLISHED_SCHEMA.names[len(EVENT_KEY) :])
+)
+
+JOB_PREFIX = "analytical_etl_"
+
+
+def job_id(session: date) -> str:
+    """The key under which the status of a session's analytics is recorded."""
+    return f"{JOB_PREFIX}{session.isoformat()}"
 
 
 @dataclass(frozen=True)
@@ -50,14 +66,15 @@ class Warehouse:
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> "Warehouse":
         """Every table in a folder of its name below ``root``, which may be any URI that the session can reach."""
+        rejected = schema_of(QUARANTINE_SCHEMA, delivery=TEXT)
         return cls(
             spark,
             ticks=ParquetTable(spark, f"{root}/ticks", STAGED_SCHEMA, partition_by=("rec_type",), rebalance=False),
-            quarantine=ParquetTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA, partition_by=(), rebalance=False),
+            quarantine=ParquetTable(spark, f"{root}/quarantine", rejected, partition_by=("delivery",), rebalance=False),
             trades=ParquetTable(spark, f"{root}/trades", TRADE_SCHEMA),
             quotes=ParquetTable(spark, f"{root}/quotes", QUOTE_SCHEMA),
             closes=ParquetTable(spark, f"{root}/closes", schema_of(CLOSE_SCHEMA, fingerprint=LONG)),
-            analytics=ParquetTable(spark, f"{root}/analytics", ANALYTICS_SCHEMA, order_by=("event_tm",)),
+            analytics=ParquetTable(spark, f"{root}/analytics", PUBLISHED_SCHEMA, order_by=("event_tm",)),
             job_status=JobStatus(spark, f"{root}/job_status"),
         )
 

@@ -21,40 +21,64 @@ SOURCES = (CSV, JSON)
 # The folder, or glob of folders, of each source.
 FeedFolders = Mapping[str, str]
 
+# What identifies a delivered file.
+FILE_KEY = ["source", "file_path"]
+
 _RESTORED_PART = r"/file_path=([^/]+)/[^/]+$"
 
+# Spark's file stream skips files older than this, seven days by default. A backfill can have any age.
+_ANY_AGE = "100000d"
+
+
+def _with_origin(rows: DataFrame, folder: str, *columns: Column | str) -> DataFrame:
+    """``columns`` with the ``file_uri`` of their file and the ``root_depth`` at which its feed's folder lies."""
+    before_any_glob = re.sub(r"[^/]*[*?\[{].*", "", folder) or "."
+    root_depth = F.lit(files.depth(rows.sparkSession, before_any_glob)).alias("root_depth")
+    return rows.select(F.col("_metadata.file_path").alias("file_uri"), root_depth, *columns)
+
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    return text.select(F.col("_metadata.file_path").alias("file_uri"), F.col("value").alias("raw_line"))
+def _lines(text: DataFrame, folder: str) -> DataFrame:
+    return _with_origin(text, folder, F.col("value").alias("raw_line"))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_uri`` and ``raw_line`` of every line of every file below ``folder``."""
-    return _with_origin(spark.read.text(folder, recursiveFileLookup=True))
+    """The ``raw_line`` of every line of every file below ``folder``, with the origin for :func:`delivered_path`."""
+    return _lines(spark.read.text(folder, recursiveFileLookup=True), folder)
 
 
-def read_lines_of(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_lines_of(spark: SparkSession, folder: str, paths: Sequence[str]) -> DataFrame:
     """Like :func:`read_lines`, for exactly the files named. Their names are not taken as globs."""
-    return _with_origin(spark.read.text([re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]))
+    return _lines(spark.read.text([re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]), folder)
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Like :func:`read_lines`, as a stream of the files that land below ``folder``."""
-    return _with_origin(spark.readStream.text(folder, recursiveFileLookup=True))
+    """Like :func:`read_lines`, as a stream of the files that land below ``folder``, however old they are."""
+    return _lines(spark.readStream.option("maxFileAge", _ANY_AGE).text(folder, recursiveFileLookup=True), folder)
+
+
+def list_files(spark: SparkSession, feeds: FeedFolders) -> DataFrame:
+    """The ``source`` and ``path`` of every file of ``feeds``, and the ``file_path`` it was delivered as."""
+
+    def listing(source: str, folder: str) -> DataFrame:
+        found = _with_origin(spark.read.format("binaryFile").load(folder, recursiveFileLookup=True), folder, "path")
+        return found.select(F.lit(source).alias("source"), "path", delivered_path().alias("file_path"))
 
+    return reduce(DataFrame.union, [listing(source, folder) for source, folder in feeds.items()])
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of every file below ``folder`` and the ``file_path`` it was delivered as. No content is read."""
-    listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    return listing.select("path", delivered_path(F.col("_metadata.file_path")).alias("file_path"))
 
+def delivered_path() -> Column:
+    """The path under which a line's file was delivered, usually ``<feed>/<delivery date>/<file>``.
 
-def delivered_path(file_uri: Column) -> Column:
-    """The path ``<feed>/<delivery date>/<file>`` under which the file at ``file_uri`` was delivered."""
-    path = F.url_decode(F.replace(file_uri, F.lit("+"), F.lit("%2B")))
+    That is the whole path from its feed's folder down, and at least three pieces, so that it stays the same when the
+    folder of a single delivery is read in place of the feed's.
+    """
+    encoded = F.regexp_replace("file_uri", r"^[^/]*(//[^/]*)?", "")
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     # A restored name was escaped once by restore_files and once more by Spark's partitioned writer.
     restored = F.url_decode(F.url_decode(F.regexp_extract(path, _RESTORED_PART, 1)))
-    return F.when(path.rlike(_RESTORED_PART), restored).otherwise(F.substring_index(path, "/", -3))
+    pieces = F.greatest(F.size(F.split(path, "/")) - F.col("root_depth"), F.lit(3))
+    delivered = F.call_function("substring_index", path, F.lit("/"), -pieces)
+    return F.when(path.rlike(_RESTORED_PART), restored).otherwise(delivered)
 
 
 def delivery_of(file_path: Column) -> Column:

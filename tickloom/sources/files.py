@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root of its store to ``path``."""
+    store, location = locate(spark, path)
+    return store.makeQualified(location).depth()
+
+
 def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
     """Those of the relative paths ``names`` that are there below ``folder``, sorted. The folder is not listed."""
     (store, _), path_of = locate(spark, folder), _path_class(spark)

@@ -1,55 +1,80 @@
 """The table in which jobs record how they ended, so that a restart knows what is left to do."""
 
-from collections.abc import Collection, Iterator
+import hashlib
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.schema import JOB_STATUS_SCHEMA
+from tickloom.schema import JOB_STATUS_SCHEMA, TEXT, schema_of
+from tickloom.session import task_count
 from tickloom.sources.table import ParquetTable
 
 # A job is stale when its input has changed since it last ran.
 SUCCESS, FAILED, STALE = "success", "failed", "stale"
 
+_STORED_SCHEMA = schema_of(JOB_STATUS_SCHEMA, missing_input=TEXT, job_key=TEXT)
+
+
+class MissingInput(Exception):
+    """A job was started before its input was there. ``missing`` says which input, and is recorded with the failure."""
+
+    def __init__(self, message: str, missing: str):
+        super().__init__(message)
+        self.missing = missing
+
 
 class JobStatus:
-    """One row per ``job_id`` with its latest status and the time at which that was recorded."""
+    """One row per ``job_id`` with its latest status, the time at which that was recorded, and any ``missing_input``.
+
+    Each job has a folder of its own, named by a hash of its id, and writes nothing else. So jobs can report at the same
+    time, also from different processes. Reading never writes.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = ParquetTable(spark, path, JOB_STATUS_SCHEMA, partition_by=())
+        # A row that is being replaced at the moment of reading counts as not reported.
+        options = {"ignoreMissingFiles": True}
+        self.table = ParquetTable(spark, path, _STORED_SCHEMA, ("job_key",), rebalance=False, options=options)
 
-    def read(self) -> DataFrame:
-        """All status rows."""
-        self.table.recover()
-        return self.table.read()
+    def read(self, job_ids: Iterable[str] | None = None) -> DataFrame:
+        """The status rows, of ``job_ids`` only if given."""
+        if job_ids is None:
+            return self.table.read().drop("job_key")
+        return self.table.read([hashlib.sha256(job_id.encode()).hexdigest() for job_id in job_ids]).drop("job_key")
 
     def lookup(self, job_id: str) -> Row | None:
         """The row of one job, if it has reported."""
-        return self.read().where(F.col("job_id") == job_id).first()
+        return self.read([job_id]).first()
 
     def succeeded(self, job_ids: Collection[str]) -> set[str]:
         """Those of ``job_ids`` that are recorded as successful."""
-        done = self.read().where(F.col("job_id").isin(*job_ids) & (F.col("status") == SUCCESS))
-        return {row.job_id for row in done.collect()}
+        return {row.job_id for row in self.read(job_ids).where(F.col("status") == SUCCESS).collect()}
 
-    def record(self, status: str, *job_ids: str) -> None:
+    def record(self, status: str, *job_ids: str, missing_input: str | None = None) -> None:
         """Insert or replace the rows of ``job_ids``."""
-        if not job_ids:
-            return
-        reported = self.table.spark.range(0, 1, numPartitions=1).select(
-            F.explode(F.lit(list(job_ids))).alias("job_id"),
-            F.lit(status).alias("status"),
-            F.localtimestamp().alias("updated_time"),
-        )
-        self.table.update(lambda stored: stored.where(~F.col("job_id").isin(*job_ids)).unionByName(reported))
+        if job_ids:
+            reported = self.table.spark.range(0, 1, numPartitions=1).select(
+                F.explode(F.lit(sorted(set(job_ids)))).alias("job_id"),
+                F.lit(status).alias("status"),
+                F.localtimestamp().alias("updated_time"),
+            )
+            self._store(reported, missing_input)
+
+    def take_over(self, rows: DataFrame) -> None:
+        """Insert or replace status rows that were kept elsewhere, with their own times."""
+        self._store(rows.repartition(task_count(self.table.spark), "job_id"), None)
 
     @contextmanager
     def tracking(self, *job_ids: str) -> Iterator[None]:
         """Record success once the block has finished, or failure if it raises. The error is passed on."""
         try:
             yield
-        except BaseException:
-            self.record(FAILED, *job_ids)
+        except BaseException as error:
+            self.record(FAILED, *job_ids, missing_input=error.missing if isinstance(error, MissingInput) else None)
             raise
         self.record(SUCCESS, *job_ids)
+
+    def _store(self, rows: DataFrame, missing_input: str | None) -> None:
+        labels = {"missing_input": F.lit(missing_input).cast(TEXT), "job_key": F.sha2("job_id", 256)}
+        self.table.replace_partitions(rows.withColumns(labels))

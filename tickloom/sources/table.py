@@ -1,9 +1,10 @@
 """Partitioned Parquet tables whose loads can be rerun and whose updates survive a stop."""
 
 import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,15 @@ from pyspark.sql.types import StructType
 from tickloom.concurrency import together
 from tickloom.functions.clock import calendar_day
 from tickloom.operators.layout import by_folder, in_sorted_ranges
+from tickloom.operators.slices import probes_of
 from tickloom.schema import LONG, schema_of
 from tickloom.sources import files
 
 Sessions = Collection[date | None]
 
+# Each is the value of a table's leading partition column, or a tuple for several. No value may need escaping.
+Partitions = Collection[object]
+
 _COMPLETE = "_COMPLETE"
 _PUBLISHED = "_PUBLISHED"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -33,16 +38,15 @@ def in_sessions(sessions: Sessions) -> Column:
     return listed | F.col("trade_dt").isNull() if None in sessions else listed
 
 
-def _session_folder(session: date | None) -> str:
-    return f"trade_dt={session or _NULL_PARTITION}"
-
-
 @dataclass(frozen=True)
 class ParquetTable:
-    """Plain Parquet under ``path``, one folder per value of ``partition_by``, for one writer at a time.
+    """Plain Parquet under ``path``, one folder per value of ``partition_by``.
+
+    Jobs may replace different partitions at the same time, but an :meth:`update` needs the table to itself.
 
     With ``order_by``, each folder's files hold consecutive sorted ranges in the order of their names. Without
     ``rebalance``, rows are written by the tasks that hold them, which suits a table with only a few partitions.
+    A ``layout`` of the caller's own takes the place of both.
     """
 
     spark: SparkSession
@@ -51,19 +55,27 @@ class ParquetTable:
     partition_by: Sequence[str] = ("trade_dt",)
     order_by: Sequence[str] = ()
     rebalance: bool = True
+    layout: Callable[[DataFrame], DataFrame] | None = None
+    options: Mapping[str, object] = field(default_factory=dict)
+    """For Spark's Parquet reader and writer."""
 
-    def read(self, sessions: Sessions | None = None) -> DataFrame:
-        """The stored rows, of ``sessions`` only if given. A table that was never written is empty."""
-        return self.read_folders([""] if sessions is None else map(_session_folder, sessions))
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        """The stored rows, of ``partitions`` only if given. A table that was never written is empty."""
+        return self.read_folders([""] if partitions is None else map(self._folder, partitions))
 
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
         """The rows in some partition folders. A filter would prune the others too, but only after listing them all."""
         paths = [f"{self.path}/{folder}" for folder in files.existing(self.spark, self.path, folders)]
         if not paths:
             return self._no_rows()
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        reader = self.spark.read.schema(self.schema).options(basePath=self.path, **self.options)
         return reader.parquet(*paths).selectExpr(*self.schema.names)
 
+    def partitions_of(self, rows: DataFrame) -> set[tuple]:
+        """The partitions that ``rows`` fall in, as far as they have the partition columns."""
+        columns = [name for name in self.partition_by if name in rows.columns]
+        return {tuple(row) for row in rows.select(*columns).distinct().collect()}
+
     def partition_values(self) -> list[str]:
         """The stored values of the leading partition column, as spelt in the folder names."""
         prefix = f"{self.partition_by[0]}="
@@ -86,28 +98,39 @@ class ParquetTable:
         self.recover()
         self._write(rows, "static")
 
-    def replace_partitions(self, rows: DataFrame, like: DataFrame | None = None) -> None:
+    def replace_partitions(self, rows: DataFrame, probes: DataFrame | None = None) -> None:
         """Replace the partitions that ``rows`` fall in and leave the others alone.
 
-        An ordered table samples the rows first. If they are costly, name stored rows ``like`` them to sample instead.
+        An ordered table samples the rows first. If they are costly, give it ``probes`` of rows like them instead.
         """
         self.recover()
-        self._write(rows, "dynamic", like)
+        self._write(rows, "dynamic", probes)
 
-    def update(self, revise: Callable[[DataFrame], DataFrame], sessions: Sessions | None = None) -> None:
-        """Replace the stored rows of ``sessions`` by what ``revise`` makes of them.
+    def update(
+        self,
+        revise: Callable[[DataFrame], DataFrame],
+        partitions: Partitions,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Replace the stored rows of ``partitions`` by what ``revise`` makes of them, which may add new partitions.
 
         An overwrite that is stopped halfway loses rows, and here no other table holds them. So the revised rows
-        go to a journal beside the table first, from which :meth:`recover` can finish the job.
+        go to a journal beside the table first, from which :meth:`recover` can finish the job. ``check`` can stop the
+        update by raising: it sees the journal before any file is replaced, and the result before the journal goes.
         """
         self.recover()
-        if sessions is not None and not files.existing(self.spark, self.path, map(_session_folder, sessions)):
+        stored = files.existing(self.spark, self.path, map(self._folder, partitions))
+        if not stored:
             self._write(revise(self._no_rows()), "dynamic")
             return
         entry = f"{self._journal}/{uuid.uuid4().hex}"
-        revise(self.read(sessions)).selectExpr(*self.schema.names).write.parquet(entry)
+        revise(self.read_folders(stored)).selectExpr(*self.schema.names).write.parquet(entry)
+        if check:
+            check(self._entry_rows(entry))
         files.touch(self.spark, f"{entry}/{_COMPLETE}")
-        together(self.spark, lambda: self._publish(entry), lambda: self._clear_emptied(sessions or (), entry))
+        together(self.spark, lambda: self._publish(entry), lambda: self._clear_emptied(stored, entry))
+        if check:
+            check(self.read(partitions))
         # The marker goes first, so that a half-removed entry is never taken for a complete one.
         for own_path in (f"{entry}/{_COMPLETE}", entry):
             store, location = files.locate(self.spark, own_path)
@@ -118,15 +141,20 @@ class ParquetTable:
         for name in files.names_in(self.spark, self._journal):
             entry = f"{self._journal}/{name}"
             if files.existing(self.spark, entry, (_COMPLETE, _PUBLISHED)) == [_COMPLETE]:
-                self._publish(entry)
+                # The entry may have columns that this view of the table does not know.
+                replace(self, schema=self.spark.read.parquet(entry).schema)._publish(entry)
                 files.touch(self.spark, f"{entry}/{_PUBLISHED}")
 
     @property
     def _journal(self) -> str:
         return f"{self.path.rstrip('/')}.journal"
 
+    def _folder(self, partition: object) -> str:
+        values = zip(self.partition_by, partition if isinstance(partition, tuple) else [partition])
+        return "/".join(f"{name}={_NULL_PARTITION if value is None else value}" for name, value in values)
+
     def _no_rows(self) -> DataFrame:
-        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
+        nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in self.schema]
         return self.spark.range(1).selectExpr(*nulls).where("false")
 
     def _entry_rows(self, entry: str) -> DataFrame:
@@ -135,19 +163,22 @@ class ParquetTable:
     def _publish(self, entry: str) -> None:
         self._write(self._entry_rows(entry), "dynamic")
 
-    def _clear_emptied(self, sessions: Sessions, entry: str) -> None:
-        """Store the ``sessions`` that have no row in ``entry`` as empty, which a dynamic overwrite cannot do."""
-        emptied = set(sessions) - sessions_of(self._entry_rows(entry)) if sessions else ()
-        for session in emptied:
-            self._no_rows().drop("trade_dt").write.mode("overwrite").parquet(f"{self.path}/{_session_folder(session)}")
+    def _clear_emptied(self, folders: Collection[str], entry: str) -> None:
+        """Store the ``folders`` that have no row in ``entry`` as empty, which a dynamic overwrite cannot do."""
+        emptied = set(folders) - set(map(self._folder, self.partitions_of(self._entry_rows(entry))))
+        blank = self._no_rows().drop(*self.partition_by)
+        together(self.spark, *(partial(blank.write.parquet, f"{self.path}/{name}", "overwrite") for name in emptied))
 
-    def _write(self, rows: DataFrame, overwrite_mode: str, like: DataFrame | None = None) -> None:
+    def _write(self, rows: DataFrame, overwrite_mode: str, probes: DataFrame | None = None) -> None:
         rows = rows.selectExpr(*self.schema.names)
-        if self.order_by:
-            rows = in_sorted_ranges(rows, self.partition_by, self.order_by, rows if like is None else like)
+        if self.layout:
+            rows = self.layout(rows)
+        elif self.order_by:
+            probes = probes_of(rows) if probes is None else probes
+            rows = in_sorted_ranges(rows, self.partition_by, self.order_by, probes)
         elif self.rebalance:
             rows = by_folder(rows, self.partition_by)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer = rows.write.mode("overwrite").options(partitionOverwriteMode=overwrite_mode, **self.options)
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
 
