@@ -1,12 +1,14 @@
 """The streaming jobs under shuffled deliveries, stops and repeated batches."""
 
+import os
+import time
 from contextlib import suppress
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import MONDAY, THURSDAY, TUESDAY, at, data_files, frame, quote, trade, values
+from tests.builders import MONDAY, THURSDAY, TUESDAY, at, data_files, deliver, frame, quote, trade, values
 from tests.comparison import assert_matches_statement, assert_same_rows
 from tests.faults import Stop, stopping_at
 from tickloom.catalog import QUERIES
@@ -17,8 +19,8 @@ from tickloom.sources.dataset import Dataset
 from tickloom.sources.table import ParquetTable, sessions_of
 from tickloom.streaming import replay
 from tickloom.streaming.job import LiveJob
-from tickloom.streaming.joined import LiveQuoteAnalytics
-from tickloom.streaming.loading import TickRouter
+from tickloom.streaming.joined import LiveQuoteAnalytics, LiveQuoteMatches
+from tickloom.streaming.loading import LatestTicks, LiveIngestion, TickRouter, watch_feeds
 from tickloom.streaming.quotes import LiveBestQuotes
 from tickloom.streaming.trades import LiveAverages, LiveBars, LiveBursts
 
@@ -54,6 +56,49 @@ def test_neither_order_nor_a_restart_changes_the_result(spark, tangled, applied_
     assert applied_batches == [0, 1, 1, 2]
 
 
+def test_a_file_of_any_age_is_ingested_once(spark, tmp_path):
+    job, feeds = LiveIngestion(spark, str(tmp_path / "log")), {"csv": str(tmp_path / "csv")}
+    deliver(tmp_path, "csv/today/a.txt", ["new"])
+    job.drain(watch_feeds(spark, feeds))
+    deliver(tmp_path, "csv/backfill/a.txt", ["old"])
+    os.utime(tmp_path / "csv/backfill/a.txt", (time.time() - 30 * 86_400,) * 2)
+    for _ in range(2):
+        job.drain(watch_feeds(spark, feeds))
+        assert values(job.log.quarantine.read(), "raw_line") == ["new", "old"]
+
+
+@pytest.mark.parametrize(
+    ("kind", "table", "rewritten_files"),
+    [
+        (LatestTicks, "latest", 0),
+        (LiveBars, "bars", 1),
+        (LiveQuoteAnalytics, "analytics", 1),
+        (LiveQuoteMatches, "matches", 0),
+    ],
+)
+def test_a_batch_of_one_tick_touches_only_its_own_block(spark, tmp_path, kind, table, rewritten_files):
+    job, hours = kind(spark, str(tmp_path)), range(10, 16)
+    job.process(frame([*(trade(f"{hour}:10", 5) for hour in hours), *(quote(f"{hour}:20", 4, 6) for hour in hours)]), 0)
+    before = data_files(tmp_path / table)
+    job.process(frame([trade("12:10:30", 7)]), 1)
+    after = data_files(tmp_path / table)
+    assert (len(before), len(before - after)) == (len(hours), rewritten_files)
+    assert len({file.parent.parent for file in before ^ after}) == 1
+    job.process(frame([trade("12:10:30", 7)]), 1)
+    assert data_files(tmp_path / table) == after
+
+
+def test_a_late_tick_is_enriched_from_the_trades_around_it_alone(spark, tmp_path):
+    job = LiveQuoteAnalytics(spark, str(tmp_path))
+    job.process(frame([trade("09:00", 1), trade("09:10", 1)]), 0)
+    job.process(frame([trade("10:00", 10), trade("10:20", 20), quote("10:45", 1, 2)]), 1)
+    job.process(frame([trade("14:00", 99), quote("14:10", 1, 2)]), 2)
+    for unneeded in data_files(f"{job.log.events.path}/trade_dt={MONDAY}/rec_type=T/batch_id=0"):
+        unneeded.unlink()
+    job.process(frame([quote("12:00", 1, 2), trade("10:40", 60)]), 3)
+    assert values(job.result(), "last_trade_pr", "last_mov_avg_pr") == [(60, 40), (60, 40), (99, 99)]
+
+
 def test_a_correction_revises_its_bar_and_can_remove_it(spark, tmp_path):
     job = LiveBars(spark, str(tmp_path))
     job.process(frame([trade("10:00:10", 5), trade("10:00:20", 99), trade("10:00", 7, TUESDAY)]), 0)
@@ -116,3 +161,10 @@ def test_the_router_leaves_the_end_of_day_load_the_same_winning_values(spark, ta
     routed, delivered = job.for_end_of_day(sessions_of(ticks)), accepted(ticks)
     assert routed.count() < delivered.count()
     assert_same_rows(*(latest_versions(rows).drop("arrival_tm") for rows in (routed, delivered)))
+
+
+def test_the_routing_query_sends_each_timely_tick_live_and_every_late_delivery_aside(spark, tangled):
+    ticks, routed = accepted(Dataset(spark, tangled).ticks), QUERIES["stream_late_tick_routing"](spark, tangled)
+    in_time = F.expr("trade_dt IS NOT NULL AND arrival_tm <= event_tm + INTERVAL 15 MINUTES").eqNullSafe(True)
+    assert_same_rows(routed.where("route = 'late'").drop("route"), ticks.where(~in_time))
+    assert_same_rows(routed.where("route = 'live'").select(*TICK_KEY), ticks.where(in_time).select(*TICK_KEY).distinct())

@@ -2,5 +2,6 @@
 
 Corrections arrive days late and none may be dropped, so no watermark could ever evict Spark's own state. Stateful
 operators also turn off adaptive execution, which is what splits a busy symbol in a join. These jobs keep their state
-in Parquet tables by session instead, and each batch reads and rewrites only the sessions that it touches.
+in Parquet tables instead. A batch reads only the stretches of time that it affects, appends its new rows, and rewrites
+only the folders that hold a row it revises.
 """

@@ -1,7 +1,9 @@
 """The ticks that a stream has delivered so far, and the stretches of them that a new batch makes it revisit."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from tickloom.schema import LONG, SYMBOL_SESSION, TICK_COLUMNS, TICK_SCHEMA, TIM
 from tickloom.sources.scratch import materialize
 from tickloom.sources.table import ParquetTable, batch_table
 
+_ALL_MINUTES = (-(2**40), 2**40)
+
 
 def summarize(ticks: DataFrame) -> DataFrame:
     """The first time, last time and number of ``ticks`` per symbol, session and record type, as a scratch table."""
@@ -27,35 +31,48 @@ class Stretches:
     """Ranges of time, ``from_tm`` through ``to_tm``, each of one symbol and session. A null end is open."""
 
     ranges: DataFrame
-    sessions: frozenset[date]
-    first_minute: int | None
+    minutes: Mapping[date, tuple[int, int]]
+    """The first and last minute that the ranges of each session cover."""
 
     @classmethod
     def of(cls, ranges: DataFrame) -> "Stretches":
         """Take ``ranges``, and note where they lie so that stored rows elsewhere can stay unread."""
-        starts = ranges.groupBy("trade_dt").agg(
-            F.when(F.count("from_tm") == F.count("*"), block_number(F.min("from_tm"), MINUTE))
+        extents = ranges.groupBy("trade_dt").agg(
+            F.min(F.coalesce(block_number("from_tm", MINUTE), F.lit(_ALL_MINUTES[0]))),
+            F.max(F.coalesce(block_number("to_tm", MINUTE), F.lit(_ALL_MINUTES[1]))),
         )
-        minutes = dict(starts.collect())
-        first_minute = None if None in minutes.values() else min(minutes.values(), default=None)
-        return cls(ranges.select(*SYMBOL_SESSION, "from_tm", "to_tm"), frozenset(minutes), first_minute)
+        minutes = {session: (first, last) for session, first, last in extents.collect()}
+        return cls(ranges.select(*SYMBOL_SESSION, "from_tm", "to_tm"), minutes)
+
+    @property
+    def sessions(self) -> set[date]:
+        """The sessions that have a stretch."""
+        return set(self.minutes)
 
     def reaching_back(self, span: timedelta) -> "Stretches":
         """These stretches beginning ``span`` earlier."""
-        first_minute = None if self.first_minute is None else self.first_minute + -span // MINUTE
-        ranges = self.ranges.withColumn("from_tm", F.col("from_tm") - interval(span))
-        return Stretches(ranges, self.sessions, first_minute)
+        minutes = {session: (first + -span // MINUTE, last) for session, (first, last) in self.minutes.items()}
+        return Stretches(self.ranges.withColumn("from_tm", F.col("from_tm") - interval(span)), minutes)
 
     def whole_sessions(self) -> "Stretches":
         """These stretches with both ends open."""
-        return Stretches(self.ranges.withColumns({"from_tm": open_end(), "to_tm": open_end()}), self.sessions, None)
+        ranges = self.ranges.withColumns({"from_tm": open_end(), "to_tm": open_end()})
+        return Stretches(ranges, dict.fromkeys(self.minutes, _ALL_MINUTES))
+
+    def read(self, table: ParquetTable, block: str, width: timedelta, time: str = "event_tm") -> DataFrame:
+        """The stored rows that lie in a stretch. The column ``block`` numbers the clock blocks of ``width``."""
+        parts = [
+            table.read([session]).where(F.col(block).between(first // (width // MINUTE), last // (width // MINUTE)))
+            for session, (first, last) in self.minutes.items()
+        ]
+        return self.inside(reduce(DataFrame.union, parts or [table.read([])]), time)
 
     def inside(self, rows: DataFrame, time: str = "event_tm") -> DataFrame:
         """The rows that lie in a stretch."""
         return join_null_safe(rows, self.ranges, SYMBOL_SESSION, "left_semi", _covers(time))
 
     def revise(self, table: ParquetTable, rows: DataFrame, time: str = "event_tm") -> None:
-        """Replace the stored rows that lie in a stretch by ``rows``."""
+        """Replace the stored rows that lie in a stretch by ``rows``. For tables with one row per symbol and session."""
 
         def replaced(stored: DataFrame) -> DataFrame:
             kept = join_null_safe(stored, self.ranges, SYMBOL_SESSION, "left_anti", _covers(time))
@@ -95,7 +112,4 @@ class EventLog:
 
     def within(self, stretches: Stretches) -> DataFrame:
         """The stored ticks in ``stretches``, each with its ``batch_id``."""
-        events = self.events.read(stretches.sessions)
-        if stretches.first_minute is not None:
-            events = events.where(F.col("minute") >= stretches.first_minute)
-        return stretches.inside(events).select(*TICK_COLUMNS, "batch_id")
+        return stretches.read(self.events, "minute", MINUTE).select(*TICK_COLUMNS, "batch_id")

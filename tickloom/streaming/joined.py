@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import SECOND, interval
 from tickloom.microstructure.execution import count_recent_quotes
-from tickloom.operators.closes import prior_closes, session_closes
+from tickloom.operators.closes import AVERAGE_SPAN, prior_closes, session_closes
+from tickloom.operators.joins import join_null_safe
 from tickloom.plans.enrichment import enrich_quotes
 from tickloom.plans.warehouse import ANALYTICS_SCHEMA, CLOSE_SCHEMA
-from tickloom.schema import EVENT_KEY, LONG, QUOTE, SYMBOL_SESSION, TICK_SCHEMA, TRADE, schema_of
+from tickloom.schema import EVENT_KEY, LONG, QUOTE, SYMBOL_SESSION, TICK_SCHEMA, TIME, TRADE, schema_of
 from tickloom.sources.scratch import materialize
-from tickloom.sources.table import ParquetTable, sessions_of
-from tickloom.streaming.event_log import EventLog, Stretches, open_end
+from tickloom.sources.table import ParquetTable, batch_table, sessions_of
+from tickloom.streaming.event_log import EventLog, Stretches
 from tickloom.streaming.job import LiveJob
+from tickloom.streaming.live_table import LiveTable
 
 MATCH_SCHEMA = schema_of(
     (TICK_SCHEMA[name] for name in (*EVENT_KEY, "trade_pr")), quote_count=LONG, covering_count=LONG
 )
+_SUMMARY_SCHEMA = schema_of((TICK_SCHEMA[name] for name in (*SYMBOL_SESSION, "rec_type")), from_tm=TIME, to_tm=TIME)
 
 
 def _only(kind: str, ticks: DataFrame) -> DataFrame:
@@ -26,39 +29,63 @@ def _only(kind: str, ticks: DataFrame) -> DataFrame:
 
 
 class LiveQuoteAnalytics(LiveJob):
-    """The quote analytics, kept equal to what the batch job would write for all ticks streamed so far."""
+    """The quote analytics, kept equal to what the batch job would write for all ticks streamed so far.
+
+    The first and last trade of each batch and symbol are kept as landmarks. They tell how far a new tick reaches, and
+    how far back the trades that it depends on lie, without a look at the rest of the session.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.log = EventLog(spark, f"{root}/tape")
+        self.summaries = batch_table(spark, f"{root}/summaries", _SUMMARY_SCHEMA, "trade_dt")
         self.closes = ParquetTable(spark, f"{root}/closes", CLOSE_SCHEMA)
-        self.analytics = ParquetTable(spark, f"{root}/analytics", ANALYTICS_SCHEMA)
+        self.analytics = LiveTable(spark, f"{root}/analytics", ANALYTICS_SCHEMA, "event_tm")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.log.append(batch, batch_id)
-        traded = _only(TRADE, arrived)
-        traded_sessions = sessions_of(traded)
-        self.closes.replace_partitions(session_closes(_only(TRADE, self.log.events.read(traded_sessions))))
+        self.summaries.replace_partitions(arrived.withColumn("batch_id", F.lit(batch_id)))
+        earliest = min(sessions_of(arrived), default=date.max)
+        known = self.summaries.read([session for session in self.summaries.sessions() if session >= earliest])
+        reach = materialize(_reach(arrived, _only(TRADE, known)), "reach")
+
+        closing = _only(TRADE, reach).where("to_tm IS NULL")
+        last_spans = Stretches.of(closing.withColumn("from_tm", F.col("close_tm"))).reaching_back(AVERAGE_SPAN)
+        new_closes = session_closes(_only(TRADE, self.log.within(last_spans)))
+        last_spans.whole_sessions().revise(self.closes, new_closes, time="close_tm")
         closes = self.closes.read()
 
-        # A tick affects its session from its own time on, and a trade all sessions measured against that close.
-        later = [session for session in self.log.events.sessions() if session > min(traded_sessions, default=date.max)]
-        measured = prior_closes(_only(QUOTE, self.log.events.read(later)), closes)
-        moved = traded.select("symbol", F.col("trade_dt").alias("prior_trade_dt"))
-        dependent = measured.join(moved, moved.columns, "left_semi")
-        ranges = arrived.select(*SYMBOL_SESSION, "from_tm").unionByName(
-            dependent.select(*SYMBOL_SESSION), allowMissingColumns=True
-        )
-        affected = Stretches.of(materialize(ranges.withColumn("to_tm", open_end()), "affected"))
+        # A new close affects the whole of every session that is measured against it.
+        moved = closing.select("symbol", F.col("trade_dt").alias("prior_trade_dt"))
+        dependent = prior_closes(_only(QUOTE, known), closes).join(moved, moved.columns, "left_semi")
+        ranges = materialize(reach.unionByName(dependent.select(*SYMBOL_SESSION), allowMissingColumns=True), "affected")
+        affected = Stretches.of(ranges)
+        needed = Stretches.of(ranges.withColumn("from_tm", F.col("anchor_tm"))).reaching_back(AVERAGE_SPAN)
 
-        quotes = _only(QUOTE, self.log.within(affected))
-        trades = _only(TRADE, self.log.within(affected.whole_sessions()))
-        affected.revise(self.analytics, enrich_quotes(quotes, trades, closes))
+        quotes = materialize(_only(QUOTE, self.log.within(affected)), "affected-quotes")
+        trades = materialize(_only(TRADE, self.log.within(needed)), "needed-trades")
+        self.analytics.revise(self.analytics.within(affected), enrich_quotes(quotes, trades, closes), batch_id)
 
     def result(self) -> DataFrame:
         return self.analytics.read()
 
 
+def _reach(arrived: DataFrame, traded: DataFrame) -> DataFrame:
+    """For each row of a batch's summary, the times from ``from_tm`` to ``to_tm`` whose quotes it can affect.
+
+    Trades reach as far as the first landmark whose average they have left, and else to the end of the session. No quote
+    in the range takes its price from a trade before ``anchor_tm``. ``close_tm`` is the session's last trade.
+    """
+    landmarks = traded.select(*SYMBOL_SESSION, F.explode(F.array("from_tm", "to_tm")).alias("landmark"))
+    landmark, start, end = F.col("landmark"), F.col("from_tm"), F.col("to_tm")
+    placed = join_null_safe(arrived, landmarks, SYMBOL_SESSION, "left").groupBy(*arrived.columns)
+    return placed.agg(
+        F.coalesce(F.max(F.when(landmark <= start, landmark)), start).alias("anchor_tm"),
+        F.min(F.when(landmark > end + interval(AVERAGE_SPAN), landmark)).alias("unaffected_tm"),
+        F.max(landmark).alias("close_tm"),
+    ).withColumn("to_tm", F.when(F.col("rec_type") == TRADE, F.col("unaffected_tm")).otherwise(end))
+
+
 class LiveQuoteMatches(LiveJob):
     """Each distinct streamed trade with counts of its own exchange's quotes in the ``reach`` before it."""
 
@@ -66,14 +93,14 @@ class LiveQuoteMatches(LiveJob):
         super().__init__(spark, root)
         self.reach = reach
         self.log = EventLog(spark, f"{root}/tape")
-        self.matches = ParquetTable(spark, f"{root}/matches", MATCH_SCHEMA)
+        self.matches = LiveTable(spark, f"{root}/matches", MATCH_SCHEMA, "event_tm")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.log.append(batch, batch_id)
         affected = Stretches.of(arrived.withColumn("to_tm", F.col("to_tm") + interval(self.reach)))
         trades = _only(TRADE, self.log.within(affected))
         quotes = _only(QUOTE, self.log.within(affected.reaching_back(self.reach)))
-        affected.revise(self.matches, count_recent_quotes(trades, quotes, self.reach))
+        self.matches.revise(self.matches.within(affected), count_recent_quotes(trades, quotes, self.reach), batch_id)
 
     def result(self) -> DataFrame:
         return self.matches.read()

@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, interval
 from tickloom.operators.joins import join_null_safe
-from tickloom.operators.versions import accepted, tick_key, version_of
-from tickloom.plans.corrections import upsert_versions
+from tickloom.operators.versions import accepted, latest_versions, tick_key, version_of
 from tickloom.plans.incremental import TickLog
 from tickloom.plans.ingestion import staged_ticks
 from tickloom.schema import TEXT, TICK_COLUMNS, TICK_SCHEMA, TICK_VALUES, schema_of
 from tickloom.sources.feeds import FeedFolders, stream_lines
 from tickloom.sources.scratch import materialize
-from tickloom.sources.table import ParquetTable, Sessions, batch_table
+from tickloom.sources.table import Sessions, batch_table
 from tickloom.streaming.event_log import EventLog, Stretches, summarize
 from tickloom.streaming.job import LiveJob
+from tickloom.streaming.live_table import LiveTable
 
 
 def watch_feeds(spark: SparkSession, feeds: FeedFolders) -> DataFrame:
@@ -43,10 +43,12 @@ class LatestTicks(LiveJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.table = ParquetTable(spark, f"{root}/latest", TICK_SCHEMA)
+        self.table = LiveTable(spark, f"{root}/latest", TICK_SCHEMA, "event_tm")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        upsert_versions(self.table, accepted(batch))
+        delivered = accepted(batch).select(*TICK_COLUMNS)
+        stored = join_null_safe(self.table.around(delivered), delivered, tick_key(delivered), "left_semi")
+        self.table.revise(stored, latest_versions(delivered.union(stored.select(*TICK_COLUMNS))), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -31,9 +31,10 @@ def stream_latest_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_tick_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ticks without their redeliveries, each with its ``route``: live, or to the end-of-day load and why.
+    """The delivered ticks, each with its ``route``: live, or to the end-of-day load and why.
 
-    Live consumers get each tick once and only while it is fresh, and no value is lost to the stored tables.
+    Live consumers get each tick once and only while it is fresh. Only redeliveries within the allowed lateness are
+    dropped: later ones all go to the end-of-day load, which weeds out repeats itself, so no value is lost.
     """
     return replay_tables(TickRouter(spark, scratch_folder(spark, "tick-router")), Dataset(spark, data_dir).ticks)
 

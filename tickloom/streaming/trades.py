@@ -27,6 +27,7 @@ from tickloom.schema import (
 from tickloom.sources.table import ParquetTable, batch_table, sessions_of
 from tickloom.streaming.event_log import EventLog, Stretches, open_end
 from tickloom.streaming.job import LiveJob
+from tickloom.streaming.live_table import LiveTable
 
 _SESSION = schema_of(trade_dt=DATE, symbol=TEXT)
 BAR_SCHEMA = schema_of(
@@ -44,7 +45,7 @@ class LiveBars(LiveJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.log = EventLog(spark, f"{root}/versions")
-        self.bars = ParquetTable(spark, f"{root}/bars", BAR_SCHEMA)
+        self.bars = LiveTable(spark, f"{root}/bars", BAR_SCHEMA, "bar_start")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         trades = batch.where(F.col("rec_type") == TRADE).dropna(subset=[*SYMBOL_SESSION, "event_tm", "trade_pr"])
@@ -60,7 +61,7 @@ class LiveBars(LiveJob):
             .agg(*bar_aggregates())
             .selectExpr("bar_start", *SYMBOL_SESSION, *BAR_VALUES)
         )
-        touched.revise(self.bars, bars, time="bar_start")
+        self.bars.revise(self.bars.within(touched), bars, batch_id)
 
     def result(self) -> DataFrame:
         return self.bars.read()
