@@ -19,6 +19,7 @@ SLICING = [
     "asof_trade",
     "best_bid_offer",
     "crossed_market_episodes",
+    "crossover_backtest",
     "effective_spread",
     "exchange_time_at_best",
     "exponential_moving_avg",
@@ -49,6 +50,7 @@ SLICING = [
 
 # Those that do whole-number arithmetic on prices, sizes or times, or pass dates through Python and folder names.
 RANGE_SENSITIVE = [
+    "crossover_backtest",
     "exponential_moving_avg",
     "feed_outages",
     "max_drawdown",
@@ -65,8 +67,11 @@ RANGE_SENSITIVE = [
 INPUT_DRIVEN = [
     "analytical_etl_session",
     "best_bid_offer",
+    "clipped_session_price",
     "comovement_groups",
+    "compact_tick_store",
     "correction_risk_model",
+    "daily_delivery_cycle",
     "liquidity_clusters",
     "market_factor",
     "mid_direction_model",

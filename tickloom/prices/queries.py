@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.prices import is_priced_trade
-from tickloom.prices import bars, clipping, correlation, factor, market, move_events, returns, risk, trends
+from tickloom.prices import backtest, bars, clipping, correlation, factor, market, move_events, returns, risk, trends
 from tickloom.sources.dataset import Dataset
 
 
@@ -43,6 +43,14 @@ def moving_avg_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.crossovers(_priced_trades(spark, data_dir))
 
 
+def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's profit per session from buying or selling one share at every crossover of its moving averages.
+
+    Signals are filled at the next quote's bid or ask, which shows whether they are worth more than the spread.
+    """
+    return backtest.backtest(moving_avg_crossovers(spark, data_dir), Dataset(spark, data_dir).quotes)
+
+
 def rolling_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade with the trailing 30-minute low, high and standard deviation.
 
