@@ -17,7 +17,8 @@ from tickloom.sources.table import ParquetTable
 def store(spark, tmp_path):
     """60 trades and 30 bad lines in six files each, and one quote. The table has a column of its own."""
     for append in range(6):
-        trades = [trade(f"10:{n * 7 % 60:02}", append, (MONDAY, TUESDAY)[n % 2], symbol="BA"[n % 3 % 2]) for n in range(10)]
+        places = [(f"10:{step * 7 % 60:02}", (MONDAY, TUESDAY)[step % 2], "BAB"[step % 3]) for step in range(10)]
+        trades = [trade(clock, append, session, symbol=symbol) for clock, session, symbol in places]
         ticks = [*trades, *[{"rec_type": "B"}] * 5, *[quote("10:00", 1, 2)] * (append == 0)]
         rows = frame(ticks).withColumn("note", F.lit(append)).coalesce(1)
         rows.write.mode("append").partitionBy("rec_type").parquet(str(tmp_path / "ticks"))
@@ -56,7 +57,7 @@ def test_a_stopped_compaction_is_finished_by_the_next(spark, store):
 
 def test_the_old_files_stay_if_the_copy_differs(spark, store, monkeypatch):
     before, read = data_files(store), ParquetTable._entry_rows
-    monkeypatch.setattr(ParquetTable, "_entry_rows", lambda table, entry: read(table, entry).withColumn("note", F.lit(0)))
+    monkeypatch.setattr(ParquetTable, "_entry_rows", lambda *entry: read(*entry).withColumn("note", F.lit(0)))
     with pytest.raises(RuntimeError, match="differ"):
         compact_ticks(spark, str(store))
     assert data_files(store) == before

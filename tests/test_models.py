@@ -149,7 +149,8 @@ def test_a_flat_or_short_history_gives_a_constant_volatility(spark):
 def test_the_volatility_query_gives_each_symbol_with_returns_one_stationary_model(spark, tangled):
     priced = Dataset(spark, tangled).trades.where(is_priced_trade())
     expected = values(period_returns(priced, 5 * MINUTE).groupBy("symbol").count(), "symbol", "count")
-    sound = queries.volatility_forecast(spark, tangled).where("persistence BETWEEN 0 AND 1 AND forecast_volatility >= 0")
+    forecasts = queries.volatility_forecast(spark, tangled)
+    sound = forecasts.where("persistence BETWEEN 0 AND 1 AND forecast_volatility >= 0")
     assert values(sound, "symbol", "return_count") == expected != []
 
 

@@ -63,8 +63,8 @@ def test_a_delimiter_inside_a_field_is_not_taken_for_one(spark):
         fields = csv_line(tick).split(",")
         return [*fields[:place], text, *fields[place + 1 :]]
 
-    with_commas = [with_field(TICKS[0], 7, "1,234.50"), with_field(TICKS[1], 10, "1,300"), with_field(TICKS[0], 6, "X,5")]
-    quoted = [",".join(f'"{field}"' for field in fields) for fields in with_commas]
+    with_commas = [(TICKS[0], 7, "1,234.50"), (TICKS[1], 10, "1,300"), (TICKS[0], 6, "X,5")]
+    quoted = [",".join(f'"{field}"' for field in with_field(*case)) for case in with_commas]
     assert repaired([("csv", line) for line in [*quoted, ";".join(with_field(TICKS[0], 7, "1|5"))]]).isEmpty()
 
 

@@ -167,4 +167,5 @@ def test_the_routing_query_sends_each_timely_tick_live_and_every_late_delivery_a
     ticks, routed = accepted(Dataset(spark, tangled).ticks), QUERIES["stream_late_tick_routing"](spark, tangled)
     in_time = F.expr("trade_dt IS NOT NULL AND arrival_tm <= event_tm + INTERVAL 15 MINUTES").eqNullSafe(True)
     assert_same_rows(routed.where("route = 'late'").drop("route"), ticks.where(~in_time))
-    assert_same_rows(routed.where("route = 'live'").select(*TICK_KEY), ticks.where(in_time).select(*TICK_KEY).distinct())
+    timely = ticks.where(in_time).select(*TICK_KEY).distinct()
+    assert_same_rows(routed.where("route = 'live'").select(*TICK_KEY), timely)

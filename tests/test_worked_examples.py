@@ -39,7 +39,8 @@ def test_trade_side(report):
 
 
 def test_trade_throughs(report):
-    quotes = [quote("10:00", 10, 12, exchange="Y"), quote("10:00", 11, 13, exchange="Z", bid_size=0), quote("10:00", 50, 51)]
+    quotes = [quote("10:00", 10, 12, exchange="Y"), quote("10:00", 11, 13, exchange="Z", bid_size=0)]
+    quotes.append(quote("10:00", 50, 51, exchange="X"))
     prices = {"10:00": 1, "10:00:01": 9, "10:00:02": 10, "10:00:10": 12.5, "10:00:10.000001": 99}
     found = report("trade_throughs", *quotes, *(trade(clock, price) for clock, price in prices.items()))
     assert values(found, "trade_pr", "away_bid_pr", "away_ask_pr") == [(9, 10, 12), (12.5, 10, 12)]
@@ -62,8 +63,9 @@ def test_realized_spread(report):
 def test_market_breadth(report):
     closes = [trade("16:00", 10, symbol=symbol) for symbol in "ABC"]
     moves = [("09:35", "A", 12), ("09:36", "B", 5), ("09:41", "C", 10), ("09:30", "NEW", 7)]
-    found = report("market_breadth", *closes, *(trade(clock, price, TUESDAY, symbol=name) for clock, name, price in moves))
-    marks = {mark: rest for mark, *rest in values(found, "mark_tm", "advancing", "declining", "unchanged", "market_level")}
+    trades = [trade(clock, price, TUESDAY, symbol=symbol) for clock, symbol, price in moves]
+    found = report("market_breadth", *closes, *trades)
+    marks = {mark: figures for _, mark, *figures in found.collect()}
     assert len(marks) == 2 * 79 and marks[at("16:00")] == [0, 0, 0, None]
     assert [marks[at(clock, TUESDAY)] for clock in ("09:30", "09:35", "09:40", "16:00")] == [
         [0, 0, 0, None],
@@ -86,8 +88,8 @@ def test_top_movers(report):
 
 def test_close_revisions(report):
     stored = trade("15:45", 10), trade("16:00", 20), trade("10:00", 5, symbol="B"), trade("16:00", 6, symbol="B")
-    staged = trade("16:00", 30, arrives="17:00"), trade("10:00", 9, arrives="17:00", symbol="B"), trade("10:00", 1, TUESDAY)
-    found = report("close_revisions", *stored, staged=staged)
+    staged = trade("16:00", 30, arrives="17:00"), trade("10:00", 9, arrives="17:00", symbol="B")
+    found = report("close_revisions", *stored, staged=(*staged, trade("10:00", 1, TUESDAY)))
     assert values(found, *found.columns) == [(MONDAY, "AAA", 15, 20, 5)]
 
 
