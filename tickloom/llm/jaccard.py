@@ -107,7 +107,9 @@ class JaccardJoin:
         shared = shared_key_counts(texts.select("owner", "text"), partial(_postings, self._width), total)
         hopeful = self._sets.select("node", "size", "example.*").join(shared, "owner")
         hopeful = staged(hopeful.where(self._is_enough(F.col("n_shared"), F.col("size"))), "hopeful-sets")
-        chosen = texts.join(hopeful, ["owner", "text_hash"]).select("node", "size", "text").distinct()
+        # A hash join spares the texts a sort, and with it a spill.
+        chosen = texts.join(hopeful.hint("shuffle_hash"), ["owner", "text_hash"])
+        chosen = chosen.select("node", "size", "text").distinct()
         shingled = with_computed(chosen, partial(_shingle, self._width), "shingles array<long>", F.col("text"))
         return staged(shingled.drop("text"), "shingles")
 

@@ -36,11 +36,13 @@ def shared_key_counts(rows: DataFrame, postings_of: Callable[[pa.RecordBatch], P
     limit_arrow_batches(spark)
     ranges = max(total // _HELD_POSTINGS + 1, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     # The sort makes a task that is run again pack the same postings together.
-    packs = rows.sortWithinPartitions(*rows.columns).mapInArrow(
-        partial(_pack_all, postings_of, ranges), "key_range long, keys array<int>, owners array<long>"
+    postings = rows.sortWithinPartitions(*rows.columns).mapInArrow(
+        partial(_pack_all, postings_of, ranges), "target long, keys array<int>, owners array<long>"
     )
-    counts = packs.groupBy("key_range").applyInArrow(_count_shared, "owner long, n_shared long")
-    return counts.groupBy("owner").agg(F.sum("n_shared").alias("n_shared"))
+    counts = postings.groupBy("target").applyInArrow(
+        lambda packs: _count_shared(packs, ranges), "target long, owners array<long>, counts array<long>"
+    )
+    return counts.groupBy("target").applyInArrow(_add_up, "owner long, n_shared long")
 
 
 def _pack_all(postings_of: Callable, ranges: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,18 +65,33 @@ def _pack(held: list[Postings], ranges: int) -> pa.RecordBatch:
     # From its third occurrence on a key only has to be counted, and any range can do that.
     surplus = occurrence_numbers(keys) >= 2
     keys[surplus] = scramble(keys[surplus] + np.flatnonzero(surplus).view(np.uint64)) << 32 | _KNOWN_SHARED
-    targets = ((keys >> 32) * np.uint64(ranges) >> 32).view(np.int64)
-    by_target = np.argsort(targets, stable=True)
-    targets, keys, owners = targets[by_target], keys[by_target].astype(np.int32), owners[by_target]
-    bounds = np.append(np.flatnonzero(differs_from_previous(targets)), len(targets))
-    columns = {"key_range": targets[bounds[:-1]], "keys": as_lists(keys, bounds), "owners": as_lists(owners, bounds)}
-    return pa.record_batch(columns)
+    return _by_range(keys, ranges, keys=keys.astype(np.int32), owners=owners)
 
 
-def _count_shared(packs: pa.Table) -> pa.Table:
-    keys, owners = (packs[name].combine_chunks().flatten().to_numpy() for name in ("keys", "owners"))
+def _count_shared(packs: pa.Table, ranges: int) -> pa.Table:
+    """The shared keys in one range of keys, counted per owner and packed by ranges of owners."""
+    keys, owners = _unpacked(packs, "keys", "owners")
     by_key = np.argsort(keys)
     repeats = ~differs_from_previous(keys[by_key])
     is_shared = repeats | np.append(repeats[1:], False) | (keys[by_key] == _KNOWN_SHARED)
     sharing, counts = np.unique(owners[by_key[is_shared]], return_counts=True)
-    return pa.table({"owner": sharing, "n_shared": counts})
+    return pa.table(_by_range(scramble(sharing.view(np.uint64)), ranges, owners=sharing, counts=counts))
+
+
+def _add_up(packs: pa.Table) -> pa.Table:
+    counts = pa.table(_unpacked(packs, "owners", "counts"), ["owner", "n_shared"])
+    totals = counts.group_by("owner", use_threads=False).aggregate([("n_shared", "sum")])
+    return totals.rename_columns({"n_shared_sum": "n_shared"})
+
+
+def _by_range(hashes: np.ndarray, ranges: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each ``target`` range that ``hashes`` fall in, with its part of each column as a list."""
+    targets = ((hashes >> 32) * np.uint64(ranges) >> 32).view(np.int64)
+    order = np.argsort(targets, stable=True)
+    bounds = np.append(np.flatnonzero(differs_from_previous(targets[order])), len(order))
+    lists = {name: as_lists(values[order], bounds) for name, values in columns.items()}
+    return pa.record_batch({"target": targets[order[bounds[:-1]]], **lists})
+
+
+def _unpacked(packs: pa.Table, *names: str) -> list[np.ndarray]:
+    return [packs[name].combine_chunks().flatten().to_numpy() for name in names]
