@@ -16,12 +16,15 @@ from tickloom.llm.edits import within_edits
 from tickloom.llm.linking import linked_groups
 from tickloom.llm.sharing import Postings, shared_key_counts
 from tickloom.llm.simhash import normal_forms, normal_words, simhashes
-from tickloom.llm.spans import as_binary, as_lists, bounds_of, places_within, scramble, sums_between
+from tickloom.llm.spans import as_binary, bytes_of, places_within, scramble, sums_between
 from tickloom.llm.staging import staged
 from tickloom.operators.barrier import evaluate_once
 
 _BLOCK_BITS = 32
-_OCCURRENCES = "doc_id long, text_hash long, line int, digest binary, simhash array<long>"
+_OCCURRENCES = "doc_id long, text_hash long, line int, digest binary, simhash binary"
+
+# A hash join spares the texts a sort, and with it a spill.
+_UNSORTED_JOIN = "shuffle_hash"
 
 
 @dataclass(frozen=True)
@@ -65,7 +68,8 @@ def dedupe_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Da
     """
     limit_arrow_batches(docs.sparkSession)
     texts = docs.select(_document(docs).alias("document"), whole_text().alias("text"))
-    occurrences = texts.select("document.*", "text").mapInArrow(partial(_hash_lines, matching.blocks), _OCCURRENCES)
+    hash_lines = partial(_hash_lines, matching.blocks // 2)
+    occurrences = texts.select("document.*", "text").mapInArrow(hash_lines, _OCCURRENCES)
     place = F.struct(F.struct("doc_id", "text_hash").alias("document"), "line")
     occurrences = staged(occurrences, "lines").select("digest", "simhash", place.alias("place"))
 
@@ -95,9 +99,13 @@ def _similar_forms(forms: DataFrame, texts: DataFrame, matching: LineMatching) -
     shared = shared.agg(F.collect_list((F.col("owner") % blocks).cast("int")).alias("blocks"))
     hopeful = staged(forms.select("node", "simhash", "first").join(shared, "node"), "hopeful-lines")
 
-    bits = F.expr(f"simhash[block DIV 2] >>> {_BLOCK_BITS} * (block % 2) & {2**_BLOCK_BITS - 1}")
-    bucket, member = (bits * blocks + F.col("block")).alias("bucket"), F.struct("node", "simhash").alias("member")
-    postings = hopeful.withColumn("block", F.explode("blocks")).select(bucket, member)
+    def number_at(place: Column, size: int) -> Column:
+        return F.conv(F.hex(F.substring("simhash", place * size + 1, size)), 16, -10).cast("long")
+
+    simhash = F.array(*(number_at(F.lit(part), 8) for part in range(blocks // 2))).alias("simhash")
+    bucket = (number_at(F.col("block"), _BLOCK_BITS // 8) * blocks + F.col("block")).alias("bucket")
+    members = hopeful.withColumn("member", F.struct("node", simhash))
+    postings = members.withColumn("block", F.explode("blocks")).select(bucket, "member")
     spelt = staged(_spell_out(hopeful, texts), "line-texts")
 
     def verify(pairs: DataFrame) -> DataFrame:
@@ -112,7 +120,8 @@ def _similar_forms(forms: DataFrame, texts: DataFrame, matching: LineMatching) -
 def _spell_out(forms: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``node`` and normal ``form`` of some lines, fetched from the documents in which they first occur."""
     wanted = forms.groupBy("first.document").agg(F.collect_list(F.struct("node", "first.line")).alias("wanted"))
-    found = evaluate_once(texts.join(staged(wanted, "wanted-lines"), "document"), F.split("text", "\n").alias("lines"))
+    found = texts.join(staged(wanted, "wanted-lines").hint(_UNSORTED_JOIN), "document")
+    found = evaluate_once(found, F.split("text", "\n").alias("lines"))
     lines = found.selectExpr("inline(transform(wanted, one -> struct(one.node, lines[one.line] AS line)))").distinct()
     return with_computed(lines, _normalise, "form string", F.col("line")).select("node", "form")
 
@@ -127,7 +136,7 @@ def _keepers(forms: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:
     document, removed, lines = (unused_name(docs, name) for name in ("document", "removed", "lines"))
-    marked = docs.join(removals.toDF(document, removed), _document(docs) == F.col(document), "left")
+    marked = docs.join(removals.toDF(document, removed).hint(_UNSORTED_JOIN), _document(docs) == F.col(document), "left")
     split = evaluate_once(marked, F.when(F.isnotnull(removed), F.split("text", "\n")).alias(lines))
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
     shortened = F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n")
@@ -138,7 +147,7 @@ def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:
     return split.withColumns(results).drop(document, removed, lines)
 
 
-def _hash_lines(blocks: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hash_lines(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         split = pc.split_pattern(batch["text"], "\n")
         numbers = places_within(split.value_lengths().to_numpy()).astype(np.int32)
@@ -148,16 +157,18 @@ def _hash_lines(blocks: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
             hashes, has_words = words.hashes(), words.counts > 0
             placed = scramble(hashes + places_within(words.counts).view(np.uint64))
             halves = [sums_between(terms, words.firsts)[has_words] for terms in (placed, scramble(placed))]
-            rows = bounds_of(has_words[has_words])
-            digests = as_binary(np.stack(halves, axis=1), 16 * rows).cast(pa.binary())
-            fingerprints = as_lists(simhashes(words, hashes, blocks // 2).ravel(), blocks // 2 * rows)
+            digests, fingerprints = _rows_as_bytes(np.stack(halves, 1)), _rows_as_bytes(simhashes(words, hashes, length))
             places = piece.drop_columns("text").filter(has_words)
             yield places.append_column("digest", digests).append_column("simhash", fingerprints)
 
 
+def _rows_as_bytes(matrix: np.ndarray) -> pa.Array:
+    return as_binary(matrix, np.arange(len(matrix) + 1) * matrix.shape[1] * matrix.itemsize).cast(pa.binary())
+
+
 def _block_keys(blocks: int, batch: pa.RecordBatch) -> Postings:
     """A key for each block of each SimHash. Its owner is that block of that node."""
-    bits = batch["simhash"].flatten().to_numpy().view("<u4").reshape(-1, blocks).astype(np.int64)
+    bits = bytes_of(batch["simhash"])[0].view("<u4").reshape(-1, blocks).astype(np.int64)
     owners = batch["node"].to_numpy()[:, None] * blocks + np.arange(blocks)
     return scramble((bits * blocks + np.arange(blocks)).ravel().view(np.uint64)), owners.ravel()
 

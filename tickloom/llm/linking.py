@@ -39,7 +39,9 @@ def linked_groups(postings: DataFrame, could_link: CouldLink, verify: Verify) ->
     placed = postings.join(roots, F.col("member.node") == F.col("node"), "left")
     placed = staged(placed.select("bucket", "member", F.coalesce("root", "member.node").alias("group")), "postings")
     remaining = _pairs(_across_groups(placed), could_link).join(with_hubs, ["node", "other"], "left_anti")
-    roots = connected_components(verify(remaining).select("node", "other").union(roots))
+    bridges = _to_roots(_to_roots(verify(remaining).select("node", "other"), "node", roots), "other", roots)
+    mergers = connected_components(bridges)
+    roots = _to_roots(roots, "root", mergers).unionByName(mergers)
     return roots.union(roots.select("root", "root").distinct())
 
 
@@ -48,6 +50,12 @@ def all_links(postings: DataFrame, could_link: CouldLink, verify: Verify) -> Dat
     return verify(_pairs(_across_groups(postings.withColumn("group", F.col("member.node"))), could_link))
 
 
+def _to_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """``rows`` with each node in ``column`` replaced by its root, if it has one."""
+    rooted = rows.join(roots.toDF(column, "its_root"), column, "left")
+    return rooted.withColumn(column, F.coalesce("its_root", column)).select(*rows.columns)
+
+
 def _pairs(meetings: DataFrame, could_link: CouldLink) -> DataFrame:
     nodes = F.col("member.node"), F.col("partner.node")
     hopeful = meetings.where((nodes[0] != nodes[1]) & could_link(F.col("member"), F.col("partner")))

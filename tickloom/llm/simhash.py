@@ -1,6 +1,6 @@
 """Normalising lines and computing their SimHash (Charikar, 2002), a batch at a time."""
 
-from string import ascii_lowercase, digits
+from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +10,11 @@ from tickloom.llm.spans import Spans, bounds_of, bytes_of, differs_from_previous
 
 _SPACE = ord(" ")
 
-# What each byte of lower-case text becomes: digits turn into 0, and ASCII other than letters into a space.
+# What each byte becomes: capitals turn into small letters, digits into 0, and all other ASCII into a space.
 _FOLDED = bytes(
-    byte if byte >= 0x80 or chr(byte) in ascii_lowercase else ord("0") if chr(byte) in digits else _SPACE
+    byte if byte >= 0x80 or chr(byte) in ascii_letters else ord("0") if chr(byte) in digits else _SPACE
     for byte in range(256)
-)
+).lower()
 _OTHER_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 
 # Votes are counted in the eight bytes of a number at once, for as many words at a time as a byte cannot overflow with.
@@ -26,7 +26,9 @@ _FEATURE_BITS = 36
 
 
 def _folded(lines: pa.Array) -> tuple[bytes, np.ndarray]:
-    data, bounds = bytes_of(pc.replace_substring_regex(pc.utf8_lower(lines), _OTHER_PUNCTUATION, " "))
+    beyond_ascii = pc.invert(pc.string_is_ascii(lines))
+    simplified = pc.replace_substring_regex(pc.utf8_lower(lines.filter(beyond_ascii)), _OTHER_PUNCTUATION, " ")
+    data, bounds = bytes_of(pc.replace_with_mask(lines, beyond_ascii, simplified))
     return data.tobytes().translate(_FOLDED), bounds
 
 
@@ -59,14 +61,18 @@ def simhashes(words: Spans, hashes: np.ndarray, length: int) -> np.ndarray:
     line_starts = np.flatnonzero(differs_from_previous(by_line >> _FEATURE_BITS))
     tallies = -(-np.diff(line_starts, append=len(by_line)) // _WORDS_PER_TALLY)
     tally_starts = np.repeat(line_starts, tallies) + _WORDS_PER_TALLY * places_within(tallies)
-    majority = np.add.reduceat(weights, line_starts).astype(np.int32)[:, None] // 2
-
-    result = np.empty((len(line_starts), length), np.int64)
-    votes = np.empty((len(tally_starts), 8), np.uint64)
+    votes, counted = np.empty((len(tally_starts), length, 8), np.uint64), np.empty_like(features)
     for part in range(length):
         ballots = scramble(features + np.uint64(part + 1 << _FEATURE_BITS))
         for shift in range(8):
-            votes[:, shift] = np.add.reduceat((ballots >> shift & _LOWEST_BITS) * weights, tally_starts)
-        in_favour = np.add.reduceat(votes.view(np.uint8), bounds_of(tallies)[:-1], dtype=np.int32)
-        result[:, part] = np.packbits(in_favour > majority, axis=1).view(np.int64)[:, 0]
-    return result
+            np.right_shift(ballots, shift, out=counted)
+            counted &= _LOWEST_BITS
+            counted *= weights
+            votes[:, part, shift] = np.add.reduceat(counted, tally_starts)
+
+    votes, is_long = votes.view(np.uint8).reshape(-1, 64 * length), tallies > 1
+    in_favour = votes[bounds_of(tallies)[:-1]].astype(np.int32)
+    of_long_lines = votes[np.repeat(is_long, tallies)].astype(np.int32)
+    in_favour[is_long] = np.add.reduceat(of_long_lines, bounds_of(tallies[is_long])[:-1])
+    majority = np.add.reduceat(weights, line_starts).astype(np.int32)[:, None] // 2
+    return np.packbits(in_favour > majority, axis=1).view(np.int64)

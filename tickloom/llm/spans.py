@@ -10,9 +10,12 @@ _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A bijection on unsigned 64-bit numbers in which every bit affects all others (the SplitMix64 finaliser)."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    mixed = values ^ (values >> 30)
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> 27
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def bounds_of(counts: np.ndarray) -> np.ndarray:
