@@ -70,9 +70,13 @@ def test_the_threshold_is_met_exactly_and_long_texts_count_whole(spark):
 
 
 def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    base, compared = prose(1, 150), []
-    linked = JaccardJoin._linked
-    monkeypatch.setattr(JaccardJoin, "_linked", lambda join, pairs: compared.append(pairs.count()) or linked(join, pairs))
+    base, linked, compared = prose(1, 150), JaccardJoin._linked, []
+
+    def counting(join, pairs):
+        compared.append(pairs.count())
+        return linked(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_linked", counting)
     docs = documents(spark, [with_words_changed(base, 1, seed) for seed in range(1000)])
     assert {row.component_id for row in JaccardJoin(docs).components().collect()} == {0}
     assert sum(compared) < 10_000

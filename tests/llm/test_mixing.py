@@ -21,10 +21,11 @@ def corpus(spark, sizes: dict) -> DataFrame:
 def scheduled_one_by_one(shares: dict[str, Fraction], blocks: dict[str, int]) -> list[tuple]:
     served, schedule = Counter(), []
     while True:
-        windows = {name: (served[name] // share, math.ceil((served[name] + 1) / share)) for name, share in shares.items()}
-        _, chosen = min((deadline, name) for name, (release, deadline) in windows.items() if release <= len(schedule))
-        if served[chosen] == blocks[chosen]:
+        windows = {name: (served[name] // part, math.ceil((served[name] + 1) / part)) for name, part in shares.items()}
+        released = [(deadline, name) for name, (release, deadline) in windows.items() if release <= len(schedule)]
+        if any(served[name] == blocks[name] for _, name in released):
             return schedule
+        _, chosen = min(released)
         schedule.append((len(schedule), chosen, served[chosen], *windows[chosen]))
         served[chosen] += 1
 

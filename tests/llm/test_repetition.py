@@ -72,7 +72,7 @@ def test_each_limit_rejects_on_its_own(spark):
         "covered": (False, False),
         "long repeat": (False, False),
     }
-    assert [texts["covered"].encode()[start:end].decode() for start, end in rows["covered"].repeat_spans] == [phrase] * 2
+    assert [texts["covered"].encode()[slice(*span)] for span in rows["covered"].repeat_spans] == [phrase.encode()] * 2
     lenient = RepetitionRules(min_words=1, max_covered_fraction=0.6, max_longest_repeat=201)
     assert judge_repetition(documents(spark, list(texts.values())), lenient).where("kept").count() == 4
 

@@ -14,8 +14,8 @@ KEYS = 48_000
 
 
 def moves(spark, before: ShardTree, after: ShardTree) -> Counter:
-    placed = spark.range(KEYS).select(before.shard_of(F.col("id")).alias("old"), after.shard_of(F.col("id")).alias("new"))
-    return Counter({(old, new): count for old, new, count in placed.groupBy("old", "new").count().collect() if old != new})
+    counts = spark.range(KEYS).groupBy(*(tree.shard_of(F.col("id")) for tree in (before, after))).count().collect()
+    return Counter({(old, new): count for old, new, count in counts if old != new})
 
 
 def test_shards_fill_in_proportion_to_their_weights(spark):

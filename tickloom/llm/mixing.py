@@ -65,10 +65,10 @@ def mix_sources(
     :data:`MAX_PERIOD` are met exactly; others are rounded down to that many parts. Sources lighter than one part are
     scheduled together as one, so there may be any number of them. Added columns:
 
-    * ``weight``: the share of all slots that the source gets;
+    * ``weight``: the share of all slots that the source, or the pool that it is in, gets;
     * ``block`` and ``place``: the source's block of ``block_docs`` documents, and the document's place in it;
     * ``release``, ``deadline`` and ``slot``, with ``release <= slot < deadline``. Equal deadlines go by source name;
-    * ``in_mix``: whether the slot comes before the first one for which its source has no block left. These slots have
+    * ``in_mix``: whether the slot comes before any source would have to release a block that it lacks. These slots have
       no gaps, and their documents in the order of ``slot`` and ``place`` are the mix. The others are the surplus.
 
     No row is dropped or repeated. A null source is a source, which ``None`` names. Documents of a source without a
@@ -86,7 +86,7 @@ def mix_sources(
     laned = docs.join(named, F.col("source").eqNullSafe(F.col(known)), "left")
     laned = laned.withColumn(lane, F.coalesce(lane, F.lit(_NO_LANE))).drop(known)
     turns = _one_period(sources)
-    horizon = _first_unfilled_slot(sources, turns, block_docs)
+    horizon = _first_missing_release(sources, turns, block_docs)
 
     ranked = with_offsets(laned, rank, lane, F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1))
     block, share, period = F.expr(f"{rank} DIV {block_docs}"), F.col(plan)["share"], F.col(plan)["period"]
@@ -141,8 +141,8 @@ def _one_period(sources: DataFrame) -> DataFrame:
     return materialize(slots.withColumn("turn", turn), "period")
 
 
-def _first_unfilled_slot(sources: DataFrame, turns: DataFrame, block_docs: int) -> int:
-    """The earliest slot that goes to a lane whose documents are used up."""
+def _first_missing_release(sources: DataFrame, turns: DataFrame, block_docs: int) -> int:
+    """The earliest slot at which a lane whose documents are used up would release another block."""
     blocks = sources.groupBy("lane").agg(F.expr(f"(sum(count) + {block_docs - 1}) DIV {block_docs} AS blocks"))
-    missing = blocks.join(F.broadcast(turns), "lane").where("turn = blocks % share")
-    return missing.agg(F.expr("min(blocks DIV share * period + slot)")).first()[0] or 0
+    scheduled = blocks.join(F.broadcast(turns.where("turn = 0")), "lane")
+    return scheduled.agg(F.expr("min(blocks * period DIV share)")).first()[0] or 0
