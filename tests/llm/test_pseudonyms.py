@@ -38,6 +38,11 @@ def pseudonyms_of(spark, values, key=KEY) -> dict[str, str]:
     return {value: row.text[3:-8] for value, row in zip(values, rows)}
 
 
+def passes_luhn(number: str) -> bool:
+    digits = [int(digit) for digit in reversed(number)]
+    return (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
+
+
 def shape(value: str) -> str:
     return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[0-9]", "9", value)))
 
@@ -55,8 +60,7 @@ def test_the_network_is_a_permutation_and_the_cipher_moves_every_value(size):
 def test_pseudonyms_are_valid_values_of_the_same_format(spark):
     new = pseudonyms_of(spark, VALID)
     assert all(new[value] != value and shape(new[value]) == shape(value) for value in VALID)
-    digits = [int(digit) for digit in reversed(new["4111111111111111"])]
-    assert (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
+    assert passes_luhn(new["4111111111111111"])
     iban = new["GB82WEST12345698765432"]
     assert int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97 == 1
     assert IPv4Address(new["192.0.2.17"])

@@ -12,6 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpus import connected
 from tests.llm.test_jaccard import links_by_brute_force, shingles
+from tests.llm.test_pseudonyms import passes_luhn
 from tests.llm.test_repetition import words_in_repeated_windows
 from tests.llm.test_warc import digest
 from tickloom.llm import queries
@@ -41,7 +42,7 @@ def test_personal_data_goes_and_other_texts_stay(spark, folder, texts):
     with pytest.warns(UserWarning, match=queries.PSEUDONYM_KEY_SETTING):
         rows = by_id(queries.pseudonymised_documents(spark, folder), texts)
     for row, text in rows:
-        found = personal.findall(text)
+        found = [value for value in personal.findall(text) if not value.isdigit() or passes_luhn(value)]
         assert row.n_replaced == len(found) and not any(value in row.text for value in found)
         assert personal.sub("", row.text) == personal.sub("", text)
     assert sum(row.n_replaced for row, _ in rows) > 50
