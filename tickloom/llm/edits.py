@@ -3,28 +3,33 @@
 Spark's own ``levenshtein`` fills a band of cells one at a time, which takes seconds for a single pair of long lines.
 """
 
-from collections import defaultdict
+from collections import defaultdict, deque
 
 _ANCHOR = 12
 
 
 def within_edits(one: str, other: str, limit: int) -> bool:
     """Whether ``limit`` insertions, deletions and substitutions of code points can turn ``one`` into ``other``."""
-    return _cost_of_some_alignment(one, other) <= limit or edit_distance(one, other) <= limit
+    return _is_evidently_within(one, other, limit) or edit_distance(one, other) <= limit
 
 
-def _cost_of_some_alignment(one: str, other: str) -> int:
-    """An upper bound on the distance, which settles near copies quickly: align at a common stretch, and recurse."""
-    if one == other:
-        return 0
-    for start in (len(one) // 2, len(one) // 4, 3 * len(one) // 4, 0):
-        anchor = one[start : start + _ANCHOR]
+def _is_evidently_within(one: str, other: str, limit: int) -> bool:
+    """Settles near copies quickly: align them at common stretches until rewriting all that is left fits the limit."""
+    unaligned, cost = deque([(one, other)]), max(len(one), len(other))
+    while unaligned and cost > limit:
+        one, other = unaligned.popleft()
         slack = abs(len(one) - len(other)) + 4 * _ANCHOR
-        found = other.find(anchor, max(start - slack, 0), start + _ANCHOR + slack)
-        if found >= 0 and len(anchor) == _ANCHOR and (start or len(one) < 8 * _ANCHOR):
-            before = _cost_of_some_alignment(one[:start], other[:found])
-            return before + _cost_of_some_alignment(one[start + _ANCHOR :], other[found + _ANCHOR :])
-    return max(len(one), len(other))
+        for quarters in (2, 1, 3, 0, 4) if len(one) >= _ANCHOR else ():
+            start = (len(one) - _ANCHOR) * quarters // 4
+            found = other.find(one[start : start + _ANCHOR], max(start - slack, 0), start + _ANCHOR + slack)
+            if found >= 0:
+                cost -= max(len(one), len(other))
+                for own, facing in ((one[:start], other[:found]), (one[start + _ANCHOR :], other[found + _ANCHOR :])):
+                    if own != facing:
+                        cost += max(len(own), len(facing))
+                        unaligned.append((own, facing))
+                break
+    return cost <= limit
 
 
 def edit_distance(one: str, other: str) -> int:

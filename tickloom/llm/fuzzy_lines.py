@@ -17,13 +17,17 @@ from tickloom.llm.linking import linked_groups
 from tickloom.llm.sharing import Postings, shared_key_counts
 from tickloom.llm.simhash import normal_forms, normal_words, simhashes
 from tickloom.llm.spans import as_binary, bytes_of, places_within, scramble, sums_between
-from tickloom.llm.staging import staged
+from tickloom.llm.staging import staged, staged_result
 from tickloom.operators.barrier import evaluate_once
 
 _BLOCK_BITS = 32
-_OCCURRENCES = "doc_id long, text_hash long, line int, digest binary, simhash binary"
+_OCCURRENCES = "doc_id long, text_hash long, line int, digest long, second_digest long, simhash binary"
 
-# A hash join spares the texts a sort, and with it a spill.
+# What identifies a normal form. Its SimHash is part of that, so that grouping by form needs no sort to carry it along.
+_DIGEST = ["digest", "second_digest"]
+_FORM = [*_DIGEST, "simhash"]
+
+# A hash join spares its larger side a sort, and with it a spill.
 _UNSORTED_JOIN = "shuffle_hash"
 
 
@@ -66,23 +70,33 @@ def dedupe_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Da
     No row is dropped, even if it loses all its lines. A null text stays null. Null ids come last. Rows that share an
     id are ordered by a hash of their text; if that is equal too, they count as one document and fare alike.
     """
+    return _without_lines(docs, staged_result(docs.sparkSession, lambda: _removals(docs, matching), "removed-lines"))
+
+
+def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each ``document`` that has surplus lines, with their numbers as ``lines``."""
     limit_arrow_batches(docs.sparkSession)
-    texts = docs.select(_document(docs).alias("document"), whole_text().alias("text"))
+    texts = docs.select(_document(docs).alias("document"), "text")
     hash_lines = partial(_hash_lines, matching.blocks // 2)
-    occurrences = texts.select("document.*", "text").mapInArrow(hash_lines, _OCCURRENCES)
-    place = F.struct(F.struct("doc_id", "text_hash").alias("document"), "line")
-    occurrences = staged(occurrences, "lines").select("digest", "simhash", place.alias("place"))
+    occurrences = texts.select("document.*", whole_text().alias("text")).mapInArrow(hash_lines, _OCCURRENCES)
+    occurrences = staged(occurrences, "lines")
 
-    forms = occurrences.groupBy("digest").agg(
-        F.min("place").alias("first"), F.count("*").alias("copies"), F.first("simhash").alias("simhash")
-    )
+    # All three come from the same occurrence, which is all that fetching the form's text needs.
+    somewhere = [F.first(name).alias(name) for name in ("doc_id", "text_hash", "line")]
+    forms = occurrences.groupBy(*_FORM).agg(F.count("*").alias("copies"), *somewhere)
     forms = staged(forms.withColumn("node", F.monotonically_increasing_id()), "line-forms")
-    groups = _similar_forms(forms, texts, matching)
-    keepers = staged(_keepers(forms, groups), "kept-lines")
+    repeated = forms.where("copies > 1").select(*_DIGEST, F.col("node").alias("root"))
+    groups = _similar_forms(forms, texts, matching).union(repeated).groupBy(*_DIGEST).agg(F.min("root").alias("root"))
+
+    contested = occurrences.drop("simhash").join(staged(groups, "line-groups").hint(_UNSORTED_JOIN), _DIGEST)
+    places = staged(contested.drop(*_DIGEST), "contested-lines").select("root", _place().alias("place"))
+    keepers = staged(places.groupBy("root").agg(F.min("place").alias("keeper")), "kept-lines")
+    surplus = places.join(keepers.hint(_UNSORTED_JOIN), "root").where("place != keeper")
+    return surplus.groupBy("place.document").agg(F.collect_set("place.line").alias("lines"))
+
 
-    surplus = occurrences.join(keepers, "digest").where("place != keeper")
-    removals = surplus.groupBy("place.document").agg(F.collect_set("place.line").alias("lines"))
-    return _without_lines(docs, staged(removals, "removed-lines"))
+def _place() -> Column:
+    return F.struct(F.struct("doc_id", "text_hash").alias("document"), "line")
 
 
 def _document(docs: DataFrame) -> Column:
@@ -92,12 +106,12 @@ def _document(docs: DataFrame) -> Column:
 
 
 def _similar_forms(forms: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """The ``node`` of each normal form that is linked with another, its ``first`` place and its group's ``root``."""
+    """The digests of each normal form that is linked with another, and the ``root`` of its group."""
     blocks = matching.blocks
     shared = shared_key_counts(forms.select("node", "simhash"), partial(_block_keys, blocks), forms.count() * blocks)
     shared = shared.groupBy(F.expr(f"owner DIV {blocks}").alias("node"))
     shared = shared.agg(F.collect_list((F.col("owner") % blocks).cast("int")).alias("blocks"))
-    hopeful = staged(forms.select("node", "simhash", "first").join(shared, "node"), "hopeful-lines")
+    hopeful = staged(forms.join(shared.hint(_UNSORTED_JOIN), "node"), "hopeful-lines")
 
     def number_at(place: Column, size: int) -> Column:
         return F.conv(F.hex(F.substring("simhash", place * size + 1, size)), 16, -10).cast("long")
@@ -105,7 +119,7 @@ def _similar_forms(forms: DataFrame, texts: DataFrame, matching: LineMatching) -
     simhash = F.array(*(number_at(F.lit(part), 8) for part in range(blocks // 2))).alias("simhash")
     bucket = (number_at(F.col("block"), _BLOCK_BITS // 8) * blocks + F.col("block")).alias("bucket")
     members = hopeful.withColumn("member", F.struct("node", simhash))
-    postings = members.withColumn("block", F.explode("blocks")).select(bucket, "member")
+    postings = staged(members.withColumn("block", F.explode("blocks")).select(bucket, "member"), "line-blocks")
     spelt = staged(_spell_out(hopeful, texts), "line-texts")
 
     def verify(pairs: DataFrame) -> DataFrame:
@@ -113,30 +127,23 @@ def _similar_forms(forms: DataFrame, texts: DataFrame, matching: LineMatching) -
         judged = with_computed(facing, matching.are_similar, "similar boolean", F.col("form"), F.col("other_form"))
         return judged.where("similar").select("node", "other")
 
-    groups = linked_groups(postings, matching.could_link, verify)
-    return staged(groups.join(hopeful.select("node", "first"), "node"), "line-groups")
+    return linked_groups(postings, matching.could_link, verify).join(hopeful, "node").select(*_DIGEST, "root")
 
 
 def _spell_out(forms: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``node`` and normal ``form`` of some lines, fetched from the documents in which they first occur."""
-    wanted = forms.groupBy("first.document").agg(F.collect_list(F.struct("node", "first.line")).alias("wanted"))
+    """The ``node`` and normal ``form`` of some lines, each fetched from one document in which it occurs."""
+    places = forms.select("node", _place().alias("place"))
+    wanted = places.groupBy("place.document").agg(F.collect_list(F.struct("node", "place.line")).alias("wanted"))
     found = texts.join(staged(wanted, "wanted-lines").hint(_UNSORTED_JOIN), "document")
-    found = evaluate_once(found, F.split("text", "\n").alias("lines"))
+    found = evaluate_once(found, F.split(whole_text(), "\n").alias("lines"))
     lines = found.selectExpr("inline(transform(wanted, one -> struct(one.node, lines[one.line] AS line)))").distinct()
     return with_computed(lines, _normalise, "form string", F.col("line")).select("node", "form")
 
 
-def _keepers(forms: DataFrame, groups: DataFrame) -> DataFrame:
-    """For the ``digest`` of each form whose group has several occurrences, the place of the ``keeper`` among them."""
-    earliest = staged(groups.groupBy("root").agg(F.min("first").alias("keeper")), "earliest-lines")
-    linked = groups.join(earliest, "root").select("node", "keeper")
-    repeated = forms.join(linked, "node", "left").where("copies > 1 OR keeper IS NOT NULL")
-    return repeated.select("digest", F.coalesce("keeper", "first").alias("keeper"))
-
-
 def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:
     document, removed, lines = (unused_name(docs, name) for name in ("document", "removed", "lines"))
-    marked = docs.join(removals.toDF(document, removed).hint(_UNSORTED_JOIN), _document(docs) == F.col(document), "left")
+    removals = removals.toDF(document, removed).hint(_UNSORTED_JOIN)
+    marked = docs.join(removals, _document(docs) == F.col(document), "left")
     split = evaluate_once(marked, F.when(F.isnotnull(removed), F.split("text", "\n")).alias(lines))
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
     shortened = F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n")
@@ -156,14 +163,10 @@ def _hash_lines(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
             words = normal_words(piece["text"])
             hashes, has_words = words.hashes(), words.counts > 0
             placed = scramble(hashes + places_within(words.counts).view(np.uint64))
-            halves = [sums_between(terms, words.firsts)[has_words] for terms in (placed, scramble(placed))]
-            digests, fingerprints = _rows_as_bytes(np.stack(halves, 1)), _rows_as_bytes(simhashes(words, hashes, length))
-            places = piece.drop_columns("text").filter(has_words)
-            yield places.append_column("digest", digests).append_column("simhash", fingerprints)
-
-
-def _rows_as_bytes(matrix: np.ndarray) -> pa.Array:
-    return as_binary(matrix, np.arange(len(matrix) + 1) * matrix.shape[1] * matrix.itemsize).cast(pa.binary())
+            digests = [sums_between(terms, words.firsts).view(np.int64) for terms in (placed, scramble(placed))]
+            found = pa.record_batch([*piece.columns[:-1], *digests], [*piece.schema.names[:-1], *_DIGEST])
+            fingerprints = as_binary(simhashes(words, hashes, length), 8 * length * np.arange(has_words.sum() + 1))
+            yield found.filter(has_words).append_column("simhash", fingerprints.cast(pa.binary()))
 
 
 def _block_keys(blocks: int, batch: pa.RecordBatch) -> Postings:

@@ -6,8 +6,10 @@ members of different groups can add anything, and all such pairs are compared. T
 that comparing every pair would give.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ Verify = Callable[[DataFrame], DataFrame]
 # A large bucket is compared in tiles with about this many members on each side.
 TILE_MEMBERS = 512
 
+# How many links a task holds at once.
+_HELD_LINKS = 2**21
+
 
 def linked_groups(postings: DataFrame, could_link: CouldLink, verify: Verify) -> DataFrame:
     """Each ``node`` that has a link, with the least node of its group as ``root``.
@@ -34,13 +39,13 @@ def linked_groups(postings: DataFrame, could_link: CouldLink, verify: Verify) ->
     hubs = postings.groupBy("bucket").agg(F.array(F.min("member"), by_lot).alias("hubs"), F.count("*").alias("size"))
     hubs = hubs.where("size > 1").select("bucket", F.explode(F.array_distinct("hubs")).alias("partner"))
     with_hubs = staged(_pairs(postings.join(staged(hubs, "hubs"), "bucket"), could_link), "hub-pairs")
-    roots = connected_components(verify(with_hubs))
+    roots = _components(verify(with_hubs))
 
     placed = postings.join(roots, F.col("member.node") == F.col("node"), "left")
     placed = staged(placed.select("bucket", "member", F.coalesce("root", "member.node").alias("group")), "postings")
     remaining = _pairs(_across_groups(placed), could_link).join(with_hubs, ["node", "other"], "left_anti")
     bridges = _to_roots(_to_roots(verify(remaining).select("node", "other"), "node", roots), "other", roots)
-    mergers = connected_components(bridges)
+    mergers = _components(bridges)
     roots = _to_roots(roots, "root", mergers).unionByName(mergers)
     return roots.union(roots.select("root", "root").distinct())
 
@@ -50,6 +55,36 @@ def all_links(postings: DataFrame, could_link: CouldLink, verify: Verify) -> Dat
     return verify(_pairs(_across_groups(postings.withColumn("group", F.col("member.node"))), could_link))
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """Each task first turns its own share of the links into stars, which leaves fewer distributed steps to take."""
+    shares = links.select("node", "other").hint("rebalance", "node")
+    return connected_components(shares.mapInArrow(_as_stars, "node long, other long"))
+
+
+def _as_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, count = [], 0
+    for batch in batches:
+        held.append(np.stack(batch.columns))
+        count += len(batch)
+        if count >= _HELD_LINKS:
+            yield _stars(np.concatenate(held, axis=1))
+            held, count = [], 0
+    if count:
+        yield _stars(np.concatenate(held, axis=1))
+
+
+def _stars(links: np.ndarray) -> pa.RecordBatch:
+    """Each node of two rows of ``links`` with the least node that they connect it to."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    least = np.arange(len(nodes))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(least, ends.max(axis=0), ends.min(axis=0))
+        while (least != least[least]).any():
+            least = least[least]
+        ends = least[ends]
+    return pa.record_batch({"node": nodes, "other": nodes[least]})
+
+
 def _to_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """``rows`` with each node in ``column`` replaced by its root, if it has one."""
     rooted = rows.join(roots.toDF(column, "its_root"), column, "left")

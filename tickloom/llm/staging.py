@@ -1,18 +1,30 @@
 """Storing the result of a step in the shared checkpoint folder, and freeing the disk space that the step used."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
 
-from tickloom.sources.scratch import materialize
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.sources.scratch import scratch_folder, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# These tables are mostly hashes, for which Parquet would build dictionaries only to give them up.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": False}
+
 
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """``rows`` as a stored table. Spark drops their shuffle files at once, since nothing will be computed from them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, True)
-    try:
-        return materialize(rows, purpose)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+    return staged_result(rows.sparkSession, lambda: rows, purpose)
+
+
+def staged_result(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Like :func:`staged` for the result of ``compute``. The tables that it stores on the way are removed again."""
+    folder, cleanup = scratch_folder(spark, purpose), spark.conf.get(_SHUFFLE_CLEANUP)
+    with scratch_scope(spark):
+        rows = compute()
+        spark.conf.set(_SHUFFLE_CLEANUP, True)
+        try:
+            rows.write.options(**_WRITE_OPTIONS).parquet(folder)
+        finally:
+            spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+    return spark.read.schema(rows.schema).parquet(folder)
