@@ -32,9 +32,8 @@ def shared_key_counts(rows: DataFrame, postings_of: Callable[[pa.RecordBatch], P
     ranges as that calls for, and within a range 32 bits tell the keys apart; a clash merely lets a key pass as shared.
     However frequent a key is, its range receives it no more than twice from each million postings.
     """
-    spark = rows.sparkSession
-    limit_arrow_batches(spark)
-    ranges = max(total // _HELD_POSTINGS + 1, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    limit_arrow_batches(rows.sparkSession)
+    ranges = total // _HELD_POSTINGS + 1
     # The sort makes a task that is run again pack the same postings together.
     postings = rows.sortWithinPartitions(*rows.columns).mapInArrow(
         partial(_pack_all, postings_of, ranges), "target long, keys array<int>, owners array<long>"
@@ -87,7 +86,7 @@ def _add_up(packs: pa.Table) -> pa.Table:
 def _by_range(hashes: np.ndarray, ranges: int, **columns: np.ndarray) -> pa.RecordBatch:
     """One row for each ``target`` range that ``hashes`` fall in, with its part of each column as a list."""
     targets = ((hashes >> 32) * np.uint64(ranges) >> 32).view(np.int64)
-    order = np.argsort(targets, stable=True)
+    order = np.argsort(targets.astype(np.min_scalar_type(ranges)), stable=True)
     bounds = np.append(np.flatnonzero(differs_from_previous(targets[order])), len(order))
     lists = {name: as_lists(values[order], bounds) for name, values in columns.items()}
     return pa.record_batch({"target": targets[order[bounds[:-1]]], **lists})
