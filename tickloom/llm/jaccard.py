@@ -31,7 +31,7 @@ from tickloom.llm.linking import all_links, linked_groups
 from tickloom.llm.sharing import Postings, shared_key_counts
 from tickloom.llm.shingles import shingle_sets
 from tickloom.llm.spans import as_lists
-from tickloom.llm.staging import staged
+from tickloom.llm.staging import staged, staged_result
 
 # The order is cut wherever the number of sets that hold a shingle reaches a power of this.
 _FRAGMENT_GROWTH = 4
@@ -148,9 +148,12 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
     Texts without words are in no group and all stay. Rows that share the least id of their group all stay, and so do
     those of a group in which every id is null.
     """
-    members = JaccardJoin(docs, width, threshold).components()
-    surplus = members.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "text_hash")
-    surplus = staged(surplus.distinct(), "near-duplicates")
+
+    def find_surplus() -> DataFrame:
+        members = JaccardJoin(docs, width, threshold).components()
+        return members.where("doc_id IS DISTINCT FROM component_id").select("doc_id", "text_hash").distinct()
+
+    surplus = staged_result(docs.sparkSession, find_surplus, "near-duplicates")
     same_row = docs["doc_id"].eqNullSafe(surplus["doc_id"]) & (F.xxhash64(docs["text"]) == surplus["text_hash"])
     return docs.join(surplus, same_row, "left_anti")
 
