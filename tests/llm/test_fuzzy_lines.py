@@ -94,6 +94,13 @@ def test_the_result_equals_comparing_all_pairs(spark, monkeypatch):
     assert sum(row.n_lines_removed for row in rows) > len(lines) - len(set(lines)) + 100
 
 
+def test_narrow_blocks_find_typos_in_short_lines(spark):
+    lines = [prose(seed, 10) for seed in range(100)]
+    docs = documents(spark, ["\n".join(lines), "\n".join(f"{line}s" for line in lines)])
+    rows = dedupe_lines(docs, LineMatching(blocks=48, block_bits=16)).orderBy("doc_id").collect()
+    assert rows[0].n_lines_removed == 0 and rows[1].n_lines_removed > 80
+
+
 def test_very_long_lines_and_texts(spark):
     long = prose(1, 30_000)
     texts = [long, f"start\n{with_words_changed(long, 30, 1)}", "again\n" * 100_000 + "end"]

@@ -20,7 +20,6 @@ from tickloom.llm.spans import as_binary, bytes_of, places_within, scramble, sum
 from tickloom.llm.staging import staged, staged_result
 from tickloom.operators.barrier import evaluate_once
 
-_BLOCK_BITS = 32
 _OCCURRENCES = "doc_id long, text_hash long, line int, digest long, second_digest long, simhash binary"
 
 # What identifies a normal form. Its SimHash is part of that, so that grouping by form needs no sort to carry it along.
@@ -33,24 +32,33 @@ _UNSORTED_JOIN = "shuffle_hash"
 
 @dataclass(frozen=True)
 class LineMatching:
-    """When two different normalised lines are linked: all three conditions have to hold."""
+    """When two different normalised lines are linked: all conditions have to hold."""
 
     blocks: int = 12
-    """Their SimHashes, of this even number of 32-bit blocks, agree in a whole block. By the pigeonhole principle they
-    do if they differ in fewer bits than there are blocks, and they often do beyond that."""
+    """Their SimHashes, which have this many blocks, agree in a whole block. By the pigeonhole principle they do if they
+    differ in fewer bits than there are blocks, and they often do beyond that."""
+    block_bits: int = 32
+    """Or 16, which finds far more pairs of short lines but lets chance fill the buckets beyond a million lines."""
     max_bit_share: float = 0.25
     """The SimHashes differ in no more than this share of their bits. Unrelated lines differ in half."""
     min_similarity: float = 0.8
     """One minus their edit distance, as a share of the longer line, is at least this."""
 
     def __post_init__(self) -> None:
-        if self.blocks < 2 or self.blocks % 2 or not 0 < self.min_similarity <= 1:
-            raise ValueError("The blocks are a positive even number, and the similarity lies above 0 and at most at 1.")
+        if self.block_bits not in (16, 32) or self.blocks < 1 or self.blocks * self.block_bits % 64:
+            raise ValueError("Blocks have 16 or 32 bits each, and a multiple of 64 together.")
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("The similarity lies above 0 and at most at 1.")
+
+    @property
+    def length(self) -> int:
+        """How many 64-bit numbers a SimHash has."""
+        return self.blocks * self.block_bits // 64
 
     def could_link(self, one: Column, other: Column) -> Column:
         """Whether the ``simhash`` fields of two lines are close enough."""
-        parts = (one["simhash"][part].bitwiseXOR(other["simhash"][part]) for part in range(self.blocks // 2))
-        return sum(map(F.bit_count, parts)) <= int(self.max_bit_share * self.blocks * _BLOCK_BITS)
+        parts = (one["simhash"][part].bitwiseXOR(other["simhash"][part]) for part in range(self.length))
+        return sum(map(F.bit_count, parts)) <= int(self.max_bit_share * self.blocks * self.block_bits)
 
     def are_similar(self, lines: pa.Array, others: pa.Array) -> list[pa.Array]:
         """Whether each pair of normalised lines is within the edit similarity."""
@@ -77,7 +85,7 @@ def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Each ``document`` that has surplus lines, with their numbers as ``lines``."""
     limit_arrow_batches(docs.sparkSession)
     texts = docs.select(_document(docs).alias("document"), "text")
-    hash_lines = partial(_hash_lines, matching.blocks // 2)
+    hash_lines = partial(_hash_lines, matching.length)
     occurrences = texts.select("document.*", whole_text().alias("text")).mapInArrow(hash_lines, _OCCURRENCES)
     occurrences = staged(occurrences, "lines")
 
@@ -108,7 +116,7 @@ def _document(docs: DataFrame) -> Column:
 def _similar_forms(forms: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """The digests of each normal form that is linked with another, and the ``root`` of its group."""
     blocks = matching.blocks
-    shared = shared_key_counts(forms.select("node", "simhash"), partial(_block_keys, blocks), forms.count() * blocks)
+    shared = shared_key_counts(forms.select("node", "simhash"), partial(_block_keys, matching), forms.count() * blocks)
     shared = shared.groupBy(F.expr(f"owner DIV {blocks}").alias("node"))
     shared = shared.agg(F.collect_list((F.col("owner") % blocks).cast("int")).alias("blocks"))
     hopeful = staged(forms.join(shared.hint(_UNSORTED_JOIN), "node"), "hopeful-lines")
@@ -116,8 +124,8 @@ def _similar_forms(forms: DataFrame, texts: DataFrame, matching: LineMatching) -
     def number_at(place: Column, size: int) -> Column:
         return F.conv(F.hex(F.substring("simhash", place * size + 1, size)), 16, -10).cast("long")
 
-    simhash = F.array(*(number_at(F.lit(part), 8) for part in range(blocks // 2))).alias("simhash")
-    bucket = (number_at(F.col("block"), _BLOCK_BITS // 8) * blocks + F.col("block")).alias("bucket")
+    simhash = F.array(*(number_at(F.lit(part), 8) for part in range(matching.length))).alias("simhash")
+    bucket = (number_at(F.col("block"), matching.block_bits // 8) * blocks + F.col("block")).alias("bucket")
     members = hopeful.withColumn("member", F.struct("node", simhash))
     postings = staged(members.withColumn("block", F.explode("blocks")).select(bucket, "member"), "line-blocks")
     spelt = staged(_spell_out(hopeful, texts), "line-texts")
@@ -169,9 +177,10 @@ def _hash_lines(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
             yield found.filter(has_words).append_column("simhash", fingerprints.cast(pa.binary()))
 
 
-def _block_keys(blocks: int, batch: pa.RecordBatch) -> Postings:
+def _block_keys(matching: LineMatching, batch: pa.RecordBatch) -> Postings:
     """A key for each block of each SimHash. Its owner is that block of that node."""
-    bits = bytes_of(batch["simhash"])[0].view("<u4").reshape(-1, blocks).astype(np.int64)
+    blocks = matching.blocks
+    bits = bytes_of(batch["simhash"])[0].view(f"u{matching.block_bits // 8}").reshape(-1, blocks).astype(np.int64)
     owners = batch["node"].to_numpy()[:, None] * blocks + np.arange(blocks)
     return scramble((bits * blocks + np.arange(blocks)).ravel().view(np.uint64)), owners.ravel()
 
