@@ -63,6 +63,12 @@ def test_the_old_files_stay_if_the_copy_differs(spark, store, monkeypatch):
     assert data_files(store) == before
 
 
+def test_a_table_with_deeper_folders_is_refused(spark, store, tmp_path):
+    spark.read.parquet(str(store)).write.partitionBy("rec_type", "note").parquet(str(tmp_path / "deeper"))
+    with pytest.raises(ValueError, match="folders below"):
+        compact_ticks(spark, str(tmp_path / "deeper"))
+
+
 def test_the_query_returns_every_tick_from_one_file_per_type(spark, tangled):
     compacted = compact_tick_store(spark, tangled)
     assert_same_rows(compacted, Dataset(spark, tangled).ticks.withColumn("file_nb", F.lit(1)))

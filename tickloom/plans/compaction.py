@@ -47,7 +47,10 @@ def compact_ticks(spark: SparkSession, path: str, max_file_rows: int = MAX_FILE_
     table = ParquetTable(spark, path, TICK_SCHEMA, ("rec_type",), options={"maxRecordsPerFile": max_file_rows})
     table.recover()
     if table.partition_values():
-        table = replace(table, schema=spark.read.option("mergeSchema", True).parquet(path).schema)
+        stored = spark.read.option("mergeSchema", True).parquet(path)
+        if not all(file.split("/")[-2].startswith("rec_type=") for file in stored.inputFiles()):
+            raise ValueError(f"{path} has folders below those of its record types, which compacting would merge.")
+        table = replace(table, schema=stored.schema)
     report = []
     for kind in table.partition_values():
         before = after = _state(table.read([kind]))
