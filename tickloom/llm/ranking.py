@@ -1,12 +1,15 @@
 """Numbering the rows of groups of any size in a reproducible random order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.columns import unused_name
 
 # A group is cut into 2**14 stretches by the leading bits of its rows' draws: ten billion rows give 600,000 each.
-_STRETCH_BITS = 14
+# The stretches' own totals are added up in the same way, 2**7 at a time.
+_STRETCH_BITS = (14, 7)
 
 
 def with_offsets(rows: DataFrame, name: str, group: str, draw: Column, size: Column) -> DataFrame:
@@ -16,19 +19,25 @@ def with_offsets(rows: DataFrame, name: str, group: str, draw: Column, size: Col
     gets a whole group: each stretch is summed up on its own and learns what precedes it from one row per stretch.
     Rows with equal draws follow one another. Neither ``group`` nor ``size`` may be null.
     """
+    return _with_offsets(rows, name, group, draw, size.cast("long"), _STRETCH_BITS)
+
+
+def _with_offsets(rows: DataFrame, name: str, group: str, draw: Column, size: Column, bits: Sequence[int]) -> DataFrame:
     order, amount, stretch, before, their_group, their_stretch = (
         unused_name(rows, f"{name}_{part}") for part in ("draw", "size", "stretch", "before", "group", "part")
     )
-    placed = rows.withColumns({order: draw, amount: size.cast("long")})
-    placed = placed.withColumn(stretch, F.shiftright(order, 64 - _STRETCH_BITS))
+    placed = rows.withColumns({order: draw, amount: size})
 
-    def preceding(partition: list[str], sequence: list[str]) -> Column:
-        frame = Window.partitionBy(*partition).orderBy(*sequence).rowsBetween(Window.unboundedPreceding, 0)
+    def preceding(*partition: str) -> Column:
+        frame = Window.partitionBy(*partition).orderBy(order, amount).rowsBetween(Window.unboundedPreceding, 0)
         return F.sum(amount).over(frame) - F.col(amount)
 
+    if not bits:
+        return placed.withColumn(name, preceding(group)).drop(order, amount)
+    placed = placed.withColumn(stretch, F.col(order).bitwiseAND(-(2 ** (64 - bits[0]))))
     totals = placed.groupBy(group, stretch).agg(F.sum(amount).alias(amount))
-    starts = totals.select(group, stretch, preceding([group], [stretch])).toDF(their_group, their_stretch, before)
+    starts = _with_offsets(totals, before, group, F.col(stretch), F.col(amount), bits[1:])
+    starts = starts.select(group, stretch, before).toDF(their_group, their_stretch, before)
     same_stretch = (F.col(group) == F.col(their_group)) & (F.col(stretch) == F.col(their_stretch))
-    offset = F.col(before) + preceding([group, stretch], [order, amount])
-    numbered = placed.join(starts, same_stretch).withColumn(name, offset)
+    numbered = placed.join(starts, same_stretch).withColumn(name, F.col(before) + preceding(group, stretch))
     return numbered.drop(order, amount, stretch, before, their_group, their_stretch)
