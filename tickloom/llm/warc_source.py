@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.llm.columns import limit_arrow_batches
 from tickloom.llm.warc_format import Record, WarcError, encode_record, gzip_member, read_records
+from tickloom.session import task_count
 
 # The columns that hold one WARC header each.
 HEADER_COLUMNS = {
@@ -67,11 +68,13 @@ def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = tuple(COL
     Unless ``columns`` names ``http_head`` or ``payload``, no contents are read at all. Payloads come without HTTP
     chunking and compression, or as stored if they cannot be decoded. A damaged archive fails the job.
 
-    A task reads whole files, about ``partition_bytes`` (128 MB) of them. Spark 4.1 keeps one set of pushed filters per
-    load, so call this once for each differently filtered use within a query.
+    A task reads whole files: up to ``partition_bytes`` (128 MB) of them, and less if that gives fewer tasks than
+    ``min_partitions`` (as many as a shuffle has). Spark 4.1 keeps one set of pushed filters per load, so call this once
+    for each differently filtered use within a query.
     """
     register(spark)
     schema = ", ".join(f"{name} {COLUMNS[name]}" for name in dict.fromkeys([*columns, "content_length"]))
+    options.setdefault("min_partitions", task_count(spark))
     records = spark.read.format(WarcDataSource.name()).schema(schema).options(**options).load(path)
     # Always true. Without a filter of its own, a query would inherit those of the previous query on the same load.
     return records.where("content_length >= 0").select(*columns)
@@ -149,6 +152,7 @@ class WarcReader(datasource.DataSourceReader):
     def __init__(self, options: Mapping[str, str], schema: StructType):
         self._store, self._root = _locate(options["path"])
         self._partition_bytes = int(options.get("partition_bytes", 128 * _MEGABYTE))
+        self._min_partitions = int(options.get("min_partitions", 1))
         self._schema = to_arrow_schema(schema)
         self._wants_contents = not _CONTENTS.keys().isdisjoint(schema.names)
         self._filters: list[datasource.Filter] = []
@@ -159,14 +163,15 @@ class WarcReader(datasource.DataSourceReader):
 
     def partitions(self) -> list[Files]:
         on_file = [condition for condition in self._filters if _column_of(condition) == "file"]
+        wanted = [file for file in self._archives() if all(_holds(test, {"file": file.path}) for test in on_file)]
+        share = min(self._partition_bytes, sum(file.size for file in wanted) / self._min_partitions)
         tasks, filled = [Files([])], 0
-        for archive in sorted(self._archives(), key=lambda archive: (-archive.size, archive.path)):
-            if all(_holds(condition, {"file": archive.path}) for condition in on_file):
-                if filled and filled + archive.size > self._partition_bytes:
-                    tasks.append(Files([]))
-                    filled = 0
-                tasks[-1].paths.append(archive.path)
-                filled += archive.size
+        for file in sorted(wanted, key=lambda file: (-file.size, file.path)):
+            if filled and filled + file.size > share:
+                tasks.append(Files([]))
+                filled = 0
+            tasks[-1].paths.append(file.path)
+            filled += file.size
         return tasks
 
     def read(self, partition: Files) -> Iterator[pa.RecordBatch]:
