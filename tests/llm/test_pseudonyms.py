@@ -75,6 +75,17 @@ def test_pseudonyms_are_valid_values_of_the_same_format(spark):
     assert all(under_another_key[value] != new[value] for value in VALID)
 
 
+def test_written_dates_stay_linked_with_those_in_digits(spark):
+    new = pseudonyms_of(spark, ["2020-03-05", "5 March 2020", "March 5, 2020", "30 February 2020"])
+    day = date.fromisoformat(new["2020-03-05"])
+    assert list(new.values())[1:] == [f"{day.day} {day:%B %Y}", f"{day:%B} {day.day}, {day.year}", "30 February 2020"]
+
+
+def test_a_card_is_found_behind_another_group_of_digits(spark):
+    alone, after_a_year = pseudonyms_of(spark, ["4111 1111 1111 1111", "2023 4111 1111 1111 1111"]).values()
+    assert after_a_year == f"2023 {alone}"
+
+
 def test_what_fails_validation_is_left_alone(spark):
     assert pseudonyms_of(spark, INVALID) == {value: value for value in INVALID}
 

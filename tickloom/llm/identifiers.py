@@ -16,9 +16,11 @@ _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The area, group and serial numbers that a US social security number can have.
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 
+_MONTHS = "January February March April May June July August September October November December".split()
+
 
 class Kind(NamedTuple):
-    """``pattern`` finds candidates. ``replace`` gives a pseudonym of the same length, or None if one is not valid."""
+    """``pattern`` finds candidates. ``replace`` gives a pseudonym of the same format, or None if one is not valid."""
 
     pattern: str
     replace: Callable[[Cipher, str], str | None]
@@ -114,6 +116,17 @@ def _day_first_date(cipher: Cipher, day: int | None) -> str | None:
     return other.strftime("%d/%m/%Y")
 
 
+def _written_date(cipher: Cipher, value: str) -> str | None:
+    """A date like 5 March 2020 or March 5, 2020 becomes the same day as it would in digits."""
+    (day_of_month, year), month = re.findall("[0-9]+", value), re.search("[A-Za-z]+", value)[0]
+    day = _ordinal(int(year), _MONTHS.index(month) + 1, int(day_of_month))
+    if day is None:
+        return None
+    other = _other_day(cipher, day)
+    parts = {day_of_month: str(other.day), month: _MONTHS[other.month - 1], year: str(other.year)}
+    return re.sub("[0-9A-Za-z]+", lambda part: parts[part[0]], value)
+
+
 def _ordinal(year: int, month: int, day: int) -> int | None:
     try:
         ordinal = date(year, month, day).toordinal()
@@ -153,6 +166,10 @@ KINDS = {
         r"|[0-9]{2}(?:-[0-9]{2}-|/[0-9]{2}/|\.[0-9]{2}\.)[0-9]{4})(?![0-9])",
         _date,
     ),
+    "written_date": Kind(
+        _standing_alone("(?:[0-9][0-9]? (?:{0})|(?:{0}) [0-9][0-9]?),? [0-9]{{4}}".format("|".join(_MONTHS))),
+        _written_date,
+    ),
     "ssn": Kind(_standing_alone(r"[0-9]{3}-[0-9]{2}-[0-9]{4}"), _ssn),
     "card": Kind(
         _standing_alone(r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"),

@@ -1,5 +1,6 @@
 """Replacing personal data in texts by pseudonyms of the same format."""
 
+import io
 import re
 from collections.abc import Collection
 from functools import partial
@@ -22,9 +23,9 @@ _REPLACED = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end":
 def pseudonymise(docs: DataFrame, key: bytes, kinds: Collection[str] = tuple(KINDS)) -> DataFrame:
     """``docs`` with pseudonyms in ``text``, and in ``replaced`` the kind and the range of code points of each.
 
-    Card numbers, IBANs, social security numbers, phone numbers, IPv4 addresses, numeric dates and email addresses are
+    Card numbers, IBANs, social security numbers, phone numbers, IPv4 addresses, dates and email addresses are
     validated, by check digits, ranges or the calendar, and then permuted among the valid values of their format.
-    What fails validation is left alone. Punctuation and length never change.
+    What fails validation is left alone. Punctuation never changes, nor does the length of any but a written date.
 
     The secret ``key`` and the value alone decide a pseudonym. So equal values stay linked across documents and runs,
     and different values stay different, without a shuffle or a table of values. Whoever has the key can undo it with
@@ -34,7 +35,11 @@ def pseudonymise(docs: DataFrame, key: bytes, kinds: Collection[str] = tuple(KIN
 
 
 def restore(docs: DataFrame, key: bytes, kinds: Collection[str] = tuple(KINDS)) -> DataFrame:
-    """The inverse of :func:`pseudonymise` with the same ``key`` and ``kinds``."""
+    """The inverse of :func:`pseudonymise` with the same ``key`` and ``kinds``.
+
+    A written date comes back without a leading zero. Where groups of digits run on into a pseudonym, they can by
+    chance pass for a valid number with it and are then restored wrongly.
+    """
     return _replace(docs, key, kinds, reverse=True)
 
 
@@ -59,13 +64,14 @@ def _rewrite_all(finder: re.Pattern, cipher: Cipher, texts: pa.Array) -> list[pa
 
 
 def _rewrite(finder: re.Pattern, cipher: Cipher, text: str) -> tuple[str, list[tuple[str, int, int]]]:
-    replaced = []
-
-    def substitute(found: re.Match) -> str:
+    rewritten, replaced, copied = io.StringIO(newline=""), [], 0
+    found = finder.search(text)
+    while found:
         pseudonym = KINDS[found.lastgroup].replace(cipher, found[0])
-        if pseudonym is None:
-            return found[0]
-        replaced.append((found.lastgroup, *found.span()))
-        return pseudonym
-
-    return finder.sub(substitute, text), replaced
+        if pseudonym is not None:
+            rewritten.write(text[copied : found.start()] + pseudonym)
+            replaced.append((found.lastgroup, rewritten.tell() - len(pseudonym), rewritten.tell()))
+            copied = found.end()
+        # A candidate that is not valid may overlap one that is.
+        found = finder.search(text, max(copied, found.start() + 1))
+    return rewritten.getvalue() + text[copied:], replaced
