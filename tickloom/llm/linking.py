@@ -57,7 +57,8 @@ def all_links(postings: DataFrame, could_link: CouldLink, verify: Verify) -> Dat
 
 def _components(links: DataFrame) -> DataFrame:
     """Each task first turns its own share of the links into stars, which leaves fewer distributed steps to take."""
-    shares = links.select("node", "other").hint("rebalance", "node")
+    # The sort makes a task that is run again form the same stars.
+    shares = links.select("node", "other").hint("rebalance", "node").sortWithinPartitions("node", "other")
     return connected_components(shares.mapInArrow(_as_stars, "node long, other long"))
 
 

@@ -10,7 +10,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.llm.columns import in_pieces, limit_arrow_batches
 from tickloom.llm.spans import as_lists, differs_from_previous, occurrence_numbers, scramble
