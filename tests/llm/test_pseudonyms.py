@@ -86,6 +86,25 @@ def test_a_card_is_found_behind_another_group_of_digits(spark):
     assert after_a_year == f"2023 {alone}"
 
 
+def test_credentials_keep_their_name_and_alphabet_and_can_be_restored(spark):
+    # Both credentials are made up for this test.
+    hexadecimal, mixed = "0123456789abcdef0123", "0000-1111-2222-z"
+    harmless = [hexadecimal, "token = next_token_in_the_stream", "secret: " + "-" * 20, "token = a1"]
+    texts = [f'token = "{hexadecimal}"', f"API_KEY={hexadecimal.upper()}", f'"password": "{mixed}"', *harmless]
+    replaced = pseudonymise(documents(spark, texts), KEY)
+    rows = replaced.orderBy("doc_id").collect()
+    values = [row.text[span.start : span.end] for row in rows for span in row.replaced]
+    assert [row.text for row in rows] == [
+        f'token = "{values[0]}"',
+        f"API_KEY={values[0].upper()}",
+        f'"password": "{values[2]}"',
+        *harmless,
+    ]
+    assert int(values[0], 16) != int(hexadecimal, 16) and shape(values[0]) == shape(hexadecimal)
+    assert values[2] != mixed and shape(values[2]) == shape(mixed)
+    assert [row.text for row in restore(replaced, KEY).orderBy("doc_id").collect()] == texts
+
+
 def test_what_fails_validation_is_left_alone(spark):
     assert pseudonyms_of(spark, INVALID) == {value: value for value in INVALID}
 

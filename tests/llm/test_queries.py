@@ -38,7 +38,9 @@ def by_id(rows, texts: dict) -> list[tuple]:
 
 
 def test_personal_data_goes_and_other_texts_stay(spark, folder, texts):
-    personal = re.compile(r"[\w.]+@[\w.]+|\b\d{16}\b|\+1 \(\d{3}\) \d{3}-\d{4}|\b\d+\.\d+\.\d+\.\d+")
+    personal = re.compile(
+        r'(?i)(?<=token = ")[0-9a-f]{40}|[\w.]+@[\w.]+|\b\d{16}\b|\+1 \(\d{3}\) \d{3}-\d{4}|\b\d+\.\d+\.\d+\.\d+'
+    )
     with pytest.warns(UserWarning, match=queries.PSEUDONYM_KEY_SETTING):
         rows = by_id(queries.pseudonymised_documents(spark, folder), texts)
     for row, text in rows:

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Callable, Iterable
 from datetime import date
-from string import ascii_lowercase, digits
+from string import ascii_lowercase, digits, hexdigits
 from typing import NamedTuple
 
 from tickloom.llm.feistel import Cipher
@@ -24,6 +24,8 @@ class Kind(NamedTuple):
 
     pattern: str
     replace: Callable[[Cipher, str], str | None]
+    lead: str = ""
+    """A pattern for what has to precede a candidate. It stays as it is."""
 
 
 def _characters(value: str) -> str:
@@ -37,9 +39,9 @@ def _in_layout(value: str, characters: Iterable[str]) -> str:
     return re.sub("[0-9A-Za-z]", lambda old: next(supply).upper() if old[0].isupper() else next(supply), value)
 
 
-def _permuted(cipher: Cipher, domain: str, characters: str) -> str:
-    """Digits for digits and letters for letters."""
-    alphabets = [digits if character in digits else ascii_lowercase for character in characters]
+def _permuted(cipher: Cipher, domain: str, characters: str, letters: str = ascii_lowercase) -> str:
+    """Digits for digits and ``letters`` for letters."""
+    alphabets = [digits if character in digits else letters for character in characters]
     return "".join(cipher.choices(domain, characters, alphabets))
 
 
@@ -148,6 +150,18 @@ def _email(cipher: Cipher, value: str) -> str | None:
     return f"{_in_layout(address, replaced)}.{top_level}"
 
 
+def _credential(cipher: Cipher, value: str) -> str | None:
+    """It has both letters and digits. A hexadecimal one stays hexadecimal, and no other becomes so."""
+    characters, is_hexadecimal = _characters(value), set(hexdigits).issuperset
+    if not characters or characters.isdigit() or characters.isalpha():
+        return None
+    if is_hexadecimal(characters):
+        return _in_layout(value, _permuted(cipher, "hexadecimal credential", characters, "abcdef"))
+    while is_hexadecimal(other := _permuted(cipher, "credential", characters)):
+        characters = other
+    return _in_layout(value, other)
+
+
 def _standing_alone(pattern: str) -> str:
     """Not part of a word or of a longer number."""
     return rf"(?<![0-9A-Za-z_])(?<![0-9][.-])(?:{pattern})(?![0-9A-Za-z_]|[.-][0-9])"
@@ -183,4 +197,9 @@ KINDS = {
         ),
         _phone,
     ),
+    "credential": Kind(
+        r"[0-9A-Za-z_+/-]{16,256}(?![\w+/@-])",
+        _credential,
+        lead=r"""(?i:token|secret|password|(?:api|access|secret|private)[_-]?key)["']? ?[=:] ?["']?""",
+    ),
 }

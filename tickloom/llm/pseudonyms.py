@@ -25,6 +25,7 @@ def pseudonymise(docs: DataFrame, key: bytes, kinds: Collection[str] = tuple(KIN
 
     Card numbers, IBANs, social security numbers, phone numbers, IPv4 addresses, dates and email addresses are
     validated, by check digits, ranges or the calendar, and then permuted among the valid values of their format.
+    So are credentials of 16 to 256 characters that are assigned to a name like ``token`` or ``api_key``.
     What fails validation is left alone. Punctuation never changes, nor does the length of any but a written date.
 
     The secret ``key`` and the value alone decide a pseudonym. So equal values stay linked across documents and runs,
@@ -48,7 +49,8 @@ def _replace(docs: DataFrame, key: bytes, kinds: Collection[str], reverse: bool)
         raise ValueError(f"The key needs at least {MIN_KEY_BYTES} bytes.")
     if not kinds or not set(kinds) <= set(KINDS):
         raise ValueError(f"Choose kinds from {', '.join(KINDS)}.")
-    finder = re.compile("|".join(f"(?P<{name}>{kind.pattern})" for name, kind in KINDS.items() if name in kinds))
+    patterns = (f"{kind.lead}(?P<{name}>{kind.pattern})" for name, kind in KINDS.items() if name in kinds)
+    finder = re.compile("|".join(patterns))
     return with_computed(docs, partial(_rewrite_all, finder, Cipher(key, reverse)), _RESULT, F.make_valid_utf8("text"))
 
 
@@ -67,10 +69,11 @@ def _rewrite(finder: re.Pattern, cipher: Cipher, text: str) -> tuple[str, list[t
     rewritten, replaced, copied = io.StringIO(newline=""), [], 0
     found = finder.search(text)
     while found:
-        pseudonym = KINDS[found.lastgroup].replace(cipher, found[0])
+        kind = found.lastgroup
+        pseudonym = KINDS[kind].replace(cipher, found[kind])
         if pseudonym is not None:
-            rewritten.write(text[copied : found.start()] + pseudonym)
-            replaced.append((found.lastgroup, rewritten.tell() - len(pseudonym), rewritten.tell()))
+            rewritten.write(text[copied : found.start(kind)] + pseudonym)
+            replaced.append((kind, rewritten.tell() - len(pseudonym), rewritten.tell()))
             copied = found.end()
         # A candidate that is not valid may overlap one that is.
         found = finder.search(text, max(copied, found.start() + 1))
