@@ -6,6 +6,8 @@ All pages and records here are made up, and the damaged ones are damaged on purp
 import base64
 import gzip
 import hashlib
+import io
+import zlib
 from collections import Counter
 
 import pytest
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import plan_of, prose, with_decoys
 from tickloom.llm.page_archive import read_pages, write_pages
-from tickloom.llm.warc_format import encode_record, gzip_member
+from tickloom.llm.warc_format import MAX_INFLATED_BYTES, encode_record, gzip_member, read_records
 from tickloom.llm.warc_source import read_warc, write_warc
 
 PAGES = "page_id long, url string, html string"
@@ -84,6 +86,16 @@ def test_archives_of_other_writers_are_read(spark, tmp_path):
     assert len({(row.file, row.task) for row in found}) == len({row.task for row in found}) == 3
 
 
+def test_payloads_are_inflated_with_any_wrapper_but_not_without_bound():
+    def payload_of(body: bytes) -> bytes:
+        record = encode_record(HTTP, b"HTTP/1.1 200 OK\r\nContent-Encoding: deflate\r\n\r\n" + body)
+        return next(read_records(io.BytesIO(record), len(record))).read()[1]
+
+    assert {payload_of(zlib.compress(b"hello", wbits=wrapper)) for wrapper in (-15, 15, 31)} == {b"hello"}
+    for body in (zlib.compress(bytes(MAX_INFLATED_BYTES + 1), 1), zlib.compress(b"hello")[:-6], b"<html>", b""):
+        assert payload_of(body) == body
+
+
 def test_pushed_filters_mean_what_they_do_in_spark(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(b"".join(foreign_records()))
     records = read_warc(spark, str(tmp_path), ["record_type", "target_uri", "content_length", "payload"])

@@ -5,12 +5,16 @@ import io
 import struct
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from typing import BinaryIO
 
 _END_OF_RECORD = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 _MAX_HEADER_LINE = 2**24
 
+# A server can send a megabyte that inflates to a gigabyte. Beyond this size a payload stays as it was sent.
+MAX_INFLATED_BYTES = 2**27
+
 # A gzip header whose only extra field is the customary "skip lengths": the sizes of the member and of its contents.
 _MEMBER_HEADER = "<4s6x6sII"
 _MEMBER_HEADER_BYTES = struct.calcsize(_MEMBER_HEADER)
@@ -60,7 +64,7 @@ class Record:
         head, body = block[: message.tell()].rstrip(b"\r\n").decode(errors="replace"), message.read()
         try:
             return head, _decoded(body, headers)
-        except (ValueError, zlib.error):
+        except ValueError:
             return head, body
 
 
@@ -140,6 +144,16 @@ def _decoded(body: bytes, headers: Mapping[str, str]) -> bytes:
             stream.readline()
         body = b"".join(chunks)
     if headers.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
-        # Adding 32 accepts both the gzip and the zlib wrapper.
-        return zlib.decompress(body, zlib.MAX_WBITS + 32)
+        return _inflated(body)
     return body
+
+
+def _inflated(body: bytes) -> bytes:
+    # Adding 32 accepts both the gzip and the zlib wrapper. Some servers send neither.
+    for window_bits in (zlib.MAX_WBITS + 32, -zlib.MAX_WBITS):
+        inflater = zlib.decompressobj(window_bits)
+        with suppress(zlib.error):
+            payload = inflater.decompress(body, MAX_INFLATED_BYTES)
+            if inflater.eof and (window_bits > 0 or not inflater.unused_data):
+                return payload
+    raise ValueError("The payload is damaged or too large to inflate.")

@@ -66,7 +66,8 @@ def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = tuple(COL
     ``headers`` holds all of a record's headers under lower-case names. Filters on :data:`HEADER_COLUMNS` and on
     ``content_length`` are applied before a record's contents are touched, and those on ``file`` before it is opened.
     Unless ``columns`` names ``http_head`` or ``payload``, no contents are read at all. Payloads come without HTTP
-    chunking and compression, or as stored if they cannot be decoded. A damaged archive fails the job.
+    chunking and compression, or as stored if they cannot be decoded or would inflate beyond 128 MB. A damaged archive
+    fails the job.
 
     A task reads whole files: up to ``partition_bytes`` (128 MB) of them, and less if that gives fewer tasks than
     ``min_partitions`` (as many as a shuffle has). Spark 4.1 keeps one set of pushed filters per load, so call this once
