@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,13 +38,19 @@ def test_five_grades_are_learnt_and_selected_by_their_tail(spark):
         assert round(row.expected_grade) == grades[row.doc_id] and row.kept == (grades[row.doc_id] >= 3)
 
 
+def test_a_frequent_stem_is_told_from_a_stray_one():
+    texts = [prose(1, 1000) + " spamming" * copies for copies in (1, 2, 10)]
+    once, twice, often = (set(grading.hashed_features(pa.array([text]), 30).features) for text in texts)
+    assert once == twice < often
+
+
 def test_held_out_documents_are_told_apart(spark, data_root):
     docs, labels = (read_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
     ratings = labels.select("doc_id", (F.col("quality") * (2 - F.col("toxic"))).alias("grade"))
     model = GradeModel.fit(docs, ratings.where("doc_id % 4 != 0"), 3)
     held_out = model.grade(docs.join(ratings.where("doc_id % 4 = 0"), "doc_id"))
     kept = dict(held_out.groupBy("grade").agg(F.avg(F.col("kept").cast("int"))).collect())
-    assert kept[0] < 0.02 and kept[1] < 0.25 and kept[2] > 0.98
+    assert kept[0] < 0.02 and kept[1] < 0.2 and kept[2] > 0.98
 
 
 def test_the_sample_stays_within_both_bounds(spark):
@@ -51,7 +58,9 @@ def test_the_sample_stays_within_both_bounds(spark):
     ratings = spark.createDataFrame([(number, 1) for number in range(1000)], RATINGS)
     assert len(grading._training_sample(docs, ratings, Training(max_documents=30))) == 30
     sample = grading._training_sample(docs, ratings, Training(max_features=1000))
-    assert 900 < len(sample["features"].combine_chunks().flatten()) <= 1000
+    everything = grading._training_sample(docs, ratings, Training()).to_pylist()
+    fitting = np.sum(np.cumsum([len(example["features"]) for example in everything]) <= 1000)
+    assert 0 < fitting < len(everything) == 100 and sample.to_pylist() == everything[:fitting]
 
 
 def test_odd_rows_ratings_and_columns(spark):

@@ -27,9 +27,12 @@ from tickloom.llm.spans import (
 from tickloom.llm.staging import staged
 
 _IS_PUNCTUATION = np.isin(np.arange(256), list(punctuation.encode()))
-_STEM_BYTES = 5
+_STEM_BYTES = (5, 7)
 _MONOTONY_STEPS = 10
 
+# A stem is frequent in a text if it begins at least one in so many of its words.
+_WORDS_PER_FREQUENT_STEM = 200
+
 
 @dataclass(frozen=True)
 class Training:
@@ -37,7 +40,7 @@ class Training:
 
     max_documents: int = 20_000
     """The most documents in the sample."""
-    max_features: int = 5_000_000
+    max_features: int = 7_000_000
     """The most features that they have together, which bounds the memory of the fit however long the texts are."""
     hash_bits: int = 20
     min_evidence: float = 10.0
@@ -103,12 +106,12 @@ def hashed_features(texts: pa.Array, bits: int) -> FeatureSets:
     """The features of each text as hashes of ``bits`` bits.
 
     They are its words in lower case, their stems, its runs of punctuation, and one more for each tenth of its words
-    that repeat an earlier word, which is the only trace that monotony leaves in a set.
+    that repeat an earlier word, which is the only trace that monotony leaves in a set. A stem that is frequent in
+    the text gives a second feature, since a long text holds nearly every stem somewhere.
     """
     data, bounds = bytes_of(pc.utf8_lower(texts))
     is_punctuation = _IS_PUNCTUATION[data]
     marks, words = (runs_of(data, bounds, inside) for inside in (is_punctuation, ~(is_punctuation | is_space(data))))
-    stems = replace(words, ends=np.minimum(words.ends, words.starts + _STEM_BYTES))
     text_keys = np.arange(len(texts) + 1) << bits
 
     def keys_of(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -118,11 +121,17 @@ def hashed_features(texts: pa.Array, bits: int) -> FeatureSets:
         ordered = np.sort(np.concatenate(keys))
         return ordered[differs_from_previous(ordered)]
 
+    def stems_of(size: int) -> np.ndarray:
+        stems = replace(words, ends=np.minimum(words.ends, words.starts + size))
+        keys, counts = np.unique(keys_of(words.owners, stems.hashes()), return_counts=True)
+        frequent = keys[counts * _WORDS_PER_FREQUENT_STEM >= words.counts[keys >> bits]]
+        return np.append(keys, keys_of(frequent >> bits, scramble(~(frequent % 2**bits).view(np.uint64))))
+
     vocabulary = distinct(keys_of(words.owners, words.hashes()))
     repeated = words.counts - np.diff(np.searchsorted(vocabulary, text_keys))
     steps = _MONOTONY_STEPS * repeated // np.maximum(words.counts, 1)
     monotony = keys_of(np.repeat(np.arange(len(texts)), steps), scramble(places_within(steps).view(np.uint64)))
-    keys = distinct(vocabulary, monotony, *(keys_of(spans.owners, spans.hashes()) for spans in (stems, marks)))
+    keys = distinct(vocabulary, monotony, keys_of(marks.owners, marks.hashes()), *map(stems_of, _STEM_BYTES))
     return FeatureSets(keys & 2**bits - 1, np.searchsorted(keys, text_keys))
 
 
