@@ -13,6 +13,7 @@ from tests.builders import MONDAY, TUESDAY, WEDNESDAY, data_files, deliver, fram
 from tests.faults import Stop, stopping_at
 from tickloom.concurrency import together
 from tickloom.schema import LINE_SCHEMA, TRADE_SCHEMA
+from tickloom.session import preferring
 from tickloom.sources.feeds import delivered_path, read_lines, restore_files
 from tickloom.sources.job_status import JobStatus
 from tickloom.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
@@ -128,6 +129,16 @@ def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
     assert [path.exists() for path in (outer, *inner)] == [True, False, False]
 
 
+def test_a_preferred_setting_ends_with_its_block_and_yields_to_a_chosen_one(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    with pytest.raises(Stop), preferring(spark, setting, "1k"):
+        with preferring(spark, setting, "2k"):
+            assert spark.conf.get(setting) == "1k"
+        assert spark.conf.get(setting) == "1k"
+        raise Stop
+    assert spark.conf.get(setting, None) is None
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: "hdfs:///shared/"})

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit this library. Every job also runs in a session of the caller's own."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,19 @@ def build_session(name: str = "tickloom", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map=DEFAULTS | dict(settings or {})).getOrCreate()
 
 
+@contextmanager
+def preferring(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Give ``setting`` this ``value`` inside the block, unless the session has chosen one itself."""
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle has. Unlike the number of cores, this is known before executors have been allocated."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.layout import by_folder
+from tickloom.session import preferring
 from tickloom.sources import files
 
 CSV, JSON = "csv", "json"
@@ -96,7 +97,9 @@ def restore_files(archives: Mapping[str, DataFrame], folder: str) -> FeedFolders
         F.url_encode("file_path").alias("file_path"),
         "raw_line",
     )
-    by_folder(lines, layout).write.mode("append").partitionBy(*layout).text(folder)
+    # A task waits longer for a new file than it takes to fill a small one, so even few bytes are worth many tasks.
+    with preferring(lines.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "128k"):
+        by_folder(lines, layout).write.mode("append").partitionBy(*layout).text(folder)
     folders = {source: f"{folder}/source={source}" for source in archives}
     for feed_folder in folders.values():
         files.make_folder(lines.sparkSession, feed_folder)
