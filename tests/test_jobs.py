@@ -71,6 +71,12 @@ def test_ingestion_writes_each_table_and_a_rerun_adds_nothing(feeds, warehouse):
     assert "trade_pr" not in pq.read_schema(data_files(warehouse.quotes.path).pop()).names
 
 
+def test_a_failed_quarantine_fails_the_job_but_does_not_hold_back_the_load(feeds, warehouse):
+    with stopping_at(ingestion, "rejected_lines"), pytest.raises(Stop):
+        ingestion.run_ingestion(feeds, warehouse)
+    assert values(warehouse.closes.read(), "trade_dt", "close_pr") == [(MONDAY, 10)]
+
+
 def test_every_location_can_be_a_uri(spark, feeds, tmp_path):
     warehouse = Warehouse.at(spark, (tmp_path / "warehouse").as_uri())
     analytics.run_all_stages({source: Path(folder).as_uri() for source, folder in feeds.items()}, warehouse, "first")
