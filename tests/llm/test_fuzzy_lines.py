@@ -39,9 +39,8 @@ def deduped_by_brute_force(texts: list[str]) -> list[str]:
     forms = sorted({normal(line) for text in texts for line in text.split("\n")} - {""})
     links = [
         (one, other)
-        for (one, a), (other, b) in combinations(zip(forms, blocks_of(forms)), 2)
-        if (a == b).any()
-        and np.bitwise_count(a ^ b).sum() <= 0.25 * 32 * len(a)
+        for one, other in combinations(forms, 2)
+        if 5 * abs(len(one) - len(other)) <= max(len(one), len(other))
         and 5 * edit_distance(one, other) <= max(len(one), len(other))
     ]
     groups, seen, results = connected(forms, links), set(), []
@@ -94,6 +93,29 @@ def test_the_result_equals_comparing_all_pairs(spark, monkeypatch):
     assert sum(row.n_lines_removed for row in rows) > len(lines) - len(set(lines)) + 100
 
 
+def with_typos(line: str, count: int, seed: int) -> str:
+    """``line`` with ``count`` scattered edits. These corruptions are made up for the test."""
+    chance, characters = random.Random(seed), list(line)
+    for place in chance.sample(range(len(line)), count):
+        characters[place] = chance.choice(["", "ß", f"{line[place]}ß"])
+    return "".join(characters)
+
+
+def test_nine_in_ten_lines_within_the_edit_similarity_go(spark):
+    kinds = [(words, with_words_changed, count) for words, count in ((8, 1), (20, 1), (36, 1), (100, 10), (100, 18))]
+    kinds += [(words, with_typos, count) for words, count in ((2, 2), (5, 2), (10, 5), (60, 30))]
+    pairs = {}
+    for kind, (words, change, count) in enumerate(kinds):
+        for seed in range(100 * kind + 1, 100 * kind + 61):
+            one = prose(seed, words)
+            other = normal(change(one, count, seed))
+            if 0 < 5 * edit_distance(one, other) <= max(len(one), len(other)):
+                pairs[seed] = f"{one}\n{other}"
+    rows = dedupe_lines(documents(spark, list(pairs.values()), pairs)).collect()
+    recalls = [np.mean([row.n_lines_removed for row in rows if row.doc_id // 100 == n]) for n in range(len(kinds))]
+    assert all(recall >= 0.9 for recall in recalls), recalls
+
+
 def test_narrow_blocks_find_typos_in_short_lines(spark):
     lines = [prose(seed, 10) for seed in range(100)]
     docs = documents(spark, ["\n".join(lines), "\n".join(f"{line}s" for line in lines)])

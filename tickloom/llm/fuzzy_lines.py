@@ -1,4 +1,8 @@
-"""Removing lines that repeat anywhere in a corpus, exactly or nearly, by SimHash (Manku et al., 2007)."""
+"""Removing lines that repeat anywhere in a corpus, exactly or nearly.
+
+Lines meet by blocks of their SimHashes (Manku et al., 2007) and by keys made of their characters. Edit distance alone
+then decides whether they are linked.
+"""
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -13,18 +17,24 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.columns import in_pieces, limit_arrow_batches, unused_name, whole_text, with_computed
 from tickloom.llm.edits import within_edits
+from tickloom.llm.line_keys import character_keys
 from tickloom.llm.linking import linked_groups
 from tickloom.llm.sharing import Postings, shared_key_counts
 from tickloom.llm.simhash import normal_forms, normal_words, simhashes
-from tickloom.llm.spans import as_binary, bytes_of, places_within, scramble, sums_between
+from tickloom.llm.spans import places_within, scramble, sums_between
 from tickloom.llm.staging import staged, staged_result
 from tickloom.operators.barrier import evaluate_once
 
-_OCCURRENCES = "doc_id long, text_hash long, line int, digest long, second_digest long, simhash binary"
+_OCCURRENCES = "doc_id long, text_hash long, line int, digest long, second_digest long"
 
-# What identifies a normal form. Its SimHash is part of that, so that grouping by form needs no sort to carry it along.
+# What identifies a normal form.
 _DIGEST = ["digest", "second_digest"]
-_FORM = [*_DIGEST, "simhash"]
+
+# A line's keys are tagged with their lowest bits, so that one 64-bit mask tells which of them may be shared.
+_TAGS = 64
+
+# Up to this length Spark's own edit distance rejects a pair faster than Python does.
+_NATIVE_LENGTH = 1000
 
 # A hash join spares its larger side a sort, and with it a spill.
 _UNSORTED_JOIN = "shuffle_hash"
@@ -32,21 +42,27 @@ _UNSORTED_JOIN = "shuffle_hash"
 
 @dataclass(frozen=True)
 class LineMatching:
-    """When two different normalised lines are linked: all conditions have to hold."""
+    """Two different normalised lines are compared if they share any key, and linked if they are similar enough.
+
+    Similar lines of up to 19 characters always share a key. Longer ones nearly always do, unless their edits are so
+    dense that hardly any n-gram is left intact: see :mod:`tickloom.llm.line_keys`.
+    """
 
     blocks: int = 12
-    """Their SimHashes, which have this many blocks, agree in a whole block. By the pigeonhole principle they do if they
-    differ in fewer bits than there are blocks, and they often do beyond that."""
+    """The SimHash of a line's words has this many blocks, and each is a key. By the pigeonhole principle two lines
+    share one if they differ in fewer bits than there are blocks."""
     block_bits: int = 32
-    """Or 16, which finds far more pairs of short lines but lets chance fill the buckets beyond a million lines."""
-    max_bit_share: float = 0.25
-    """The SimHashes differ in no more than this share of their bits. Unrelated lines differ in half."""
+    """Or 16, which finds more pairs but lets chance fill the buckets of a large corpus."""
+    gram_samples: int = 32
+    """Up to this many of a line's character n-grams of one size are keys too."""
     min_similarity: float = 0.8
     """One minus their edit distance, as a share of the longer line, is at least this."""
 
     def __post_init__(self) -> None:
         if self.block_bits not in (16, 32) or self.blocks < 1 or self.blocks * self.block_bits % 64:
             raise ValueError("Blocks have 16 or 32 bits each, and a multiple of 64 together.")
+        if self.gram_samples < 1:
+            raise ValueError("At least one n-gram is sampled.")
         if not 0 < self.min_similarity <= 1:
             raise ValueError("The similarity lies above 0 and at most at 1.")
 
@@ -55,14 +71,23 @@ class LineMatching:
         """How many 64-bit numbers a SimHash has."""
         return self.blocks * self.block_bits // 64
 
+    @property
+    def edit_share(self) -> Fraction:
+        """The share of the longer line that may be edited."""
+        return 1 - Fraction(self.min_similarity).limit_denominator(10**6)
+
+    def edit_limit(self, length: Column, other_length: Column) -> Column:
+        """The most edits that may lie between two lines of these lengths."""
+        part, whole = self.edit_share.as_integer_ratio()
+        return F.call_function("div", F.greatest(length, other_length).cast("long") * part, F.lit(whole)).cast("int")
+
     def could_link(self, one: Column, other: Column) -> Column:
-        """Whether the ``simhash`` fields of two lines are close enough."""
-        parts = (one["simhash"][part].bitwiseXOR(other["simhash"][part]) for part in range(self.length))
-        return sum(map(F.bit_count, parts)) <= int(self.max_bit_share * self.blocks * self.block_bits)
+        """Whether the ``length`` fields of two lines are close enough. This rejects no similar pair."""
+        return F.abs(one["length"] - other["length"]) <= self.edit_limit(one["length"], other["length"])
 
     def are_similar(self, lines: pa.Array, others: pa.Array) -> list[pa.Array]:
         """Whether each pair of normalised lines is within the edit similarity."""
-        part, whole = (1 - Fraction(self.min_similarity).limit_denominator(10**6)).as_integer_ratio()
+        part, whole = self.edit_share.as_integer_ratio()
         pairs = zip(lines.to_pylist(), others.to_pylist())
         return [pa.array([within_edits(one, other, max(len(one), len(other)) * part // whole) for one, other in pairs])]
 
@@ -85,18 +110,11 @@ def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Each ``document`` that has surplus lines, with their numbers as ``lines``."""
     limit_arrow_batches(docs.sparkSession)
     texts = docs.select(_document(docs).alias("document"), "text")
-    hash_lines = partial(_hash_lines, matching.length)
-    occurrences = texts.select("document.*", whole_text().alias("text")).mapInArrow(hash_lines, _OCCURRENCES)
-    occurrences = staged(occurrences, "lines")
+    texts = texts.select("document.*", whole_text().alias("text"))
+    groups = staged_result(docs.sparkSession, lambda: _groups(texts, matching), "line-groups")
 
-    # All three come from the same occurrence, which is all that fetching the form's text needs.
-    somewhere = [F.first(name).alias(name) for name in ("doc_id", "text_hash", "line")]
-    forms = occurrences.groupBy(*_FORM).agg(F.count("*").alias("copies"), *somewhere)
-    forms = staged(forms.withColumn("node", F.monotonically_increasing_id()), "line-forms")
-    repeated = forms.where("copies > 1").select(*_DIGEST, F.col("node").alias("root"))
-    groups = _similar_forms(forms, texts, matching).union(repeated).groupBy(*_DIGEST).agg(F.min("root").alias("root"))
-
-    contested = occurrences.drop("simhash").join(staged(groups, "line-groups").hint(_UNSORTED_JOIN), _DIGEST)
+    occurrences = texts.mapInArrow(partial(_hash_lines, False), _OCCURRENCES)
+    contested = occurrences.join(groups.hint(_UNSORTED_JOIN), _DIGEST)
     places = staged(contested.drop(*_DIGEST), "contested-lines").select("root", _place().alias("place"))
     keepers = staged(places.groupBy("root").agg(F.min("place").alias("keeper")), "kept-lines")
     surplus = places.join(keepers.hint(_UNSORTED_JOIN), "root").where("place != keeper")
@@ -113,39 +131,47 @@ def _document(docs: DataFrame) -> Column:
     return F.struct(doc_id.alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
 
 
-def _similar_forms(forms: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """The digests of each normal form that is linked with another, and the ``root`` of its group."""
-    blocks = matching.blocks
-    shared = shared_key_counts(forms.select("node", "simhash"), partial(_block_keys, matching), forms.count() * blocks)
-    shared = shared.groupBy(F.expr(f"owner DIV {blocks}").alias("node"))
-    shared = shared.agg(F.collect_list((F.col("owner") % blocks).cast("int")).alias("blocks"))
-    hopeful = staged(forms.join(shared.hint(_UNSORTED_JOIN), "node"), "hopeful-lines")
+def _groups(texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """The digests of each normal form that is repeated or linked with another, and the ``root`` of its group."""
+    lines = texts.mapInArrow(partial(_hash_lines, True), f"{_OCCURRENCES}, form string")
+    forms = lines.groupBy(*_DIGEST, "form").agg(F.count("*").alias("copies"))
+    forms = staged(forms.withColumn("node", F.monotonically_increasing_id()), "line-forms")
+    repeated = forms.where("copies > 1").select(*_DIGEST, F.col("node").alias("root"))
+    similar = _similar_forms(forms.select("node", "form"), matching).join(forms, "node").select(*_DIGEST, "root")
+    return similar.union(repeated).groupBy(*_DIGEST).agg(F.min("root").alias("root"))
 
-    def number_at(place: Column, size: int) -> Column:
-        return F.conv(F.hex(F.substring("simhash", place * size + 1, size)), 16, -10).cast("long")
 
-    simhash = F.array(*(number_at(F.lit(part), 8) for part in range(matching.length))).alias("simhash")
-    bucket = (number_at(F.col("block"), matching.block_bits // 8) * blocks + F.col("block")).alias("bucket")
-    members = hopeful.withColumn("member", F.struct("node", simhash))
-    postings = staged(members.withColumn("block", F.explode("blocks")).select(bucket, "member"), "line-blocks")
-    spelt = staged(_spell_out(hopeful, texts), "line-texts")
+def _similar_forms(forms: DataFrame, matching: LineMatching) -> DataFrame:
+    """The ``node`` of each normal form that is linked with another, and the ``root`` of its group."""
+    postings = staged_result(forms.sparkSession, lambda: _postings(forms, matching), "line-buckets")
+    hopeful = postings.select("member.node").distinct().hint(_UNSORTED_JOIN)
+    spelt = staged(forms.join(hopeful, "node"), "line-texts")
 
     def verify(pairs: DataFrame) -> DataFrame:
         facing = pairs.join(spelt, "node").join(spelt.toDF("other", "other_form"), "other")
-        judged = with_computed(facing, matching.are_similar, "similar boolean", F.col("form"), F.col("other_form"))
+        one, other = F.col("form"), F.col("other_form")
+        distance = F.call_function("levenshtein", one, other, matching.edit_limit(F.length(one), F.length(other)))
+        facing = facing.where((F.length(one) > _NATIVE_LENGTH) | (distance >= 0))
+        judged = with_computed(facing, matching.are_similar, "similar boolean", one, other)
         return judged.where("similar").select("node", "other")
 
-    return linked_groups(postings, matching.could_link, verify).join(hopeful, "node").select(*_DIGEST, "root")
+    return linked_groups(postings, matching.could_link, verify)
 
 
-def _spell_out(forms: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``node`` and normal ``form`` of some lines, each fetched from one document in which it occurs."""
-    places = forms.select("node", _place().alias("place"))
-    wanted = places.groupBy("place.document").agg(F.collect_list(F.struct("node", "place.line")).alias("wanted"))
-    found = texts.join(staged(wanted, "wanted-lines").hint(_UNSORTED_JOIN), "document")
-    found = evaluate_once(found, F.split(whole_text(), "\n").alias("lines"))
-    lines = found.selectExpr("inline(transform(wanted, one -> struct(one.node, lines[one.line] AS line)))").distinct()
-    return with_computed(lines, _normalise, "form string", F.col("line")).select("node", "form")
+def _postings(forms: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each ``bucket`` of lines with a common key, and its members. Of buckets with the same members one is enough."""
+    total = forms.count() * (matching.blocks + matching.gram_samples)
+    shared = shared_key_counts(forms, partial(_keys, matching), total)
+    shared = shared.groupBy(F.expr(f"owner DIV {_TAGS}").alias("node"))
+    shared = shared.agg(F.expr(f"bit_or(shiftleft(1L, int(owner % {_TAGS})))").alias("tags"))
+    sharing = forms.join(staged(shared, "hopeful-lines").hint(_UNSORTED_JOIN), "node")
+    postings = sharing.mapInArrow(partial(_shared_postings, matching), "bucket long, node long, length int")
+    postings = staged(postings, "line-keys")
+    digests = [F.bit_xor(F.xxhash64(F.lit(name), "node")).alias(name) for name in _DIGEST]
+    buckets = postings.groupBy("bucket").agg(F.count("*").alias("size"), *digests).where("size > 1")
+    buckets = buckets.groupBy(*_DIGEST).agg(F.min("bucket").alias("bucket"))
+    postings = postings.join(staged(buckets, "distinct-buckets").hint(_UNSORTED_JOIN), "bucket")
+    return postings.select("bucket", F.struct("node", "length").alias("member"))
 
 
 def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:
@@ -162,7 +188,7 @@ def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:
     return split.withColumns(results).drop(document, removed, lines)
 
 
-def _hash_lines(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hash_lines(with_forms: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         split = pc.split_pattern(batch["text"], "\n")
         numbers = places_within(split.value_lengths().to_numpy()).astype(np.int32)
@@ -173,17 +199,31 @@ def _hash_lines(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
             placed = scramble(hashes + places_within(words.counts).view(np.uint64))
             digests = [sums_between(terms, words.firsts).view(np.int64) for terms in (placed, scramble(placed))]
             found = pa.record_batch([*piece.columns[:-1], *digests], [*piece.schema.names[:-1], *_DIGEST])
-            fingerprints = as_binary(simhashes(words, hashes, length), 8 * length * np.arange(has_words.sum() + 1))
-            yield found.filter(has_words).append_column("simhash", fingerprints.cast(pa.binary()))
-
-
-def _block_keys(matching: LineMatching, batch: pa.RecordBatch) -> Postings:
-    """A key for each block of each SimHash. Its owner is that block of that node."""
-    blocks = matching.blocks
-    bits = bytes_of(batch["simhash"])[0].view(f"u{matching.block_bits // 8}").reshape(-1, blocks).astype(np.int64)
-    owners = batch["node"].to_numpy()[:, None] * blocks + np.arange(blocks)
-    return scramble((bits * blocks + np.arange(blocks)).ravel().view(np.uint64)), owners.ravel()
-
-
-def _normalise(lines: pa.Array) -> list[pa.Array]:
-    return [pa.array(normal_forms(lines), pa.string())]
+            if with_forms:
+                found = found.append_column("form", pa.array(normal_forms(piece["text"]), pa.string()))
+            yield found.filter(has_words)
+
+
+def _keys_by_row(matching: LineMatching, forms: pa.Array) -> Postings:
+    """The SimHash blocks and the character keys of ``forms``, each with the number of its form."""
+    words, blocks = normal_words(forms), matching.blocks
+    bits = simhashes(words, words.hashes(), matching.length).view(f"u{matching.block_bits // 8}").astype(np.int64)
+    block_keys = scramble((bits * blocks + np.arange(blocks)).ravel().view(np.uint64))
+    found = [(block_keys, np.repeat(np.arange(len(forms)), blocks))]
+    found += character_keys(forms.to_pylist(), matching.edit_share, matching.gram_samples)
+    keys, rows = map(np.concatenate, zip(*found))
+    return keys, rows
+
+
+def _keys(matching: LineMatching, batch: pa.RecordBatch) -> Postings:
+    """Each key of each form. Its owner is that tag of that node."""
+    keys, rows = _keys_by_row(matching, batch["form"])
+    return keys, batch["node"].to_numpy()[rows] * _TAGS + (keys % _TAGS).view(np.int64)
+
+
+def _shared_postings(matching: LineMatching, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in (piece for batch in batches for piece in in_pieces(batch)):
+        keys, rows = _keys_by_row(matching, piece["form"])
+        is_shared = (piece["tags"].to_numpy().view(np.uint64)[rows] >> keys % _TAGS & 1).astype(bool)
+        members = pa.record_batch({"node": piece["node"], "length": pc.utf8_length(piece["form"]).cast(pa.int32())})
+        yield members.take(rows[is_shared]).add_column(0, "bucket", pa.array(keys[is_shared].view(np.int64)))
