@@ -54,6 +54,16 @@ def test_the_mix_is_the_earliest_deadline_first_schedule(spark, weights):
         assert all(abs(served[name] - share * (slot + 1)) < 1 for name, share in shares.items())
 
 
+def test_uneven_sources_with_a_large_total_weight_are_served_in_full(spark):
+    sizes = {"a": 9001, "b": 7919, "c": 4001, "few": 4, "one": 1}
+    total = sum(sizes.values())
+    rows = mix_sources(corpus(spark, sizes), sizes, block_docs=1).where("in_mix").collect()
+    assert Counter(row.source for row in rows) == sizes
+    schedule = sorted((row.slot, row.source, row.block, row.release, row.deadline) for row in rows)
+    assert schedule == scheduled_one_by_one({name: Fraction(size, total) for name, size in sizes.items()}, sizes)
+    assert all(row.release <= row.slot < row.deadline and row.weight == sizes[row.source] / total for row in rows)
+
+
 def test_levelled_weights_trim_only_the_dominant_source(spark):
     docs = corpus(spark, {"huge": 900, "a": 100, "b": 199, None: 1})
     mixed = mix_sources(docs, levelled_weights(docs), block_docs=1)
@@ -63,7 +73,7 @@ def test_levelled_weights_trim_only_the_dominant_source(spark):
     assert "Python" not in plan_of(mixed)
 
 
-def test_sources_too_light_for_a_slot_are_pooled(spark):
+def test_many_light_sources_get_their_share_together(spark):
     weights = {"main": 10_000.5} | {f"small-{number}": 0.5 for number in range(400)}
     docs = corpus(spark, {"main": 1000} | {name: 1 for name in weights if name != "main"})
     kept = Counter(row.source == "main" for row in mix_sources(docs, weights, block_docs=1).where("in_mix").collect())

@@ -5,45 +5,36 @@ from 0, of a source with weight ``w`` is released at slot ``floor(j / w)`` and d
 Each slot goes to the released block that is due first. No block then misses its window, so after any number ``t`` of
 slots every source has had less than one block more or fewer than ``w * t``.
 
-Weights are whole numbers of slots per period, after which the schedule repeats. Only one period is worked out slot by
-slot, whatever the size of the corpus, and every block finds its slot by arithmetic. All of it runs as Spark SQL.
+Weights are exact fractions, so the schedule repeats after their common denominator, the period. Each choice depends on
+those before it, so one process works out the first period from the sizes of the sources alone, for those blocks that
+exist. Later blocks find their slots by arithmetic. All work on the documents runs as Spark SQL.
 """
 
-from collections.abc import Mapping
+import heapq
+import math
+from collections.abc import Iterator, Mapping
+from fractions import Fraction
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.columns import unused_name
 from tickloom.llm.ranking import with_offsets
+from tickloom.llm.spans import as_lists
 from tickloom.operators.joins import join_null_safe
-from tickloom.sources.scratch import materialize
-
-# The most slots in a period, and so the precision of the weights and the most rows in the table of lanes.
-MAX_PERIOD = 10_000
-
-# A lane is what gets scheduled: one source, or the pool of all those too light for a slot of their own.
-_POOL, _NO_LANE = 0, -1
-
-# The lane served in each slot of a period. The state holds the blocks that each lane has had and the choices so far.
-_EARLIEST_DEADLINE_FIRST = """
-    aggregate(
-        sequence(0, period - 1),
-        named_struct('served', transform(shares, share -> 0L), 'turns', CAST(array() AS ARRAY<INT>)),
-        (state, slot) -> transform(
-            array(array_min(transform(shares, (share, lane) -> IF(
-                share > 0 AND state.served[lane] * period DIV share <= slot,
-                named_struct('deadline', ((state.served[lane] + 1) * period + share - 1) DIV share, 'lane', lane),
-                NULL
-            ))).lane),
-            chosen -> named_struct(
-                'served', transform(state.served, (blocks, lane) -> blocks + IF(lane = chosen, 1, 0)),
-                'turns', array_append(state.turns, chosen)
-            )
-        )[0],
-        state -> state.turns
-    )
-"""
+from tickloom.sources.scratch import materialize, scratch_folder
+
+# A lane is the number of a weighted source, in the order of their names.
+_NO_LANE = -1
+
+# A turn is a block of the first period. So many are held at once, and so many travel to Spark in one row.
+_TURN = ["lane", "turn", "release", "deadline", "slot"]
+_HELD_TURNS, _PACKED_TURNS = 2**18, 2**12
+
+_MAX_SLOT = 2**63 - 1
 
 
 def levelled_weights(docs: DataFrame) -> DataFrame:
@@ -61,11 +52,10 @@ def mix_sources(
 ) -> DataFrame:
     """``docs`` with their places in a mix whose sources have the relative ``weights``.
 
-    ``weights`` is a mapping or a table of ``source`` and ``weight``. Whole numbers that add up to no more than
-    :data:`MAX_PERIOD` are met exactly; others are rounded down to that many parts. Sources lighter than one part are
-    scheduled together as one, so there may be any number of them. Added columns:
+    ``weights`` is a mapping or a table of ``source`` and ``weight``. Every positive weight is met exactly as its
+    decimal digits give it, however small it is, unless its slots outgrow 64 bits, which is an error. Added columns:
 
-    * ``weight``: the share of all slots that the source, or the pool that it is in, gets;
+    * ``weight``: the share of all slots that the source gets;
     * ``block`` and ``place``: the source's block of ``block_docs`` documents, and the document's place in it;
     * ``release``, ``deadline`` and ``slot``, with ``release <= slot < deadline``. Equal deadlines go by source name;
     * ``in_mix``: whether the slot comes before any source would have to release a block that it lacks. These slots have
@@ -79,31 +69,24 @@ def mix_sources(
         raise ValueError("A block holds at least one document.")
     if isinstance(weights, Mapping):
         weights = _weight_table(docs.sparkSession, weights)
-    lane, rank, known, plan, turn = (unused_name(docs, name) for name in ("lane", "rank", "known", "plan", "turn"))
+    lane, rank, plan, turn = (unused_name(docs, name) for name in ("lane", "rank", "plan", "turn"))
 
-    sources = _assign_lanes(weights, docs.groupBy("source").count())
-    named = sources.select(F.col("source").alias(known), F.col("lane").alias(lane))
-    laned = docs.join(named, F.col("source").eqNullSafe(F.col(known)), "left")
-    laned = laned.withColumn(lane, F.coalesce(lane, F.lit(_NO_LANE))).drop(known)
-    turns = _one_period(sources)
-    horizon = _first_missing_release(sources, turns, block_docs)
+    plans, turns, horizon = _schedule(_weighted_sources(weights, docs.groupBy("source").count()), block_docs)
+    its_plan = F.col("source").eqNullSafe(F.col(plan)["source"])
+    laned = docs.join(plans.select(F.struct("*").alias(plan)), its_plan, "left")
+    laned = laned.withColumn(lane, F.coalesce(F.col(plan)["lane"], F.lit(_NO_LANE)))
 
     ranked = with_offsets(laned, rank, lane, F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1))
-    block, share, period = F.expr(f"{rank} DIV {block_docs}"), F.col(plan)["share"], F.col(plan)["period"]
-    # Both tables have at most MAX_PERIOD narrow rows.
-    plans = F.broadcast(turns.where("turn = 0").select(F.struct("lane", "share", "period").alias(plan)))
-    slots = F.broadcast(turns.select(F.struct("lane", "turn", "slot").alias(turn)))
-    its_turn = (F.col(lane) == F.col(turn)["lane"]) & (block % share == F.col(turn)["turn"])
-    scheduled = ranked.join(plans, F.col(lane) == F.col(plan)["lane"], "left").join(slots, its_turn, "left")
-    slot = F.call_function("div", block, share) * period + F.col(turn)["slot"]
+    block, per_period = F.expr(f"{rank} DIV {block_docs}"), F.col(plan)["turns"]
+    its_turn = (F.col(lane) == F.col(turn)["lane"]) & (F.coalesce(block % per_period, block) == F.col(turn)["turn"])
+    scheduled = ranked.join(turns.select(F.struct("*").alias(turn)), its_turn, "left")
+    start = F.call_function("div", block, per_period) * F.col(plan)["period"]
     placement = {
-        "weight": share / period,
-        "block": F.when(share.isNotNull(), block),
-        "place": F.when(share.isNotNull(), F.col(rank) % block_docs),
-        "release": F.call_function("div", block * period, share),
-        "deadline": F.call_function("div", (block + 1) * period + share - 1, share),
-        "slot": slot,
-        "in_mix": F.coalesce(slot < horizon, F.lit(False)),
+        "weight": F.col(plan)["weight"],
+        "block": F.when(per_period.isNotNull(), block),
+        "place": F.when(per_period.isNotNull(), F.col(rank) % block_docs),
+        **{name: start + F.col(turn)[name] for name in ("release", "deadline", "slot")},
+        "in_mix": F.coalesce(start + F.col(turn)["slot"] < horizon, F.lit(False)),
     }
     return scheduled.withColumns(placement).drop(lane, rank, plan, turn)
 
@@ -114,35 +97,66 @@ def _weight_table(spark: SparkSession, weights: Mapping[str | None, float]) -> D
     return spark.range(1).select(F.inline(F.arrays_zip(sources, amounts)))
 
 
-def _assign_lanes(weights: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Each weighted ``source`` with its ``count`` of documents, its ``lane`` and its ``parts`` of a period."""
+def _weighted_sources(weights: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each ``source`` that has both a positive ``weight`` and a ``count`` of documents."""
     usable = weights.select("source", F.col("weight").cast("double")).where("weight > 0 AND weight < double('inf')")
-    usable = usable.groupBy("source").agg(F.sum("weight").alias("weight"))
-    usable = materialize(join_null_safe(usable, sizes, ["source"]), "weights")
-    total, are_whole = usable.agg(F.sum("weight"), F.every(F.col("weight") == F.rint("weight"))).first()
-    scale = 1.0 if total is None or (are_whole and total <= MAX_PERIOD) else MAX_PERIOD / total
-    parts = usable.select("source", "count", (F.col("weight") * scale).cast("decimal(20,10)").alias("parts"))
-    # No more than MAX_PERIOD sources can have a whole part.
-    heavy = parts.where("parts >= 1").agg(F.sort_array(F.collect_list(F.struct("*"))).alias("sources"))
-    numbered = heavy.selectExpr("posexplode(sources)").selectExpr("col.*", f"pos + {_POOL + 1} AS lane")
-    return materialize(numbered.unionByName(parts.where("parts < 1").withColumn("lane", F.lit(_POOL))), "lanes")
-
-
-def _one_period(sources: DataFrame) -> DataFrame:
-    """Each ``slot`` of a ``period``, the ``lane`` that it serves, and which ``turn`` of that lane's ``share`` it is."""
-    empty_pool = sources.sparkSession.range(1).select(F.lit(_POOL).alias("lane"), F.lit(0).alias("parts"))
-    parts = sources.select("lane", "parts").union(empty_pool)
-    lanes = parts.groupBy("lane").agg(F.floor(F.round(F.sum("parts"), 6)).cast("long").alias("share"))
-    shares = F.sort_array(F.collect_list(F.struct("lane", "share")))["share"]
-    schedule = lanes.agg(shares.alias("shares"), F.sum("share").alias("period")).where("period > 0")
-    slots = schedule.selectExpr("shares", "period", f"posexplode({_EARLIEST_DEADLINE_FIRST}) AS (slot, lane)")
-    slots = slots.selectExpr("slot", "period", "lane", "shares[lane] AS share")
-    turn = F.row_number().over(Window.partitionBy("lane").orderBy("slot")) - 1
-    return materialize(slots.withColumn("turn", turn), "period")
-
-
-def _first_missing_release(sources: DataFrame, turns: DataFrame, block_docs: int) -> int:
-    """The earliest slot at which a lane whose documents are used up would release another block."""
-    blocks = sources.groupBy("lane").agg(F.expr(f"(sum(count) + {block_docs - 1}) DIV {block_docs} AS blocks"))
-    scheduled = blocks.join(F.broadcast(turns.where("turn = 0")), "lane")
-    return scheduled.agg(F.expr("min(blocks * period DIV share)")).first()[0] or 0
+    return join_null_safe(usable.groupBy("source").agg(F.sum("weight").alias("weight")), sizes, ["source"])
+
+
+def _schedule(sources: DataFrame, block_docs: int) -> tuple[DataFrame, DataFrame, int]:
+    """A plan for each source, the turns of all, and the first slot at which one would release a block that it lacks."""
+    spark, table = sources.sparkSession, sources.toArrow().sort_by("source", null_placement="at_start")
+    shares = _whole_shares(table["weight"].to_pylist())
+    period = sum(shares)
+    blocks = [-(-count // block_docs) for count in table["count"].to_pylist()]
+    ends = [count * period // share for count, share in zip(blocks, shares)]
+    if max(ends, default=0) >= _MAX_SLOT:
+        raise ValueError("A weight is too small for the slots of its source to fit in 64 bits.")
+    counts = list(map(min, blocks, shares))
+    plans = {
+        "source": table["source"],
+        "lane": np.arange(len(shares)),
+        "weight": pa.array([share / period for share in shares], pa.float64()),
+        "turns": pa.array(counts, pa.int64()),
+        # No block outlasts a period that is too long for 64 bits.
+        "period": np.full(len(shares), min(period, _MAX_SLOT)),
+    }
+    turns = _stored_turns(spark, _earliest_deadline_first(shares, counts))
+    return materialize(spark.createDataFrame(pa.table(plans)), "lanes"), turns, min(ends, default=0)
+
+
+def _whole_shares(weights: list[float]) -> list[int]:
+    """The least whole numbers in the proportions of ``weights``."""
+    exact = [Fraction(repr(weight)) for weight in weights]
+    unit = Fraction(math.gcd(*(part.numerator for part in exact)), math.lcm(*(part.denominator for part in exact)))
+    return [part // unit for part in exact]
+
+
+def _earliest_deadline_first(shares: list[int], counts: list[int]) -> Iterator[tuple[int, ...]]:
+    """The first ``counts`` turns of the lanes, in the order of their slots."""
+    period, slot = sum(shares), 0
+    waiting, released = [(0, lane, 0) for lane in range(len(shares))], []
+    while waiting or released:
+        if not released:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            release, lane, turn = heapq.heappop(waiting)
+            heapq.heappush(released, (-(-(turn + 1) * period // shares[lane]), lane, turn, release))
+        deadline, lane, turn, release = heapq.heappop(released)
+        yield lane, turn, release, deadline, slot
+        slot += 1
+        if turn + 1 < counts[lane]:
+            heapq.heappush(waiting, ((turn + 1) * period // shares[lane], lane, turn + 1))
+
+
+def _stored_turns(spark: SparkSession, turns: Iterator[tuple[int, ...]]) -> DataFrame:
+    """``turns`` as a stored table, written a part at a time."""
+    folder = scratch_folder(spark, "turns")
+    while True:
+        held = np.fromiter(islice(turns, _HELD_TURNS), (np.int64, len(_TURN)))
+        bounds = np.append(np.arange(0, len(held) + 1, _PACKED_TURNS), len(held))
+        packs = pa.table({name: as_lists(values.copy(), bounds) for name, values in zip(_TURN, held.T)})
+        rows = spark.createDataFrame(packs).select(F.inline(F.arrays_zip(*_TURN)))
+        rows.write.mode("append").parquet(folder)
+        if len(held) < _HELD_TURNS:
+            return spark.read.schema(rows.schema).parquet(folder)
