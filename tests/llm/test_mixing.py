@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tests.llm.corpus import ODD_TEXTS, has_decoys, plan_of, with_decoys
 from tickloom.llm.mixing import levelled_weights, mix_sources
+from tickloom.llm.queries import source_mix
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -73,6 +74,14 @@ def test_levelled_weights_trim_only_the_dominant_source(spark):
     assert "Python" not in plan_of(mixed)
 
 
+def test_a_long_tail_of_tiny_sources_costs_no_documents(spark, tmp_path):
+    sizes = {f"large-{number}": 203 for number in range(5)} | {f"tiny-{number}": 1 for number in range(100)}
+    docs = corpus(spark, sizes)
+    assert dict(levelled_weights(docs).collect()) == sizes
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert Counter(row.source for row in source_mix(spark, str(tmp_path)).where("in_mix").collect()) == sizes
+
+
 def test_many_light_sources_get_their_share_together(spark):
     weights = {"main": 10_000.5} | {f"small-{number}": 0.5 for number in range(400)}
     docs = corpus(spark, {"main": 1000} | {name: 1 for name in weights if name != "main"})

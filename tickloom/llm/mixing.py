@@ -37,14 +37,17 @@ _HELD_TURNS, _PACKED_TURNS = 2**18, 2**12
 _MAX_SLOT = 2**63 - 1
 
 
-def levelled_weights(docs: DataFrame) -> DataFrame:
-    """A ``weight`` for each ``source``: its number of documents, but no more than the average source has.
+def levelled_weights(docs: DataFrame, max_share: float = 0.25) -> DataFrame:
+    """A ``weight`` for each ``source``: its number of documents, but no more than ``max_share`` of all ``docs``.
 
-    This keeps a dominant source in check and still uses the small ones in full. A null source is one source.
+    This keeps a dominant source in check, however many small ones there are. With so few sources that the average one
+    exceeds that share, the limit is the average size. A null source is one source.
     """
+    if not 0 < max_share <= 1:
+        raise ValueError("The share lies above 0 and at most at 1.")
     sizes = materialize(docs.groupBy("source").count(), "source-sizes")
-    average = sizes.agg(F.ceil(F.avg("count"))).first()[0]
-    return sizes.select("source", F.least("count", F.lit(average)).alias("weight"))
+    limit = sizes.agg(F.ceil(F.greatest(F.sum("count") * max_share, F.avg("count")))).first()[0]
+    return sizes.select("source", F.least("count", F.lit(limit)).alias("weight"))
 
 
 def mix_sources(

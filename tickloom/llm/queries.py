@@ -98,7 +98,9 @@ def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's place in an evenly interleaved mix in which no source outweighs one of average size."""
-    docs = read_table(spark, folder, "documents")
-    mixed = mix_sources(docs, levelled_weights(docs))
+    """Each document's place in an evenly interleaved mix in which only dominant sources have a surplus."""
+    docs, block_docs = read_table(spark, folder, "documents"), 8
+    # Weights in whole blocks keep each source's last, partly filled block in the mix.
+    weights = levelled_weights(docs).withColumn("weight", F.ceil(F.col("weight") / block_docs))
+    mixed = mix_sources(docs, weights, block_docs)
     return mixed.select("doc_id", "source", "weight", "block", "place", "release", "deadline", "slot", "in_mix")
