@@ -62,8 +62,7 @@ class LiveQuoteAnalytics(LiveJob):
         affected = Stretches.of(ranges)
         needed = Stretches.of(ranges.withColumn("from_tm", F.col("anchor_tm"))).reaching_back(AVERAGE_SPAN)
 
-        quotes = materialize(_only(QUOTE, self.log.within(affected)), "affected-quotes")
-        trades = materialize(_only(TRADE, self.log.within(needed)), "needed-trades")
+        quotes, trades = _only(QUOTE, self.log.within(affected)), _only(TRADE, self.log.within(needed))
         self.analytics.revise(self.analytics.within(affected), enrich_quotes(quotes, trades, closes), batch_id)
 
     def result(self) -> DataFrame:

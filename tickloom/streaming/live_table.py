@@ -2,12 +2,14 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.clock import HOUR, block_number
+from tickloom.concurrency import together
+from tickloom.functions.clock import HOUR, MINUTE, block_number
 from tickloom.operators.joins import join_null_safe
 from tickloom.schema import LONG, schema_of
 from tickloom.sources.scratch import materialize
@@ -50,19 +52,35 @@ class LiveTable:
 
         Rows that are in both, equally often, stay in their files. So a batch that is applied again changes nothing.
         """
-        labels = block_number(self.time, self.block).alias("block"), F.lit(batch_id).cast(LONG).alias("batch_id")
-        new = materialize(new.select(*self.columns, *labels), "revised-rows")
-        both = old.withColumn("is_old", F.lit(True)).unionByName(new.withColumn("is_old", F.lit(False)))
-        compared = both.groupBy(*self.columns, "block").agg(
-            F.collect_set(F.when(F.col("is_old"), F.col("batch_id"))).alias("holders"),
-            (2 * F.count_if("is_old") == F.count("*")).alias("stays"),
+        labels = {"block": block_number(self.time, self.block), "batch_id": F.lit(batch_id).cast(LONG)}
+        place, minute = ["trade_dt", "_minute"], block_number(self.time, MINUTE).alias("_minute")
+        old = old.select(*self.columns, minute, F.col("batch_id").alias("_holder"))
+        new, occupied = together(
+            self.stored.spark,
+            partial(materialize, new.select(*self.columns, minute), "revised-rows"),
+            partial(materialize, old.select(*place, "_holder").distinct(), "occupied-minutes"),
         )
-        compared = materialize(compared.where(F.size("holders") > 0), "stored-rows")
-        outdated = compared.where("NOT stays")
-        added = join_null_safe(new, compared.where("stays"), self.columns, "left_anti")
 
-        folder = self.stored.partition_by
-        touched = outdated.withColumn("batch_id", F.explode("holders")).select(*folder).union(added.select(*folder))
+        # Most new rows lie in minutes without an old one, and need not be compared with anything.
+        fresh, contested = (join_null_safe(new, occupied, place, how) for how in ("left_anti", "left_semi"))
+        both = old.unionByName(contested, allowMissingColumns=True)
+        compared = both.groupBy(*self.columns).agg(
+            F.count_if(F.isnull("_holder")).alias("_copies"),
+            F.count("_holder").alias("_old_copies"),
+            F.min("_holder").alias("_first_holder"),
+            F.max("_holder").alias("_last_holder"),
+        )
+        changed = materialize(compared.where("_copies != _old_copies"), "changed-rows")
+        repeated = materialize(changed.where("_copies > 1"), "repeated-rows")
+        outdated = changed.where("_old_copies > 0")
+        parts = fresh, changed.where("_copies = 1"), join_null_safe(new, repeated, self.columns, "left_semi")
+        added = reduce(DataFrame.union, [part.select(*self.columns) for part in parts]).withColumns(labels)
+
+        may_hold = F.col("_holder").between(F.col("_first_holder"), F.col("_last_holder"))
+        losing = join_null_safe(outdated.select("*", minute), occupied, place, also=may_hold)
+        gaining = fresh.select("trade_dt", self.time).union(changed.where("_copies > 0").select("trade_dt", self.time))
+        own_folders = gaining.withColumns(labels).select(*self.stored.partition_by)
+        touched = own_folders.union(losing.select("trade_dt", labels["block"], "_holder"))
         self.stored.update(
             lambda rows: join_null_safe(rows, outdated, self.columns, "left_anti").unionByName(added),
             self.stored.partitions_of(touched),
