@@ -99,23 +99,29 @@ def with_trailing_cover(trades: DataFrame, quotes: DataFrame, slices: Slices, sp
         return histograms.size(histograms.levels % 2 == 0), histograms.weight_through(own_levels)
 
     price, bid, ask = (price_units(F.col(name)) * 2 for name in ("trade_pr", "bid_pr", "ask_pr"))
-    edges = F.when(bid <= ask, F.array(bid, ask + 1)).otherwise(F.lit([_ABOVE_ALL_PRICES]))
-    ranges = quotes.select(*slices.keys, slices.time, F.explode(edges).alias("_level")).withColumns(
-        {"_weight": F.expr("IF(_level % 2 = 0, 1, -1)"), "_asks": F.lit(False)}
-    )
+    is_open = F.col("bid_pr") <= F.col("ask_pr")
+    edges = F.when(is_open, bid).otherwise(_ABOVE_ALL_PRICES).alias("_level"), F.when(is_open, ask + 1).alias("_close")
+    ranges = quotes.select(*slices.keys, slices.time, *edges).withColumns({"_weight": F.lit(1), "_asks": F.lit(False)})
     asking = trades.withColumns({"_level": price, "_weight": F.lit(0), "_asks": F.lit(True)})
     names = ("quote_count", "covering_count")
     answered = _ask(asking.unionByName(ranges, allowMissingColumns=True), slices, span, counts, names)
     return answered.select(*trades.columns, *names)
 
 
+def _level_columns(events: DataFrame) -> list[str]:
+    return [name for name in ("_level", "_close") if name in events.columns]
+
+
 def _ask(events: DataFrame, slices: Slices, span: timedelta, question: Question, names: Sequence[str]) -> DataFrame:
-    """Each event adds its ``_weight`` at its ``_level`` for ``span``. Those marked ``_asks`` return with an answer."""
+    """Each event adds its ``_weight`` at its ``_level`` for ``span``. Those marked ``_asks`` return with an answer.
+
+    An event with a ``_close`` takes its weight off again at that level, so a range of levels travels as one row.
+    """
     lifetime = span + MICROSECOND
     slices = slices.with_echoes(lifetime)
     if not slices.has_crowds:
         return _ask_in_slices(events, slices, lifetime, question, names)
-    point = (*slices.keys, slices.time, "_level")
+    point = (*slices.keys, slices.time, *_level_columns(events))
     folded = events.groupBy(*point).agg(F.sum("_weight").alias("_weight"), F.max("_asks").alias("_asks"))
     answers = _ask_in_slices(folded, slices, lifetime, question, names).select(*point, *names)
     return join_null_safe(events.where("_asks"), answers, point)
@@ -125,6 +131,7 @@ def _ask_in_slices(
     events: DataFrame, slices: Slices, lifetime: timedelta, question: Question, names: Sequence[str]
 ) -> DataFrame:
     changes = slices.numbered(events).withColumns({"_at": micros(slices.time), "_expires": F.lit(True)})
+    changes = changes.withColumn(slices.time, F.when(F.col("_asks"), F.col(slices.time)))
     if slices.cuts:
         inherited = _inherited(slices.cut_groups(events.where("_weight != 0")), slices, lifetime)
         passive = inherited.withColumns({"_asks": F.lit(False), "_expires": F.lit(False)})
@@ -144,27 +151,50 @@ def _ask_in_slices(
 def _inherited(events: DataFrame, slices: Slices, lifetime: timedelta) -> DataFrame:
     """For events that outlive their slice: the weight per level at the start of later slices, and its expiry."""
     expiring = (
-        slices.numbered(events.select(*slices.keys, slices.time, "_level", "_weight"))
+        slices.numbered(events.select(*slices.keys, slices.time, *_level_columns(events), "_weight"))
         .withColumnRenamed(SLICE, "_home")
         .withColumn(slices.time, F.col(slices.time) + interval(lifetime))
         .transform(slices.numbered)
         .where(F.col(SLICE) > F.col("_home"))
     )
     opening = (
-        expiring.groupBy(*slices.keys, "_level", "_home", SLICE)
+        expiring.groupBy(*slices.keys, *_level_columns(events), "_home", SLICE)
         .agg(F.sum("_weight").alias("_weight"))
         .withColumn(SLICE, F.explode(F.sequence(F.col("_home") + 1, SLICE)))
         .withColumn("_at", F.lit(_FROM_THE_START))
     )
     leaving = expiring.withColumns({"_at": micros(slices.time), "_weight": -F.col("_weight")}).drop(slices.time)
-    changes = opening.unionByName(leaving).groupBy(*slices.keys, SLICE, "_at", "_level")
+    changes = opening.unionByName(leaving).groupBy(*slices.keys, SLICE, "_at", *_level_columns(events))
     return changes.agg(F.sum("_weight").alias("_weight"))
 
 
-def _histograms(changes: pa.Table, keys: list[str], lifetime_us: int) -> Histograms:
+def _is_seen(group: np.ndarray, at: np.ndarray, asks: np.ndarray, lifetime_us: int) -> np.ndarray:
+    """Whether any row of its group asks within each row's lifetime."""
+    if asks.all():
+        return asks
+    in_order, last = np.lexsort((asks, at, group)), len(at) - 1
+    upcoming = in_order[np.minimum.accumulate(np.where(asks[in_order], np.arange(len(at)), last)[::-1])[::-1]]
+    is_seen = np.empty_like(asks)
+    in_time = at[upcoming] < at[in_order] + lifetime_us
+    is_seen[in_order] = asks[upcoming] & (group[upcoming] == group[in_order]) & in_time
+    return is_seen
+
+
+def _single_levels(changes: pa.Table, keys: list[str], lifetime_us: int) -> list[np.ndarray]:
+    """The group, time, level, weight, asking and expiry of the ``changes`` that matter, followed by their closes."""
     columns = ("_at", "_level", "_weight", "_asks", "_expires")
     at, level, weight, asks, expires = (changes[name].to_numpy() for name in columns)
     group = changes.select(keys).to_pandas().groupby(keys, dropna=False, sort=False).ngroup().to_numpy()
+    matters = ~expires | _is_seen(group, at, asks, lifetime_us)
+    parts = [[values[matters] for values in (group, at, level, weight, asks, expires)]]
+    if "_close" in changes.column_names:
+        closes, close = matters & changes["_close"].is_valid().to_numpy(), changes["_close"].fill_null(0).to_numpy()
+        parts.append([values[closes] for values in (group, at, close, -weight, np.zeros_like(asks), expires)])
+    return [np.concatenate(values) for values in zip(*parts)]
+
+
+def _histograms(changes: pa.Table, keys: list[str], lifetime_us: int) -> Histograms:
+    group, at, level, weight, asks, expires = _single_levels(changes, keys, lifetime_us)
     levels, place = np.unique(level, return_inverse=True)
 
     # Every row is a change, and those that expire are a second, opposite one later on.
