@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tests.builders import quote, quotes_of, trade, trades_of
 from tests.comparison import assert_same_rows
 from tickloom.microstructure.execution import nearby_quotes
+from tickloom.prices.trends import price_bands
 from tickloom.session import preferring
 
 CLOCKS = [f"10:{minute:02}:{second:02}" for minute in range(4) for second in range(60)]
@@ -28,3 +29,12 @@ def test_nearby_quotes_are_sorted_in_tasks_of_a_fixed_size(spark, capsys, symbol
         spread = nearby_quotes(trades, quotes)
     assert most_tasks(spread, capsys) >= 2 * len(CLOCKS) // 24
     assert_same_rows(spread, nearby_quotes(trades, quotes))
+
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_the_tasks_of_price_bands_leave_room_for_the_echoes(spark, capsys):
+    trades = trades_of(*(trade(clock, 1 + place % 7) for place, clock in enumerate(CLOCKS)))
+    with preferring(spark, "spark.tickloom.taskRows", "24"):
+        spread = price_bands(trades)
+    assert most_tasks(spread, capsys) == 2 * len(CLOCKS) // 24
+    assert_same_rows(spread, price_bands(trades))
